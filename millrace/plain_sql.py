@@ -25,6 +25,11 @@ def standalone(name: str) -> str:
     return _compose(name, earlier=False)
 
 
+def is_ordered(name: str) -> bool:
+    """Whether a statement promises the order of its rows."""
+    return "\nORDER BY " in _statements()[name]
+
+
 @cache
 def _statements() -> dict[str, str]:
     return {path.stem: path.read_text() for path in Path(__file__).parent.glob("*/sql/*.sql")}

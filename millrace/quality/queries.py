@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.plans.live import LiveTables
-from millrace.quality import lineage, orphans, violations
+from millrace.quality import coverage, lineage, orphans, violations
 from millrace.sources.feed_folder import FeedFolder
 from millrace.sources.warehouse import open_warehouse
 
@@ -27,3 +27,8 @@ def orphan_key_report(spark: SparkSession, feed_dir: str) -> DataFrame:
 def batch_lineage_report(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Say for every load how many of its rows are current, dropped or superseded."""
     return lineage.lineage_report(LiveTables(spark, feed_dir))
+
+
+def calendar_coverage(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The calendar with each feed's clean records per day, to spot missing and mistyped days."""
+    return coverage.coverage_report(LiveTables(spark, feed_dir))

@@ -23,6 +23,11 @@ def delivery_features(spark: SparkSession, feed_dir: str) -> DataFrame:
     return with_conditions(shipment_facts(tables[SHIPMENTS.silver]), conditions)
 
 
+def plant_day_strain(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Each plant's orders, material supply and utilization per day, as the model sees them."""
+    return plant_day_conditions(LiveTables(spark, feed_dir))
+
+
 def encode_categories(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The codes by which the model knows each shipment's plant, customer and carrier."""
     shipments = LiveTables(spark, feed_dir)[SHIPMENTS.silver]

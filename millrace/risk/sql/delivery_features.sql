@@ -1,25 +1,7 @@
-WITH orders AS (
-    SELECT plant_id, date, count(order_id) AS backlog, sum(order_qty)::BIGINT AS ordered
-    FROM silver_production_orders
-    GROUP BY ALL
-), material AS (
-    SELECT plant_id, date, avg(lead_time_days) AS lead_time, avg(available) AS availability
-    FROM silver_material_availability
-    GROUP BY ALL
-), plans AS (
-    SELECT plant_id, date, coalesce(sum(planned_hrs), 0) AS planned,
-           coalesce(sum(capacity_hrs), 0) AS capacity
-    FROM silver_planner_forecasts
-    GROUP BY ALL
-)
 SELECT shipment_id, plant_id, customer_id, carrier_id, date,
        (on_time IS NOT DISTINCT FROM 0)::INT AS late, (isodow(date) - 1)::INT AS day_of_week,
        month(date)::INT AS month, coalesce(qty, 0) AS qty,
-       coalesce(backlog, 0) AS order_backlog, coalesce(ordered, 0) AS order_qty_sum,
-       coalesce(lead_time, 7) AS avg_lead_time, coalesce(availability, 1) AS avail_pct,
-       coalesce(100 * planned / CASE capacity WHEN 0 THEN 1 ELSE capacity END, 80)
-           AS utilization_pct
-FROM silver_shipments
-LEFT JOIN orders USING (plant_id, date)
-LEFT JOIN material USING (plant_id, date)
-LEFT JOIN plans USING (plant_id, date)
+       coalesce(order_backlog, 0) AS order_backlog, coalesce(order_qty_sum, 0) AS order_qty_sum,
+       coalesce(avg_lead_time, 7) AS avg_lead_time, coalesce(avail_pct, 1) AS avail_pct,
+       coalesce(utilization_pct, 80) AS utilization_pct
+FROM silver_shipments LEFT JOIN plant_day_strain USING (plant_id, date)

@@ -35,6 +35,14 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         _remove(rows.sparkSession, folder)
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and keep their partitions and row order, which Parquet would not."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(_shared_root(rows.sparkSession))
+    return rows.checkpoint()
+
+
 def clear_run(spark: SparkSession) -> None:
     """Remove the folder this process made for itself, once none of its results is needed."""
     _remove(spark, f"{_shared_root(spark)}/{_RUN_NAME}")

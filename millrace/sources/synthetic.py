@@ -1,0 +1,153 @@
+"""Synthetic feeds of any size, for demonstrations and load tests without real plant data.
+
+Every random draw is a hash of the seed, the row number and the draw's name. The rows therefore
+depend neither on the partitioning nor on which tasks had to be run again.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from millrace.functions.dates import utc_midnight
+from millrace.functions.names import aliased
+from millrace.operators.ranking import positions
+from millrace.operators.versions import cast_columns
+from millrace.scratch import materialize
+from millrace.sources import schemas
+from millrace.sources.schemas import MASTERS, PLANT, WORK_CENTER, Feed, Tables
+
+FIRST_DAY = date(2024, 1, 1)
+LAST_DAY = date(2025, 12, 31)
+
+
+@dataclass(frozen=True)
+class _Dice:
+    """SQL for random draws of the row numbered ``id``. Draws of different names are independent."""
+
+    salt: str
+
+    def uniform(self, name: str, low: float = 0, high: float = 1) -> str:
+        unit = f"(shiftrightunsigned(xxhash64('{self.salt}', '{name}', id), 12) + 0.5D) / {2**52}"
+        return f"({low}D + {high - low}D * {unit})"
+
+    def whole(self, name: str, lowest: int, highest: int) -> str:
+        return f"int(floor({self.uniform(name, lowest, highest + 1)}))"
+
+    def chance(self, name: str, share: float) -> str:
+        return f"({self.uniform(name)} < {share})"
+
+    def exponential(self, name: str) -> str:
+        return f"(-ln({self.uniform(name)}))"
+
+    def normal(self, name: str, mean: float, spread: float) -> str:
+        angle = f"2 * pi() * {self.uniform(f'{name} angle')}"
+        return f"({mean} + {spread} * sqrt(2 * {self.exponential(name)}) * cos({angle}))"
+
+    def log_normal(self, name: str, log_mean: float) -> str:
+        return f"exp({self.normal(name, log_mean, 1)})"
+
+    def uuid(self) -> str:
+        groups = "'(.{8})(.{4})(.{4})(.{4})(.{12})', '$1-$2-$3-$4-$5'"
+        return f"regexp_replace(md5(concat('{self.salt} ', id)), {groups})"
+
+
+def synthesize(
+    feed: Feed,
+    row_count: int,
+    masters: Tables,
+    seed: int = 42,
+    first: date = FIRST_DAY,
+    last: date = LAST_DAY,
+) -> DataFrame:
+    """The business columns of a made-up feed. Keys are unique and every reference is valid."""
+    dice = _Dice(f"{seed} {feed.name}")
+    referenced = [master for master in MASTERS if master.key in feed.columns]
+    if WORK_CENTER in referenced:
+        # An event happens at its line's own plant.
+        referenced.remove(PLANT)
+
+    day = f"date_add(DATE '{first}', {dice.whole('date', 0, (last - first).days)}) AS date"
+    rows = masters[PLANT.table].sparkSession.range(row_count).selectExpr("id", day)
+    for master in referenced:
+        ids = masters[master.table].select(*(c for c in master.columns if c in feed.columns))
+        members = materialize(positions(ids.dropna(), master.key))
+        if not (size := members.count()):
+            raise ValueError(f"{master.table} has no member for {feed.name} to refer to")
+        drawn = rows.withColumn("position", F.expr(dice.whole(master.key, 0, size - 1)))
+        rows = drawn.join(members, "position").drop("position")
+
+    filled = rows.selectExpr("*", *aliased(_RECIPES[feed](dice))).select(*feed.business_columns)
+    return cast_columns(filled, feed.business_columns, strict=True)
+
+
+def _machine_events(dice: _Dice) -> dict[str, str]:
+    return {
+        "event_id": dice.uuid(),
+        "event_ts": utc_midnight("date"),
+        "state": f"if({dice.chance('down', 0.15)}, 'down', 'running')",
+        "duration_min": f"if(state = 'down', 30, 120) * {dice.exponential('duration')}",
+        "throughput_qty": f"if(state = 'down', 0, round({dice.normal('made', 50, 50**0.5)}))",
+    }
+
+
+def _production_orders(dice: _Dice) -> dict[str, str]:
+    return {
+        "order_id": "format_string('ORD%06d', id)",
+        "order_qty": f"floor({dice.log_normal('ordered', 6)})",
+        "planned_qty": f"greatest(0, order_qty + int({dice.normal('replanned', 0, 10)}))",
+        "progress": dice.uniform("progress"),
+        "status": "if(progress < 0.2, 'open', if(progress < 0.7, 'released', 'closed'))",
+    }
+
+
+def _shipments(dice: _Dice) -> dict[str, str]:
+    slip = f"if(on_time, {dice.whole('slip', -2, 0)}, {dice.whole('slip', -2, 4)})"
+    return {
+        "shipment_id": "format_string('SHIP%06d', id)",
+        "qty": dice.log_normal("shipped", 5),
+        "on_time": dice.chance("on time", 0.85),
+        "promised_date": f"date_add(date, {dice.whole('promise', 3, 13)})",
+        "delivered_date": f"date_add(promised_date, {slip})",
+        "transit_days": "datediff(delivered_date, date)",
+    }
+
+
+def _material_availability(dice: _Dice) -> dict[str, str]:
+    return {
+        "record_id": dice.uuid(),
+        "asn_qty": f"floor({dice.log_normal('announced', 6)})",
+        "received_qty": f"asn_qty * {dice.uniform('received', 0.7, 1)}",
+        "lead_time_days": dice.whole("lead time", 3, 20),
+        "available": dice.chance("available", 0.9),
+    }
+
+
+def _planner_forecasts(dice: _Dice) -> dict[str, str]:
+    return {
+        "forecast_id": dice.uuid(),
+        "demand_qty": dice.log_normal("demand", 6),
+        "capacity_hrs": f"round({dice.uniform('capacity', 100, 500)}, 2)",
+        "planned_hrs": f"round(capacity_hrs * {dice.uniform('load', 0.7, 1.1)}, 2)",
+    }
+
+
+def _plant_pnl(dice: _Dice) -> dict[str, str]:
+    return {
+        "record_id": dice.uuid(),
+        "revenue": f"round({dice.log_normal('revenue', 12)}, 2)",
+        "cost": f"round(revenue * {dice.uniform('cost', 0.85, 0.98)}, 2)",
+        "margin_pct": "round(100 * (revenue - cost) / revenue, 2)",
+    }
+
+
+_RECIPES: dict[Feed, Callable[[_Dice], dict[str, str]]] = {
+    schemas.MACHINE_EVENTS: _machine_events,
+    schemas.PRODUCTION_ORDERS: _production_orders,
+    schemas.SHIPMENTS: _shipments,
+    schemas.MATERIAL_AVAILABILITY: _material_availability,
+    schemas.PLANNER_FORECASTS: _planner_forecasts,
+    schemas.PLANT_PNL: _plant_pnl,
+}
