@@ -21,7 +21,7 @@ from millrace.session import for_each
 from millrace.sources import ingest
 from millrace.sources.feed_folder import FeedFolder
 from millrace.sources.schemas import FEEDS, MASTERS, SHIPMENTS, Feed
-from millrace.sources.synthetic import synthesize
+from millrace.sources.synthetic import SyntheticFeeds
 from millrace.sources.warehouse import Warehouse
 from millrace.streaming import upkeep
 from millrace.streaming.loads import apply_new_loads
@@ -204,10 +204,10 @@ def report(
 
 def generate(feeds: FeedFolder, rows: int, into: str) -> None:
     """Fill a new folder with the masters of a feed folder and with synthetic feeds."""
-    loaded_at = _now()
+    synthetic, loaded_at = SyntheticFeeds(feeds.spark, feeds), _now()
     tables = {master.extract: feeds[master.table] for master in MASTERS}
     for feed in FEEDS:
-        tables[feed.bronze] = ingest.stamp_load(synthesize(feed, rows, feeds), loaded_at)
+        tables[feed.bronze] = ingest.stamp_load(synthetic.generate(feed, rows), loaded_at)
     for_each(feeds.spark, lambda name: tables[name].write.parquet(f"{into}/{name}.parquet"), tables)
 
 

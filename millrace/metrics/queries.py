@@ -9,7 +9,7 @@ from millrace.plans import gold, medallion
 from millrace.plans.live import LiveTables
 from millrace.risk.queries import scored_tables
 from millrace.sources.schemas import CUSTOMER, PLANT, PRODUCT
-from millrace.sources.warehouse import open_warehouse
+from millrace.sources.warehouse import Warehouse
 
 
 def mv_plant_oee(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -78,10 +78,10 @@ def measure_any_grain(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def publish_metric_views(
-    spark: SparkSession, feed_dir: str, database: str | None = None
+    spark: SparkSession, feed_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store the three KPI tables that have metric views, publish what can be, and report it."""
-    warehouse = open_warehouse(spark, database)
+    warehouse = warehouse or Warehouse.temporary(spark)
     sources = (gold.PLANT_OEE, gold.ON_TIME_DELIVERY, gold.PLANT_MARGIN)
     medallion.store_kpis(sources, LiveTables(spark, feed_dir), warehouse)
     return publish.publication_report(warehouse, publish.publish_views(warehouse))

@@ -11,7 +11,7 @@ from millrace.plans.gold import DAILY_KPIS
 from millrace.plans.live import LiveTables
 from millrace.presets import BASELINE_CUTOFF, REPORT_DAY
 from millrace.risk.queries import scored_tables
-from millrace.sources.warehouse import open_warehouse
+from millrace.sources.warehouse import Warehouse
 
 
 def margin_breaches(spark: SparkSession, feed_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
@@ -32,22 +32,22 @@ def oee_breaches(spark: SparkSession, feed_dir: str, as_of: date = REPORT_DAY) -
 def kpi_breach_summary(
     spark: SparkSession,
     feed_dir: str,
-    database: str | None = None,
+    warehouse: Warehouse | None = None,
     as_of: date = REPORT_DAY,
     thresholds: Mapping[str, float] | None = None,
     links: alerts.Links = alerts.DEFAULT_LINKS,
 ) -> DataFrame:
     """The alert job: store how many groups breach each KPI, with a link for following up."""
-    warehouse = open_warehouse(spark, database)
+    warehouse = warehouse or Warehouse.temporary(spark)
     alerts.store_alerts(LiveTables(spark, feed_dir), warehouse, as_of, thresholds, links)
     return warehouse[alerts.ALERTS_TABLE]
 
 
 def monitor_profiles(
-    spark: SparkSession, feed_dir: str, database: str | None = None, as_of: date = REPORT_DAY
+    spark: SparkSession, feed_dir: str, warehouse: Warehouse | None = None, as_of: date = REPORT_DAY
 ) -> DataFrame:
     """Store the KPI tables, then an exact profile of the monitored ones as a daily snapshot."""
-    warehouse = open_warehouse(spark, database)
+    warehouse = warehouse or Warehouse.temporary(spark)
     medallion.store_kpis(DAILY_KPIS, LiveTables(spark, feed_dir), warehouse)
     profiles.store_profiles(warehouse, as_of.isoformat())
     return profiles.stored_profile(warehouse, as_of.isoformat())

@@ -1,6 +1,6 @@
 """Ready-made runs of the cleaning and KPI jobs over a folder of raw feeds.
 
-Each stores its tables in ``database``, or in a temporary one, and returns what it read back.
+Each stores its tables in ``warehouse``, or in a temporary one, and returns what it read back.
 """
 
 from datetime import date
@@ -13,27 +13,33 @@ from millrace.presets import REPORT_DAY, SCORED_AT
 from millrace.session import concurrently, for_each
 from millrace.sources import schemas
 from millrace.sources.feed_folder import FeedFolder
-from millrace.sources.warehouse import open_warehouse
+from millrace.sources.warehouse import Warehouse
 
 
 def daily_refresh(
-    spark: SparkSession, feed_dir: str, database: str | None = None, as_of: date = REPORT_DAY
+    spark: SparkSession, feed_dir: str, warehouse: Warehouse | None = None, as_of: date = REPORT_DAY
 ) -> DataFrame:
     """Run the whole daily job and count the rows of its 26 core tables."""
-    warehouse = open_warehouse(spark, database)
+    warehouse = warehouse or Warehouse.temporary(spark)
     daily.run_daily(FeedFolder(spark, feed_dir), warehouse, as_of, SCORED_AT)
     return daily.table_inventory(warehouse)
 
 
-def medallion_refresh(spark: SparkSession, feed_dir: str, database: str | None = None) -> DataFrame:
+def medallion_refresh(
+    spark: SparkSession, feed_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Refresh all clean and KPI tables, and account for every input row."""
-    source, warehouse = FeedFolder(spark, feed_dir), open_warehouse(spark, database)
+    warehouse = warehouse or Warehouse.temporary(spark)
+    source = FeedFolder(spark, feed_dir)
     return medallion.row_accounts(source, warehouse, medallion.refresh(source, warehouse))
 
 
-def gold_rebuild(spark: SparkSession, feed_dir: str, database: str | None = None) -> DataFrame:
+def gold_rebuild(
+    spark: SparkSession, feed_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store the clean tables, run the fallback rebuild on them, and sum it up by month."""
-    source, warehouse = FeedFolder(spark, feed_dir), open_warehouse(spark, database)
+    warehouse = warehouse or Warehouse.temporary(spark)
+    source = FeedFolder(spark, feed_dir)
     products, feeds = schemas.PRODUCT.table, [kpi.feed for kpi in gold.DAILY_KPIS]
     concurrently(
         spark,
@@ -44,96 +50,106 @@ def gold_rebuild(spark: SparkSession, feed_dir: str, database: str | None = None
     return medallion.monthly_kpi_summary(warehouse)
 
 
-def data_dictionary(spark: SparkSession, feed_dir: str, database: str | None = None) -> DataFrame:
+def data_dictionary(
+    spark: SparkSession, feed_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store and document the clean and KPI tables, and list their columns from the catalog."""
-    warehouse = open_warehouse(spark, database)
+    warehouse = warehouse or Warehouse.temporary(spark)
     medallion.refresh(FeedFolder(spark, feed_dir), warehouse)
     dictionary.document_tables(warehouse)
     return dictionary.read_dictionary(warehouse)
 
 
 def silver_machine_events(
-    spark: SparkSession, feed_dir: str, database: str | None = None
+    spark: SparkSession, feed_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Clean and store the machine events."""
-    return _clean_table(schemas.MACHINE_EVENTS, spark, feed_dir, database)
+    return _clean_table(schemas.MACHINE_EVENTS, spark, feed_dir, warehouse)
 
 
 def silver_production_orders(
-    spark: SparkSession, feed_dir: str, database: str | None = None
+    spark: SparkSession, feed_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Clean and store the production orders."""
-    return _clean_table(schemas.PRODUCTION_ORDERS, spark, feed_dir, database)
+    return _clean_table(schemas.PRODUCTION_ORDERS, spark, feed_dir, warehouse)
 
 
-def silver_shipments(spark: SparkSession, feed_dir: str, database: str | None = None) -> DataFrame:
+def silver_shipments(
+    spark: SparkSession, feed_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Clean and store the shipments."""
-    return _clean_table(schemas.SHIPMENTS, spark, feed_dir, database)
+    return _clean_table(schemas.SHIPMENTS, spark, feed_dir, warehouse)
 
 
 def silver_material_availability(
-    spark: SparkSession, feed_dir: str, database: str | None = None
+    spark: SparkSession, feed_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Clean and store the material receipts."""
-    return _clean_table(schemas.MATERIAL_AVAILABILITY, spark, feed_dir, database)
+    return _clean_table(schemas.MATERIAL_AVAILABILITY, spark, feed_dir, warehouse)
 
 
 def silver_planner_forecasts(
-    spark: SparkSession, feed_dir: str, database: str | None = None
+    spark: SparkSession, feed_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Clean and store the demand and capacity plan."""
-    return _clean_table(schemas.PLANNER_FORECASTS, spark, feed_dir, database)
+    return _clean_table(schemas.PLANNER_FORECASTS, spark, feed_dir, warehouse)
 
 
-def silver_plant_pnl(spark: SparkSession, feed_dir: str, database: str | None = None) -> DataFrame:
+def silver_plant_pnl(
+    spark: SparkSession, feed_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Clean and store the profit and loss postings."""
-    return _clean_table(schemas.PLANT_PNL, spark, feed_dir, database)
+    return _clean_table(schemas.PLANT_PNL, spark, feed_dir, warehouse)
 
 
-def gold_plant_oee(spark: SparkSession, feed_dir: str, database: str | None = None) -> DataFrame:
+def gold_plant_oee(
+    spark: SparkSession, feed_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store daily effectiveness, downtime and output per plant, line and product."""
-    return _kpi_table(gold.PLANT_OEE, spark, feed_dir, database)
+    return _kpi_table(gold.PLANT_OEE, spark, feed_dir, warehouse)
 
 
 def gold_on_time_delivery(
-    spark: SparkSession, feed_dir: str, database: str | None = None
+    spark: SparkSession, feed_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store the daily on-time rate per plant, customer and product family."""
-    return _kpi_table(gold.ON_TIME_DELIVERY, spark, feed_dir, database)
+    return _kpi_table(gold.ON_TIME_DELIVERY, spark, feed_dir, warehouse)
 
 
-def gold_plant_margin(spark: SparkSession, feed_dir: str, database: str | None = None) -> DataFrame:
+def gold_plant_margin(
+    spark: SparkSession, feed_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store daily revenue, cost and margin per plant, product and customer."""
-    return _kpi_table(gold.PLANT_MARGIN, spark, feed_dir, database)
+    return _kpi_table(gold.PLANT_MARGIN, spark, feed_dir, warehouse)
 
 
 def gold_inventory_lead_time(
-    spark: SparkSession, feed_dir: str, database: str | None = None
+    spark: SparkSession, feed_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store daily receipts, lead time and material availability per plant and supplier."""
-    return _kpi_table(gold.INVENTORY_LEAD_TIME, spark, feed_dir, database)
+    return _kpi_table(gold.INVENTORY_LEAD_TIME, spark, feed_dir, warehouse)
 
 
 def gold_capacity_utilization(
-    spark: SparkSession, feed_dir: str, database: str | None = None
+    spark: SparkSession, feed_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store daily demand, capacity and utilization per plant and product."""
-    return _kpi_table(gold.CAPACITY_UTILIZATION, spark, feed_dir, database)
+    return _kpi_table(gold.CAPACITY_UTILIZATION, spark, feed_dir, warehouse)
 
 
 def _clean_table(
-    feed: schemas.Feed, spark: SparkSession, feed_dir: str, database: str | None
+    feed: schemas.Feed, spark: SparkSession, feed_dir: str, warehouse: Warehouse | None
 ) -> DataFrame:
-    warehouse = open_warehouse(spark, database)
+    warehouse = warehouse or Warehouse.temporary(spark)
     checked = medallion.store_clean(feed, FeedFolder(spark, feed_dir), warehouse)
     medallion.record_rule_counts([checked], warehouse)
     return warehouse[feed.silver]
 
 
 def _kpi_table(
-    kpi: gold.KpiTable, spark: SparkSession, feed_dir: str, database: str | None
+    kpi: gold.KpiTable, spark: SparkSession, feed_dir: str, warehouse: Warehouse | None
 ) -> DataFrame:
-    warehouse = open_warehouse(spark, database)
+    warehouse = warehouse or Warehouse.temporary(spark)
     medallion.store_kpis([kpi], LiveTables(spark, feed_dir), warehouse)
     medallion.record_rule_counts([medallion.check_kpi(kpi, warehouse)], warehouse)
     return warehouse[kpi.name].selectExpr(*kpi.columns)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.plans.live import LiveTables
 from millrace.quality import coverage, lineage, orphans, violations
 from millrace.sources.feed_folder import FeedFolder
-from millrace.sources.warehouse import open_warehouse
+from millrace.sources.warehouse import Warehouse
 
 
 def quality_report(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -13,9 +13,11 @@ def quality_report(spark: SparkSession, feed_dir: str) -> DataFrame:
     return violations.rule_report(LiveTables(spark, feed_dir))
 
 
-def rule_violations(spark: SparkSession, feed_dir: str, database: str | None = None) -> DataFrame:
+def rule_violations(
+    spark: SparkSession, feed_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """List every record that breaks a rule, and store the dropped ones in quarantine tables."""
-    warehouse = open_warehouse(spark, database)
+    warehouse = warehouse or Warehouse.temporary(spark)
     return violations.quarantine_and_list(FeedFolder(spark, feed_dir), warehouse)
 
 

@@ -15,7 +15,7 @@ from millrace.reports import dashboard, delivery, executive, finance, planning,
 from millrace.risk.jobs import train_and_score
 from millrace.risk.queries import scored_tables
 from millrace.session import concurrently
-from millrace.sources.warehouse import open_warehouse
+from millrace.sources.warehouse import Warehouse
 
 
 def executive_summary(spark: SparkSession, feed_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
@@ -275,10 +275,11 @@ def dashboard_filter_lists(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def dashboard_refresh(
-    spark: SparkSession, feed_dir: str, database: str | None = None, as_of: date = REPORT_DAY
+    spark: SparkSession, feed_dir: str, warehouse: Warehouse | None = None, as_of: date = REPORT_DAY
 ) -> DataFrame:
     """Store the dashboard's sources, refresh its eleven datasets, and count what each holds."""
-    tables, warehouse = LiveTables(spark, feed_dir), open_warehouse(spark, database)
+    warehouse = warehouse or Warehouse.temporary(spark)
+    tables = LiveTables(spark, feed_dir)
     kpis = (gold.PLANT_OEE, gold.ON_TIME_DELIVERY, gold.PLANT_MARGIN)
     concurrently(
         spark,

@@ -13,7 +13,7 @@ from millrace.risk.predictions import LATE, PREDICTION_COLUMNS, PREDICTIONS_TABL
 from millrace.risk.split import SEED, plan_split
 from millrace.scratch import materialize
 from millrace.sources.schemas import SHIPMENTS
-from millrace.sources.warehouse import open_warehouse
+from millrace.sources.warehouse import Warehouse
 
 
 def delivery_features(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -44,18 +44,24 @@ def stratified_split(spark: SparkSession, feed_dir: str, seed: int = SEED) -> Da
 
 
 def train_delivery_risk(
-    spark: SparkSession, feed_dir: str, database: str | None = None, run_at: datetime = SCORED_AT
+    spark: SparkSession,
+    feed_dir: str,
+    warehouse: Warehouse | None = None,
+    run_at: datetime = SCORED_AT,
 ) -> DataFrame:
     """Train and save the model, and return the recorded run with its held-out scores."""
-    warehouse = open_warehouse(spark, database)
+    warehouse = warehouse or Warehouse.temporary(spark)
     return jobs.record_run(jobs.train(LiveTables(spark, feed_dir), warehouse), warehouse, run_at)
 
 
 def score_delivery_risk(
-    spark: SparkSession, feed_dir: str, database: str | None = None, run_at: datetime = SCORED_AT
+    spark: SparkSession,
+    feed_dir: str,
+    warehouse: Warehouse | None = None,
+    run_at: datetime = SCORED_AT,
 ) -> DataFrame:
     """Train, save and reload the model, and store a prediction for every shipment."""
-    warehouse = open_warehouse(spark, database)
+    warehouse = warehouse or Warehouse.temporary(spark)
     jobs.train_and_score(LiveTables(spark, feed_dir), warehouse, run_at)
     return warehouse[PREDICTIONS_TABLE].selectExpr(*PREDICTION_COLUMNS)
 

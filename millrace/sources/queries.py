@@ -1,6 +1,6 @@
 """Ready-made runs of the loading jobs over a folder of delivered files.
 
-Each stores its tables in ``database``, or in a temporary one, and returns what it read back.
+Each stores its tables in ``warehouse``, or in a temporary one, and returns what it read back.
 """
 
 from datetime import datetime
@@ -10,20 +10,25 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.presets import LANDED_AT
 from millrace.sources import ingest
 from millrace.sources.feed_folder import FeedFolder
-from millrace.sources.warehouse import open_warehouse
+from millrace.sources.warehouse import Warehouse
 
 
 def bronze_ingest(
-    spark: SparkSession, feed_dir: str, database: str | None = None, loaded_at: datetime = LANDED_AT
+    spark: SparkSession,
+    feed_dir: str,
+    warehouse: Warehouse | None = None,
+    loaded_at: datetime = LANDED_AT,
 ) -> DataFrame:
     """Land a full extract of the six feeds as bronze tables, and summarise each."""
-    warehouse = open_warehouse(spark, database)
+    warehouse = warehouse or Warehouse.temporary(spark)
     ingest.land_extracts(FeedFolder(spark, feed_dir), warehouse, loaded_at)
     return ingest.landing_summary(warehouse)
 
 
-def dimension_load(spark: SparkSession, feed_dir: str, database: str | None = None) -> DataFrame:
+def dimension_load(
+    spark: SparkSession, feed_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Check and store the six masters, and summarise each of their columns."""
-    warehouse = open_warehouse(spark, database)
+    warehouse = warehouse or Warehouse.temporary(spark)
     ingest.load_masters(FeedFolder(spark, feed_dir), warehouse)
     return ingest.master_summary(warehouse)

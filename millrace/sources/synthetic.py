@@ -8,16 +8,16 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from millrace.functions.dates import utc_midnight
 from millrace.functions.names import aliased
 from millrace.operators.ranking import positions
 from millrace.operators.versions import cast_columns
 from millrace.scratch import materialize
+from millrace.session import for_each
 from millrace.sources import schemas
-from millrace.sources.schemas import MASTERS, PLANT, WORK_CENTER, Feed, Tables
+from millrace.sources.schemas import MASTERS, PLANT, WORK_CENTER, Feed, Master, Tables
 
 FIRST_DAY = date(2024, 1, 1)
 LAST_DAY = date(2025, 12, 31)
@@ -54,33 +54,47 @@ class _Dice:
         return f"regexp_replace(md5(concat('{self.salt} ', id)), {groups})"
 
 
-def synthesize(
-    feed: Feed,
-    row_count: int,
-    masters: Tables,
-    seed: int = 42,
-    first: date = FIRST_DAY,
-    last: date = LAST_DAY,
-) -> DataFrame:
-    """The business columns of a made-up feed. Keys are unique and every reference is valid."""
-    dice = _Dice(f"{seed} {feed.name}")
-    referenced = [master for master in MASTERS if master.key in feed.columns]
-    if WORK_CENTER in referenced:
-        # An event happens at its line's own plant.
-        referenced.remove(PLANT)
-
-    day = f"date_add(DATE '{first}', {dice.whole('date', 0, (last - first).days)}) AS date"
-    rows = masters[PLANT.table].sparkSession.range(row_count).selectExpr("id", day)
-    for master in referenced:
-        ids = masters[master.table].select(*(c for c in master.columns if c in feed.columns))
-        members = materialize(positions(ids.dropna(), master.key))
-        if not (size := members.count()):
-            raise ValueError(f"{master.table} has no member for {feed.name} to refer to")
-        drawn = rows.withColumn("position", F.expr(dice.whole(master.key, 0, size - 1)))
-        rows = drawn.join(members, "position").drop("position")
-
-    filled = rows.selectExpr("*", *aliased(_RECIPES[feed](dice))).select(*feed.business_columns)
-    return cast_columns(filled, feed.business_columns, strict=True)
+class SyntheticFeeds:
+    """Makes up feeds whose keys are unique and whose references all exist in the given masters."""
+
+    def __init__(self, spark: SparkSession, masters: Tables) -> None:
+        def numbered(master: Master) -> tuple[DataFrame, int]:
+            ids = masters[master.table].select(*(c for c in master.columns if c.endswith("_id")))
+            members = materialize(positions(ids.dropna(), master.key))
+            if not (size := members.count()):
+                raise ValueError(f"{master.table} has no member to refer to")
+            return members, size
+
+        self._spark = spark
+        self._members = dict(zip(MASTERS, for_each(spark, numbered, MASTERS)))
+
+    def generate(
+        self,
+        feed: Feed,
+        row_count: int,
+        seed: int = 42,
+        first: date = FIRST_DAY,
+        last: date = LAST_DAY,
+    ) -> DataFrame:
+        """The business columns of a feed, spread evenly over the days and the masters' members."""
+        dice = _Dice(f"{seed} {feed.name}")
+        referenced = [master for master in MASTERS if master.key in feed.columns]
+        if WORK_CENTER in referenced:
+            # An event happens at its line's own plant.
+            referenced.remove(PLANT)
+
+        day = f"date_add(DATE '{first}', {dice.whole('date', 0, (last - first).days)}) AS date"
+        rows = self._spark.range(row_count).selectExpr("id", day)
+        for master in referenced:
+            members, size = self._members[master]
+            drawn = rows.selectExpr("*", f"{dice.whole(master.key, 0, size - 1)} AS position")
+            rows = drawn.join(members, "position").drop("position")
+
+        filled = rows.selectExpr("*", *aliased(_RECIPES[feed](dice))).select(*feed.business_columns)
+        return cast_columns(filled, feed.business_columns, strict=True)
+
+
+# Each recipe gives the shares and distributions of one feed. A column may use those before it.
 
 
 def _machine_events(dice: _Dice) -> dict[str, str]:

@@ -95,15 +95,11 @@ class Warehouse:
     def replace_partitions(self, name: str, rows: DataFrame, column: str) -> None:
         """Replace the table's rows for the values of ``column`` in ``rows``, keeping all others."""
         writer = self._writer(name, rows).partitionBy(column)
-        writer.option("partitionOverwriteMode", "dynamic").save()
-        if not self.spark.catalog.tableExists(self.qualified(name)):
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.qualified(name)}"
-                f" ({_with_comments(name, rows.schema).toDDL()}) USING {self.table_format}"
-                f" PARTITIONED BY ({quoted(column)}) LOCATION :folder COMMENT :comment",
-                {"folder": self.folder(name), "comment": TABLE_COMMENTS.get(name, "")},
-            )
-        self.spark.catalog.recoverPartitions(self.qualified(name))
+        if name in self:
+            writer.option("partitionOverwriteMode", "dynamic").save()
+            self.spark.catalog.recoverPartitions(self.qualified(name))
+        else:
+            self._save(name, writer)
 
     def replace_view(self, name: str, query: str, comment: str = "") -> None:
         """Create or replace a view. It shows its sources as they are when it is read."""
@@ -136,7 +132,8 @@ class Warehouse:
 
     def _writer(self, name: str, rows: DataFrame) -> DataFrameWriter:
         writer = rows.to(_with_comments(name, rows.schema)).write.format(self.table_format)
-        return writer.mode("overwrite").option("path", self.folder(name))
+        options = {"path": self.folder(name), "partitionOverwriteMode": "static"}
+        return writer.mode("overwrite").options(**options)
 
     def _save(self, name: str, writer: DataFrameWriter) -> None:
         writer.saveAsTable(self.qualified(name))
@@ -165,11 +162,6 @@ class Warehouse:
         return True
 
 
-def open_warehouse(spark: SparkSession, database: str | None) -> Warehouse:
-    """The named database, or a temporary one if there is no name."""
-    return Warehouse(spark, database) if database else Warehouse.temporary(spark)
-
-
 def _with_comments(table: str, schema: StructType) -> StructType:
     def commented(field: StructField) -> StructField:
         text = column_comment(table, field.name)

@@ -83,7 +83,8 @@ class KeyedTable:
         return entries.select("_key.*", "*").drop("_key", "_step").where(self.visible)
 
     def _matching(self, entries: DataFrame, among: DataFrame) -> DataFrame:
-        wanted = among.selectExpr(f"struct({', '.join(among.columns)}) AS _wanted").distinct()
+        # The cast makes all fields nullable like the stored ones, or the join would shuffle twice.
+        wanted = among.selectExpr(f"struct(*)::{among.schema.simpleString()} AS _wanted").distinct()
         if among.columns == list(self.keys):
             stored = "_key"
         else:

@@ -47,6 +47,13 @@ def assert_rows(actual, expected: list[tuple], ordered: bool = False) -> None:
         assert len(row) == len(wanted) and all(map(_close, row, wanted)), f"{row} != {wanted}"
 
 
+def pairwise_auc(cases: list[tuple]) -> float:
+    """The ROC AUC of (label, score) cases, by looking at every pair."""
+    late = [score for label, score in cases if label]
+    other = [score for label, score in cases if not label]
+    return sum((a > b) + (a == b) / 2 for a in late for b in other) / (len(late) * len(other))
+
+
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).split("[")[0]) for field in table.schema]
 

@@ -54,3 +54,26 @@ def warehouse(spark) -> Warehouse:
 def live(spark, tmp_path):
     """Live tables over a folder that holds just the given feeds and masters."""
     return lambda tables: LiveTables(spark, made_up.write_folder(tmp_path / "feeds", tables))
+
+
+@pytest.fixture
+def configure(spark):
+    """Changes session settings for the length of one test."""
+    previous = {}
+
+    def change(key: str, value: str) -> None:
+        previous.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in previous.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+@pytest.fixture
+def many_partitions(configure):
+    """Keeps Spark from merging a small shuffle into one partition, as it could not at scale."""
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -38,7 +38,7 @@ def table(layout: Feed | Master, records: list[dict]) -> pa.Table:
 
 
 def feed_table(feed: Feed, *records: dict) -> pa.Table:
-    """Records that have their own key, plant P1, one date and one load unless they say otherwise."""
+    """Records with their own key, plant P1, one date and one load, unless they say otherwise."""
     usual = {"plant_id": "P1", "date": DAY, **load(0)}
     return table(feed, [{feed.key: f"k{n}", **usual, **given} for n, given in enumerate(records)])
 
@@ -61,7 +61,7 @@ def deliver(folder: Path | str, feed: Feed, rows: pa.Table) -> None:
 
 
 def odd_tables(rows_per_feed: int = 900, seed: int = 7) -> dict[Feed | Master, pa.Table]:
-    """Deliberately dirty tables: one hot key, ties within a load, nulls, overflows and edge days."""
+    """Deliberately dirty tables: a hot key, ties within a load, nulls, overflows, edge days."""
     dice = random.Random(seed)
 
     def members(master: Master) -> list[str]:
@@ -81,7 +81,7 @@ def odd_tables(rows_per_feed: int = 900, seed: int = 7) -> dict[Feed | Master, p
     choices = {
         "string": texts,
         "date": [None, DAY, DAY, *period_starts, *(day - timedelta(1) for day in period_starts)],
-        "timestamp": [None, utc(1969, 12, 31, 23, 30), utc(2025, 11, 18, 5), utc(2025, 11, 18, 5, 59)],
+        "timestamp": [None, utc(1969, 12, 31, 23, 30), utc(2025, 6, 1, 5), utc(2025, 6, 1, 5, 59)],
         "bigint": [None, -5, 0, 1, 14, 30, 90, 2**31 - 1, 2**31, 9_999_999_999],
         "double": [None, -100.25, -1.0, 0.0, 8.0, 9.0, 12.5, 100.0, 1234.75],
         "state": [None, "down", "down", "running", "running", "DOWN", "down ", "fault " * 900],

@@ -1,0 +1,84 @@
+import pytest
+
+from millrace.session import for_each
+from millrace.sources import schemas
+from millrace.sources.feed_folder import FeedFolder
+from millrace.sources.schemas import FEEDS, MASTERS
+from millrace.sources.synthetic import SyntheticFeeds
+from tests.compare import assert_same, duckdb_over
+
+ROWS = 20_000
+
+EXPECTED = {
+    schemas.MACHINE_EVENTS: {
+        "avg((state = 'down')::INT)": 0.15,
+        "avg(duration_min) FILTER (state = 'down')": 29.5,
+        "avg(duration_min) FILTER (state = 'running')": 119.5,
+        "avg(throughput_qty) FILTER (state = 'running')": 50,
+        "max(throughput_qty) FILTER (state = 'down')": 0,
+    },
+    schemas.PRODUCTION_ORDERS: {
+        "median(order_qty)": 403,
+        "stddev(planned_qty - order_qty)": 9.6,
+        "avg((status = 'open')::INT)": 0.2,
+        "avg((status = 'released')::INT)": 0.5,
+    },
+    schemas.SHIPMENTS: {
+        "avg(on_time)": 0.85,
+        "avg(promised_date - date)": 8,
+        "max(delivered_date - promised_date) FILTER (on_time = 1)": 0,
+        "max(delivered_date - promised_date)": 4,
+        "max(abs(delivered_date - date - transit_days))": 0,
+    },
+    schemas.MATERIAL_AVAILABILITY: {
+        "sum(received_qty) / sum(asn_qty)": 0.85,
+        "min(lead_time_days)": 3,
+        "max(lead_time_days)": 20,
+        "avg(available)": 0.9,
+    },
+    schemas.PLANNER_FORECASTS: {"avg(capacity_hrs)": 300, "avg(planned_hrs / capacity_hrs)": 0.9},
+    schemas.PLANT_PNL: {"avg(ln(revenue))": 12, "avg(margin_pct)": 8.5},
+}
+
+
+@pytest.fixture(scope="module")
+def synthetic(spark, sample_dir):
+    return SyntheticFeeds(spark, FeedFolder(spark, sample_dir))
+
+
+@pytest.fixture(scope="module")
+def generated(spark, synthetic):
+    tables = for_each(spark, lambda feed: synthetic.generate(feed, ROWS).toArrow(), FEEDS)
+    return dict(zip(FEEDS, tables))
+
+
+@pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
+def test_feeds_have_unique_keys_valid_references_and_their_distributions(
+    generated, sample_dir, feed
+):
+    assert generated[feed].column_names == list(feed.business_columns)
+    connection = duckdb_over(sample_dir).register("facts", generated[feed])
+
+    def figure(sql: str, source: str = "facts") -> float:
+        return connection.sql(f"SELECT {sql} FROM {source}").fetchall()[0][0]
+
+    assert figure(f"count(DISTINCT {feed.key})") == ROWS
+    assert figure("count(DISTINCT date)") == 731
+    for master in MASTERS:
+        if master.key in feed.columns:
+            assert figure("count(*)", f"facts NATURAL JOIN {master.extract}") == ROWS
+    for sql, expected in EXPECTED[feed].items():
+        assert figure(sql) == pytest.approx(expected, rel=0.05), sql
+
+
+def test_only_the_seed_decides_the_rows(synthetic, generated, configure):
+    configure("spark.sql.leafNodeDefaultParallelism", "3")
+    feed = schemas.MACHINE_EVENTS
+    assert_same(synthetic.generate(feed, ROWS), generated[feed])
+    other = synthetic.generate(feed, ROWS, seed=1).toArrow()
+    assert not set(other["event_id"].to_pylist()) & set(generated[feed]["event_id"].to_pylist())
+
+
+def test_an_empty_master_is_refused(spark, empty_dir):
+    with pytest.raises(ValueError, match="no member"):
+        SyntheticFeeds(spark, FeedFolder(spark, empty_dir))
