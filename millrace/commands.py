@@ -1,12 +1,14 @@
 """What the commands of the command line do. ``cli`` makes options out of their parameters."""
 
 import inspect
-from datetime import date, datetime, timezone
+from datetime import date, datetime, time, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.metrics import publish
 from millrace.monitoring import alerts, outcomes, profiles
+from millrace.monitoring.queries import category_drift, numeric_drift
+from millrace.operators.combine import stack
 from millrace.plans import gold, medallion
 from millrace.plans.daily import run_daily, table_inventory
 from millrace.plans.dictionary import document_tables, read_dictionary
@@ -139,6 +141,19 @@ def profile(warehouse: Warehouse, as_of: date) -> DataFrame:
     return profiles.stored_profile(warehouse, as_of.isoformat())
 
 
+def estimate_profile(warehouse: Warehouse) -> DataFrame:
+    """Profile the KPI tables and predictions cheaply, with sketches, and store nothing."""
+    stored = {name: warehouse[name] for name in profiles.MONITORED_TABLES if name in warehouse}
+    return profiles.approximate_profile(stored)
+
+
+def drift(feeds: FeedFolder, since: date) -> DataFrame:
+    """Show how far the loads since a day have moved each column of the KPI tables."""
+    cutoff = datetime.combine(since, time.min, timezone.utc)
+    reports = (numeric_drift, category_drift)
+    return stack(compare(feeds.spark, feeds.path, cutoff) for compare in reports)
+
+
 def check_alerts(
     warehouse: Warehouse,
     as_of: date,
@@ -158,21 +173,16 @@ def refresh_dashboard(warehouse: Warehouse, as_of: date) -> DataFrame:
     return dashboard.dataset_summary(warehouse)
 
 
-def merge_loads(feed: Feed, feeds: FeedFolder, warehouse: Warehouse, as_of: date) -> None:
+def merge_loads(feed: Feed, feeds: FeedFolder, warehouse: Warehouse) -> None:
     """Merge a feed's new loads into its clean table, KPI tables and open alerts."""
-    apply_new_loads(feed, feeds, warehouse, _followers(feed, feeds, warehouse, as_of))
+    apply_new_loads(feed, feeds, warehouse, _followers(feed, feeds, warehouse))
 
 
 def stream(
-    feed: Feed,
-    feeds: FeedFolder,
-    warehouse: Warehouse,
-    as_of: date,
-    every: str | None,
-    model_from: str | None,
+    feed: Feed, feeds: FeedFolder, warehouse: Warehouse, every: str | None, model_from: str | None
 ) -> None:
     """Keep a feed's clean table, KPI tables and open alerts current from its arriving files."""
-    followers = _followers(feed, feeds, warehouse, as_of)
+    followers = _followers(feed, feeds, warehouse)
     if model_from:
         if feed is not SHIPMENTS:
             raise SystemExit("Only shipments can be scored")
@@ -223,6 +233,8 @@ COMMANDS = (
     publish_views,
     dictionary,
     profile,
+    estimate_profile,
+    drift,
     check_alerts,
     refresh_dashboard,
     merge_loads,
@@ -232,14 +244,12 @@ COMMANDS = (
 )
 
 
-def _followers(
-    feed: Feed, feeds: FeedFolder, warehouse: Warehouse, as_of: date
-) -> list[upkeep.Follower]:
+def _followers(feed: Feed, feeds: FeedFolder, warehouse: Warehouse) -> list[upkeep.Follower]:
     kpis = [kpi for kpi in (*gold.DAILY_KPIS, gold.HOURLY_DOWNTIME) if kpi.feed is feed]
     watched = [alert for alert in alerts.ALERTS if alert.view.source in {kpi.name for kpi in kpis}]
     return [
         *(upkeep.kpi_follower(kpi, warehouse, feeds) for kpi in kpis),
-        *(upkeep.alert_follower(alert, warehouse, as_of) for alert in watched),
+        *(upkeep.alert_follower(alert, warehouse) for alert in watched),
     ]
 
 

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.dates import PERIODS, period
+from millrace.functions.dates import PERIODS
 from millrace.functions.names import aliased
 from millrace.metrics.views import MetricView
 from millrace.operators.combine import aggregate, stack
@@ -23,12 +23,14 @@ def measure(
     by: Sequence[str] = (),
     where: str | Column | None = None,
     masters: Sequence[Master] | Mapping[Master, str | Column | None] = (),
+    derived: Mapping[str, str] = PERIODS,
 ) -> DataFrame:
     """Evaluate named measures over the source rows that meet ``where``, grouped by ``by``.
 
-    ``measures`` maps result columns to measure names. ``by`` may name the view's dimensions, the
-    periods of ``functions.dates.PERIODS`` and attributes of ``masters``. Only rows whose id is in
-    each of the masters count; a mapping also gives a condition on each master's members.
+    ``measures`` maps result columns to measure names. ``by`` may name the view's dimensions,
+    attributes of ``masters`` and the ``derived`` SQL expressions, by default the week, month,
+    quarter and year. Only rows whose id is in each of the masters count; a mapping also gives a
+    condition on each master's members.
 
     When the grain includes a master's id, the master is joined to the few result rows and not to
     the many source rows, so the join is small and no id in it is hot.
@@ -36,7 +38,7 @@ def measure(
     figures = _definitions(view, measures)
     conditions = masters if isinstance(masters, Mapping) else dict.fromkeys(masters)
     _reject_unknown(view, "dimension", (master.key for master in conditions), view.dimensions)
-    owners = _attribute_owners(view, by, list(conditions))
+    owners = _attribute_owners(view, [name for name in by if name not in derived], [*conditions])
 
     def members(master: Master) -> DataFrame:
         attributes = [name for name, owner in owners.items() if owner == master]
@@ -47,8 +49,8 @@ def measure(
     for master in conditions:
         if master not in deferred:
             rows = rows.join(members(master), master.key)
-    keys = [name for name in by if owners.get(name) not in deferred]
-    result = aggregate(rows, [F.expr(period(k)) if k in PERIODS else k for k in keys], figures)
+    keys = {name: derived.get(name, name) for name in by if owners.get(name) not in deferred}
+    result = aggregate(rows, list(map(F.expr, aliased(keys))), figures)
     for master in deferred:
         result = result.join(members(master), master.key)
     return result.select(*by, *measures) if deferred else result
@@ -101,9 +103,8 @@ def _attribute_owners(
 ) -> dict[str, Master]:
     """For each name in ``by`` that the view itself lacks, the first master that has it."""
     offered = {name: master for master in reversed(masters) for name in master.attributes}
-    own = [*view.dimensions, *PERIODS]
-    _reject_unknown(view, "dimension", by, [*own, *offered])
-    return {name: offered[name] for name in by if name not in own}
+    _reject_unknown(view, "dimension", by, [*view.dimensions, *offered])
+    return {name: offered[name] for name in by if name not in view.dimensions}
 
 
 def _reject_unknown(

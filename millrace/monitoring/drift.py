@@ -31,17 +31,15 @@ def numeric_drift(baseline: Mapping[str, DataFrame], current: Mapping[str, DataF
     before, after = columns.cells(baseline, "double"), columns.cells(current, "double")
     # One row per column, whatever the size of the tables.
     ranges = F.broadcast(aggregate(before, ["slot"], {"low": "min(value)", "high": "max(value)"}))
-    step = f"round({BINS} * (value - low) / if(high = low, 1, high - low), 9)"
-    binned = (
-        _both(before, after)
-        .join(ranges, "slot", "left")
-        .selectExpr("*", f"{step} AS step")
-        .selectExpr(
-            "*",
-            f"CASE WHEN step < 0 THEN -1 WHEN step > {BINS} THEN {BINS}"
-            f" WHEN step = {BINS} THEN {BINS - 1} ELSE floor(step) END AS bin",
-        )
+    # Half a billionth keeps rounding noise from moving a value on an edge into the wrong bin.
+    step = f"{BINS} * (value - low) / if(high = low, 1, high - low) + 5e-10"
+    bin_of_step = (
+        f"CASE WHEN step <= 0 THEN -1 WHEN step >= {BINS} + 1e-9 THEN {BINS}"
+        f" WHEN step >= {BINS} THEN {BINS - 1} ELSE floor(step) END"
     )
+    cells = _both(before, after).join(ranges, "slot", "left")
+    binned = cells.selectExpr("*", f"{step} AS step", f"{bin_of_step} AS bin")
+
     per_bin, per_column = dict(_IN_BIN), dict(_ROWS)
     for side, chosen in _SIDES.items():
         per_bin[f"{side}_nulls"] = f"count_if({chosen} AND value IS NULL)"

@@ -83,12 +83,13 @@ def stored_profile(tables: Tables, snapshot_id: str) -> DataFrame:
 def approximate_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Exact counts, with sketched distinct counts and quartiles, in one pass per table.
 
-    Only sketches of a fixed size leave a task, so no row is shuffled.
+    Only sketches of a fixed size leave a task, so no row is shuffled. Fractions that agree to six
+    decimals count as one value.
     """
 
     def figures(field: StructField) -> str:
         column = quoted(field.name)
-        exact = column if is_discrete(field.dataType) else f"round({column}, 6)"
+        exact = column if is_discrete(field.dataType) else f"rint({column} * 1e6)"
         # Hashing first gives the sketch one input type, and makes it count the empty string.
         hashed = f"if({column} IS NULL, NULL, xxhash64({exact}))"
         number = f"double({column})" if is_number(field.dataType) else "double(NULL)"

@@ -124,8 +124,8 @@ def dataset_table(dataset: str) -> str:
 def store_datasets(tables: Tables, warehouse: Warehouse, as_of: date) -> None:
     """Replace all datasets, from one state of the KPI tables and the predictions.
 
-    Each source is opened once, which fixes its list of files. Should another job replace a source
-    meanwhile, this one fails; it cannot mix two states.
+    Each source is opened once, which fixes its list of files. A refresh that replaces a source
+    meanwhile leaves those files in place, so the datasets cannot mix two states.
     """
     state = {view.source: tables[view.source] for view in PUBLISHED}
 

@@ -67,7 +67,9 @@ def plant_oee_detail(
 def plant_oee_by_program(
     tables: Tables, program: str, start: date | None = None, end: date | None = None
 ) -> DataFrame:
-    """The daily rows of the products in one program, such as 'EV' or 'ADAS'."""
+    """The daily rows of the products in one program, such as 'EV'. 'All' applies no filter."""
+    if program == "All":
+        return plant_oee_detail(tables, start, end)
     products = tables[PRODUCT.table].where(F.col("program_type") == program)
     days = plant_oee_detail(tables, start, end).join(products, "product_id")
     return days.selectExpr(*_LINE_AND_PRODUCT, "program_type", "date", *_DAILY_FIGURES)

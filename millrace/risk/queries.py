@@ -68,6 +68,8 @@ def score_delivery_risk(
 
 def scored_tables(spark: SparkSession, feed_dir: str) -> LiveTables:
     """The folder's live tables together with a fresh model's predictions, for risk reports."""
-    tables = LiveTables(spark, feed_dir)
-    tables[PREDICTIONS_TABLE] = score_delivery_risk(spark, feed_dir)
+    tables, warehouse = LiveTables(spark, feed_dir), Warehouse.temporary(spark)
+    training = jobs.train(tables, warehouse)
+    jobs.store_predictions(training.model, training.features, warehouse, SCORED_AT)
+    tables[PREDICTIONS_TABLE] = warehouse[PREDICTIONS_TABLE]
     return tables

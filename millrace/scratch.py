@@ -12,7 +12,9 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-_RUN_NAME = f"millrace-{uuid.uuid4().hex}"
+from millrace import files
+
+_RUN_NAME = f"millrace_{uuid.uuid4().hex}"
 
 
 def new_folder(spark: SparkSession) -> str:
@@ -20,6 +22,11 @@ def new_folder(spark: SparkSession) -> str:
     return f"{_shared_root(spark)}/{_RUN_NAME}/{uuid.uuid4().hex}"
 
 
+def new_database_name() -> str:
+    """Name a fresh database that belongs to this run."""
+    return f"{_RUN_NAME}_{uuid.uuid4().hex[:12]}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them read back. The files stay until ``clear_run``."""
     return _round_trip(rows, new_folder(rows.sparkSession))
@@ -44,16 +51,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def clear_run(spark: SparkSession) -> None:
-    """Remove the folder this process made for itself, once none of its results is needed."""
+    """Remove the folder and databases that this process made, once no result of it is needed."""
+    for database in spark.sql(f"SHOW DATABASES LIKE '{_RUN_NAME}_*'").collect():
+        spark.sql(f"DROP DATABASE {database.namespace} CASCADE")
     _remove(spark, f"{_shared_root(spark)}/{_RUN_NAME}")
 
 
-def exists(spark: SparkSession, location: str) -> bool:
-    """Whether a file or folder exists, on any file system that Spark can read."""
-    file_system, path = _resolve(spark, location)
-    return file_system.exists(path)
-
-
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
@@ -74,10 +77,5 @@ def _round_trip(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def _remove(spark: SparkSession, own_folder: str) -> None:
-    file_system, path = _resolve(spark, own_folder)
+    file_system, path = files.resolve(spark, own_folder)
     file_system.delete(path, True)
-
-
-def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -1,13 +1,13 @@
 """The database in which jobs store their tables."""
 
 import logging
-import uuid
+import threading
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from millrace import scratch
+from millrace import files, scratch
 from millrace.functions.names import quoted
 from millrace.sources.glossary import TABLE_COMMENTS, column_comment
 
@@ -15,9 +15,12 @@ log = logging.getLogger(__name__)
 
 
 class Warehouse:
-    """A catalog database, created if missing, with one folder per table under its location.
+    """A catalog database of file tables, created if it is missing.
+
+    A table takes turns between two folders. New rows go to the one that is not in use, and the
+    catalog is pointed there once they are complete. A job that fails therefore leaves the old
+    table in place and can simply be run again, and a query that is under way keeps its files.
 
-    Every write replaces what it covers, so a job that stopped anywhere can simply be run again.
     With ``partition_by_date``, tables that reports read by period get one partition per day.
     """
 
@@ -26,13 +29,14 @@ class Warehouse:
         spark: SparkSession,
         database: str,
         location: str | None = None,
-        table_format: str = "parquet",
+        file_format: str = "parquet",
         partition_by_date: bool = True,
     ) -> None:
         self.spark = spark
         self.database = database
-        self.table_format = table_format
+        self.file_format = file_format
         self.partition_by_date = partition_by_date
+        self._reattaching = threading.Lock()
         create = f"CREATE DATABASE IF NOT EXISTS {quoted(database)}"
         if location:
             spark.sql(f"{create} LOCATION :location", {"location": location})
@@ -46,8 +50,8 @@ class Warehouse:
 
         Its tables are read once, so the shuffle that partitions them by date would not pay off.
         """
-        name = f"millrace_{uuid.uuid4().hex}"
-        return cls(spark, name, scratch.new_folder(spark), partition_by_date=False)
+        name, folder = scratch.new_database_name(), scratch.new_folder(spark)
+        return cls(spark, name, folder, partition_by_date=False)
 
     def qualified(self, name: str) -> str:
         """The name of a table or view as SQL refers to it."""
@@ -65,22 +69,42 @@ class Warehouse:
             raise KeyError(f"Database {self.database} has no table {name}")
         return self.spark.table(self.qualified(name))
 
-    def replace(self, name: str, rows: DataFrame) -> None:
+    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Replace a table with ``rows`` and give it the comments of the glossary."""
-        self._save(name, self._writer(name, rows))
+        folder, schema = self._spare_folder(name), _with_comments(name, rows.schema)
+        self._writer(rows.to(schema)).save(folder, partitionBy=partition_by)
+        layout = f"({schema.toDDL()}) USING {self.file_format}"
+        if partition_by:
+            layout += f" PARTITIONED BY ({quoted(partition_by)})"
+        self._point_at(name, folder, layout, partitioned=bool(partition_by))
+        log.info("Stored %s.%s", self.database, name)
 
     def replace_dated(self, name: str, rows: DataFrame) -> None:
         """Replace a table, laid out so that a filter on ``date`` skips the other days."""
         if self.partition_by_date:
             # Unlike a repartition, a rebalance splits a day that is too large for one task.
-            self._save(name, self._writer(name, rows.hint("rebalance", "date")).partitionBy("date"))
+            self.replace(name, rows.hint("rebalance", "date"), partition_by="date")
         else:
             self.replace(name, rows.sortWithinPartitions("date"))
 
+    def replace_partitions(self, name: str, rows: DataFrame, column: str) -> None:
+        """Replace the table's rows for the values of ``column`` in ``rows``, keeping all others."""
+        if name not in self:
+            self.replace(name, rows, partition_by=column)
+            return
+        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer.save(self._details(name)["Location"], partitionBy=column)
+        self.spark.catalog.recoverPartitions(self.qualified(name))
+
     def replace_bucketed(self, name: str, rows: DataFrame, key: str) -> None:
-        """Replace a table, laid out so that joins and windows on ``key`` do not shuffle it."""
+        """Replace a table, laid out so that joins and windows on ``key`` do not shuffle it.
+
+        Spark writes buckets only through the catalog, so this table is missing meanwhile.
+        """
         buckets = self._bucket_count()
-        self._save(name, self._writer(name, rows.repartition(buckets, key)).bucketBy(buckets, key))
+        writer = self._writer(rows.repartition(buckets, key)).bucketBy(buckets, key)
+        writer.saveAsTable(self.qualified(name), path=self._folders(name)[0])
+        self.spark.catalog.refreshTable(self.qualified(name))
 
     def append(self, name: str, rows: DataFrame, bucketed_by: str | None = None) -> None:
         """Add rows to a table, creating it if missing. Readers must tolerate a repeated append."""
@@ -92,15 +116,6 @@ class Warehouse:
         rows.selectExpr(*map(quoted, self[name].columns)).write.insertInto(self.qualified(name))
         self.spark.catalog.refreshTable(self.qualified(name))
 
-    def replace_partitions(self, name: str, rows: DataFrame, column: str) -> None:
-        """Replace the table's rows for the values of ``column`` in ``rows``, keeping all others."""
-        writer = self._writer(name, rows).partitionBy(column)
-        if name in self:
-            writer.option("partitionOverwriteMode", "dynamic").save()
-            self.spark.catalog.recoverPartitions(self.qualified(name))
-        else:
-            self._save(name, writer)
-
     def replace_view(self, name: str, query: str, comment: str = "") -> None:
         """Create or replace a view. It shows its sources as they are when it is read."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
@@ -115,13 +130,11 @@ class Warehouse:
         listed = self.spark.sql(f"SHOW VIEWS IN {quoted(self.database)}").collect()
         return sorted(view.viewName for view in listed if not view.isTemporary)
 
-    def comment(self, name: str, text: str, columns: Mapping[str, str] | None = None) -> None:
+    def comment(self, name: str, text: str, columns: Mapping[str, str]) -> None:
         """Set the comments of a table and its columns. Empty comments are skipped."""
         table = self.qualified(name)
         if text:
             self.spark.sql(f"COMMENT ON TABLE {table} IS :text", {"text": text})
-        if not columns:
-            return
         for field in self[name].schema:
             wanted = columns.get(field.name)
             if wanted and wanted != field.metadata.get("comment"):
@@ -130,36 +143,56 @@ class Warehouse:
                     {"text": wanted},
                 )
 
-    def _writer(self, name: str, rows: DataFrame) -> DataFrameWriter:
-        writer = rows.to(_with_comments(name, rows.schema)).write.format(self.table_format)
-        options = {"path": self.folder(name), "partitionOverwriteMode": "static"}
-        return writer.mode("overwrite").options(**options)
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        writer = rows.write.format(self.file_format).mode("overwrite")
+        return writer.option("partitionOverwriteMode", "static")
 
-    def _save(self, name: str, writer: DataFrameWriter) -> None:
-        writer.saveAsTable(self.qualified(name))
-        self.spark.catalog.refreshTable(self.qualified(name))
-        self.comment(name, TABLE_COMMENTS.get(name, ""))
-        log.info("Stored %s.%s", self.database, name)
-
-    def _bucket_count(self) -> int:
-        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+    def _point_at(self, name: str, folder: str, layout: str, partitioned: bool) -> None:
+        """Register finished files under a spare name, then rename. Neither step moves a file."""
+        table, incoming = self.qualified(name), self.qualified(f"{name}__incoming")
+        self.spark.sql(f"DROP TABLE IF EXISTS {incoming}")
+        self.spark.sql(
+            f"CREATE TABLE {incoming} {layout} LOCATION :folder COMMENT :comment",
+            {"folder": folder, "comment": TABLE_COMMENTS.get(name, "")},
+        )
+        if partitioned:
+            self.spark.catalog.recoverPartitions(incoming)
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        self.spark.sql(f"ALTER TABLE {incoming} RENAME TO {table}")
 
     def _reattach(self, name: str) -> bool:
-        """Register a complete table folder that the catalog does not know.
+        """Register the newest complete folder of a table that the catalog does not know.
 
         Without a metastore the catalog ends with the session, while the files remain.
         """
-        if not scratch.exists(self.spark, f"{self.folder(name)}/_SUCCESS"):
-            return False
-        catalog, table = self.spark.catalog, self.qualified(name)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} USING {self.table_format} LOCATION :folder",
-            {"folder": self.folder(name)},
-        )
-        if any(column.isPartition for column in catalog.listColumns(table)):
-            catalog.recoverPartitions(table)
-        self.comment(name, TABLE_COMMENTS.get(name, ""))
-        return True
+        with self._reattaching:
+            if self.spark.catalog.tableExists(self.qualified(name)):
+                return True
+            markers = files.matching(self.spark, f"{self.folder(name)}/*/_SUCCESS")
+            if markers:
+                folder = markers[-1].removesuffix("/_SUCCESS")
+                partitioned = bool(files.matching(self.spark, f"{folder}/*=*"))
+                self._point_at(name, folder, f"USING {self.file_format}", partitioned)
+            return bool(markers)
+
+    def _folders(self, name: str) -> tuple[str, str]:
+        return self.folder(f"{name}/a"), self.folder(f"{name}/b")
+
+    def _spare_folder(self, name: str) -> str:
+        first, second = self._folders(name)
+        if name not in self:
+            return first
+        in_use = self._details(name).get("Location")
+        if in_use not in (first, second):
+            raise ValueError(f"{self.database}.{name} is a view or belongs to another tool")
+        return second if in_use == first else first
+
+    def _details(self, name: str) -> dict[str, str]:
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").collect()
+        return {line.col_name: line.data_type for line in described}
+
+    def _bucket_count(self) -> int:
+        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _with_comments(table: str, schema: StructType) -> StructType:

@@ -1,7 +1,8 @@
 """Incremental jobs and streams, ready to run over a folder of raw feeds.
 
-Each works in a temporary database. A stream runs until it has read the whole feed, and its table
-is returned as it then stands.
+Each keeps its tables in ``warehouse``, or in a temporary one. A stream runs until it has read the
+whole feed, and its table is returned as it then stands. Called again with the same warehouse, a
+job resumes where it stopped and takes in only what is new.
 """
 
 from collections.abc import Sequence
@@ -33,10 +34,13 @@ from millrace.streaming.streams import start_stream
 
 
 def silver_incremental_upsert(
-    spark: SparkSession, feed_dir: str, cutoff: datetime = BASELINE_CUTOFF
+    spark: SparkSession,
+    feed_dir: str,
+    warehouse: Warehouse | None = None,
+    cutoff: datetime = BASELINE_CUTOFF,
 ) -> DataFrame:
     """Store the orders loaded before ``cutoff``, merge the rest, and say what became of each."""
-    feed, warehouse = PRODUCTION_ORDERS, Warehouse.temporary(spark)
+    feed, warehouse = PRODUCTION_ORDERS, warehouse or Warehouse.temporary(spark)
     old, new = _load_in_two_runs(feed, feed_dir, cutoff, warehouse, feed.silver)
     return _pair_up(old, new, [feed.key]).selectExpr(
         feed.key,
@@ -47,10 +51,13 @@ def silver_incremental_upsert(
 
 
 def gold_incremental_refresh(
-    spark: SparkSession, feed_dir: str, cutoff: datetime = BASELINE_CUTOFF
+    spark: SparkSession,
+    feed_dir: str,
+    warehouse: Warehouse | None = None,
+    cutoff: datetime = BASELINE_CUTOFF,
 ) -> DataFrame:
     """Store the margins as of ``cutoff``, apply the later postings, and compare the two tables."""
-    kpi, warehouse = gold.PLANT_MARGIN, Warehouse.temporary(spark)
+    kpi, warehouse = gold.PLANT_MARGIN, warehouse or Warehouse.temporary(spark)
     follower = upkeep.kpi_follower(kpi, warehouse, FeedFolder(spark, feed_dir))
     old, new = _load_in_two_runs(kpi.feed, feed_dir, cutoff, warehouse, kpi.name, [follower])
     return _pair_up(old, new, kpi.keys).selectExpr(
@@ -62,31 +69,41 @@ def gold_incremental_refresh(
     )
 
 
-def stream_silver_machine_events(spark: SparkSession, feed_dir: str) -> DataFrame:
+def stream_silver_machine_events(
+    spark: SparkSession, feed_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Keep the clean machine events current as reports, repeats and corrections stream in."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = warehouse or Warehouse.temporary(spark)
     start_stream(MACHINE_EVENTS, FeedFolder(spark, feed_dir), warehouse).awaitTermination()
     return warehouse[MACHINE_EVENTS.silver]
 
 
-def stream_plant_oee(spark: SparkSession, feed_dir: str) -> DataFrame:
+def stream_plant_oee(
+    spark: SparkSession, feed_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Keep daily effectiveness current, taking back what corrections replace."""
-    return _stream_kpi(gold.PLANT_OEE, spark, feed_dir)
+    return _stream_kpi(gold.PLANT_OEE, spark, feed_dir, warehouse)
 
 
-def stream_hourly_downtime(spark: SparkSession, feed_dir: str) -> DataFrame:
+def stream_hourly_downtime(
+    spark: SparkSession, feed_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Keep each plant's downtime and output current per hour of the machines' own clocks."""
-    return _stream_kpi(gold.HOURLY_DOWNTIME, spark, feed_dir)
+    return _stream_kpi(gold.HOURLY_DOWNTIME, spark, feed_dir, warehouse)
 
 
-def stream_on_time_delivery(spark: SparkSession, feed_dir: str) -> DataFrame:
+def stream_on_time_delivery(
+    spark: SparkSession, feed_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Keep the daily on-time rate current as shipments leave, arrive and are corrected."""
-    return _stream_kpi(gold.ON_TIME_DELIVERY, spark, feed_dir)
+    return _stream_kpi(gold.ON_TIME_DELIVERY, spark, feed_dir, warehouse)
 
 
-def stream_oee_breaches(spark: SparkSession, feed_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
+def stream_oee_breaches(
+    spark: SparkSession, feed_dir: str, warehouse: Warehouse | None = None, as_of: date = REPORT_DAY
+) -> DataFrame:
     """Raise and withdraw low-effectiveness alerts per line; return those left open."""
-    folder, warehouse = FeedFolder(spark, feed_dir), Warehouse.temporary(spark)
+    folder, warehouse = FeedFolder(spark, feed_dir), warehouse or Warehouse.temporary(spark)
     followers = [
         upkeep.kpi_follower(gold.PLANT_OEE, warehouse, folder),
         upkeep.alert_follower(LOW_OEE, warehouse, as_of),
@@ -96,10 +113,13 @@ def stream_oee_breaches(spark: SparkSession, feed_dir: str, as_of: date = REPORT
 
 
 def stream_delivery_risk(
-    spark: SparkSession, feed_dir: str, cutoff: datetime = BASELINE_CUTOFF
+    spark: SparkSession,
+    feed_dir: str,
+    warehouse: Warehouse | None = None,
+    cutoff: datetime = BASELINE_CUTOFF,
 ) -> DataFrame:
     """Train a model on the loads before ``cutoff``, then score all shipments as they stream in."""
-    folder, warehouse = FeedFolder(spark, feed_dir), Warehouse.temporary(spark)
+    folder, warehouse = FeedFolder(spark, feed_dir), warehouse or Warehouse.temporary(spark)
     training, conditions = concurrently(
         spark,
         lambda: jobs.train(LiveTables(spark, feed_dir, cutoff), warehouse),
@@ -114,8 +134,10 @@ def stream_delivery_risk(
     return warehouse[PREDICTIONS_TABLE]
 
 
-def _stream_kpi(kpi: gold.KpiTable, spark: SparkSession, feed_dir: str) -> DataFrame:
-    folder, warehouse = FeedFolder(spark, feed_dir), Warehouse.temporary(spark)
+def _stream_kpi(
+    kpi: gold.KpiTable, spark: SparkSession, feed_dir: str, warehouse: Warehouse | None
+) -> DataFrame:
+    folder, warehouse = FeedFolder(spark, feed_dir), warehouse or Warehouse.temporary(spark)
     follower = upkeep.kpi_follower(kpi, warehouse, folder)
     start_stream(kpi.feed, folder, warehouse, [follower]).awaitTermination()
     return warehouse[kpi.name]

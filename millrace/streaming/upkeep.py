@@ -77,15 +77,16 @@ def kpi_follower(kpi: KpiTable, warehouse: Warehouse, masters: Tables) -> Follow
     return follow
 
 
-def alert_follower(alert: Alert, warehouse: Warehouse, as_of: date) -> Follower:
+def alert_follower(alert: Alert, warehouse: Warehouse, as_of: date | None = None) -> Follower:
     """Raise and withdraw the breaches of an alert. It must come after its KPI table's follower.
 
     It reads only the alert's last 30 days of the KPI table, but all groups in them, because an
-    alert also ends without any new row when its bad days fall out of the window.
+    alert also ends when its bad days fall out of the window. Without ``as_of`` the window moves
+    with the calendar.
     """
     columns = [*alert.grain, alert.column]
     table = KeyedTable(warehouse, open_alerts_table(alert), alert.grain, columns)
-    return lambda step: table.replace(step, breaches(warehouse, alert, as_of))
+    return lambda step: table.replace(step, breaches(warehouse, alert, as_of or date.today()))
 
 
 def risk_follower(model: RiskModel, conditions: DataFrame, warehouse: Warehouse) -> Follower:

@@ -81,6 +81,14 @@ def test_percentages_roll_up_unweighted(live):
     assert_rows(measure(tables, views.MARGIN, {"margin": "Margin %"}), [(6.0,)])
 
 
+def test_measures_can_be_grouped_by_an_expression(live):
+    postings = [{"plant_id": plant, "revenue": 1.0} for plant in ("P1", "p1 ", "P2")]
+    tidy = {"site": "upper(trim(plant_id))"}
+    tables = live(feed(PLANT_PNL, *postings))
+    sites = measure(tables, views.MARGIN, {"revenue": "Revenue"}, by=["site"], derived=tidy)
+    assert_rows(sites, [("P1", 2.0), ("P2", 1.0)])
+
+
 def test_risk_is_averaged_over_shipments_not_over_days(spark):
     tables = predictions(spark, ("a", DAY, 0.2), ("b", DAY, 0.4), ("c", DAY + timedelta(1), 0.9))
     measures = {"risk": "Avg late probability", "high": "High-risk count", "n": "Shipments scored"}
@@ -120,7 +128,7 @@ def test_a_period_includes_its_first_day_and_has_no_end(live):
     ]
     tables = live(feed(MACHINE_EVENTS, *events) | {PLANT: table(PLANT, [{"plant_id": "P1"}])})
     assert_rows(production.most_downtime(tables, DAY), [("P1", None, None, 110)])
-    assert production.plant_oee_detail(tables).count() == 3
+    assert production.plant_oee_by_program(tables, "All").count() == 3
     assert production.plant_oee_detail(tables, end=DAY - timedelta(30)).count() == 2
     assert production.plant_oee_detail(tables, start=DAY).count() == 1
 

@@ -14,7 +14,7 @@ from millrace.risk.predictions import PREDICTIONS_TABLE
 from millrace.risk.queries import score_delivery_risk, stratified_split, train_delivery_risk
 from millrace.risk.split import plan_split
 from millrace.risk.what_if import SCENARIO_DEFAULTS, score_scenarios
-from millrace.session import literal_rows
+from millrace.session import for_each, literal_rows
 from millrace.sources.schemas import SHIPMENTS
 from millrace.sources.warehouse import Warehouse
 from tests.compare import as_tuples, assert_rows, assert_same, duckdb_over, pairwise_auc
@@ -53,6 +53,12 @@ REPORTS = {
 }
 
 
+def with_predictions(feed_dir: str, predictions):
+    connection = duckdb_over(feed_dir)
+    connection.sql(f"CREATE TABLE shipments AS {plain_sql.standalone('silver_shipments')}")
+    return connection.register("predictions", predictions)
+
+
 @pytest.fixture(scope="module")
 def trained(spark, sample_dir) -> Warehouse:
     warehouse = Warehouse.temporary(spark)
@@ -62,9 +68,7 @@ def trained(spark, sample_dir) -> Warehouse:
 
 @pytest.fixture(scope="module")
 def connection(trained, sample_dir):
-    connection = duckdb_over(sample_dir)
-    connection.sql(f"CREATE TABLE shipments AS {plain_sql.standalone('silver_shipments')}")
-    return connection.register("predictions", trained[PREDICTIONS_TABLE].toArrow())
+    return with_predictions(sample_dir, trained[PREDICTIONS_TABLE].toArrow())
 
 
 def test_every_clean_shipment_gets_a_sound_prediction(connection):
@@ -102,11 +106,18 @@ def test_training_again_with_other_partitions_gives_the_same_model(
     assert_same(scores, trained[PREDICTIONS_TABLE].select(scores.columns))
 
 
+@pytest.fixture(scope="module")
+def odd_results(spark, odd_dir) -> dict:
+    """The predictions and each report on them. Every one of these trains a model of its own."""
+    queries = [score_delivery_risk, *REPORTS]
+    results = for_each(spark, lambda query: query(spark, odd_dir).toArrow(), queries)
+    return dict(zip(queries, results))
+
+
 @pytest.mark.parametrize("report", REPORTS, ids=lambda report: report.__name__)
-def test_reports_on_the_predictions(spark, sample_dir, trained, connection, monkeypatch, report):
-    stored = trained[PREDICTIONS_TABLE]
-    monkeypatch.setattr("millrace.risk.queries.score_delivery_risk", lambda *arguments: stored)
-    assert_same(report(spark, sample_dir), connection.sql(REPORTS[report]))
+def test_reports_agree_with_the_predictions_on_dirty_tables(odd_dir, odd_results, report):
+    connection = with_predictions(odd_dir, odd_results[score_delivery_risk])
+    assert_same(odd_results[report], connection.sql(REPORTS[report]))
 
 
 def test_held_out_shipments_cannot_be_learnt(spark, tmp_path):

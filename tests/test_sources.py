@@ -5,8 +5,9 @@ from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
+from pyspark.errors import PySparkException
 
-from millrace import scratch
+from millrace import files, scratch
 from millrace.session import concurrently, literal_rows
 from millrace.sources import ingest
 from millrace.sources.calendar import calendar
@@ -73,12 +74,38 @@ def test_comments_keep_quotes_and_empty_ones_are_skipped(spark, warehouse):
     warehouse.replace("notes", literal_rows(spark, [("P1", 1)], "plant_id string, n int"))
     awkward = "It's a \"count\" \\ of ${things}"
     warehouse.comment("notes", awkward, {"n": awkward, "plant_id": "", "absent": "ignored"})
-    warehouse.comment("notes", "")
+    warehouse.comment("notes", "", {})
     assert spark.catalog.getTable(warehouse.qualified("notes")).description == awkward
     columns = spark.catalog.listColumns(warehouse.qualified("notes"))
     assert [column.description for column in columns] == ["Plant's id", awkward]
 
 
+def test_a_table_survives_a_failed_replacement_and_readers_survive_a_good_one(spark, warehouse):
+    for size in (1, 2):
+        warehouse.replace("ids", spark.range(size))
+    opened_earlier = warehouse["ids"]
+    with pytest.raises(PySparkException, match="made-up"):
+        warehouse.replace("ids", spark.range(9).where("id < 8 OR raise_error('made-up failure')"))
+    assert warehouse["ids"].count() == 2
+    warehouse.replace("ids", warehouse["ids"].union(spark.range(1)))
+    assert (opened_earlier.count(), warehouse["ids"].count()) == (2, 3)
+
+
+def test_a_table_of_another_tool_is_not_replaced(spark, warehouse):
+    spark.range(3).write.saveAsTable(warehouse.qualified("theirs"))
+    with pytest.raises(ValueError, match="another tool"):
+        warehouse.replace("theirs", spark.range(1))
+    assert warehouse["theirs"].count() == 3
+
+
+def test_no_old_day_survives_whatever_the_overwrite_mode(spark, tmp_path, configure):
+    configure("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    warehouse = Warehouse(spark, "by_day", str(tmp_path))
+    for day in (1, 2, 3):
+        warehouse.replace_dated("days", spark.sql(f"SELECT 1 AS n, DATE '2025-01-0{day}' AS date"))
+    assert_rows(warehouse["days"], [(1, date(2025, 1, 3))])
+
+
 def test_replacing_partitions_keeps_the_others(spark, warehouse):
     for rows in ([(1, "a"), (2, "a"), (3, "b/c")], [(4, "a")]):
         warehouse.replace_partitions("log", literal_rows(spark, rows, "n int, run string"), "run")
@@ -88,6 +115,7 @@ def test_replacing_partitions_keeps_the_others(spark, warehouse):
 def test_tables_are_found_again_after_the_catalog_is_lost(spark, tmp_path):
     rows = literal_rows(spark, [(1, "2025-01-01", made_up.DAY)], "n int, run string, date date")
     first = Warehouse(spark, "forgetful", str(tmp_path / "with space"))
+    first.replace("plain", spark.range(5))
     first.replace("plain", rows)
     first.replace_dated("dated", rows)
     first.replace_partitions("log", rows, "run")
@@ -100,15 +128,15 @@ def test_tables_are_found_again_after_the_catalog_is_lost(spark, tmp_path):
 
 
 def test_tables_can_be_stored_in_another_format(spark, tmp_path):
-    Warehouse(spark, "in_orc", str(tmp_path), table_format="orc").replace("ids", spark.range(3))
-    assert spark.read.orc(str(tmp_path / "ids")).count() == 3
+    Warehouse(spark, "in_orc", str(tmp_path), file_format="orc").replace("ids", spark.range(3))
+    assert spark.read.orc(str(tmp_path / "ids" / "a")).count() == 3
 
 
 def test_materialized_rows_are_removed_afterwards(spark):
     with scratch.materialized(spark.range(3)) as rows:
-        files = rows.inputFiles()
-        assert rows.count() == 3 and scratch.exists(spark, files[0])
-    assert not scratch.exists(spark, files[0])
+        first_file = rows.inputFiles()[0]
+        assert rows.count() == 3 and files.matching(spark, first_file)
+    assert not files.matching(spark, first_file)
 
 
 def test_a_cluster_must_name_a_shared_scratch_folder():
@@ -117,7 +145,7 @@ def test_a_cluster_must_name_a_shared_scratch_folder():
         return SimpleNamespace(conf=settings, sparkContext=context)
 
     shared = session({"spark.checkpoint.dir": "hdfs:///shared/"})
-    assert scratch.new_folder(shared).startswith("hdfs:///shared/millrace-")
+    assert scratch.new_folder(shared).startswith("hdfs:///shared/millrace_")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.new_folder(session({}))
 
