@@ -1,7 +1,7 @@
-"""Looking at files, on any file system that Spark can read."""
+"""Facts about files that Spark knows but its Python API does not offer."""
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
@@ -11,6 +11,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [each.getPath().toString() for each in found]
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all that a plan reads, from Spark's listing of the files. No job is run."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(sources.apply(n).stats().sizeInBytes() for n in range(sources.size()))
+
+
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path of a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

@@ -11,6 +11,8 @@ from millrace.plans.gold import DAILY_KPIS
 from millrace.plans.live import LiveTables
 from millrace.presets import BASELINE_CUTOFF, REPORT_DAY
 from millrace.risk.queries import scored_tables
+from millrace.scratch import materialize
+from millrace.session import for_each
 from millrace.sources.warehouse import Warehouse
 
 
@@ -55,7 +57,8 @@ def monitor_profiles(
 
 def approximate_profiles(spark: SparkSession, feed_dir: str) -> DataFrame:
     """A cheap profile of every KPI column, with estimated distinct counts and quartiles."""
-    return profiles.approximate_profile(_kpi_tables(spark, feed_dir))
+    tables = LiveTables(spark, feed_dir)
+    return profiles.approximate_profile({kpi.name: tables[kpi.name] for kpi in DAILY_KPIS})
 
 
 def weekly_kpi_profiles(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -67,14 +70,14 @@ def numeric_drift(
     spark: SparkSession, feed_dir: str, cutoff: datetime = BASELINE_CUTOFF
 ) -> DataFrame:
     """How each numeric KPI column has moved through the loads from ``cutoff`` on."""
-    return drift.numeric_drift(_kpi_tables(spark, feed_dir, cutoff), _kpi_tables(spark, feed_dir))
+    return drift.numeric_drift(*_snapshots(spark, feed_dir, cutoff))
 
 
 def category_drift(
     spark: SparkSession, feed_dir: str, cutoff: datetime = BASELINE_CUTOFF
 ) -> DataFrame:
     """How the mix of ids and families in the KPI tables has moved from ``cutoff`` on."""
-    return drift.category_drift(_kpi_tables(spark, feed_dir, cutoff), _kpi_tables(spark, feed_dir))
+    return drift.category_drift(*_snapshots(spark, feed_dir, cutoff))
 
 
 def prediction_monitor(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -82,8 +85,12 @@ def prediction_monitor(spark: SparkSession, feed_dir: str) -> DataFrame:
     return outcomes.monthly_outcomes(scored_tables(spark, feed_dir))
 
 
-def _kpi_tables(
-    spark: SparkSession, feed_dir: str, loaded_before: datetime | None = None
-) -> dict[str, DataFrame]:
-    tables = LiveTables(spark, feed_dir, loaded_before)
-    return {kpi.name: tables[kpi.name] for kpi in DAILY_KPIS}
+def _snapshots(spark: SparkSession, feed_dir: str, cutoff: datetime) -> list[dict[str, DataFrame]]:
+    """The KPI tables before ``cutoff`` and now. They are stored, because drift reads them twice."""
+    names = [kpi.name for kpi in DAILY_KPIS]
+
+    def snapshot(loaded_before: datetime | None) -> dict[str, DataFrame]:
+        tables = LiveTables(spark, feed_dir, loaded_before)
+        return dict(zip(names, for_each(spark, lambda name: materialize(tables[name]), names)))
+
+    return for_each(spark, snapshot, [cutoff, None])

@@ -1,7 +1,5 @@
 """Documenting stored tables in the catalog, and reading that documentation back."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from millrace.plans.gold import DAILY_KPIS
@@ -10,24 +8,32 @@ from millrace.sources.glossary import TABLE_COMMENTS, column_comment
 from millrace.sources.schemas import FEEDS
 from millrace.sources.warehouse import Warehouse
 
-ANALYST_TABLES = (*(feed.silver for feed in FEEDS), *(kpi.name for kpi in DAILY_KPIS))
+# The clean and KPI tables, each with its columns in their declared order.
+ANALYST_TABLES = {
+    **{feed.silver: list(feed.columns) for feed in FEEDS},
+    **{kpi.name: kpi.columns for kpi in DAILY_KPIS},
+}
 
 
-def document_tables(warehouse: Warehouse, names: Sequence[str] = ANALYST_TABLES) -> None:
+def document_tables(warehouse: Warehouse) -> None:
     """Bring the comments of the tables that exist in line with the glossary. No data changes."""
     views = warehouse.views()
-    for name in names:
+    for name in ANALYST_TABLES:
         if name in warehouse and name not in views:
             columns = {column: column_comment(name, column) for column in warehouse[name].columns}
             warehouse.comment(name, TABLE_COMMENTS.get(name, ""), columns)
 
 
-def read_dictionary(warehouse: Warehouse, names: Sequence[str] = ANALYST_TABLES) -> DataFrame:
+def read_dictionary(warehouse: Warehouse) -> DataFrame:
     """One row per column of the tables that exist, with the catalog's types and comments."""
     entries = []
-    for name in filter(warehouse.__contains__, names):
+    for name in filter(warehouse.__contains__, ANALYST_TABLES):
         about = warehouse.spark.catalog.getTable(warehouse.qualified(name)).description
-        for position, column in enumerate(warehouse[name].schema, start=1):
+        stored = warehouse[name].schema
+        # The catalog lists a partition column last; the dictionary keeps it in its declared place.
+        in_order = dict.fromkeys([*ANALYST_TABLES[name], *stored.names])
+        columns = [stored[column] for column in in_order if column in stored.names]
+        for position, column in enumerate(columns, start=1):
             kind, comment = column.dataType.simpleString(), column.metadata.get("comment")
             entries.append((name, column.name, position, kind, about, comment))
     return literal_rows(

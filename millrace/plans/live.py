@@ -9,7 +9,7 @@ from millrace.plans import silver
 from millrace.plans.gold import DAILY_KPIS
 from millrace.sources.calendar import CALENDAR_TABLE, calendar
 from millrace.sources.feed_folder import FeedFolder
-from millrace.sources.schemas import BATCH_ID, FEEDS, INGESTED_AT
+from millrace.sources.schemas import FEEDS, INGESTED_AT, Feed
 
 _RAW = {feed.bronze for feed in FEEDS}
 _CLEAN = {feed.silver: feed for feed in FEEDS}
@@ -24,13 +24,19 @@ class LiveTables:
     often should read a warehouse instead.
 
     With ``loaded_before``, the tables are as they were before the loads from that instant on.
+    With ``ids_only``, the clean tables have just their ids and date, and read nothing else.
     """
 
     def __init__(
-        self, spark: SparkSession, feed_dir: str, loaded_before: datetime | None = None
+        self,
+        spark: SparkSession,
+        feed_dir: str,
+        loaded_before: datetime | None = None,
+        ids_only: bool = False,
     ) -> None:
         self._folder = FeedFolder(spark, feed_dir, verify=False)
         self._loaded_before = loaded_before
+        self._ids_only = ids_only
         self._added: dict[str, DataFrame] = {}
 
     def __setitem__(self, name: str, rows: DataFrame) -> None:
@@ -43,11 +49,20 @@ class LiveTables:
         if kpi := _KPIS.get(name):
             return kpi.build(self[kpi.feed.silver], self)
         if feed := _CLEAN.get(name):
-            # No report reads the batch id, and as the last tie-breaker it cannot change any other
-            # column of the survivor. Leaving it out makes the shuffle a fifth smaller.
-            return silver.clean(feed, self[feed.bronze].drop(BATCH_ID))
+            return self._clean(feed)
         if name == CALENDAR_TABLE:
             return calendar(self._folder.spark)
         if name in _RAW and self._loaded_before:
             return self._folder[name].where(F.col(INGESTED_AT) < self._loaded_before)
         return self._folder[name]
+
+    def _clean(self, feed: Feed) -> DataFrame:
+        """Every column breaks ties between versions, so Spark cannot prune any by itself.
+
+        A later column cannot change the survivor's earlier ones, though, so the end of a row can
+        be left unread. That always includes the batch id, which no report needs.
+        """
+        columns = list(feed.business_columns)
+        if self._ids_only:
+            columns = columns[: columns.index("date") + 1]
+        return silver.clean(feed, self[feed.bronze].selectExpr(*columns, INGESTED_AT))

@@ -23,7 +23,7 @@ def rule_violations(
 
 def orphan_key_report(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Count the clean facts that refer to no plant, product, line or partner of the masters."""
-    return orphans.orphan_report(LiveTables(spark, feed_dir))
+    return orphans.orphan_report(LiveTables(spark, feed_dir, ids_only=True))
 
 
 def batch_lineage_report(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -33,4 +33,4 @@ def batch_lineage_report(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def calendar_coverage(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The calendar with each feed's clean records per day, to spot missing and mistyped days."""
-    return coverage.coverage_report(LiveTables(spark, feed_dir))
+    return coverage.coverage_report(LiveTables(spark, feed_dir, ids_only=True))

@@ -30,7 +30,7 @@ def plant_day_strain(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def encode_categories(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The codes by which the model knows each shipment's plant, customer and carrier."""
-    shipments = LiveTables(spark, feed_dir)[SHIPMENTS.silver]
+    shipments = LiveTables(spark, feed_dir, ids_only=True)[SHIPMENTS.silver]
     ids = materialize(shipments.select(SHIPMENTS.key, *CODED_COLUMNS))
     return apply_codes(ids, materialize(fit_codes(ids)))
 

@@ -13,6 +13,8 @@ from millrace.sources.glossary import TABLE_COMMENTS, column_comment
 
 log = logging.getLogger(__name__)
 
+_BYTES_PER_BUCKET = 64 * 2**20
+
 
 class Warehouse:
     """A catalog database of file tables, created if it is missing.
@@ -21,7 +23,8 @@ class Warehouse:
     catalog is pointed there once they are complete. A job that fails therefore leaves the old
     table in place and can simply be run again, and a query that is under way keeps its files.
 
-    With ``partition_by_date``, tables that reports read by period get one partition per day.
+    Tables that reports read by period get one partition per day once they are built from more than
+    ``partition_above_bytes`` of input. Below that, partitions would only mean many tiny files.
     """
 
     def __init__(
@@ -30,12 +33,12 @@ class Warehouse:
         database: str,
         location: str | None = None,
         file_format: str = "parquet",
-        partition_by_date: bool = True,
+        partition_above_bytes: int = 32 * 2**30,
     ) -> None:
         self.spark = spark
         self.database = database
         self.file_format = file_format
-        self.partition_by_date = partition_by_date
+        self.partition_above_bytes = partition_above_bytes
         self._reattaching = threading.Lock()
         create = f"CREATE DATABASE IF NOT EXISTS {quoted(database)}"
         if location:
@@ -46,12 +49,8 @@ class Warehouse:
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
-        """A new database in the shared scratch folder, for a single run.
-
-        Its tables are read once, so the shuffle that partitions them by date would not pay off.
-        """
-        name, folder = scratch.new_database_name(), scratch.new_folder(spark)
-        return cls(spark, name, folder, partition_by_date=False)
+        """A new database in the shared scratch folder, for a single run."""
+        return cls(spark, scratch.new_database_name(), scratch.new_folder(spark))
 
     def qualified(self, name: str) -> str:
         """The name of a table or view as SQL refers to it."""
@@ -81,7 +80,7 @@ class Warehouse:
 
     def replace_dated(self, name: str, rows: DataFrame) -> None:
         """Replace a table, laid out so that a filter on ``date`` skips the other days."""
-        if self.partition_by_date:
+        if files.input_bytes(rows) > self.partition_above_bytes:
             # Unlike a repartition, a rebalance splits a day that is too large for one task.
             self.replace(name, rows.hint("rebalance", "date"), partition_by="date")
         else:
@@ -101,7 +100,7 @@ class Warehouse:
 
         Spark writes buckets only through the catalog, so this table is missing meanwhile.
         """
-        buckets = self._bucket_count()
+        buckets = self._bucket_count(rows)
         writer = self._writer(rows.repartition(buckets, key)).bucketBy(buckets, key)
         writer.saveAsTable(self.qualified(name), path=self._folders(name)[0])
         self.spark.catalog.refreshTable(self.qualified(name))
@@ -111,8 +110,8 @@ class Warehouse:
         if name not in self:
             self.replace(name, rows)
             return
-        if bucketed_by:
-            rows = rows.repartition(self._bucket_count(), bucketed_by)
+        if bucketed_by and (buckets := self._details(name).get("Num Buckets")):
+            rows = rows.repartition(int(buckets), bucketed_by)
         rows.selectExpr(*map(quoted, self[name].columns)).write.insertInto(self.qualified(name))
         self.spark.catalog.refreshTable(self.qualified(name))
 
@@ -191,8 +190,11 @@ class Warehouse:
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").collect()
         return {line.col_name: line.data_type for line in described}
 
-    def _bucket_count(self) -> int:
-        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+    def _bucket_count(self, rows: DataFrame) -> int:
+        """Enough for the data and for all cores, but no more than the session's shuffles have."""
+        for_data = files.input_bytes(rows) // _BYTES_PER_BUCKET
+        wanted = max(for_data, self.spark.sparkContext.defaultParallelism)
+        return min(wanted, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def _with_comments(table: str, schema: StructType) -> StructType:

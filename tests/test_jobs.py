@@ -29,7 +29,7 @@ def stated(feed_dir: str, name: str):
 @pytest.fixture(scope="module")
 def refreshed(spark, odd_dir):
     """A date-partitioned warehouse after one daily run that broke off and one that finished."""
-    warehouse = Warehouse(spark, "daily_job", scratch.new_folder(spark))
+    warehouse = Warehouse(spark, "daily_job", scratch.new_folder(spark), partition_above_bytes=0)
     source = FeedFolder(spark, odd_dir)
 
     def fail(*arguments):
@@ -68,6 +68,11 @@ def test_the_daily_run_stores_the_dashboard_datasets(refreshed, odd_dir, name):
     assert_same(refreshed[dashboard.dataset_table(name)], stated(odd_dir, name))
 
 
+def test_the_dictionary_keeps_a_partition_column_in_its_place(refreshed):
+    entries = dictionary.read_dictionary(refreshed).where("table_name = 'gold_plant_margin'")
+    assert [entry.column_name for entry in entries.collect()] == gold.PLANT_MARGIN.columns
+
+
 def test_a_report_on_stored_tables_reads_only_its_days(refreshed, capsys):
     dashboard.filtered_oee(refreshed, REPORT_DAY).explain("formatted")
     filters = next(line for line in capsys.readouterr().out.split("\n") if "PartitionF" in line)

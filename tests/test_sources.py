@@ -100,7 +100,7 @@ def test_a_table_of_another_tool_is_not_replaced(spark, warehouse):
 
 def test_no_old_day_survives_whatever_the_overwrite_mode(spark, tmp_path, configure):
     configure("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    warehouse = Warehouse(spark, "by_day", str(tmp_path))
+    warehouse = Warehouse(spark, "by_day", str(tmp_path), partition_above_bytes=0)
     for day in (1, 2, 3):
         warehouse.replace_dated("days", spark.sql(f"SELECT 1 AS n, DATE '2025-01-0{day}' AS date"))
     assert_rows(warehouse["days"], [(1, date(2025, 1, 3))])
@@ -114,7 +114,7 @@ def test_replacing_partitions_keeps_the_others(spark, warehouse):
 
 def test_tables_are_found_again_after_the_catalog_is_lost(spark, tmp_path):
     rows = literal_rows(spark, [(1, "2025-01-01", made_up.DAY)], "n int, run string, date date")
-    first = Warehouse(spark, "forgetful", str(tmp_path / "with space"))
+    first = Warehouse(spark, "forgetful", str(tmp_path / "with space"), partition_above_bytes=0)
     first.replace("plain", spark.range(5))
     first.replace("plain", rows)
     first.replace_dated("dated", rows)
