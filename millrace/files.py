@@ -1,4 +1,6 @@
-"""Facts about files that Spark knows but its Python API does not offer."""
+"""File access that Spark's Python API lacks, on any file system that Spark can read."""
+
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +13,13 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [each.getPath().toString() for each in found]
 
 
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write one small file, without running a job."""
+    file_system, path = resolve(spark, location)
+    with closing(file_system.create(path)) as file:
+        file.write(text.encode())
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The size of all that a plan reads, from Spark's listing of the files. No job is run."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()

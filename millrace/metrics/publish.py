@@ -37,7 +37,8 @@ def publish_views(warehouse: Warehouse, views: Sequence[MetricView] = PUBLISHED)
             view.name,
             f"SELECT {grain}, {', '.join(aliased(view.measures))}"
             f" FROM {warehouse.qualified(view.source)} GROUP BY {grain}",
-            view.about,
+            source=view.source,
+            comment=view.about,
         )
         created.append(view.name)
     log.info("Views in %s: %s", warehouse.database, ", ".join(warehouse.views()))

@@ -17,11 +17,10 @@ ANALYST_TABLES = {
 
 def document_tables(warehouse: Warehouse) -> None:
     """Bring the comments of the tables that exist in line with the glossary. No data changes."""
-    views = warehouse.views()
-    for name in ANALYST_TABLES:
-        if name in warehouse and name not in views:
-            columns = {column: column_comment(name, column) for column in warehouse[name].columns}
-            warehouse.comment(name, TABLE_COMMENTS.get(name, ""), columns)
+    present = {name for name in ANALYST_TABLES if name in warehouse}
+    for name in present.difference(warehouse.views()):
+        columns = {column: column_comment(name, column) for column in warehouse[name].columns}
+        warehouse.comment(name, TABLE_COMMENTS[name], columns)
 
 
 def read_dictionary(warehouse: Warehouse) -> DataFrame:

@@ -27,11 +27,11 @@ def _unchanged(facts: DataFrame, masters: Tables) -> DataFrame:
 
 @dataclass(frozen=True, eq=False)
 class KpiTable:
-    """The clean rows of one feed, grouped by ``keys``.
+    """The clean rows of one feed that meet ``where``, grouped by ``keys``.
 
     ``sums`` and ``means`` give the term that each row contributes to a column, and ``derived``
-    columns follow from those. ``prepare`` adds keys that the feed itself lacks. ``headline`` is
-    the column that stands for the table in overviews.
+    columns follow from those. A key that the feed lacks is one of the ``computed_keys``, or
+    ``look_up`` adds it from a master. ``headline`` stands for the table in overviews.
     """
 
     name: str
@@ -42,7 +42,9 @@ class KpiTable:
     means: Mapping[str, str] = field(default_factory=dict)
     derived: Mapping[str, str] = field(default_factory=dict)
     rules: tuple[Rule, ...] = ()
-    prepare: Callable[[DataFrame, Tables], DataFrame] = _unchanged
+    where: str = "true"
+    computed_keys: Mapping[str, str] = field(default_factory=dict)
+    look_up: Callable[[DataFrame, Tables], DataFrame] = _unchanged
 
     @property
     def columns(self) -> list[str]:
@@ -50,13 +52,17 @@ class KpiTable:
 
     def build(self, facts: DataFrame, masters: Tables) -> DataFrame:
         """Compute the table from clean rows."""
-        return self.summarise(self.prepare(facts, masters))
+        return self.summarise(self.look_up(facts, masters))
 
-    def summarise(self, prepared: DataFrame) -> DataFrame:
-        """Compute the table from rows that ``prepare`` has already seen."""
+    def summarise(self, facts: DataFrame) -> DataFrame:
+        """Compute the table from rows that ``look_up`` has already seen."""
         figures = {name: f"sum({term})" for name, term in self.sums.items()}
         figures |= {name: f"avg({term})" for name, term in self.means.items()}
-        return self.with_derived(aggregate(prepared, self.keys, figures))
+        return self.with_derived(aggregate(self.members(facts), self.keys, figures))
+
+    def members(self, facts: DataFrame) -> DataFrame:
+        """The rows that count, with their computed keys."""
+        return facts.where(self.where).selectExpr("*", *aliased(self.computed_keys))
 
     def with_derived(self, totals: DataFrame) -> DataFrame:
         """Add the columns that follow from a group's sums and means."""
@@ -70,11 +76,6 @@ def _with_product_family(shipments: DataFrame, masters: Tables) -> DataFrame:
     return shipments.join(families, "product_id", "left").fillna({"product_family": "Unknown"})
 
 
-def _with_hour(events: DataFrame, masters: Tables) -> DataFrame:
-    timed = events.where("event_ts IS NOT NULL")
-    return timed.selectExpr("*", f"{utc_hour('event_ts')} AS hour_start")
-
-
 # ``greatest`` skips nulls, so a line that was only ever down, for an unknown time, scores 0.
 _AVAILABILITY = "least(100D, greatest(0D, 100D - 100D * downtime_min / greatest(total_min, 1)))"
 
@@ -106,7 +107,7 @@ ON_TIME_DELIVERY = KpiTable(
     headline="on_time_pct",
     sums={"total_shipments": "1", "on_time_count": "on_time"},
     derived={"on_time_pct": "100D * on_time_count / total_shipments"},
-    prepare=_with_product_family,
+    look_up=_with_product_family,
 )
 
 PLANT_MARGIN = KpiTable(
@@ -150,5 +151,6 @@ HOURLY_DOWNTIME = KpiTable(
         "downtime_min": "if(state = 'down', coalesce(duration_min, 0), 0)",
         "throughput_qty": "coalesce(throughput_qty, 0)",
     },
-    prepare=_with_hour,
+    where="event_ts IS NOT NULL",
+    computed_keys={"hour_start": utc_hour("event_ts")},
 )

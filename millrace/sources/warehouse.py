@@ -1,5 +1,6 @@
 """The database in which jobs store their tables."""
 
+import json
 import logging
 import threading
 from collections.abc import Mapping
@@ -14,6 +15,7 @@ from millrace.sources.glossary import TABLE_COMMENTS, column_comment
 log = logging.getLogger(__name__)
 
 _BYTES_PER_BUCKET = 64 * 2**20
+_VIEW_FILE = "view.json"
 
 
 class Warehouse:
@@ -39,7 +41,7 @@ class Warehouse:
         self.database = database
         self.file_format = file_format
         self.partition_above_bytes = partition_above_bytes
-        self._reattaching = threading.Lock()
+        self._reattaching = threading.RLock()
         create = f"CREATE DATABASE IF NOT EXISTS {quoted(database)}"
         if location:
             spark.sql(f"{create} LOCATION :location", {"location": location})
@@ -115,14 +117,11 @@ class Warehouse:
         rows.selectExpr(*map(quoted, self[name].columns)).write.insertInto(self.qualified(name))
         self.spark.catalog.refreshTable(self.qualified(name))
 
-    def replace_view(self, name: str, query: str, comment: str = "") -> None:
-        """Create or replace a view. It shows its sources as they are when it is read."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
-        if comment:
-            self.spark.sql(
-                f"ALTER VIEW {self.qualified(name)} SET TBLPROPERTIES ('comment' = :comment)",
-                {"comment": comment},
-            )
+    def replace_view(self, name: str, query: str, source: str, comment: str = "") -> None:
+        """Create or replace a view over one table. It shows that table as it is when read."""
+        definition = {"query": query, "source": source, "comment": comment}
+        self._define_view(name, **definition)
+        files.write_text(self.spark, self.folder(f"{name}/{_VIEW_FILE}"), json.dumps(definition))
 
     def views(self) -> list[str]:
         """The names of the database's views."""
@@ -159,20 +158,30 @@ class Warehouse:
         self.spark.sql(f"DROP TABLE IF EXISTS {table}")
         self.spark.sql(f"ALTER TABLE {incoming} RENAME TO {table}")
 
+    def _define_view(self, name: str, query: str, source: str, comment: str) -> None:
+        if source not in self:
+            raise KeyError(f"View {name} needs the missing table {source}")
+        view = self.qualified(name)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
+        self.spark.sql(f"ALTER VIEW {view} SET TBLPROPERTIES ('comment' = ?)", [comment])
+
     def _reattach(self, name: str) -> bool:
-        """Register the newest complete folder of a table that the catalog does not know.
+        """Register a view, or a table's newest complete folder, that the catalog does not know.
 
         Without a metastore the catalog ends with the session, while the files remain.
         """
         with self._reattaching:
             if self.spark.catalog.tableExists(self.qualified(name)):
                 return True
-            markers = files.matching(self.spark, f"{self.folder(name)}/*/_SUCCESS")
-            if markers:
+            if markers := files.matching(self.spark, self.folder(f"{name}/*/_SUCCESS")):
                 folder = markers[-1].removesuffix("/_SUCCESS")
                 partitioned = bool(files.matching(self.spark, f"{folder}/*=*"))
                 self._point_at(name, folder, f"USING {self.file_format}", partitioned)
-            return bool(markers)
+                return True
+            if saved := files.matching(self.spark, self.folder(f"{name}/{_VIEW_FILE}")):
+                self._define_view(name, **self.spark.read.json(saved).first().asDict())
+                return True
+            return False
 
     def _folders(self, name: str) -> tuple[str, str]:
         return self.folder(f"{name}/a"), self.folder(f"{name}/b")

@@ -113,7 +113,8 @@ class KeyedTable:
             self.name,
             f"SELECT {', '.join(self.shown)} FROM (SELECT _key.*, * FROM ({live}))"
             f" WHERE {self.visible}",
-            TABLE_COMMENTS.get(self.name, ""),
+            source=self._log(step),
+            comment=TABLE_COMMENTS.get(self.name, ""),
         )
 
     def _entries(self, rows: DataFrame, step: int, sign: int) -> DataFrame:

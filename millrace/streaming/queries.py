@@ -20,13 +20,7 @@ from millrace.risk.predictions import PREDICTIONS_TABLE
 from millrace.scratch import materialize
 from millrace.session import concurrently
 from millrace.sources.feed_folder import FeedFolder
-from millrace.sources.schemas import (
-    INGESTED_AT,
-    MACHINE_EVENTS,
-    PRODUCTION_ORDERS,
-    SHIPMENTS,
-    Feed,
-)
+from millrace.sources.schemas import INGESTED_AT, MACHINE_EVENTS, PRODUCTION_ORDERS, SHIPMENTS, Feed
 from millrace.sources.warehouse import Warehouse
 from millrace.streaming import upkeep
 from millrace.streaming.loads import apply_new_loads

@@ -1,6 +1,7 @@
 """One step of upkeep: merge raw rows into the clean table, then update what follows from it."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -21,8 +22,17 @@ from millrace.sources.schemas import INGESTED_AT, SHIPMENTS, Feed, Tables
 from millrace.sources.warehouse import Warehouse
 from millrace.streaming.keyed_table import SIGN, KeyedTable
 
-# Brings one table up to the given step, once the tables it follows are there.
-Follower = Callable[[int], None]
+
+@dataclass(frozen=True)
+class Follower:
+    """A table that follows from a clean table.
+
+    ``update`` brings it up to a step. ``annotate`` adds hidden columns to clean rows as they are
+    stored, for whatever the follower must still know when such a row is taken back.
+    """
+
+    update: Callable[[int], None]
+    annotate: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
 
 def clean_table(feed: Feed, warehouse: Warehouse) -> KeyedTable:
@@ -48,11 +58,16 @@ def apply_step(
 
     The winner of a key does not depend on which rows met first, so neither does any table.
     """
-    clean_table(feed, warehouse).merge(
-        step, silver.typed(feed, raw), lambda rows: latest_version(rows, [feed.key], INGESTED_AT)
-    )
-    for follow in followers:
-        follow(step)
+
+    def choose(versions: DataFrame) -> DataFrame:
+        winners = latest_version(versions, [feed.key], INGESTED_AT)
+        for follower in followers:
+            winners = follower.annotate(winners)
+        return winners
+
+    clean_table(feed, warehouse).merge(step, silver.typed(feed, raw), choose)
+    for follower in followers:
+        follower.update(step)
 
 
 def kpi_follower(kpi: KpiTable, warehouse: Warehouse, masters: Tables) -> Follower:
@@ -60,11 +75,14 @@ def kpi_follower(kpi: KpiTable, warehouse: Warehouse, masters: Tables) -> Follow
 
     Sums of integers are adjusted by what changed. Sums of doubles are not, since taking a wrong
     amount back would leave its rounding error behind; their groups are added up afresh.
+
+    What a record looks up in the masters is stored with it, so it leaves the very group that it
+    entered even if the master has changed since.
     """
     facts, table = clean_table(kpi.feed, warehouse), kpi_table(kpi, warehouse)
 
-    def follow(step: int) -> None:
-        changes = kpi.prepare(facts.changes(step), masters)
+    def update(step: int) -> None:
+        changes = facts.changes(step)
         if _has_only_integer_sums(kpi, changes):
             table.merge(step, _signed_terms(kpi, changes), lambda terms: _net_totals(kpi, terms))
         elif step == 0:
@@ -72,9 +90,9 @@ def kpi_follower(kpi: KpiTable, warehouse: Warehouse, masters: Tables) -> Follow
         else:
             with materialized(changes.select(*kpi.keys).distinct()) as groups:
                 members = facts.rows(step, among=groups).where(facts.visible)
-                table.replace(step, kpi.build(members, masters), among=groups)
+                table.replace(step, kpi.summarise(members), among=groups)
 
-    return follow
+    return Follower(update, annotate=lambda rows: kpi.look_up(rows, masters))
 
 
 def alert_follower(alert: Alert, warehouse: Warehouse, as_of: date | None = None) -> Follower:
@@ -86,7 +104,11 @@ def alert_follower(alert: Alert, warehouse: Warehouse, as_of: date | None = None
     """
     columns = [*alert.grain, alert.column]
     table = KeyedTable(warehouse, open_alerts_table(alert), alert.grain, columns)
-    return lambda step: table.replace(step, breaches(warehouse, alert, as_of or date.today()))
+
+    def update(step: int) -> None:
+        table.replace(step, breaches(warehouse, alert, as_of or date.today()))
+
+    return Follower(update)
 
 
 def risk_follower(model: RiskModel, conditions: DataFrame, warehouse: Warehouse) -> Follower:
@@ -94,13 +116,13 @@ def risk_follower(model: RiskModel, conditions: DataFrame, warehouse: Warehouse)
     shipments = clean_table(SHIPMENTS, warehouse)
     table = KeyedTable(warehouse, PREDICTIONS_TABLE, [SHIPMENTS.key], SCORE_COLUMNS)
 
-    def follow(step: int) -> None:
+    def update(step: int) -> None:
         changes = shipments.changes(step)
         features = with_conditions(shipment_facts(changes.where(f"{SIGN} = 1")), conditions)
         scores = model.score(features).selectExpr(*SCORE_COLUMNS)
         table.replace(step, scores, among=changes.select(SHIPMENTS.key))
 
-    return follow
+    return Follower(update)
 
 
 def _has_only_integer_sums(kpi: KpiTable, rows: DataFrame) -> bool:
@@ -114,7 +136,7 @@ def _signed_terms(kpi: KpiTable, changes: DataFrame) -> DataFrame:
     for name, term in kpi.sums.items():
         terms[name] = f"bigint({SIGN}) * ({term})"
         terms[f"_values_{name}"] = f"if(({term}) IS NULL, 0L, {SIGN})"
-    return changes.selectExpr(*kpi.keys, *aliased(terms))
+    return kpi.members(changes).selectExpr(*kpi.keys, *aliased(terms))
 
 
 def _net_totals(kpi: KpiTable, terms: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """Tables kept step by step must equal a full refresh, whatever the order, batches and stops."""
 
 import random
-from collections.abc import Callable
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -16,11 +15,13 @@ from millrace.risk.features import plant_day_conditions
 from millrace.risk.model import ForestSettings
 from millrace.risk.predictions import PREDICTIONS_TABLE, SCORE_COLUMNS
 from millrace.scratch import materialize
+from millrace.session import literal_rows
 from millrace.sources.feed_folder import FeedFolder
-from millrace.sources.schemas import MACHINE_EVENTS, PLANT_PNL, SHIPMENTS
+from millrace.sources.schemas import MACHINE_EVENTS, PLANT_PNL, PRODUCT, SHIPMENTS
+from millrace.sources.warehouse import Warehouse
 from millrace.streaming import keyed_table, upkeep
 from millrace.streaming.loads import apply_new_loads, ledger_table
-from millrace.streaming.queries import stream_delivery_risk
+from millrace.streaming.queries import stream_delivery_risk, stream_on_time_delivery
 from millrace.streaming.streams import start_stream
 from tests import made_up
 from tests.compare import assert_rows, assert_same, duckdb_over, pairwise_auc
@@ -45,13 +46,13 @@ def scattered(spark, path, feed, files: int) -> FeedFolder:
     return FeedFolder(spark, feed_dir)
 
 
-def fail_once_at(failing_step: int, seen: list[int]) -> Callable[[int], None]:
-    def follow(step: int) -> None:
+def fail_once_at(failing_step: int, seen: list[int]) -> upkeep.Follower:
+    def update(step: int) -> None:
         seen.append(step)
         if step == failing_step and seen.count(step) == 1:
             raise RuntimeError("made-up failure")
 
-    return follow
+    return upkeep.Follower(update)
 
 
 def stream_with_a_stop(feed, folder, warehouse, followers, stop_at: int) -> list[int]:
@@ -114,6 +115,25 @@ def test_an_earlier_model_ranks_the_streamed_shipments_well(spark, sample_dir):
     assert pairwise_auc([(flags[row.shipment_id] == 0, row.probability) for row in scored]) >= 0.7
 
 
+def test_a_stream_resumes_after_the_catalog_is_lost(spark, tmp_path):
+    tables = made_up.odd_tables()
+    feed_dir = made_up.write_folder(tmp_path, {**tables, SHIPMENTS: tables[SHIPMENTS][:400]})
+
+    def run_in_a_new_catalog() -> None:
+        warehouse = Warehouse(spark, "resumed", str(tmp_path / "warehouse"))
+        for view in warehouse.views():
+            spark.sql(f"DROP VIEW {warehouse.qualified(view)}")
+        for table in spark.catalog.listTables("resumed"):
+            spark.sql(f"DROP TABLE {warehouse.qualified(table.name)}")
+        expected = duckdb_over(feed_dir).sql(plain_sql.standalone("gold_on_time_delivery"))
+        assert_same(stream_on_time_delivery(spark, feed_dir, warehouse), expected)
+
+    run_in_a_new_catalog()
+    deliver(feed_dir, SHIPMENTS, tables[SHIPMENTS][400:])
+    run_in_a_new_catalog()
+    run_in_a_new_catalog()
+
+
 def test_a_correction_withdraws_an_alert_and_an_old_copy_cannot_undo_it(spark, tmp_path, warehouse):
     outage = {"event_id": "e", "work_center_id": "L1", "state": "down", "duration_min": 60}
     first = feed_table(MACHINE_EVENTS, outage)
@@ -134,6 +154,17 @@ def test_a_correction_withdraws_an_alert_and_an_old_copy_cannot_undo_it(spark, t
         stream.stop()
 
 
+def test_a_shipment_leaves_the_family_it_entered_when_the_master_changes(spark, warehouse):
+    reports = [(None, []), (1, [("new part", "Safety")])]
+    for step, (flag, products) in enumerate(reports):
+        master = literal_rows(spark, products, "product_id string, product_family string")
+        follower = upkeep.kpi_follower(gold.ON_TIME_DELIVERY, warehouse, {PRODUCT.table: master})
+        report = feed_table(SHIPMENTS, {"product_id": "new part", "on_time": flag, **load(step)})
+        upkeep.apply_step(SHIPMENTS, warehouse, [follower], spark.createDataFrame(report), step)
+    expected = [("P1", None, "Safety", made_up.DAY, 1, 1, 100.0)]
+    assert_rows(warehouse[gold.ON_TIME_DELIVERY.name], expected)
+
+
 def test_loads_are_applied_once_also_after_a_stop_and_out_of_order(spark, tmp_path, warehouse):
     def posting(key: str, number: int, revenue: float, **other) -> dict:
         return {"record_id": key, "revenue": revenue, **load(number), **other}
