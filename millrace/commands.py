@@ -99,7 +99,7 @@ def load_masters(feeds: FeedFolder, warehouse: Warehouse) -> DataFrame:
 def refresh(warehouse: Warehouse, feeds: FeedFolder | None = None) -> DataFrame:
     """Rebuild the clean and KPI tables from a feed folder, or else from the stored raw tables."""
     source = feeds or warehouse
-    return medallion.row_accounts(source, warehouse, medallion.refresh(source, warehouse))
+    return medallion.row_accounts(warehouse.spark, source, medallion.refresh(source, warehouse))
 
 
 def rebuild_kpis(warehouse: Warehouse) -> DataFrame:

@@ -26,6 +26,11 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(sources.apply(n).stats().sizeInBytes() for n in range(sources.size()))
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the files of a stored table are within the session's limit for broadcasts."""
+    return input_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path of a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

@@ -10,16 +10,30 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.monitoring.columns import LABELS, ColumnSet, is_number, is_text
-from millrace.operators.combine import aggregate, stack
+from millrace.monitoring.columns import ColumnSet, is_number, is_text
+from millrace.operators.combine import aggregate
 
 BINS = 10
-# Shares are raised to this, so that a bin which is empty on one side gives a finite term.
-_SMALLEST_SHARE = 1e-6
 
-_SIDES = {"baseline": "NOT is_current", "current": "is_current"}
-_IN_BIN = {f"{side}_in_bin": f"count_if({chosen})" for side, chosen in _SIDES.items()}
-_ROWS = {f"{side}_rows": f"sum({side}_in_bin)" for side in _SIDES}
+# A value's distance from the baseline's minimum, in bins. The half billionth keeps rounding noise
+# from moving a value that lies on an edge into the bin below.
+_STEP = f"{BINS} * (value - low) / if(high = low, 1, high - low) + 5e-10"
+_BIN = f"""CASE WHEN step <= 0 THEN -1
+                WHEN step >= {BINS} + 1e-9 THEN {BINS}
+                WHEN step >= {BINS} THEN {BINS - 1}
+                ELSE floor(step) END"""
+
+_BIN_COUNTS = {
+    "baseline_count": "count_if(NOT is_current)",
+    "current_count": "count_if(is_current)",
+}
+_ROW_COUNTS = {"baseline_rows": "sum(baseline_count)", "current_rows": "sum(current_count)"}
+_NULL_RATE = "try_divide(sum({side}_count - {side}_values), sum({side}_count))"
+
+# Shares are raised to a millionth, so that a bin which is empty on one side gives a finite term.
+_P = "greatest(current_count / current_total, 1e-6)"
+_Q = "greatest(baseline_count / baseline_total, 1e-6)"
+_PSI = f"sum(if(baseline_total > 0 AND current_total > 0, ({_P} - {_Q}) * ln({_P} / {_Q}), NULL))"
 
 
 def numeric_drift(baseline: Mapping[str, DataFrame], current: Mapping[str, DataFrame]) -> DataFrame:
@@ -29,31 +43,33 @@ def numeric_drift(baseline: Mapping[str, DataFrame], current: Mapping[str, DataF
     """
     columns = ColumnSet(baseline, is_number)
     before, after = columns.cells(baseline, "double"), columns.cells(current, "double")
-    # One row per column, whatever the size of the tables.
-    ranges = F.broadcast(aggregate(before, ["slot"], {"low": "min(value)", "high": "max(value)"}))
-    # Half a billionth keeps rounding noise from moving a value on an edge into the wrong bin.
-    step = f"{BINS} * (value - low) / if(high = low, 1, high - low) + 5e-10"
-    bin_of_step = (
-        f"CASE WHEN step <= 0 THEN -1 WHEN step >= {BINS} + 1e-9 THEN {BINS}"
-        f" WHEN step >= {BINS} THEN {BINS - 1} ELSE floor(step) END"
+    ranges = aggregate(before, ["slot"], {"low": "min(value)", "high": "max(value)"})
+    # There is one range per column, whatever the size of the tables.
+    cells = _both(before, after).join(F.broadcast(ranges), "slot", "left")
+    bins = aggregate(
+        cells.selectExpr("*", f"{_STEP} AS step", f"{_BIN} AS bin"),
+        ["slot", "bin"],
+        {
+            **_BIN_COUNTS,
+            "baseline_values": "count(value) FILTER (WHERE NOT is_current)",
+            "current_values": "count(value) FILTER (WHERE is_current)",
+            "baseline_sum": "sum(value) FILTER (WHERE NOT is_current)",
+            "current_sum": "sum(value) FILTER (WHERE is_current)",
+        },
+    ).selectExpr(
+        "*",
+        "sum(baseline_count) OVER (PARTITION BY slot) AS baseline_total",
+        "sum(current_count) OVER (PARTITION BY slot) AS current_total",
     )
-    cells = _both(before, after).join(ranges, "slot", "left")
-    binned = cells.selectExpr("*", f"{step} AS step", f"{bin_of_step} AS bin")
-
-    per_bin, per_column = dict(_IN_BIN), dict(_ROWS)
-    for side, chosen in _SIDES.items():
-        per_bin[f"{side}_nulls"] = f"count_if({chosen} AND value IS NULL)"
-        per_bin[f"{side}_sum"] = f"sum(value) FILTER (WHERE {chosen})"
-        per_column[f"{side}_null_rate"] = f"try_divide(sum({side}_nulls), sum({side}_in_bin))"
-    for side in _SIDES:
-        values = f"sum({side}_in_bin - {side}_nulls)"
-        per_column[f"{side}_mean"] = f"try_divide(sum({side}_sum), {values})"
-    per_column["psi"] = f"if(count(baseline_sum) > 0, {_psi()}, NULL)"
-
-    # The window sees one row per bin.
-    totals = (f"sum({side}_in_bin) OVER (PARTITION BY slot) AS {side}_total" for side in _SIDES)
-    bins = aggregate(binned, ["slot", "bin"], per_bin).selectExpr("*", *totals)
-    return columns.labelled(aggregate(bins, ["slot"], per_column)).fillna(0, list(_ROWS))
+    figures = {
+        **_ROW_COUNTS,
+        "baseline_null_rate": _NULL_RATE.format(side="baseline"),
+        "current_null_rate": _NULL_RATE.format(side="current"),
+        "baseline_mean": "try_divide(sum(baseline_sum), sum(baseline_values))",
+        "current_mean": "try_divide(sum(current_sum), sum(current_values))",
+        "psi": f"if(sum(baseline_values) > 0, {_PSI}, NULL)",
+    }
+    return columns.labelled(aggregate(bins, ["slot"], figures)).fillna(0, list(_ROW_COUNTS))
 
 
 def category_drift(
@@ -66,28 +82,18 @@ def category_drift(
     """
     columns = ColumnSet(baseline, is_text)
     cells = _both(columns.cells(baseline, "string"), columns.cells(current, "string"))
-    bins = aggregate(cells, ["slot", "value"], _IN_BIN)
-    totals = aggregate(bins, ["slot"], {f"{side}_total": f"sum({side}_in_bin)" for side in _SIDES})
+    bins = aggregate(cells, ["slot", "value"], _BIN_COUNTS)
+    totals = aggregate(bins, ["slot"], _ROW_COUNTS).toDF("slot", "baseline_total", "current_total")
     counts = {
-        **_ROWS,
-        "new_categories": "count_if(baseline_in_bin = 0)",
-        "lost_categories": "count_if(current_in_bin = 0)",
+        **_ROW_COUNTS,
+        "new_categories": "count_if(baseline_count = 0)",
+        "lost_categories": "count_if(current_count = 0)",
     }
-    # One row of totals per column, whatever the size of the tables.
-    drift = aggregate(bins.join(F.broadcast(totals), "slot"), ["slot"], {**counts, "psi": _psi()})
-    return columns.labelled(drift).fillna(0, list(counts)).selectExpr(*LABELS, *counts, "psi")
+    # There is one row of totals per column, whatever the size of the tables.
+    drift = aggregate(bins.join(F.broadcast(totals), "slot"), ["slot"], {**counts, "psi": _PSI})
+    return columns.labelled(drift).fillna(0, list(counts))
 
 
 def _both(baseline: DataFrame, current: DataFrame) -> DataFrame:
-    return stack(
-        [
-            baseline.selectExpr("*", "false AS is_current"),
-            current.selectExpr("*", "true AS is_current"),
-        ]
-    )
-
-
-def _psi() -> str:
-    """The aggregate over a column's bins. It is null if either snapshot is empty."""
-    q, p = (f"greatest({side}_in_bin / {side}_total, {_SMALLEST_SHARE}D)" for side in _SIDES)
-    return f"sum(if(baseline_total > 0 AND current_total > 0, ({p} - {q}) * ln({p} / {q}), NULL))"
+    before = baseline.selectExpr("*", "false AS is_current")
+    return before.unionByName(current.selectExpr("*", "true AS is_current"))

@@ -1,6 +1,6 @@
 """Data quality rules: named conditions that either warn about a row or drop it."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -33,6 +33,22 @@ class Rule:
         return f"coalesce({self.condition}, false)"
 
 
+@dataclass(frozen=True)
+class Tally:
+    """How many rows some rules saw, kept, and kept with a warning, and how many passed each."""
+
+    seen: int
+    kept: int
+    warned: int
+    passed: Mapping[Rule, int]
+
+    @classmethod
+    def read(cls, rules: Sequence[Rule], counts: Mapping[str, int]) -> "Tally":
+        """Make a tally from the results of the aggregates of ``tallies``."""
+        passed = {rule: counts[rule.name] for rule in rules}
+        return cls(counts["_seen"], counts["_kept"], counts["_warned"], passed)
+
+
 def all_hold(rules: Sequence[Rule], action: str | None = None) -> str:
     """Condition for rows that meet every rule, or every rule with the given action."""
     chosen = [rule.holds for rule in rules if action in (None, rule.action)]

@@ -1,10 +1,11 @@
 """KPI tables. Each is declared once, for the batch jobs and the streams alike."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
+from millrace.files import fits_broadcast
 from millrace.functions.dates import utc_hour
 from millrace.functions.names import aliased
 from millrace.operators.combine import aggregate
@@ -17,12 +18,23 @@ from millrace.sources.schemas import (
     PRODUCT,
     SHIPMENTS,
     Feed,
+    Master,
     Tables,
 )
 
 
-def _unchanged(facts: DataFrame, masters: Tables) -> DataFrame:
-    return facts
+@dataclass(frozen=True)
+class LookUp:
+    """An attribute that facts take from a master, and what it is when the master has none."""
+
+    master: Master
+    attribute: str
+    missing: str
+
+    def add_to(self, rows: DataFrame, master_rows: DataFrame) -> DataFrame:
+        """Add the attribute to rows that have the master's id."""
+        values = master_rows.select(self.master.key, self.attribute)
+        return rows.join(values, self.master.key, "left").fillna({self.attribute: self.missing})
 
 
 @dataclass(frozen=True, eq=False)
@@ -31,7 +43,7 @@ class KpiTable:
 
     ``sums`` and ``means`` give the term that each row contributes to a column, and ``derived``
     columns follow from those. A key that the feed lacks is one of the ``computed_keys``, or
-    ``look_up`` adds it from a master. ``headline`` stands for the table in overviews.
+    comes from a ``look_up``. ``headline`` is the column that stands for the table in overviews.
     """
 
     name: str
@@ -44,21 +56,32 @@ class KpiTable:
     rules: tuple[Rule, ...] = ()
     where: str = "true"
     computed_keys: Mapping[str, str] = field(default_factory=dict)
-    look_up: Callable[[DataFrame, Tables], DataFrame] = _unchanged
+    look_up: LookUp | None = None
 
     @property
     def columns(self) -> list[str]:
         return [*self.keys, *self.sums, *self.means, *self.derived]
 
     def build(self, facts: DataFrame, masters: Tables) -> DataFrame:
-        """Compute the table from clean rows."""
-        return self.summarise(self.look_up(facts, masters))
+        """Compute the table from clean rows.
+
+        A small master is broadcast to the facts. One that has outgrown that would make the join
+        shuffle them by its id, so they are summed up first, which leaves a hot id with few rows.
+        Means cannot be taken in two steps like that.
+        """
+        if self.look_up is None:
+            return self.summarise(facts)
+        look_up, master_rows = self.look_up, masters[self.look_up.master.table]
+        if self.means or fits_broadcast(master_rows):
+            return self.summarise(look_up.add_to(facts, master_rows))
+        by_id = [look_up.master.key if key == look_up.attribute else key for key in self.keys]
+        parts = look_up.add_to(aggregate(self.members(facts), by_id, self._figures()), master_rows)
+        totals = aggregate(parts, self.keys, {name: f"sum({name})" for name in self.sums})
+        return self.with_derived(totals)
 
     def summarise(self, facts: DataFrame) -> DataFrame:
-        """Compute the table from rows that ``look_up`` has already seen."""
-        figures = {name: f"sum({term})" for name, term in self.sums.items()}
-        figures |= {name: f"avg({term})" for name, term in self.means.items()}
-        return self.with_derived(aggregate(self.members(facts), self.keys, figures))
+        """Compute the table from rows that already have the looked-up attribute."""
+        return self.with_derived(aggregate(self.members(facts), self.keys, self._figures()))
 
     def members(self, facts: DataFrame) -> DataFrame:
         """The rows that count, with their computed keys."""
@@ -68,12 +91,9 @@ class KpiTable:
         """Add the columns that follow from a group's sums and means."""
         return totals.selectExpr("*", *aliased(self.derived))
 
-
-def _with_product_family(shipments: DataFrame, masters: Tables) -> DataFrame:
-    # The product master grows with the business, so there is no broadcast hint. Spark broadcasts
-    # it while it is small; beyond that, adaptive execution splits the shipments of a hot product.
-    families = masters[PRODUCT.table].select("product_id", "product_family")
-    return shipments.join(families, "product_id", "left").fillna({"product_family": "Unknown"})
+    def _figures(self) -> dict[str, str]:
+        sums = {name: f"sum({term})" for name, term in self.sums.items()}
+        return sums | {name: f"avg({term})" for name, term in self.means.items()}
 
 
 # ``greatest`` skips nulls, so a line that was only ever down, for an unknown time, scores 0.
@@ -107,7 +127,7 @@ ON_TIME_DELIVERY = KpiTable(
     headline="on_time_pct",
     sums={"total_shipments": "1", "on_time_count": "on_time"},
     derived={"on_time_pct": "100D * on_time_count / total_shipments"},
-    look_up=_with_product_family,
+    look_up=LookUp(PRODUCT, "product_family", missing="Unknown"),
 )
 
 PLANT_MARGIN = KpiTable(

@@ -1,15 +1,15 @@
 """Jobs that rebuild clean and KPI tables in full and account for their rows."""
 
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from collections import ChainMap
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.dates import period
 from millrace.functions.names import aliased
 from millrace.operators.combine import aggregate, stack
-from millrace.operators.rules import Rule, drop_failing, tallies
+from millrace.operators.rules import Tally, drop_failing, tallies
 from millrace.plans import silver
 from millrace.plans.gold import DAILY_KPIS, KpiTable
 from millrace.session import for_each, literal_rows
@@ -22,22 +22,7 @@ RULE_COUNTS_TABLE = "quality_rule_counts"
 _EVENT_COUNTERS = ("downtime_events", "event_count")
 
 
-@dataclass(frozen=True)
-class Checked:
-    """What the rules of a table saw when it was stored, as ``operators.rules.tallies``."""
-
-    table: str
-    rules: Sequence[Rule]
-    counts: Mapping[str, int]
-
-    def per_rule(self) -> Iterator[tuple[str, str, str, int, int]]:
-        """The table, name, action, passed rows and failed rows of each rule."""
-        for rule in self.rules:
-            passed = self.counts[rule.name]
-            yield self.table, rule.name, rule.action, passed, self.counts["_seen"] - passed
-
-
-def store_clean(feed: Feed, source: Tables, warehouse: Warehouse) -> Checked:
+def store_clean(feed: Feed, source: Tables, warehouse: Warehouse) -> Tally:
     """Replace a feed's clean table, counting its rules in the same pass.
 
     The counting happens in the tasks that write, and Spark takes the figures of exactly one
@@ -47,7 +32,7 @@ def store_clean(feed: Feed, source: Tables, warehouse: Warehouse) -> Checked:
     latest = silver.survivors(feed, source[feed.bronze])
     observed = latest.observe(seen, *map(F.expr, aliased(tallies(rules))))
     warehouse.replace(feed.silver, drop_failing(observed, rules))
-    return Checked(feed.silver, rules, seen.get)
+    return Tally.read(rules, seen.get)
 
 
 def store_kpis(kpis: Sequence[KpiTable], source: Tables, warehouse: Warehouse) -> None:
@@ -59,37 +44,41 @@ def store_kpis(kpis: Sequence[KpiTable], source: Tables, warehouse: Warehouse) -
     for_each(warehouse.spark, store, kpis)
 
 
-def check_kpi(kpi: KpiTable, warehouse: Warehouse) -> Checked:
-    """Count the rules of a stored KPI table, if it has any."""
-    if not kpi.rules:
-        return Checked(kpi.name, (), {"_warned": 0})
+def check_kpi(kpi: KpiTable, warehouse: Warehouse) -> Tally:
+    """Count the rows of a stored KPI table and those that pass its rules."""
     counts = aggregate(warehouse[kpi.name], [], tallies(kpi.rules)).first()
-    return Checked(kpi.name, kpi.rules, counts.asDict())
+    return Tally.read(kpi.rules, counts.asDict())
 
 
-def record_rule_counts(checked: Sequence[Checked], warehouse: Warehouse) -> None:
+def record_rule_counts(checked: Mapping[str, Tally], warehouse: Warehouse) -> None:
     """Store the passed and failed counts of these tables, keeping those of all others."""
-    if counts := [row for each in checked for row in each.per_rule()]:
-        schema = "table_name string, rule string, action string, passed bigint, failed bigint"
-        rows = literal_rows(warehouse.spark, counts, schema)
-        warehouse.replace_partitions(RULE_COUNTS_TABLE, rows.coalesce(1), "table_name")
-
-
-def refresh(source: Tables, warehouse: Warehouse) -> list[Checked]:
+    counts = literal_rows(
+        warehouse.spark,
+        [
+            (table, rule.name, rule.action, passed, tally.seen - passed)
+            for table, tally in checked.items()
+            for rule, passed in tally.passed.items()
+        ],
+        "table_name string, rule string, action string, passed bigint, failed bigint",
+    )
+    warehouse.replace_partitions(RULE_COUNTS_TABLE, counts, "table_name")
+
+
+def refresh(source: Tables, warehouse: Warehouse) -> dict[str, Tally]:
     """Replace all clean tables from the raw feeds, and all KPI tables from those.
 
     The feeds do not depend on each other, so a KPI table starts as soon as its own feed is clean.
     """
 
-    def refresh_feed(feed: Feed) -> list[Checked]:
-        checked = [store_clean(feed, source, warehouse)]
+    def refresh_feed(feed: Feed) -> dict[str, Tally]:
+        checked = {feed.silver: store_clean(feed, source, warehouse)}
         for kpi in DAILY_KPIS:
             if kpi.feed is feed:
                 warehouse.replace_dated(kpi.name, kpi.build(warehouse[feed.silver], source))
-                checked.append(check_kpi(kpi, warehouse))
+                checked[kpi.name] = check_kpi(kpi, warehouse)
         return checked
 
-    checked = [each for feed in for_each(warehouse.spark, refresh_feed, FEEDS) for each in feed]
+    checked = dict(ChainMap(*for_each(warehouse.spark, refresh_feed, FEEDS)))
     record_rule_counts(checked, warehouse)
     return checked
 
@@ -104,32 +93,23 @@ def rebuild_kpis(warehouse: Warehouse) -> None:
     for_each(warehouse.spark, rebuild, DAILY_KPIS)
 
 
-def row_accounts(source: Tables, warehouse: Warehouse, checked: Sequence[Checked]) -> DataFrame:
+def row_accounts(spark: SparkSession, source: Tables, checked: Mapping[str, Tally]) -> DataFrame:
     """Say for each refreshed table how many rows were superseded, dropped, stored and warned."""
-    counts = {each.table: each.counts for each in checked}
-
-    def clean_account(feed: Feed) -> DataFrame:
-        seen, kept, warned = (counts[feed.silver][name] for name in ("_seen", "_kept", "_warned"))
-        return source[feed.bronze].selectExpr(
-            f"'{feed.silver}' AS table_name",
-            "count(1) AS input_rows",
-            f"count(1) - {seen}L AS superseded_rows",
-            f"{seen - kept}L AS dropped_rows",
-            f"{kept}L AS output_rows",
-            f"{warned}L AS warned_rows",
-        )
-
-    def kpi_account(kpi: KpiTable) -> DataFrame:
-        return warehouse[kpi.name].selectExpr(
-            f"'{kpi.name}' AS table_name",
-            f"{counts[kpi.feed.silver]['_kept']}L AS input_rows",
-            "0L AS superseded_rows",
-            "0L AS dropped_rows",
-            "count(1) AS output_rows",
-            f"{counts[kpi.name]['_warned']}L AS warned_rows",
-        )
-
-    return stack([*map(clean_account, FEEDS), *map(kpi_account, DAILY_KPIS)])
+    loaded = for_each(spark, lambda feed: source[feed.bronze].count(), FEEDS)
+    accounts = []
+    for feed, input_rows in zip(FEEDS, loaded):
+        tally = checked[feed.silver]
+        superseded, dropped = input_rows - tally.seen, tally.seen - tally.kept
+        accounts.append((feed.silver, input_rows, superseded, dropped, tally.kept, tally.warned))
+    for kpi in DAILY_KPIS:
+        tally = checked[kpi.name]
+        accounts.append((kpi.name, checked[kpi.feed.silver].kept, 0, 0, tally.kept, tally.warned))
+    return literal_rows(
+        spark,
+        accounts,
+        "table_name string, input_rows bigint, superseded_rows bigint, dropped_rows bigint,"
+        " output_rows bigint, warned_rows bigint",
+    )
 
 
 def monthly_kpi_summary(tables: Tables) -> DataFrame:

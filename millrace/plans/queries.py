@@ -3,7 +3,7 @@
 Each stores its tables in ``warehouse``, or in a temporary one, and returns what it read back.
 """
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,11 +17,15 @@ from millrace.sources.warehouse import Warehouse
 
 
 def daily_refresh(
-    spark: SparkSession, feed_dir: str, warehouse: Warehouse | None = None, as_of: date = REPORT_DAY
+    spark: SparkSession,
+    feed_dir: str,
+    warehouse: Warehouse | None = None,
+    as_of: date = REPORT_DAY,
+    started_at: datetime = SCORED_AT,
 ) -> DataFrame:
     """Run the whole daily job and count the rows of its 26 core tables."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    daily.run_daily(FeedFolder(spark, feed_dir), warehouse, as_of, SCORED_AT)
+    daily.run_daily(FeedFolder(spark, feed_dir), warehouse, as_of, started_at)
     return daily.table_inventory(warehouse)
 
 
@@ -31,7 +35,7 @@ def medallion_refresh(
     """Refresh all clean and KPI tables, and account for every input row."""
     warehouse = warehouse or Warehouse.temporary(spark)
     source = FeedFolder(spark, feed_dir)
-    return medallion.row_accounts(source, warehouse, medallion.refresh(source, warehouse))
+    return medallion.row_accounts(spark, source, medallion.refresh(source, warehouse))
 
 
 def gold_rebuild(
@@ -141,8 +145,8 @@ def _clean_table(
     feed: schemas.Feed, spark: SparkSession, feed_dir: str, warehouse: Warehouse | None
 ) -> DataFrame:
     warehouse = warehouse or Warehouse.temporary(spark)
-    checked = medallion.store_clean(feed, FeedFolder(spark, feed_dir), warehouse)
-    medallion.record_rule_counts([checked], warehouse)
+    tally = medallion.store_clean(feed, FeedFolder(spark, feed_dir), warehouse)
+    medallion.record_rule_counts({feed.silver: tally}, warehouse)
     return warehouse[feed.silver]
 
 
@@ -151,5 +155,6 @@ def _kpi_table(
 ) -> DataFrame:
     warehouse = warehouse or Warehouse.temporary(spark)
     medallion.store_kpis([kpi], LiveTables(spark, feed_dir), warehouse)
-    medallion.record_rule_counts([medallion.check_kpi(kpi, warehouse)], warehouse)
+    if kpi.rules:
+        medallion.record_rule_counts({kpi.name: medallion.check_kpi(kpi, warehouse)}, warehouse)
     return warehouse[kpi.name].selectExpr(*kpi.columns)

@@ -84,10 +84,12 @@ class KeyedTable:
 
     def _matching(self, entries: DataFrame, among: DataFrame) -> DataFrame:
         # The cast makes all fields nullable like the stored ones, or the join would shuffle twice.
-        wanted = among.selectExpr(f"struct(*)::{among.schema.simpleString()} AS _wanted").distinct()
+        wanted = among.selectExpr(f"struct(*)::{among.schema.simpleString()} AS _wanted")
         if among.columns == list(self.keys):
-            stored = "_key"
+            stored, wanted = "_key", wanted.distinct()
         else:
+            # One group may hold many entries. Spark splits it only if the join reads both of its
+            # shuffles directly, so it is up to the caller to pass each group once.
             fields = (f"_key.{name}" if name in self.keys else name for name in among.columns)
             stored = f"struct({', '.join(fields)})"
         return entries.join(wanted, F.expr(f"{stored} = _wanted"), "left_semi")

@@ -92,7 +92,9 @@ def kpi_follower(kpi: KpiTable, warehouse: Warehouse, masters: Tables) -> Follow
                 members = facts.rows(step, among=groups).where(facts.visible)
                 table.replace(step, kpi.summarise(members), among=groups)
 
-    return Follower(update, annotate=lambda rows: kpi.look_up(rows, masters))
+    if look_up := kpi.look_up:
+        return Follower(update, lambda rows: look_up.add_to(rows, masters[look_up.master.table]))
+    return Follower(update)
 
 
 def alert_follower(alert: Alert, warehouse: Warehouse, as_of: date | None = None) -> Follower:

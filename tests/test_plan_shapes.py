@@ -5,12 +5,16 @@ import re
 
 import pytest
 
+from millrace import plain_sql
 from millrace.commands import REPORTS
 from millrace.operators.versions import latest_version
 from millrace.plans.live import LiveTables
 from millrace.presets import REPORT_DAY
 from millrace.reports import production
+from millrace.risk.features import ORDINARY_DAY, with_conditions
+from millrace.scratch import materialize
 from millrace.streaming.keyed_table import KeyedTable
+from tests.compare import assert_same, duckdb_over
 
 NEED_A_MODEL = {"delivery_risk_by_plant", "top_risk_shipments", "monthly_outcomes"}
 
@@ -30,6 +34,17 @@ def large_tables(configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
+@pytest.fixture
+def visible_skew(configure, large_tables):
+    """Makes a few kilobytes count as a partition worth splitting."""
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "8k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+
+
+def lopsided_rows(spark):
+    return spark.range(30_000).selectExpr("id", "if(id % 3 = 0, id % 100, 0) AS member")
+
+
 @pytest.mark.parametrize("name", sorted(REPORTS.keys() - NEED_A_MODEL))
 def test_reports_use_no_python_cross_join_or_broadcast(spark, odd_dir, plan_of, large_tables, name):
     accepted = inspect.signature(REPORTS[name]).parameters
@@ -51,6 +66,30 @@ def test_a_ranking_sorts_only_its_top_and_joins_only_its_groups(spark, odd_dir,
     assert plan.index("Join") < plan.index("HashAggregate")
 
 
+def test_shipments_are_summed_up_before_they_meet_a_large_product_master(
+    spark, odd_dir, plan_of, large_tables
+):
+    rows = LiveTables(spark, odd_dir)["gold_on_time_delivery"]
+    assert "partial_sum" in plan_of(rows).split("SortMergeJoin")[1]
+    assert_same(rows, duckdb_over(odd_dir).sql(plain_sql.standalone("gold_on_time_delivery")))
+
+
+def test_a_hot_plant_and_day_is_split_when_features_are_joined(spark, plan_of, visible_skew):
+    facts = lopsided_rows(spark).selectExpr("id", "member AS plant_id", "current_date AS date")
+    conditions = spark.range(100).selectExpr(
+        "id AS plant_id", "current_date AS date", *(f"1 AS {name}" for name in ORDINARY_DAY)
+    )
+    features = with_conditions(materialize(facts), materialize(conditions))
+    assert len(features.collect()) == 30_000 and "skew=true" in plan_of(features)
+
+
+def test_a_hot_group_is_split_when_it_is_added_up_afresh(spark, warehouse, plan_of, visible_skew):
+    table = KeyedTable(warehouse, "things", ["id"], ["id", "member"])
+    table.replace(0, lopsided_rows(spark))
+    members = table.rows(0, among=materialize(spark.range(100).toDF("member")))
+    assert len(members.collect()) == 30_000 and "skew=true" in plan_of(members)
+
+
 def test_a_keyed_table_is_read_and_searched_without_shuffling_it(
     spark, warehouse, plan_of, large_tables
 ):
