@@ -35,7 +35,7 @@ _OPTIONS = {
     "as_of": {"type": date.fromisoformat, "default": date.today(), "help": "default: today"},
     "start": {"type": date.fromisoformat, "help": "first day of a date range"},
     "end": {"type": date.fromisoformat, "help": "last day of a date range"},
-    "since": {"type": date.fromisoformat, "required": True, "help": "first day after the baseline"},
+    "since": {"type": date.fromisoformat, "required": True, "help": "the day to compare with"},
     "plant": {"help": "id of the one plant to show"},
     "program": {"default": "EV", "help": "product program (default: %(default)s)"},
     "app_link": {"default": DEFAULT_LINKS.app, "help": "address of the app, for alerts"},

@@ -141,9 +141,16 @@ def profile(warehouse: Warehouse, as_of: date) -> DataFrame:
     return profiles.stored_profile(warehouse, as_of.isoformat())
 
 
+def compare_profiles(warehouse: Warehouse, since: date, as_of: date) -> DataFrame:
+    """Show how the columns have changed between the stored profiles of two days."""
+    return profiles.profile_changes(warehouse, since.isoformat(), as_of.isoformat())
+
+
 def estimate_profile(warehouse: Warehouse) -> DataFrame:
     """Profile the KPI tables and predictions cheaply, with sketches, and store nothing."""
     stored = {name: warehouse[name] for name in profiles.MONITORED_TABLES if name in warehouse}
+    if not stored:
+        raise SystemExit(f"Database {warehouse.database} has no table to profile")
     return profiles.approximate_profile(stored)
 
 
@@ -233,6 +240,7 @@ COMMANDS = (
     publish_views,
     dictionary,
     profile,
+    compare_profiles,
     estimate_profile,
     drift,
     check_alerts,

@@ -80,6 +80,24 @@ def stored_profile(tables: Tables, snapshot_id: str) -> DataFrame:
     return snapshot.selectExpr(*LABELS, "string(snapshot_id) AS snapshot_id", *_FIGURES)
 
 
+def profile_changes(tables: Tables, baseline_id: str, current_id: str) -> DataFrame:
+    """How each column of two stored snapshots has changed. It reads no table but the profiles.
+
+    ``mean_shift`` is in standard deviations of the baseline, so columns can be ranked by it.
+    """
+    before = stored_profile(tables, baseline_id).selectExpr(*LABELS, "struct(*) AS was")
+    after = stored_profile(tables, current_id).selectExpr(*LABELS, "struct(*) AS now")
+    return before.join(after, list(LABELS)).selectExpr(
+        *LABELS,
+        "now.row_count - was.row_count AS added_rows",
+        "now.distinct_count - was.distinct_count AS added_values",
+        "try_divide(now.null_count, now.row_count) - try_divide(was.null_count, was.row_count)"
+        " AS null_rate_change",
+        "try_divide(now.mean - was.mean, was.stddev) AS mean_shift",
+        "now.p50 - was.p50 AS median_change",
+    )
+
+
 def approximate_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Exact counts, with sketched distinct counts and quartiles, in one pass per table.
 

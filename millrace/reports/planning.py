@@ -69,10 +69,11 @@ def constrained_build_plan(tables: Tables) -> DataFrame:
     closed form: with ``excess`` the running sum of planned minus capacity, the carried hours are
     ``excess`` minus its lowest value so far, or minus 0 if it was never negative. So two windows
     over one sort do it. Each sees one row per date, however many forecasts a product has.
+    Counting in whole hundredths of an hour keeps the running sum exact.
     """
 
-    def exact_hours(column: str) -> str:
-        return f"CAST(greatest({column}, 0D) AS DECIMAL(26, 2))"
+    def hundredths(hours: str) -> str:
+        return f"bigint(100 * CAST(greatest({hours}, 0D) AS DECIMAL(18, 2)))"
 
     so_far = "OVER (PARTITION BY plant_id, product_id ORDER BY date ROWS UNBOUNDED PRECEDING)"
     day_before = "OVER (PARTITION BY plant_id, product_id ORDER BY date)"
@@ -80,17 +81,17 @@ def constrained_build_plan(tables: Tables) -> DataFrame:
         tables[CAPACITY.source]
         .selectExpr(
             *CAPACITY.dimensions,
-            f"{exact_hours('capacity_hrs')} AS capacity",
-            f"{exact_hours('planned_hrs')} AS planned",
+            f"{hundredths('capacity_hrs')} AS capacity",
+            f"{hundredths('planned_hrs')} AS planned",
         )
         .selectExpr("*", f"sum(planned - capacity) {so_far} AS excess")
         .selectExpr("*", f"excess - least(min(excess) {so_far}, 0) AS carried")
         .selectExpr("*", f"planned + lag(carried, 1, 0) {day_before} AS due")
         .selectExpr(
             *CAPACITY.dimensions,
-            "double(capacity) AS capacity_hrs",
-            "double(planned) AS planned_hrs",
-            "double(least(due, capacity)) AS built_hrs",
-            "double(carried) AS carried_hrs",
+            "capacity / 100 AS capacity_hrs",
+            "planned / 100 AS planned_hrs",
+            "least(due, capacity) / 100 AS built_hrs",
+            "carried / 100 AS carried_hrs",
         )
     )

@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Lets a step look up its keys without sorting the stored table, whenever they fit in memory.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128m",
     # Unlike the default INT96, this type has statistics, so filters on load time skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

@@ -42,13 +42,14 @@ class FeedFolder:
         """The business columns of a feed, which need not carry load stamps yet."""
         return self._read(feed.bronze, feed.business_columns)
 
-    def stream(self, feed: Feed, max_batch_bytes: int) -> DataFrame:
+    def stream(self, feed: Feed, max_batch_bytes: int | None = None) -> DataFrame:
         """A raw feed as a stream of its files, those present and those still to come."""
         self._check(feed.bronze, feed.columns)
         reader = self.spark.readStream.schema(_ddl(feed.columns))
+        if max_batch_bytes:
+            reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
         # A file stream takes a folder or a pattern. The braces make a single file a pattern.
-        pattern = f"{self.path}/{{{feed.bronze}.parquet}}"
-        return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(pattern)
+        return reader.parquet(f"{self.path}/{{{feed.bronze}.parquet}}")
 
     def _read(self, name: str, columns: Mapping[str, str]) -> DataFrame:
         self._check(name, columns)

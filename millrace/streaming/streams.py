@@ -10,8 +10,6 @@ from millrace.sources.schemas import Feed
 from millrace.sources.warehouse import Warehouse
 from millrace.streaming.upkeep import Follower, apply_step
 
-MAX_BATCH_BYTES = 512 * 2**30
-
 
 def start_stream(
     feed: Feed,
@@ -19,7 +17,7 @@ def start_stream(
     warehouse: Warehouse,
     followers: Sequence[Follower] = (),
     every: str | None = None,
-    max_batch_bytes: int = MAX_BATCH_BYTES,
+    max_batch_bytes: int | None = None,
 ) -> StreamingQuery:
     """Apply a feed's files to its clean table and the followers, one step per micro-batch.
 
@@ -27,6 +25,9 @@ def start_stream(
     Its checkpoint lies in the warehouse, so starting it again with the same followers resumes it,
     repeating an unfinished batch with the same files and number.
 
+    Every step scans the stored table, so a backlog is cheapest as one batch. ``max_batch_bytes``
+    splits it, for when less work should be lost to a stop.
+
     There is no watermark. A correction may come months late and must still count, so the memory
     of earlier versions is the stored clean table and not Spark's state store.
     """

@@ -42,6 +42,7 @@ def test_the_daily_job_can_be_run_command_by_command(run, odd_dir, tmp_path):
         f"publish-views {database}": "High-risk count",
         f"dictionary {database}": "Plant's id",
         f"profile {database} {day}": "probability",
+        f"compare-profiles {database} {day} --since 2025-11-20": "oee_pct",
         f"estimate-profile {database}": "distinct_estimate",
         f"drift {feeds} --since 2025-09-01": "lost_categories",
         f"check-alerts {database} {day} --threshold oee=99.5": "99.5",

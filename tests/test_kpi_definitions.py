@@ -7,12 +7,15 @@ import pytest
 from millrace.metrics import views
 from millrace.metrics.measure import UnknownName, measure, measure_at_grains
 from millrace.monitoring import alerts
+from millrace.plans.silver import clean
 from millrace.reports import dashboard, delivery, planning, production, supply
 from millrace.risk.features import plant_day_conditions, shipment_facts, with_conditions
 from millrace.risk.predictions import PREDICTIONS_TABLE
 from millrace.session import literal_rows
+from millrace.sources.feed_folder import FeedFolder
 from millrace.sources.schemas import (
     CARRIER,
+    FEEDS,
     MACHINE_EVENTS,
     MATERIAL_AVAILABILITY,
     PLANNER_FORECASTS,
@@ -21,7 +24,7 @@ from millrace.sources.schemas import (
     PRODUCT,
     SHIPMENTS,
 )
-from tests.compare import assert_rows
+from tests.compare import assert_rows, assert_same
 from tests.made_up import DAY, feed_table, load, table
 
 
@@ -49,6 +52,13 @@ def test_an_undated_correction_removes_its_record(live):
     assert tables[MACHINE_EVENTS.silver].isEmpty()
 
 
+@pytest.mark.parametrize("layout", FEEDS, ids=lambda layout: layout.name)
+def test_cleaning_ignores_order_and_repeats_and_can_be_repeated(spark, odd_dir, layout):
+    raw = FeedFolder(spark, odd_dir)[layout.bronze]
+    jumbled = raw.union(raw).repartition(5)
+    assert_same(clean(layout, clean(layout, jumbled)), clean(layout, raw))
+
+
 def test_effectiveness_with_odd_durations_and_states(live):
     cases = {
         "plain": ([("running", 90), ("down", 30)], 75.0),

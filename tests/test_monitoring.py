@@ -80,6 +80,14 @@ def test_a_snapshot_replaces_only_itself_and_missing_tables_are_reported(spark,
     assert_rows(stored, [("monday", 1), ("tuesday", 3)])
 
 
+def test_changes_between_two_stored_snapshots(spark, warehouse):
+    for snapshot, sizes in {"monday": [1, 3, 5], "tuesday": [6, 6, 9, None]}.items():
+        warehouse.replace("parts", literal_rows(spark, zip(sizes), "size int"))
+        profiles.store_profiles(warehouse, snapshot, ["parts"])
+    changes = profiles.profile_changes(warehouse, "monday", "tuesday")
+    assert_rows(changes, [("parts", "size", 1, -1, 0.25, 2.0, 3.0)])
+
+
 def test_drift_of_a_small_table_worked_out_by_hand(spark):
     def snapshot(*rows):
         return {"t": literal_rows(spark, rows, "kind string, size int")}
