@@ -42,6 +42,7 @@ REPORTS = {
         production.plant_oee_detail,
         production.plant_oee_by_program,
         production.line_oee_by_quarter,
+        production.line_reliability,
         delivery.on_time_detail,
         delivery.ev_on_time_this_month,
         delivery.plants_missing_delivery_target,
@@ -58,10 +59,12 @@ REPORTS = {
         supply.lead_time_alert,
         supply.receipts_by_plant,
         supply.worst_suppliers,
+        supply.supplier_fill_rate,
         planning.utilization_this_month,
         planning.plants_over_capacity,
         planning.demand_vs_capacity,
         planning.demand_orders_shipments,
+        planning.forecast_accuracy,
         planning.constrained_build_plan,
         dashboard.filtered_oee,
         dashboard.filtered_on_time,

@@ -43,6 +43,7 @@ class Alert:
     follow_up: str
 
 
+# The standard alerts, with their thresholds in percent and the app page that explains each.
 LOW_MARGIN = Alert(
     kpi="margin",
     view=views.MARGIN,

@@ -21,6 +21,7 @@ _SHARED_RULES = (
     Rule("valid_date", "date IS NOT NULL", DROP),
 )
 
+# The quality rules of each clean table, by the names under which their counts are reported.
 RULES = {
     MACHINE_EVENTS: (*_SHARED_RULES, Rule("valid_event_ts", "event_ts IS NOT NULL")),
     PRODUCTION_ORDERS: (

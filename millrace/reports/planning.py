@@ -1,11 +1,11 @@
 """Reports on demand and capacity. Plans for coming days count in all of them."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.dates import last_days, period, this_month, this_quarter
+from millrace.functions.dates import dated_between, last_days, period, this_month, this_quarter
 from millrace.functions.numbers import comparable
 from millrace.metrics.measure import measure
 from millrace.metrics.views import CAPACITY, MARGIN
@@ -62,6 +62,28 @@ def demand_orders_shipments(tables: Tables) -> DataFrame:
     return aggregate(rows, ["plant_id", "product_id", "month"], figures)
 
 
+def forecast_accuracy(tables: Tables, as_of: date) -> DataFrame:
+    """Per plant and finished month: how far the demand plan was from the orders, in percent.
+
+    The error is taken product by product, so planning too much of one and too little of another
+    does not cancel out. The bias lets them cancel, and is positive if the plan was too high.
+    """
+    finished = dated_between(None, as_of.replace(day=1) - timedelta(days=1))
+    quantities = {PLANNER_FORECASTS.silver: "demand_qty", PRODUCTION_ORDERS.silver: "order_qty"}
+    rows = stack(
+        tables[name].where(finished).selectExpr("plant_id", "product_id", period("month"), column)
+        for name, column in quantities.items()
+    )
+    totals = {column: f"coalesce(sum({column}), 0)" for column in quantities.values()}
+    products = aggregate(rows, ["plant_id", "product_id", "month"], totals)
+    ordered = "if(sum(order_qty) > 0, sum(order_qty), NULL)"
+    errors = {
+        "error_pct": f"100D * sum(abs(demand_qty - order_qty)) / {ordered}",
+        "bias_pct": f"100D * sum(demand_qty - order_qty) / {ordered}",
+    }
+    return aggregate(products, ["plant_id", "month"], totals | errors)
+
+
 def constrained_build_plan(tables: Tables) -> DataFrame:
     """Fit each plant's planned hours for a product to its capacity, carrying the rest forward.
 

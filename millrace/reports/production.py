@@ -10,8 +10,9 @@ from millrace.functions.numbers import comparable
 from millrace.metrics.measure import measure
 from millrace.metrics.views import OEE
 from millrace.operators.combine import aggregate
+from millrace.plans.gold import PLANT_OEE
 from millrace.sources.calendar import CALENDAR_TABLE
-from millrace.sources.schemas import PLANT, PRODUCT, WORK_CENTER, Tables
+from millrace.sources.schemas import MACHINE_EVENTS, PLANT, PRODUCT, WORK_CENTER, Tables
 
 _LINE_AND_PRODUCT = ("plant_id", "work_center_id", "product_id")
 _DAILY_FIGURES = ("oee_pct", "availability_pct", "downtime_min", "throughput_qty")
@@ -89,3 +90,20 @@ def line_oee_by_quarter(tables: Tables) -> DataFrame:
         .join(tables[WORK_CENTER.table], "work_center_id")
         .selectExpr(*keys, *WORK_CENTER.attributes, *figures)
     )
+
+
+def line_reliability(tables: Tables, as_of: date) -> DataFrame:
+    """Each line's stops of the last 90 days, and its mean minutes between and per stop.
+
+    Two lines with the same effectiveness need different help if one stops often and the other
+    stays down for long. The means are null for a line that never stopped.
+    """
+    sums = {name: f"sum({term})" for name, term in PLANT_OEE.sums.items()}
+    events = tables[MACHINE_EVENTS.silver].where(last_days(as_of, 90))
+    return aggregate(events, ["plant_id", "work_center_id"], sums).selectExpr(
+        "plant_id",
+        "work_center_id",
+        "downtime_events AS stops",
+        "try_divide(total_min - downtime_min, downtime_events) AS min_between_stops",
+        "try_divide(downtime_min, downtime_events) AS min_per_stop",
+    )

@@ -84,6 +84,11 @@ def line_oee_by_quarter(spark: SparkSession, feed_dir: str) -> DataFrame:
     return production.line_oee_by_quarter(LiveTables(spark, feed_dir))
 
 
+def line_reliability(spark: SparkSession, feed_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
+    """How often each line stopped in the last 90 days, and how long it ran and stood each time."""
+    return production.line_reliability(LiveTables(spark, feed_dir), as_of)
+
+
 def on_time_detail(
     spark: SparkSession,
     feed_dir: str,
@@ -191,6 +196,11 @@ def worst_suppliers(spark: SparkSession, feed_dir: str, as_of: date = REPORT_DAY
     return supply.worst_suppliers(LiveTables(spark, feed_dir), as_of)
 
 
+def supplier_fill_rate(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The share of announced material that came, and the spread of lead times, by month."""
+    return supply.supplier_fill_rate(LiveTables(spark, feed_dir))
+
+
 def utilization_this_month(
     spark: SparkSession, feed_dir: str, as_of: date = REPORT_DAY
 ) -> DataFrame:
@@ -213,6 +223,11 @@ def demand_orders_shipments(spark: SparkSession, feed_dir: str) -> DataFrame:
     return planning.demand_orders_shipments(LiveTables(spark, feed_dir))
 
 
+def forecast_accuracy(spark: SparkSession, feed_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
+    """The error and bias of the demand plan against the orders, per plant and finished month."""
+    return planning.forecast_accuracy(LiveTables(spark, feed_dir), as_of)
+
+
 def constrained_build_plan(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The hours that each day can build, and those it has to carry forward."""
     return planning.constrained_build_plan(LiveTables(spark, feed_dir))

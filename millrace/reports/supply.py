@@ -5,12 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.dates import dated_between, last_days
+from millrace.functions.dates import dated_between, last_days, period
 from millrace.functions.numbers import comparable
 from millrace.metrics.measure import measure
 from millrace.metrics.views import SUPPLY
+from millrace.operators.combine import aggregate
 from millrace.plans.gold import INVENTORY_LEAD_TIME
-from millrace.sources.schemas import PLANT, SUPPLIER, Tables
+from millrace.sources.schemas import MATERIAL_AVAILABILITY, PLANT, SUPPLIER, Tables
 
 
 def inventory_detail(
@@ -72,3 +73,26 @@ def worst_suppliers(tables: Tables, as_of: date, limit: int = 10) -> DataFrame:
         F.expr(comparable("avg_lead_days")).desc(),
         "supplier_id",
     ).limit(limit)
+
+
+def supplier_fill_rate(tables: Tables) -> DataFrame:
+    """Per supplier and month: how much of what was announced came, and how steady lead times were.
+
+    It works from single receipts, so that a surplus in one cannot hide a shortfall in another.
+    Receipts without both quantities count only towards the lead time.
+    """
+    both_known = "FILTER (WHERE asn_qty > 0 AND received_qty >= 0)"
+    filled = f"sum(least(received_qty, asn_qty)) {both_known}"
+    figures = {
+        "receipts": "count(1)",
+        "short_receipts": f"count_if(received_qty < asn_qty) {both_known}",
+        "fill_rate_pct": f"100D * {filled} / sum(asn_qty) {both_known}",
+        "avg_lead_days": "avg(lead_time_days)",
+        "lead_days_stddev": "stddev_samp(lead_time_days)",
+    }
+    receipts = tables[MATERIAL_AVAILABILITY.silver]
+    return (
+        aggregate(receipts, ["supplier_id", F.expr(period("month"))], figures)
+        .join(tables[SUPPLIER.table], "supplier_id", "left")
+        .selectExpr("supplier_id", "month", "supplier_name", *figures)
+    )

@@ -11,6 +11,7 @@ from millrace.sources.schemas import (
     Tables,
 )
 
+# The model's inputs, in the order of its feature vector.
 FEATURES = (
     "plant_enc",
     "customer_enc",
