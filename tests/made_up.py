@@ -54,10 +54,12 @@ def write_folder(folder: Path, tables: dict[Feed | Master, pa.Table]) -> str:
 
 
 def deliver(folder: Path | str, feed: Feed, rows: pa.Table) -> None:
-    """Add one more file to a feed."""
+    """Add one more file to a feed. It appears whole, since a stream may be watching."""
     files = Path(folder, f"{feed.bronze}.parquet")
     files.mkdir(exist_ok=True)
-    pq.write_table(rows, files / f"part-{len(list(files.iterdir())):03d}.parquet")
+    name = f"part-{len(list(files.iterdir())):03d}.parquet"
+    pq.write_table(rows, files / "_unfinished")
+    (files / "_unfinished").rename(files / name)
 
 
 def odd_tables(rows_per_feed: int = 900, seed: int = 7) -> dict[Feed | Master, pa.Table]:

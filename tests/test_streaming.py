@@ -1,12 +1,15 @@
 """Tables kept step by step must equal a full refresh, whatever the order, batches and stops."""
 
 import random
+from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from millrace import plain_sql
 from millrace.monitoring.alerts import LOW_OEE
+from millrace.operators.combine import aggregate
 from millrace.plans import gold
 from millrace.plans.live import LiveTables
 from millrace.presets import REPORT_DAY
@@ -71,6 +74,25 @@ def assert_equals_full_refresh(warehouse, folder, statements: dict[str, str]) ->
         assert_same(warehouse[table], connection.sql(plain_sql.standalone(statement)))
 
 
+def test_a_keyed_table_follows_a_dict_through_repeats_and_new_bucket_counts(
+    spark, warehouse, configure
+):
+    def add_up(rows):
+        return aggregate(rows, ["a", "b"], {"n": "sum(n)"}).where("n != 0")
+
+    dice, expected = random.Random(4), Counter()
+    table = keyed_table.KeyedTable(warehouse, "counts", ["a", "b"], ["a", "b", "n"])
+    keys = list(product([None, "", "x"], repeat=2))
+    for step, (buckets, attempts) in enumerate([(3, 1), (8, 2), (2, 2), (5, 1), (4, 1)]):
+        configure("spark.sql.shuffle.partitions", str(buckets))
+        changes = [(*dice.choice(keys), dice.choice([-1, 1])) for _ in range(8)]
+        for _ in range(attempts):
+            table.merge(step, literal_rows(spark, changes, "a string, b string, n bigint"), add_up)
+        for a, b, n in changes:
+            expected[a, b] += n
+        assert_rows(warehouse["counts"], [(*key, n) for key, n in expected.items() if n])
+
+
 def test_the_machine_event_tables_survive_disorder_and_a_stop(spark, tmp_path, warehouse):
     folder = scattered(spark, tmp_path, MACHINE_EVENTS, files=3)
     followers = [
