@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from millrace.plans.gold import DAILY_KPIS
 from millrace.session import literal_rows
-from millrace.sources.glossary import TABLE_COMMENTS, column_comment
+from millrace.sources.glossary import column_comment, table_comment
 from millrace.sources.schemas import FEEDS
 from millrace.sources.warehouse import Warehouse
 
@@ -20,7 +20,7 @@ def document_tables(warehouse: Warehouse) -> None:
     present = {name for name in ANALYST_TABLES if name in warehouse}
     for name in present.difference(warehouse.views()):
         columns = {column: column_comment(name, column) for column in warehouse[name].columns}
-        warehouse.comment(name, TABLE_COMMENTS[name], columns)
+        warehouse.comment(name, table_comment(name), columns)
 
 
 def read_dictionary(warehouse: Warehouse) -> DataFrame:

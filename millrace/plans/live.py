@@ -21,7 +21,7 @@ class LiveTables:
 
     That costs one shuffle of the whole feed, because a correction can move a record out of any
     period, so no date filter may be applied before the versions are compared. Reports that run
-    often should read a warehouse instead.
+    often should read a warehouse instead, whose jobs also check the files for missing columns.
 
     With ``loaded_before``, the tables are as they were before the loads from that instant on.
     With ``ids_only``, the clean tables have just their ids and date, and read nothing else.

@@ -33,6 +33,14 @@ TABLE_COMMENTS = {
     "monitor_profiles": "Statistics of every monitored column, one set per snapshot",
 }
 
+# Families of tables, by the start of their names.
+_FAMILY_COMMENTS = {
+    "alerts_open_": "The groups that are below the KPI's threshold right now",
+    "dashboard_": "A dataset of the operations dashboard",
+    "loads_": "Which loads of the feed have been merged, and in which step",
+    "quarantine_": "Records that a quality rule keeps out of the clean table",
+}
+
 # An empty comment marks a technical column that is left undocumented on purpose.
 COLUMN_COMMENTS = {
     "_ingested_at": "",
@@ -118,6 +126,12 @@ _EXCEPTIONS = {
 }
 
 
+def table_comment(table: str) -> str:
+    """The comment for a table, empty if there is none."""
+    of_family = (text for start, text in _FAMILY_COMMENTS.items() if table.startswith(start))
+    return TABLE_COMMENTS.get(table) or next(of_family, "")
+
+
 def column_comment(table: str, column: str) -> str:
     """The comment for a column of a table, empty if there is none."""
     return _EXCEPTIONS.get((table, column), COLUMN_COMMENTS.get(column, ""))

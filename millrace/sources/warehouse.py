@@ -10,7 +10,7 @@ from pyspark.sql.types import StructField, StructType
 
 from millrace import files, scratch
 from millrace.functions.names import quoted
-from millrace.sources.glossary import TABLE_COMMENTS, column_comment
+from millrace.sources.glossary import column_comment, table_comment
 
 log = logging.getLogger(__name__)
 
@@ -151,7 +151,7 @@ class Warehouse:
         self.spark.sql(f"DROP TABLE IF EXISTS {incoming}")
         self.spark.sql(
             f"CREATE TABLE {incoming} {layout} LOCATION :folder COMMENT :comment",
-            {"folder": folder, "comment": TABLE_COMMENTS.get(name, "")},
+            {"folder": folder, "comment": table_comment(name)},
         )
         if partitioned:
             self.spark.catalog.recoverPartitions(incoming)

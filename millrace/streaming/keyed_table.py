@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.scratch import materialized
-from millrace.sources.glossary import TABLE_COMMENTS
+from millrace.sources.glossary import table_comment
 from millrace.sources.warehouse import Warehouse
 
 SIGN = "_sign"
@@ -116,7 +116,7 @@ class KeyedTable:
             f"SELECT {', '.join(self.shown)} FROM (SELECT _key.*, * FROM ({live}))"
             f" WHERE {self.visible}",
             source=self._log(step),
-            comment=TABLE_COMMENTS.get(self.name, ""),
+            comment=table_comment(self.name),
         )
 
     def _entries(self, rows: DataFrame, step: int, sign: int) -> DataFrame:

@@ -16,6 +16,7 @@ from millrace.plans.live import LiveTables
 from millrace.presets import BASELINE_CUTOFF, REPORT_DAY
 from millrace.risk import jobs
 from millrace.risk.features import plant_day_conditions
+from millrace.risk.model import RiskModel
 from millrace.risk.predictions import PREDICTIONS_TABLE
 from millrace.scratch import materialize
 from millrace.session import concurrently
@@ -112,19 +113,24 @@ def stream_delivery_risk(
     warehouse: Warehouse | None = None,
     cutoff: datetime = BASELINE_CUTOFF,
 ) -> DataFrame:
-    """Train a model on the loads before ``cutoff``, then score all shipments as they stream in."""
+    """Train a model on the loads before ``cutoff``, then score all shipments as they stream in.
+
+    A run that resumes does not train again, but goes on with the model that was saved.
+    """
     folder, warehouse = FeedFolder(spark, feed_dir), warehouse or Warehouse.temporary(spark)
-    training, conditions = concurrently(
-        spark,
-        lambda: jobs.train(LiveTables(spark, feed_dir, cutoff), warehouse),
-        lambda: materialize(plant_day_conditions(LiveTables(spark, feed_dir))),
-    )
-    follower = upkeep.risk_follower(training.model, conditions, warehouse)
-    concurrently(
-        spark,
-        lambda: jobs.record_run(training, warehouse, cutoff),
-        start_stream(SHIPMENTS, folder, warehouse, [follower]).awaitTermination,
+
+    def saved_model() -> RiskModel:
+        if jobs.RUNS_TABLE in warehouse:
+            return jobs.latest_model(warehouse)
+        training = jobs.train(LiveTables(spark, feed_dir, cutoff), warehouse)
+        jobs.record_run(training, warehouse, cutoff)
+        return training.model
+
+    model, conditions = concurrently(
+        spark, saved_model, lambda: materialize(plant_day_conditions(LiveTables(spark, feed_dir)))
     )
+    follower = upkeep.risk_follower(model, conditions, warehouse)
+    start_stream(SHIPMENTS, folder, warehouse, [follower]).awaitTermination()
     return warehouse[PREDICTIONS_TABLE]
 
 

@@ -129,10 +129,14 @@ def test_streamed_scores_equal_batch_scores_of_the_same_model(spark, tmp_path, w
     assert_same(warehouse[PREDICTIONS_TABLE], in_batch)
 
 
-def test_an_earlier_model_ranks_the_streamed_shipments_well(spark, sample_dir):
+def test_an_earlier_model_ranks_well_and_is_kept_on_resuming(
+    spark, sample_dir, warehouse, monkeypatch
+):
     shipments = duckdb_over(sample_dir).sql(plain_sql.standalone("silver_shipments"))
     flags = dict(shipments.select("shipment_id, on_time").fetchall())
-    scored = stream_delivery_risk(spark, sample_dir).collect()
+    stream_delivery_risk(spark, sample_dir, warehouse)
+    monkeypatch.delattr(jobs, "train")
+    scored = stream_delivery_risk(spark, sample_dir, warehouse).collect()
     assert len(scored) == len(flags) and {row.shipment_id for row in scored} == set(flags)
     assert pairwise_auc([(flags[row.shipment_id] == 0, row.probability) for row in scored]) >= 0.7
 
