@@ -1,4 +1,4 @@
-"""Column and table names inside SQL text."""
+"""Names and text inside SQL."""
 
 from collections.abc import Mapping
 
@@ -8,6 +8,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(text: str) -> str:
+    """Text as a string constant, for the statements that take no parameters."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def aliased(expressions: Mapping[str, str]) -> list[str]:
     """A select list from column names and the expressions that compute them."""
     return [f"{expression} AS {quoted(name)}" for name, expression in expressions.items()]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from millrace import files, scratch
-from millrace.functions.names import quoted
+from millrace.functions.names import literal, quoted
 from millrace.sources.glossary import column_comment, table_comment
 
 log = logging.getLogger(__name__)
@@ -117,12 +117,20 @@ class Warehouse:
         rows.selectExpr(*map(quoted, self[name].columns)).write.insertInto(self.qualified(name))
         self.spark.catalog.refreshTable(self.qualified(name))
 
-    def replace_view(self, name: str, query: str, source: str, comment: str = "") -> None:
+    def replace_view(
+        self, name: str, query: str, source: str, comment: str, **properties: str
+    ) -> None:
         """Create or replace a view over one table. It shows that table as it is when read."""
-        definition = {"query": query, "source": source, "comment": comment}
+        definition = {"query": query, "source": source, "comment": comment, **properties}
         self._define_view(name, **definition)
         files.write_text(self.spark, self.folder(f"{name}/{_VIEW_FILE}"), json.dumps(definition))
 
+    def properties(self, name: str) -> dict[str, str]:
+        """The properties of a table or view, none if it does not exist."""
+        if name not in self:
+            return {}
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect())
+
     def views(self) -> list[str]:
         """The names of the database's views."""
         listed = self.spark.sql(f"SHOW VIEWS IN {quoted(self.database)}").collect()
@@ -158,12 +166,14 @@ class Warehouse:
         self.spark.sql(f"DROP TABLE IF EXISTS {table}")
         self.spark.sql(f"ALTER TABLE {incoming} RENAME TO {table}")
 
-    def _define_view(self, name: str, query: str, source: str, comment: str) -> None:
+    def _define_view(
+        self, name: str, query: str, source: str, comment: str, **properties: str
+    ) -> None:
         if source not in self:
             raise KeyError(f"View {name} needs the missing table {source}")
-        view = self.qualified(name)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
-        self.spark.sql(f"ALTER VIEW {view} SET TBLPROPERTIES ('comment' = ?)", [comment])
+        pairs = ", ".join(f"{literal(key)} = {literal(text)}" for key, text in properties.items())
+        about = f"COMMENT {literal(comment)}" + (f" TBLPROPERTIES ({pairs})" if pairs else "")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} {about} AS {query}")
 
     def _reattach(self, name: str) -> bool:
         """Register a view, or a table's newest complete folder, that the catalog does not know.

@@ -30,6 +30,10 @@ _RANK = f"row_number() OVER (PARTITION BY _key ORDER BY _step DESC, {SIGN} DESC)
 _IS_LIVE = f"_rank = 1 AND {SIGN} = 1"
 
 
+class OutOfStep(RuntimeError):
+    """A table has missed steps or is kept by another job, so going on would make it wrong."""
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key. Readers see the ``shown`` columns of the ``visible`` rows."""
@@ -47,6 +51,7 @@ class KeyedTable:
 
         A key for which ``combine`` returns no row is deleted.
         """
+        self._require_turn(step)
         if step == 0:
             self._start(combine(incoming))
             return
@@ -56,6 +61,7 @@ class KeyedTable:
 
     def replace(self, step: int, rows: DataFrame, among: DataFrame | None = None) -> None:
         """Put ``rows`` in place of the stored rows that match ``among``, or of all of them."""
+        self._require_turn(step)
         if step == 0:
             self._start(rows)
         else:
@@ -82,6 +88,14 @@ class KeyedTable:
             entries = entries.dropDuplicates(["_key", SIGN])
         return entries.select("_key.*", "*").drop("_key", "_step").where(self.visible)
 
+    def _require_turn(self, step: int) -> None:
+        reached = int(self.warehouse.properties(self.name).get("step", -1))
+        if step not in (reached, reached + 1):
+            raise OutOfStep(
+                f"{self.name} has taken {reached + 1} step(s) and cannot take step {step}. Keep a"
+                " feed's tables with one job and the same followers, or start in a new database."
+            )
+
     def _matching(self, entries: DataFrame, among: DataFrame) -> DataFrame:
         # The cast makes all fields nullable like the stored ones, or the join would shuffle twice.
         wanted = among.selectExpr(f"struct(*)::{among.schema.simpleString()} AS _wanted")
@@ -117,6 +131,7 @@ class KeyedTable:
             f" WHERE {self.visible}",
             source=self._log(step),
             comment=table_comment(self.name),
+            step=str(step),
         )
 
     def _entries(self, rows: DataFrame, step: int, sign: int) -> DataFrame:

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from numpy.testing import assert_allclose
 from pyspark.sql import DataFrame
 
 from millrace.sources.schemas import FEEDS, MASTERS
@@ -35,10 +36,19 @@ def assert_same(actual, expected, ordered: bool = False) -> None:
     """The same columns, types and rows. Doubles may differ by the order of their additions."""
     actual, expected = as_arrow(actual), as_arrow(expected)
     assert _layout(actual) == _layout(expected)
-    assert_rows(actual, as_tuples(expected), ordered)
+    assert actual.num_rows == expected.num_rows
+    if not ordered:
+        actual, expected = _sorted(actual), _sorted(expected)
+    for name, found, wanted in zip(actual.column_names, actual.columns, expected.columns):
+        assert found.is_null().equals(wanted.is_null()), f"{name} has other nulls"
+        if pa.types.is_floating(found.type):
+            assert_allclose(found.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=1e-9, err_msg=name)
+        else:
+            assert found.equals(wanted.cast(found.type)), f"{name} has other values"
 
 
 def assert_rows(actual, expected: list[tuple], ordered: bool = False) -> None:
+    """The same rows as a few tuples that a test spells out."""
     found = as_tuples(actual)
     assert len(found) == len(expected), f"{len(found)} rows, expected {len(expected)}"
     if not ordered:
@@ -58,6 +68,11 @@ def _layout(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).split("[")[0]) for field in table.schema]
 
 
+def _sorted(table: pa.Table) -> pa.Table:
+    exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    return table.sort_by([(field.name, "ascending") for field in exact_first])
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]

@@ -93,6 +93,16 @@ def test_a_keyed_table_follows_a_dict_through_repeats_and_new_bucket_counts(
         assert_rows(warehouse["counts"], [(*key, n) for key, n in expected.items() if n])
 
 
+def test_a_table_refuses_to_skip_a_step_or_go_back(spark, warehouse):
+    table = keyed_table.KeyedTable(warehouse, "gold_plant_oee", ["id"], ["id"])
+    for refused, taken in [(1, 0), (2, 1), (0, 1)]:
+        with pytest.raises(keyed_table.OutOfStep):
+            table.replace(refused, spark.range(9))
+        table.replace(taken, spark.range(2))
+    assert warehouse[table.name].count() == 2
+    assert "day's" in spark.catalog.getTable(warehouse.qualified(table.name)).description
+
+
 def test_the_machine_event_tables_survive_disorder_and_a_stop(spark, tmp_path, warehouse):
     folder = scattered(spark, tmp_path, MACHINE_EVENTS, files=3)
     followers = [
