@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The files and folders that match a glob pattern, oldest first."""
+    """The files that match a glob pattern, oldest first, without those that were left empty."""
     file_system, path = resolve(spark, pattern)
     found = sorted(file_system.globStatus(path) or (), key=lambda each: each.getModificationTime())
-    return [each.getPath().toString() for each in found]
+    return [each.getPath().toString() for each in found if each.getLen()]
 
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:

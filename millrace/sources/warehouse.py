@@ -15,7 +15,6 @@ from millrace.sources.glossary import column_comment, table_comment
 log = logging.getLogger(__name__)
 
 _BYTES_PER_BUCKET = 64 * 2**20
-_VIEW_FILE = "view.json"
 
 
 class Warehouse:
@@ -77,7 +76,9 @@ class Warehouse:
         layout = f"({schema.toDDL()}) USING {self.file_format}"
         if partition_by:
             layout += f" PARTITIONED BY ({quoted(partition_by)})"
-        self._point_at(name, folder, layout, partitioned=bool(partition_by))
+        definition = {"folder": folder, "layout": layout, "partitioned": bool(partition_by)}
+        self._remember(folder, definition)
+        self._point_at(name, **definition)
         log.info("Stored %s.%s", self.database, name)
 
     def replace_dated(self, name: str, rows: DataFrame) -> None:
@@ -102,10 +103,15 @@ class Warehouse:
 
         Spark writes buckets only through the catalog, so this table is missing meanwhile.
         """
-        buckets = self._bucket_count(rows)
+        buckets, folder = self._bucket_count(rows), self._folders(name)[0]
         writer = self._writer(rows.repartition(buckets, key)).bucketBy(buckets, key)
-        writer.saveAsTable(self.qualified(name), path=self._folders(name)[0])
+        writer.saveAsTable(self.qualified(name), path=folder)
         self.spark.catalog.refreshTable(self.qualified(name))
+        layout = (
+            f"({self[name].schema.toDDL()}) USING {self.file_format}"
+            f" CLUSTERED BY ({quoted(key)}) INTO {buckets} BUCKETS"
+        )
+        self._remember(folder, {"folder": folder, "layout": layout, "partitioned": False})
 
     def append(self, name: str, rows: DataFrame, bucketed_by: str | None = None) -> None:
         """Add rows to a table, creating it if missing. Readers must tolerate a repeated append."""
@@ -123,7 +129,7 @@ class Warehouse:
         """Create or replace a view over one table. It shows that table as it is when read."""
         definition = {"query": query, "source": source, "comment": comment, **properties}
         self._define_view(name, **definition)
-        files.write_text(self.spark, self.folder(f"{name}/{_VIEW_FILE}"), json.dumps(definition))
+        self._remember(self.folder(f"{name}/view"), definition)
 
     def properties(self, name: str) -> dict[str, str]:
         """The properties of a table or view, none if it does not exist."""
@@ -175,23 +181,21 @@ class Warehouse:
         about = f"COMMENT {literal(comment)}" + (f" TBLPROPERTIES ({pairs})" if pairs else "")
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} {about} AS {query}")
 
-    def _reattach(self, name: str) -> bool:
-        """Register a view, or a table's newest complete folder, that the catalog does not know.
+    def _remember(self, place: str, definition: Mapping[str, object]) -> None:
+        """Keep a definition beside the data: without a metastore, the catalog ends with the run."""
+        files.write_text(self.spark, f"{place}.json", json.dumps(definition))
 
-        Without a metastore the catalog ends with the session, while the files remain.
-        """
+    def _reattach(self, name: str) -> bool:
+        """Register a table or view that the catalog does not know, from its newest definition."""
         with self._reattaching:
             if self.spark.catalog.tableExists(self.qualified(name)):
                 return True
-            if markers := files.matching(self.spark, self.folder(f"{name}/*/_SUCCESS")):
-                folder = markers[-1].removesuffix("/_SUCCESS")
-                partitioned = bool(files.matching(self.spark, f"{folder}/*=*"))
-                self._point_at(name, folder, f"USING {self.file_format}", partitioned)
-                return True
-            if saved := files.matching(self.spark, self.folder(f"{name}/{_VIEW_FILE}")):
-                self._define_view(name, **self.spark.read.json(saved).first().asDict())
-                return True
-            return False
+            if not (saved := files.matching(self.spark, self.folder(f"{name}/*.json"))):
+                return False
+            definition = json.loads(self.spark.read.text(saved[-1]).first().value)
+            register = self._define_view if "query" in definition else self._point_at
+            register(name, **definition)
+            return True
 
     def _folders(self, name: str) -> tuple[str, str]:
         return self.folder(f"{name}/a"), self.folder(f"{name}/b")

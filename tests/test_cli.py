@@ -51,6 +51,11 @@ def test_the_daily_job_can_be_run_command_by_command(run, odd_dir, tmp_path):
     }.items():
         assert expected in run(line), line
 
+    live = f"--database scored_live --location {tmp_path}/live"
+    run(f"stream shipments {feeds} {live} --model-from by_hand")
+    run(f"load-masters {feeds} {live}")
+    assert "PL10" in run(f"report delivery_risk_by_plant {live} {day}")
+
 
 def test_a_report_runs_on_raw_feeds_and_writes_its_result(run, odd_dir, tmp_path):
     run(f"report top_plants_oee --feeds {odd_dir} --as-of 2025-11-20 --output {tmp_path}/top")

@@ -60,6 +60,11 @@ def test_copies_of_a_key_are_reduced_before_the_shuffle(spark, plan_of):
     assert re.search(r"WindowGroupLimit .* 1, Partial", before_shuffle)
 
 
+def test_a_report_on_ids_reads_no_figures(spark, odd_dir, plan_of):
+    plan = plan_of(LiveTables(spark, odd_dir, ids_only=True)["silver_machine_events"])
+    assert "work_center_id" in plan and not re.search("state|duration_min|_source_batch_id", plan)
+
+
 def test_a_ranking_sorts_only_its_top_and_joins_only_its_groups(spark, odd_dir, plan_of):
     plan = plan_of(production.top_plants_oee(LiveTables(spark, odd_dir), REPORT_DAY))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan

@@ -121,12 +121,23 @@ def test_tables_are_found_again_after_the_catalog_is_lost(spark, tmp_path):
     first.replace_partitions("log", rows, "run")
     for name in ("plain", "dated", "log"):
         spark.sql(f"DROP TABLE {first.qualified(name)}")
-        found = Warehouse(spark, "forgetful")[name].selectExpr("n", "string(run)", "date")
+        found = Warehouse(spark, "forgetful")[name].select("n", "run", "date")
         assert_rows(found, [(1, "2025-01-01", made_up.DAY)])
     with pytest.raises(KeyError):
         first["never_written"]
 
 
+def test_empty_tables_are_found_again_with_their_layout(spark, warehouse):
+    nothing = literal_rows(spark, [], "n int, key string")
+    warehouse.replace("partitioned", nothing, partition_by="key")
+    warehouse.replace_bucketed("bucketed", nothing, "key")
+    for name in ("partitioned", "bucketed"):
+        columns = spark.catalog.listColumns(warehouse.qualified(name))
+        spark.sql(f"DROP TABLE {warehouse.qualified(name)}")
+        assert warehouse[name].isEmpty()
+        assert spark.catalog.listColumns(warehouse.qualified(name)) == columns
+
+
 def test_tables_can_be_stored_in_another_format(spark, tmp_path):
     Warehouse(spark, "in_orc", str(tmp_path), file_format="orc").replace("ids", spark.range(3))
     assert spark.read.orc(str(tmp_path / "ids" / "a")).count() == 3
