@@ -27,19 +27,31 @@ def new_database_name() -> str:
     return f"{_RUN_NAME}_{uuid.uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return them read back. The files stay until ``clear_run``."""
-    return _round_trip(rows, new_folder(rows.sparkSession))
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A fresh shared folder that is removed when the block ends."""
+    folder = new_folder(spark)
+    try:
+        yield folder
+    finally:
+        _remove(spark, folder)
+
+
+def materialize(rows: DataFrame, within: str | None = None) -> DataFrame:
+    """Compute ``rows`` once and return them read back.
+
+    The files stay as long as the folder ``within`` does, or else until ``clear_run``.
+    """
+    folder = f"{within}/{uuid.uuid4().hex}" if within else new_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, but remove the files when the block ends."""
-    folder = new_folder(rows.sparkSession)
-    try:
-        yield _round_trip(rows, folder)
-    finally:
-        _remove(rows.sparkSession, folder)
+    with temporary_folder(rows.sparkSession) as folder:
+        yield materialize(rows, folder)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -71,11 +83,6 @@ def _single_machine_root() -> str:
     return tempfile.mkdtemp(prefix="millrace-")
 
 
-def _round_trip(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 def _remove(spark: SparkSession, own_folder: str) -> None:
     file_system, path = files.resolve(spark, own_folder)
     file_system.delete(path, True)
