@@ -45,8 +45,6 @@ _OPTIONS = {
     "model_from": {"metavar": "DATABASE", "help": "also score with that database's latest model"},
     "scenarios": {"required": True, "metavar": "PATH"},
     "every": {"metavar": "INTERVAL", "help": "such as '5 minutes'; default: catch up and stop"},
-    "rows": {"type": int, "required": True, "help": "rows per feed"},
-    "into": {"required": True, "metavar": "FOLDER"},
 }
 
 

@@ -19,11 +19,9 @@ from millrace.risk import jobs
 from millrace.risk.features import plant_day_conditions
 from millrace.risk.what_if import score_scenarios
 from millrace.scratch import materialize
-from millrace.session import for_each
 from millrace.sources import ingest
 from millrace.sources.feed_folder import FeedFolder
-from millrace.sources.schemas import FEEDS, MASTERS, SHIPMENTS, Feed
-from millrace.sources.synthetic import SyntheticFeeds
+from millrace.sources.schemas import SHIPMENTS, Feed
 from millrace.sources.warehouse import Warehouse
 from millrace.streaming import upkeep
 from millrace.streaming.loads import apply_new_loads
@@ -222,15 +220,6 @@ def report(
     return REPORTS[name](tables, **{key: options[key] for key in accepted if key in options})
 
 
-def generate(feeds: FeedFolder, rows: int, into: str) -> None:
-    """Fill a new folder with the masters of a feed folder and with synthetic feeds."""
-    synthetic, loaded_at = SyntheticFeeds(feeds.spark, feeds), _now()
-    tables = {master.extract: feeds[master.table] for master in MASTERS}
-    for feed in FEEDS:
-        tables[feed.bronze] = ingest.stamp_load(synthetic.generate(feed, rows), loaded_at)
-    for_each(feeds.spark, lambda name: tables[name].write.parquet(f"{into}/{name}.parquet"), tables)
-
-
 COMMANDS = (
     daily,
     land_extracts,
@@ -251,7 +240,6 @@ COMMANDS = (
     merge_loads,
     stream,
     report,
-    generate,
 )
 
 

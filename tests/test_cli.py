@@ -6,8 +6,6 @@ import pytest
 
 from millrace import cli
 from millrace.commands import COMMANDS
-from millrace.sources.feed_folder import FeedFolder
-from millrace.sources.schemas import FEEDS
 from millrace.sources.warehouse import Warehouse
 
 
@@ -75,9 +73,3 @@ def test_feeds_are_kept_current_with_their_kpis_and_alerts(spark, run, odd_dir,
         "silver_planner_forecasts",
         "silver_plant_pnl",
     ]
-
-
-def test_generated_feeds_make_a_valid_feed_folder(spark, run, odd_dir, tmp_path):
-    run(f"generate --feeds {odd_dir} --rows 40 --into {tmp_path}")
-    folder = FeedFolder(spark, str(tmp_path))
-    assert [folder[feed.bronze].count() for feed in FEEDS] == [40] * 6
