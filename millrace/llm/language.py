@@ -173,7 +173,7 @@ class LanguageId:
 
     def _smoothed(self, whole: str, part: str, base: str) -> str:
         """The Dirichlet mean of the votes in ``whole`` but not in ``part``, around ``base``."""
-        rest = f"zip_with({whole}, {part}, (all, own) -> greatest(all - own, 0))"
+        rest = f"zip_with({whole}, {part}, (total, own) -> greatest(total - own, 0))"
         weight = f"aggregate({rest}, {float(self.smoothing)}D, (sum, votes) -> sum + votes"
         mean = f"zip_with({rest}, {base}, (votes, p) -> (votes + {self.smoothing} * p) / weight)"
         return f"{weight}, weight -> {mean})"
