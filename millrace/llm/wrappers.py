@@ -90,11 +90,12 @@ class WrapperInduction:
             (block.in_article OR NOT array_contains(template_slots, xxhash64(block.slot)))
             AND NOT array_contains(constants, xxhash64(block.slot, block.text)))"""
         in_body = "startswith(block.container, body)"
+        leads_in = "startswith(body, block.container) AND block.tag RLIKE '^(p|h[2-6])?$'"
         content = f"""CASE
             WHEN exists(varying, block -> block.in_article)
                 THEN filter(varying, block -> block.in_article)
             WHEN exists(varying, block -> {in_body})
-                THEN filter(varying, block -> {in_body} OR block.tag = 'h1')
+                THEN filter(varying, block -> {in_body} OR {leads_in} OR block.tag = 'h1')
             ELSE varying END"""
         texts = wrapped.withColumn("varying", F.expr(varying)).selectExpr(
             "id", "url", f"array_join(({content}).text, ' ') AS text"
@@ -111,7 +112,7 @@ class WrapperInduction:
             for host, samples in hosts:
                 skeleton: Shape = ("body", ())
                 for html in samples:
-                    shape = upper_part(shape_of(_tree(html)), self.skeleton_nodes)
+                    shape = self._shape(_tree(html))
                     merged = merge(shape, skeleton, align(shape, skeleton))
                     skeleton = upper_part(merged, self.skeleton_nodes)
                 yield host, json.dumps(skeleton)
@@ -126,14 +127,20 @@ class WrapperInduction:
         def fill(rows: Rows) -> Rows:
             for host, page_id, url, html, skeleton in rows:
                 tree = _tree(html)
-                pairs = align(shape_of(tree), _skeleton(skeleton))
-                yield page_id, url, host, list(self._blocks(tree, pairs, "", "", False, _chars(tree)))
+                pairs = align(self._shape(tree), _skeleton(skeleton))
+                blocks = self._blocks(tree, pairs, "", "", False, _chars(tree))
+                firsts: dict[_Block, int] = {}
+                marked = [(*each, firsts.setdefault(each, n) == n) for n, each in enumerate(blocks)]
+                yield page_id, url, host, marked
 
         schema = f"""id {pages.schema["id"].dataType.simpleString()}, url string, host string,
             blocks array<struct<slot string, container string, tag string, in_article boolean,
-                                text string>>"""
+                                text string, is_first boolean>>"""
         return map_rows(pages.join(skeletons, "host"), fill, schema)
 
+    def _shape(self, tree: Node) -> Shape:
+        return upper_part(shape_of(tree), self.skeleton_nodes)
+
     def _blocks(
         self, node: Node, pairs: Alignment, slot: str, container: str, in_article: bool, total: int
     ) -> Iterator[_Block]:
@@ -159,10 +166,10 @@ class WrapperInduction:
         """
         outlines = slotted.selectExpr(
             "host",
-            """array_distinct(transform(blocks, block -> struct(
+            """transform(filter(blocks, block -> block.is_first), block -> struct(
                 xxhash64(block.slot) AS slot, block.container AS container, block.tag AS tag,
                 xxhash64(block.slot, block.text) AS value, length(block.text) AS chars
-            ))) AS outline""",
+            )) AS outline""",
         ).distinct()
         slot = ["host", "slot", "container", "tag"]
         values = aggregate(
@@ -195,7 +202,8 @@ class WrapperInduction:
         return hosts.selectExpr(
             "host",
             "main.container AS body",
-            "array_remove(repeating, main.slot) AS template_slots",
+            """if(main.mostly_constant, array(), array_remove(repeating, main.slot))
+               AS template_slots""",
             "if(main.mostly_constant, array(), constants) AS constants",
         )
 
