@@ -49,7 +49,8 @@ class CrossPolytopeHash:
         A pair's chance of meeting depends on its angle alone, so it is measured on random pairs at
         exactly ``cosine``. Closer pairs are found more often.
         """
-        dimensions = max(16, 1 << (length - 1).bit_length())
+        # In fewer dimensions, three rounds of signs do not come close to a random rotation.
+        dimensions = max(64, 1 << (length - 1).bit_length())
         single = cls(dimensions, max(vectors, probes).bit_length() + 3, 1, probes, seed)
         first, aside = np.random.default_rng(seed).normal(size=(2, _TRIAL_PAIRS, dimensions))
         first = _unit(first)
@@ -61,7 +62,8 @@ class CrossPolytopeHash:
 
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """Buckets by vector, table and probe. Probe 0 is the vector's own bucket."""
-        columns = np.ascontiguousarray(vectors.T)
+        columns = np.zeros((self.dimensions, len(vectors)))
+        columns[: vectors.shape[1]] = vectors.T
         return np.stack([self._probe(columns, table) for table in range(self.tables)], axis=1)
 
     def _probe(self, columns: np.ndarray, table: int) -> np.ndarray:
