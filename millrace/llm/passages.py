@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from millrace.functions.names import quoted
 from millrace.llm.chaining import Match, align, chains, merge_seeds
 from millrace.llm.repeats import repeated_hashes
-from millrace.llm.steps import stored, workspace
+from millrace.llm.steps import stored, totals_to_join, workspace
 from millrace.llm.tasks import Rows, map_rows
 from millrace.llm.words import gram_hashes, texts_by_id, word_hashes
 from millrace.operators.combine import aggregate
@@ -150,7 +150,7 @@ def cut_passages(
 
 def _shared_seeds(seeds: DataFrame) -> DataFrame:
     """Per document and source, the positions of their seeds: at most as many as the document has."""
-    firsts = aggregate(seeds, ["hash"], {"first": "min(struct(id, position))"})
+    firsts = totals_to_join(seeds, ["hash"], {"first": "min(struct(id, position))"})
     anchors = (
         seeds.join(firsts, "hash")
         .where("id > first.id")

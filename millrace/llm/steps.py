@@ -3,13 +3,15 @@
 They lie in the shared scratch folder, so a lost executor costs at most the step under way.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace import scratch
+from millrace.operators.combine import aggregate
 from millrace.session import configured
 
 Store = Callable[[DataFrame], DataFrame]
@@ -35,3 +37,12 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
     """Gives a function like ``stored`` whose tables are removed when the block ends."""
     with scratch.temporary_folder(spark) as folder:
         yield partial(stored, within=folder)
+
+
+def totals_to_join(rows: DataFrame, keys: Sequence[str], figures: Mapping[str, str]) -> DataFrame:
+    """Aggregate by keys, for joining the result back to rows of which one key may hold very many.
+
+    Spark splits a hot key only if the join reads a shuffle on both sides. Grouping by a hash as
+    well keeps it from running the join in the aggregate's own partitions.
+    """
+    return aggregate(rows, [F.xxhash64(*keys).alias("_spread"), *keys], figures).drop("_spread")
