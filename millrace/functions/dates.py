@@ -4,7 +4,7 @@ A period that hangs on an as-of day has no upper bound: plans for coming days co
 whose date was mistyped into the future.
 """
 
-from datetime import date, timedelta
+from datetime import date, datetime, time, timedelta, timezone
 
 _SECONDS_PER_DAY = 86_400
 _MICROS_PER_HOUR = 3_600_000_000
@@ -46,6 +46,11 @@ def this_quarter(as_of: date) -> str:
     return dated_between(date(as_of.year, as_of.month - (as_of.month - 1) % 3, 1), None)
 
 
+def start_of(day: date) -> datetime:
+    """The instant at which a given day starts in UTC."""
+    return datetime.combine(day, time.min, timezone.utc)
+
+
 def utc_day(timestamp: str) -> str:
     """The UTC calendar day of an instant."""
     days = f"{_floor_micros(timestamp, _MICROS_PER_DAY)} DIV {_MICROS_PER_DAY}"

@@ -5,8 +5,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from millrace.files import fits_broadcast
-from millrace.functions.dates import utc_hour
+from millrace.functions.dates import utc_day, utc_hour
 from millrace.functions.names import aliased
 from millrace.operators.combine import aggregate
 from millrace.operators.rules import Rule
@@ -43,7 +42,8 @@ class KpiTable:
 
     ``sums`` and ``means`` give the term that each row contributes to a column, and ``derived``
     columns follow from those. A key that the feed lacks is one of the ``computed_keys``, or
-    comes from a ``look_up``. ``headline`` is the column that stands for the table in overviews.
+    comes from a ``look_up``. ``headline`` is the column that stands for the table in overviews,
+    and ``day`` is the date that follows from the keys.
     """
 
     name: str
@@ -57,6 +57,7 @@ class KpiTable:
     where: str = "true"
     computed_keys: Mapping[str, str] = field(default_factory=dict)
     look_up: LookUp | None = None
+    day: str = "date"
 
     @property
     def columns(self) -> list[str]:
@@ -65,14 +66,13 @@ class KpiTable:
     def build(self, facts: DataFrame, masters: Tables) -> DataFrame:
         """Compute the table from clean rows.
 
-        A small master is broadcast to the facts. One that has outgrown that would make the join
-        shuffle them by its id, so they are summed up first, which leaves a hot id with few rows.
-        Means cannot be taken in two steps like that.
+        Facts are summed up by a master's id before they meet it, which leaves a hot id with few
+        rows whichever join Spark picks. Means cannot be taken in two steps like that.
         """
         if self.look_up is None:
             return self.summarise(facts)
         look_up, master_rows = self.look_up, masters[self.look_up.master.table]
-        if self.means or fits_broadcast(master_rows):
+        if self.means:
             return self.summarise(look_up.add_to(facts, master_rows))
         by_id = [look_up.master.key if key == look_up.attribute else key for key in self.keys]
         parts = look_up.add_to(aggregate(self.members(facts), by_id, self._figures()), master_rows)
@@ -173,4 +173,5 @@ HOURLY_DOWNTIME = KpiTable(
     },
     where="event_ts IS NOT NULL",
     computed_keys={"hour_start": utc_hour("event_ts")},
+    day=utc_day("hour_start"),
 )

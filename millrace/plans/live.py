@@ -1,6 +1,7 @@
 """Clean and KPI tables as lazy plans over the raw feeds, for when nothing has been stored."""
 
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ class LiveTables:
 
     That costs one shuffle of the whole feed, because a correction can move a record out of any
     period, so no date filter may be applied before the versions are compared. Reports that run
-    often should read a warehouse instead, whose jobs also check the files for missing columns.
+    often should read a warehouse instead. Each feed's files are listed and checked once.
 
     With ``loaded_before``, the tables are as they were before the loads from that instant on.
     With ``ids_only``, the clean tables have just their ids and date, and read nothing else.
@@ -34,7 +35,8 @@ class LiveTables:
         loaded_before: datetime | None = None,
         ids_only: bool = False,
     ) -> None:
-        self._folder = FeedFolder(spark, feed_dir, verify=False)
+        self._folder = FeedFolder(spark, feed_dir)
+        self._open = cache(self._folder.__getitem__)
         self._loaded_before = loaded_before
         self._ids_only = ids_only
         self._added: dict[str, DataFrame] = {}
@@ -53,8 +55,8 @@ class LiveTables:
         if name == CALENDAR_TABLE:
             return calendar(self._folder.spark)
         if name in _RAW and self._loaded_before:
-            return self._folder[name].where(F.col(INGESTED_AT) < self._loaded_before)
-        return self._folder[name]
+            return self._open(name).where(F.col(INGESTED_AT) < self._loaded_before)
+        return self._open(name)
 
     def _clean(self, feed: Feed) -> DataFrame:
         """Every column breaks ties between versions, so Spark cannot prune any by itself.

@@ -3,18 +3,18 @@
 from collections import ChainMap
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from millrace.functions.dates import period
 from millrace.functions.names import aliased
 from millrace.operators.combine import aggregate, stack
-from millrace.operators.rules import Tally, drop_failing, tallies
+from millrace.operators.rules import Rule, Tally, drop_failing, tallies
 from millrace.plans import silver
 from millrace.plans.gold import DAILY_KPIS, KpiTable
-from millrace.session import for_each, literal_rows
-from millrace.sources.schemas import FEEDS, Feed, Tables
-from millrace.sources.warehouse import Warehouse
+from millrace.session import concurrently, for_each, literal_rows
+from millrace.sources.schemas import FEEDS, PRODUCT, Feed, Tables
+from millrace.sources.warehouse import Warehouse, by_date
 
 RULE_COUNTS_TABLE = "quality_rule_counts"
 
@@ -25,29 +25,19 @@ _EVENT_COUNTERS = ("downtime_events", "event_count")
 def store_clean(feed: Feed, source: Tables, warehouse: Warehouse) -> Tally:
     """Replace a feed's clean table, counting its rules in the same pass.
 
-    The counting happens in the tasks that write, and Spark takes the figures of exactly one
-    attempt of each, so they stay exact when tasks are retried.
+    Each file is sorted by date, which lets readers skip most of it without a second shuffle here.
     """
-    rules, seen = silver.RULES[feed], Observation()
-    latest = silver.survivors(feed, source[feed.bronze])
-    observed = latest.observe(seen, *map(F.expr, aliased(tallies(rules))))
-    warehouse.replace(feed.silver, drop_failing(observed, rules))
-    return Tally.read(rules, seen.get)
-
-
-def store_kpis(kpis: Sequence[KpiTable], source: Tables, warehouse: Warehouse) -> None:
-    """Replace KPI tables, built from the clean tables and masters of ``source``."""
+    latest = silver.survivors(feed, source[feed.bronze]).sortWithinPartitions("date")
+    return _store_counting(feed.silver, latest, silver.RULES[feed], warehouse)
 
-    def store(kpi: KpiTable) -> None:
-        warehouse.replace_dated(kpi.name, kpi.build(source[kpi.feed.silver], source))
 
-    for_each(warehouse.spark, store, kpis)
+def store_kpis(kpis: Sequence[KpiTable], source: Tables, warehouse: Warehouse) -> dict[str, Tally]:
+    """Replace KPI tables, built from the clean tables and masters of ``source``, and count them."""
 
+    def store(kpi: KpiTable) -> tuple[str, Tally]:
+        return kpi.name, _store_kpi(kpi, source[kpi.feed.silver], source, warehouse)
 
-def check_kpi(kpi: KpiTable, warehouse: Warehouse) -> Tally:
-    """Count the rows of a stored KPI table and those that pass its rules."""
-    counts = aggregate(warehouse[kpi.name], [], tallies(kpi.rules)).first()
-    return Tally.read(kpi.rules, counts.asDict())
+    return dict(for_each(warehouse.spark, store, kpis))
 
 
 def record_rule_counts(checked: Mapping[str, Tally], warehouse: Warehouse) -> None:
@@ -74,8 +64,7 @@ def refresh(source: Tables, warehouse: Warehouse) -> dict[str, Tally]:
         checked = {feed.silver: store_clean(feed, source, warehouse)}
         for kpi in DAILY_KPIS:
             if kpi.feed is feed:
-                warehouse.replace_dated(kpi.name, kpi.build(warehouse[feed.silver], source))
-                checked[kpi.name] = check_kpi(kpi, warehouse)
+                checked[kpi.name] = _store_kpi(kpi, warehouse[feed.silver], source, warehouse)
         return checked
 
     checked = dict(ChainMap(*for_each(warehouse.spark, refresh_feed, FEEDS)))
@@ -93,9 +82,17 @@ def rebuild_kpis(warehouse: Warehouse) -> None:
     for_each(warehouse.spark, rebuild, DAILY_KPIS)
 
 
-def row_accounts(spark: SparkSession, source: Tables, checked: Mapping[str, Tally]) -> DataFrame:
-    """Say for each refreshed table how many rows were superseded, dropped, stored and warned."""
-    loaded = for_each(spark, lambda feed: source[feed.bronze].count(), FEEDS)
+def refresh_with_accounts(source: Tables, warehouse: Warehouse) -> DataFrame:
+    """Refresh, and say for each table how many rows were superseded, dropped, stored and warned.
+
+    Each feed is opened once, so a file that arrives meanwhile is neither cleaned nor counted. Raw
+    rows are counted apart: observed before a shuffle, a retried stage would count them twice.
+    """
+    spark, names = warehouse.spark, [PRODUCT.table, *(feed.bronze for feed in FEEDS)]
+    opened = dict(zip(names, for_each(spark, source.__getitem__, names)))
+    checked, *loaded = concurrently(
+        spark, lambda: refresh(opened, warehouse), *(opened[feed.bronze].count for feed in FEEDS)
+    )
     accounts = []
     for feed, input_rows in zip(FEEDS, loaded):
         tally = checked[feed.silver]
@@ -123,3 +120,17 @@ def monthly_kpi_summary(tables: Tables) -> DataFrame:
         )
 
     return stack(map(summary, DAILY_KPIS))
+
+
+def _store_kpi(kpi: KpiTable, facts: DataFrame, masters: Tables, warehouse: Warehouse) -> Tally:
+    return _store_counting(kpi.name, by_date(kpi.build(facts, masters)), kpi.rules, warehouse)
+
+
+def _store_counting(
+    name: str, rows: DataFrame, rules: Sequence[Rule], warehouse: Warehouse
+) -> Tally:
+    """Count in the tasks that write. Spark takes the figures of exactly one attempt of each."""
+    seen = Observation()
+    observed = rows.observe(seen, *map(F.expr, aliased(tallies(rules))))
+    warehouse.replace(name, drop_failing(observed, rules))
+    return Tally.read(rules, seen.get)

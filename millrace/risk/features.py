@@ -35,6 +35,9 @@ ORDINARY_DAY = {
     "utilization_pct": 80.0,
 }
 
+# The feeds from which a plant's conditions are taken.
+CONDITION_FEEDS = (PRODUCTION_ORDERS, MATERIAL_AVAILABILITY, PLANNER_FORECASTS)
+
 _PLANT_DAY = ["plant_id", "date"]
 
 

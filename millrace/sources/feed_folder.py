@@ -26,13 +26,12 @@ class SchemaMismatch(ValueError):
 class FeedFolder:
     """A folder with one Parquet file or sub-folder per table, such as ``dim_plant.parquet``.
 
-    Spark reads a missing column as nulls. With ``verify``, which costs one look at a file footer
-    per table, that is an error instead. Columns beyond the declared ones are ignored.
+    Spark would read a missing column as nulls. Here that is an error, at the cost of one look at a
+    file footer per table. Columns beyond the declared ones are ignored.
     """
 
     spark: SparkSession
     path: str
-    verify: bool = True
 
     def __getitem__(self, table: str) -> DataFrame:
         """A raw feed or a master, by the name of the table it is stored as."""
@@ -56,8 +55,6 @@ class FeedFolder:
         return self.spark.read.schema(_ddl(columns)).parquet(f"{self.path}/{name}.parquet")
 
     def _check(self, name: str, columns: Mapping[str, str]) -> None:
-        if not self.verify:
-            return
         found = dict(self.spark.read.parquet(f"{self.path}/{name}.parquet").dtypes)
         problems = [
             f"{column} is {found.get(column, 'missing')}, expected {declared}"

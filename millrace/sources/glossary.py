@@ -31,12 +31,17 @@ TABLE_COMMENTS = {
     "alerts_kpi_breaches": "KPIs that are below their threshold somewhere, and where to follow up",
     "quality_rule_counts": "Rows that passed and failed each rule when its table was last built",
     "monitor_profiles": "Statistics of every monitored column, one set per snapshot",
+    "monitor_profile_changes": "How every monitored column changed since the snapshot before",
+    "ml_prediction_snapshots": "The predictions of earlier model runs, one set per snapshot",
+    "monitor_prediction_drift": "How the predictions shifted between two of their snapshots",
 }
 
 # Families of tables, by the start of their names.
 _FAMILY_COMMENTS = {
     "alerts_open_": "The groups that are below the KPI's threshold right now",
+    "baseline_": "A table as it stood before the later loads were merged into it",
     "dashboard_": "A dataset of the operations dashboard",
+    "history_": "Every state that a record went through, and between which loads it held",
     "loads_": "Which loads of the feed have been merged, and in which step",
     "quarantine_": "Records that a quality rule keeps out of the clean table",
 }

@@ -14,8 +14,6 @@ from millrace.sources.glossary import column_comment, table_comment
 
 log = logging.getLogger(__name__)
 
-_BYTES_PER_BUCKET = 64 * 2**20
-
 
 class Warehouse:
     """A catalog database of file tables, created if it is missing.
@@ -23,9 +21,6 @@ class Warehouse:
     A table takes turns between two folders. New rows go to the one that is not in use, and the
     catalog is pointed there once they are complete. A job that fails therefore leaves the old
     table in place and can simply be run again, and a query that is under way keeps its files.
-
-    Tables that reports read by period get one partition per day once they are built from more than
-    ``partition_above_bytes`` of input. Below that, partitions would only mean many tiny files.
     """
 
     def __init__(
@@ -34,17 +29,16 @@ class Warehouse:
         database: str,
         location: str | None = None,
         file_format: str = "parquet",
-        partition_above_bytes: int = 32 * 2**30,
     ) -> None:
         self.spark = spark
         self.database = database
         self.file_format = file_format
-        self.partition_above_bytes = partition_above_bytes
         self._reattaching = threading.RLock()
         create = f"CREATE DATABASE IF NOT EXISTS {quoted(database)}"
         if location:
             spark.sql(f"{create} LOCATION :location", {"location": location})
-        else:
+        elif not spark.catalog.databaseExists(quoted(database)):
+            _require_shared_default(spark)
             spark.sql(create)
         self.location = spark.catalog.getDatabase(quoted(database)).locationUri.rstrip("/")
 
@@ -69,6 +63,14 @@ class Warehouse:
             raise KeyError(f"Database {self.database} has no table {name}")
         return self.spark.table(self.qualified(name))
 
+    def latest(self, name: str) -> DataFrame:
+        """A table as it is stored now, even if another process has replaced it meanwhile."""
+        known = self[name]
+        if folder := self._newest_definition(name).get("folder"):
+            return self.spark.read.load(folder, self.file_format, known.schema)
+        self.spark.catalog.refreshTable(self.qualified(name))
+        return self[name]
+
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Replace a table with ``rows`` and give it the comments of the glossary."""
         folder, schema = self._spare_folder(name), _with_comments(name, rows.schema)
@@ -83,11 +85,7 @@ class Warehouse:
 
     def replace_dated(self, name: str, rows: DataFrame) -> None:
         """Replace a table, laid out so that a filter on ``date`` skips the other days."""
-        if files.input_bytes(rows) > self.partition_above_bytes:
-            # Unlike a repartition, a rebalance splits a day that is too large for one task.
-            self.replace(name, rows.hint("rebalance", "date"), partition_by="date")
-        else:
-            self.replace(name, rows.sortWithinPartitions("date"))
+        self.replace(name, by_date(rows))
 
     def replace_partitions(self, name: str, rows: DataFrame, column: str) -> None:
         """Replace the table's rows for the values of ``column`` in ``rows``, keeping all others."""
@@ -98,28 +96,11 @@ class Warehouse:
         writer.save(self._details(name)["Location"], partitionBy=column)
         self.spark.catalog.recoverPartitions(self.qualified(name))
 
-    def replace_bucketed(self, name: str, rows: DataFrame, key: str) -> None:
-        """Replace a table, laid out so that joins and windows on ``key`` do not shuffle it.
-
-        Spark writes buckets only through the catalog, so this table is missing meanwhile.
-        """
-        buckets, folder = self._bucket_count(rows), self._folders(name)[0]
-        writer = self._writer(rows.repartition(buckets, key)).bucketBy(buckets, key)
-        writer.saveAsTable(self.qualified(name), path=folder)
-        self.spark.catalog.refreshTable(self.qualified(name))
-        layout = (
-            f"({self[name].schema.toDDL()}) USING {self.file_format}"
-            f" CLUSTERED BY ({quoted(key)}) INTO {buckets} BUCKETS"
-        )
-        self._remember(folder, {"folder": folder, "layout": layout, "partitioned": False})
-
-    def append(self, name: str, rows: DataFrame, bucketed_by: str | None = None) -> None:
+    def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table, creating it if missing. Readers must tolerate a repeated append."""
         if name not in self:
             self.replace(name, rows)
             return
-        if bucketed_by and (buckets := self._details(name).get("Num Buckets")):
-            rows = rows.repartition(int(buckets), bucketed_by)
         rows.selectExpr(*map(quoted, self[name].columns)).write.insertInto(self.qualified(name))
         self.spark.catalog.refreshTable(self.qualified(name))
 
@@ -160,8 +141,15 @@ class Warehouse:
         return writer.option("partitionOverwriteMode", "static")
 
     def _point_at(self, name: str, folder: str, layout: str, partitioned: bool) -> None:
-        """Register finished files under a spare name, then rename. Neither step moves a file."""
+        """Make finished files the table. No file is moved.
+
+        That is a single step while the columns stay the same. Otherwise the files are registered
+        under a spare name, and the table is missing for the moment in which the names are swapped.
+        """
         table, incoming = self.qualified(name), self.qualified(f"{name}__incoming")
+        if self.spark.catalog.tableExists(table) and layout == self._plain_layout(name):
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION :folder", {"folder": folder})
+            return
         self.spark.sql(f"DROP TABLE IF EXISTS {incoming}")
         self.spark.sql(
             f"CREATE TABLE {incoming} {layout} LOCATION :folder COMMENT :comment",
@@ -190,13 +178,22 @@ class Warehouse:
         with self._reattaching:
             if self.spark.catalog.tableExists(self.qualified(name)):
                 return True
-            if not (saved := files.matching(self.spark, self.folder(f"{name}/*.json"))):
+            if not (definition := self._newest_definition(name)):
                 return False
-            definition = json.loads(self.spark.read.text(saved[-1]).first().value)
             register = self._define_view if "query" in definition else self._point_at
             register(name, **definition)
             return True
 
+    def _newest_definition(self, name: str) -> dict:
+        saved = files.matching(self.spark, self.folder(f"{name}/*.json"))
+        return json.loads(self.spark.read.text(saved[-1]).first().value) if saved else {}
+
+    def _plain_layout(self, name: str) -> str | None:
+        details, columns = self._details(name), self.spark.table(self.qualified(name)).schema
+        if "# Partition Information" in details:
+            return None
+        return f"({columns.toDDL()}) USING {details['Provider']}"
+
     def _folders(self, name: str) -> tuple[str, str]:
         return self.folder(f"{name}/a"), self.folder(f"{name}/b")
 
@@ -213,11 +210,19 @@ class Warehouse:
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").collect()
         return {line.col_name: line.data_type for line in described}
 
-    def _bucket_count(self, rows: DataFrame) -> int:
-        """Enough for the data and for all cores, but no more than the session's shuffles have."""
-        for_data = files.input_bytes(rows) // _BYTES_PER_BUCKET
-        wanted = max(for_data, self.spark.sparkContext.defaultParallelism)
-        return min(wanted, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+
+def by_date(rows: DataFrame) -> DataFrame:
+    """Arrange rows so that each file holds few days, in order, and its statistics say which.
+
+    Unlike a repartition, a rebalance splits a day that is too large for one task.
+    """
+    return rows.hint("rebalance", "date").sortWithinPartitions("date")
+
+
+def _require_shared_default(spark: SparkSession) -> None:
+    on_cluster = not spark.sparkContext.master.startswith("local")
+    if on_cluster and spark.conf.get("spark.sql.warehouse.dir").startswith("file:"):
+        raise RuntimeError("Give the new database a location that all executors share")
 
 
 def _with_comments(table: str, schema: StructType) -> StructType:

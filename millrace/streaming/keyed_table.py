@@ -2,9 +2,10 @@
 
 Corrections reach months back in every load, so rewriting the partitions they touch would rewrite
 the whole table each time. Instead a step appends the rows that it takes back (sign -1) and puts in
-(sign +1) to a log table, and a view under the table's name shows each key's newest row. A step
-thus writes only what changed. The log is bucketed by key, so neither looking keys up nor reading
-the view shuffles it.
+(sign +1) to a log table, and a view under the table's name shows each key's newest row.
+
+The log is partitioned by month and sorted by day. A row is taken back under its old day, so the
+entries of a day tell all about that day, and a step reads only the days that it touches.
 
 Steps are numbered from 0 without gaps. A step reads only earlier ones, and the view moves on only
 when the step is complete, so repeating a step that stopped halfway is harmless.
@@ -16,17 +17,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.scratch import materialized
+from millrace.operators.combine import aggregate
+from millrace.scratch import materialize, temporary_folder
 from millrace.sources.glossary import table_comment
 from millrace.sources.warehouse import Warehouse
+from millrace.streaming.days import EVERY_DAY, Days, days_of
 
 SIGN = "_sign"
 
-# Every so many steps the live rows move to the other of two logs, replacing its old content.
-STEPS_PER_LOG = 32
+# Every so many steps the live rows move to the other of two logs, which merges their small files.
+STEPS_PER_LOG = 256
 
-# The key columns are stored as one struct, because structs compare null equal to null.
-_RANK = f"row_number() OVER (PARTITION BY _key ORDER BY _step DESC, {SIGN} DESC) AS _rank"
 _IS_LIVE = f"_rank = 1 AND {SIGN} = 1"
 
 
@@ -36,13 +37,19 @@ class OutOfStep(RuntimeError):
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key. Readers see the ``shown`` columns of the ``visible`` rows."""
+    """A table with one row per key. Readers see the ``shown`` columns of the ``visible`` rows.
+
+    ``day`` is the date under which a row is filed. If rows can ``change_day``, it does not follow
+    from the key, and finding a key's day takes a look at just those two columns of the log.
+    """
 
     warehouse: Warehouse
     name: str
     keys: Sequence[str]
     shown: Sequence[str]
     visible: str = "true"
+    day: str = "date(NULL)"
+    change_day: bool = False
 
     def merge(
         self, step: int, incoming: DataFrame, combine: Callable[[DataFrame], DataFrame]
@@ -55,7 +62,10 @@ class KeyedTable:
         if step == 0:
             self._start(combine(incoming))
             return
-        with materialized(self.rows(step - 1, incoming.select(*self.keys))) as stored:
+        with temporary_folder(self.warehouse.spark) as folder:
+            incoming = materialize(incoming, folder)
+            keys = incoming.select(*self.keys).distinct()
+            stored = materialize(self.rows(step - 1, keys), folder)
             candidates = incoming.unionByName(stored.selectExpr(*incoming.columns))
             self._extend(step, stored, combine(candidates))
 
@@ -67,26 +77,31 @@ class KeyedTable:
         else:
             self._extend(step, self.rows(step - 1, among), rows)
 
-    def rows(self, step: int, among: DataFrame | None = None) -> DataFrame:
-        """The rows after a step, hidden ones too, that match a row of ``among`` in its columns.
+    def rows(self, step: int, among: DataFrame | None = None, days: Days = EVERY_DAY) -> DataFrame:
+        """The rows of some days after a step, hidden ones too, that match a row of ``among``.
 
-        A row that is taken back is logged with its old values, so filtering the log before
-        picking the newest entries gives the same as filtering afterwards, and sorts far less.
+        One row of ``among`` may match very many. Spark splits those only if the join reads both of
+        its shuffles directly, so it is up to the caller to pass each row once.
         """
-        entries = self.warehouse[self._log(step)].where(f"_step <= {step}")
+        entries = self._entries(step, days)
         if among is not None:
             entries = self._matching(entries, among)
+            if self.change_day and self.day not in among.columns:
+                touched = days_of(entries, "_day")
+            else:
+                touched = days_of(among, self.day)
+            entries = entries.where(touched.holds("_day", month="_month"))
         if step > 0:
-            entries = entries.selectExpr("*", _RANK).where(_IS_LIVE)
-        return entries.select("_key.*", "*").drop("_key", "_step", "_rank", SIGN)
+            entries = entries.selectExpr("*", _rank("_day")).where(_IS_LIVE)
+        return _unpacked(entries).drop("_rank", SIGN)
 
     def changes(self, step: int) -> DataFrame:
         """The visible rows that a step took back and put in, with their sign."""
-        entries = self.warehouse[self._log(step)].where(f"_step = {step}")
+        entries = self._entries(step).where(f"_step = {step}")
         if step > 0:
             # A step that was repeated after a stop has appended its entries twice.
             entries = entries.dropDuplicates(["_key", SIGN])
-        return entries.select("_key.*", "*").drop("_key", "_step").where(self.visible)
+        return _unpacked(entries).where(self.visible)
 
     def _require_turn(self, step: int) -> None:
         reached = int(self.warehouse.properties(self.name).get("step", -1))
@@ -96,48 +111,65 @@ class KeyedTable:
                 " feed's tables with one job and the same followers, or start in a new database."
             )
 
+    def _entries(self, step: int, days: Days = EVERY_DAY) -> DataFrame:
+        log = self.warehouse[self._log(step)]
+        return log.where(f"_step <= {step}").where(days.holds("_day", month="_month"))
+
     def _matching(self, entries: DataFrame, among: DataFrame) -> DataFrame:
-        # The cast makes all fields nullable like the stored ones, or the join would shuffle twice.
-        wanted = among.selectExpr(f"struct(*)::{among.schema.simpleString()} AS _wanted")
-        if among.columns == list(self.keys):
-            stored, wanted = "_key", wanted.distinct()
-        else:
-            # One group may hold many entries. Spark splits it only if the join reads both of its
-            # shuffles directly, so it is up to the caller to pass each group once.
-            fields = (f"_key.{name}" if name in self.keys else name for name in among.columns)
-            stored = f"struct({', '.join(fields)})"
-        return entries.join(wanted, F.expr(f"{stored} = _wanted"), "left_semi")
+        # Structs compare null equal to null.
+        fields = ", ".join(f"_key.{name}" if name in self.keys else name for name in among.columns)
+        wanted = among.selectExpr("struct(*) AS _wanted")
+        return entries.join(wanted, F.expr(f"struct({fields}) = _wanted"), "left_semi")
 
     def _start(self, rows: DataFrame) -> None:
-        self.warehouse.replace_bucketed(self._log(0), self._entries(rows, 0, 1), "_key")
+        self._begin_log(self._log(0), rows, 0)
         self._publish(0)
 
-    def _extend(self, step: int, taken_back: DataFrame, put_in: DataFrame) -> None:
+    def _extend(self, step: int, before: DataFrame, after: DataFrame) -> None:
         log = self._log(step)
         if log != self._log(step - 1):
-            carried_over = self._entries(self.rows(step - 1), step - 1, 1)
-            self.warehouse.replace_bucketed(log, carried_over, "_key")
-        entries = self._entries(taken_back, step, -1).unionByName(self._entries(put_in, step, 1))
-        self.warehouse.append(log, entries, bucketed_by="_key")
+            self._begin_log(log, self.rows(step - 1), step - 1)
+        signed = before.withColumn(SIGN, F.lit(-1)).unionByName(after.withColumn(SIGN, F.lit(1)))
+        net = aggregate(signed, after.columns, {SIGN: f"int(sum({SIGN}))"})
+        self.warehouse.append(log, self._filed(net.where(f"{SIGN} != 0"), step))
         self._publish(step)
 
+    def _begin_log(self, log: str, rows: DataFrame, step: int) -> None:
+        entries = self._filed(rows.withColumn(SIGN, F.lit(1)), step)
+        self.warehouse.replace(log, entries, partition_by="_month")
+
+    def _filed(self, signed: DataFrame, step: int) -> DataFrame:
+        entries = signed.selectExpr(
+            f"struct({', '.join(self.keys)}) AS _key",
+            *(name for name in signed.columns if name not in self.keys),
+            f"{step}L AS _step",
+            f"{self.day} AS _day",
+            f"trunc({self.day}, 'month') AS _month",
+        )
+        # Unlike a repartition, a rebalance splits a month that is too large for one task.
+        return entries.hint("rebalance", "_month").sortWithinPartitions("_month", "_day")
+
     def _publish(self, step: int) -> None:
-        live = f"SELECT * FROM {self.warehouse.qualified(self._log(step))} WHERE _step <= {step}"
+        log = self._log(step)
+        live = f"SELECT _key.*, * FROM {self.warehouse.qualified(log)} WHERE _step <= {step}"
         if step > 0:
-            live = f"SELECT * FROM (SELECT *, {_RANK} FROM ({live})) WHERE {_IS_LIVE}"
+            # Ranking within the day lets a reader's date filter through to the files.
+            live = f"SELECT * FROM (SELECT *, {_rank(self.day)} FROM ({live})) WHERE {_IS_LIVE}"
         self.warehouse.replace_view(
             self.name,
-            f"SELECT {', '.join(self.shown)} FROM (SELECT _key.*, * FROM ({live}))"
-            f" WHERE {self.visible}",
-            source=self._log(step),
+            f"SELECT {', '.join(self.shown)} FROM ({live}) WHERE {self.visible}",
+            source=log,
             comment=table_comment(self.name),
             step=str(step),
         )
 
-    def _entries(self, rows: DataFrame, step: int, sign: int) -> DataFrame:
-        values = [name for name in rows.columns if name not in self.keys]
-        key = f"struct({', '.join(self.keys)}) AS _key"
-        return rows.selectExpr(key, *values, f"{step}L AS _step", f"{sign} AS {SIGN}")
-
     def _log(self, step: int) -> str:
         return f"{self.name}_log_{step // STEPS_PER_LOG % 2}"
+
+
+def _rank(day: str) -> str:
+    return f"row_number() OVER (PARTITION BY {day}, _key ORDER BY _step DESC, {SIGN} DESC) AS _rank"
+
+
+def _unpacked(entries: DataFrame) -> DataFrame:
+    return entries.select("_key.*", "*").drop("_key", "_step", "_day", "_month")

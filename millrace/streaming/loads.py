@@ -1,7 +1,8 @@
 """Driving the upkeep of a feed's tables by load, for a batch job that runs now and then.
 
-A ledger table remembers the loads. A step first claims its loads there and is marked as applied
-once all tables are written, so a run that stopped is repeated with exactly the same rows.
+A ledger table remembers each file's share of each load. A step first claims those parts there and
+is marked as applied once all tables are written. So a run that stopped is repeated with exactly the
+same rows, and the files of a load that is still being delivered are picked up by the next run.
 """
 
 from collections.abc import Sequence
@@ -10,13 +11,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.operators.combine import aggregate
 from millrace.session import literal_rows
 from millrace.sources.schemas import BATCH_ID, INGESTED_AT, Feed, Tables
 from millrace.sources.warehouse import Warehouse
 from millrace.streaming.upkeep import Follower, apply_step
 
-_LOAD = [BATCH_ID, INGESTED_AT]
-_LEDGER_SCHEMA = f"step bigint, entry string, {BATCH_ID} string, {INGESTED_AT} timestamp"
+_PART = [BATCH_ID, INGESTED_AT, "file"]
+_LEDGER_SCHEMA = f"""step bigint, entry string, {BATCH_ID} string, {INGESTED_AT} timestamp,
+                     file string, row_count bigint"""
 
 
 def ledger_table(feed: Feed) -> str:
@@ -25,25 +28,32 @@ def ledger_table(feed: Feed) -> str:
 
 
 def apply_new_loads(
-    feed: Feed, source: Tables, warehouse: Warehouse, followers: Sequence[Follower] = ()
+    feed: Feed,
+    source: Tables,
+    warehouse: Warehouse,
+    followers: Sequence[Follower] = (),
+    loaded_before: datetime | None = None,
 ) -> int:
-    """Apply the loads that the ledger does not know yet, and return the number of the last step.
+    """Apply the rows that the ledger does not know yet, and return the number of the last step.
 
-    A load that turns up after later ones is applied too. Without new loads nothing changes.
+    A load that turns up after later ones is applied too. Without new rows nothing changes.
+    ``loaded_before`` limits what is newly claimed; a step that stopped is always finished whole.
     """
-    raw, ledger = source[feed.bronze], _Ledger(warehouse, ledger_table(feed))
+    raw = source[feed.bronze].selectExpr(*feed.columns, "_metadata.file_path AS file")
+    ledger = _Ledger(warehouse, ledger_table(feed))
 
     def run(step: int, earliest: datetime | None) -> None:
         # The bound lets the scan skip the files of older loads; the join makes the choice exact.
         recent = raw.where(F.col(INGESTED_AT) >= earliest)
-        rows = recent.join(ledger.claimed(step), _LOAD, "left_semi").selectExpr(*raw.columns)
+        rows = recent.join(ledger.claimed(step), _PART, "left_semi").selectExpr(*feed.columns)
         apply_step(feed, warehouse, followers, rows, step)
         ledger.mark_applied(step)
 
     step, unfinished = ledger.last_step()
     if unfinished:
         run(step, ledger.earliest_load(step))
-    ledger.claim_new(step + 1, raw)
+    due = raw.where(F.col(INGESTED_AT) < loaded_before) if loaded_before else raw
+    ledger.claim_new(step + 1, due)
     earliest = ledger.earliest_load(step + 1)
     if earliest is None and step >= 0:
         return step
@@ -65,19 +75,21 @@ class _Ledger:
         return started, started > applied
 
     def claim_new(self, step: int, raw: DataFrame) -> None:
-        loads = raw.select(*_LOAD).distinct()
+        """Claim the unknown parts, and those that have grown because their file was rewritten."""
+        parts = aggregate(raw, _PART, {"row_count": "count(1)"})
         if self._name in self._warehouse:
-            loads = loads.join(self._warehouse[self._name], _LOAD, "left_anti")
-        claims = loads.selectExpr(f"{step}L AS step", "'claimed' AS entry", *_LOAD)
+            parts = parts.join(self._warehouse[self._name], parts.columns, "left_anti")
+        claims = parts.selectExpr(f"{step}L AS step", "'claimed' AS entry", "*")
         self._warehouse.append(self._name, claims)
 
     def claimed(self, step: int) -> DataFrame:
         entries = self._warehouse[self._name]
-        return entries.where(f"step = {step} AND entry = 'claimed'").select(*_LOAD)
+        return entries.where(f"step = {step} AND entry = 'claimed'").select(*_PART)
 
     def earliest_load(self, step: int) -> datetime | None:
         return self.claimed(step).selectExpr(f"min({INGESTED_AT})").toArrow()[0][0].as_py()
 
     def mark_applied(self, step: int) -> None:
-        mark = literal_rows(self._warehouse.spark, [(step, "applied", None, None)], _LEDGER_SCHEMA)
-        self._warehouse.append(self._name, mark)
+        mark = (step, "applied", None, None, None, None)
+        spark = self._warehouse.spark
+        self._warehouse.append(self._name, literal_rows(spark, [mark], _LEDGER_SCHEMA))

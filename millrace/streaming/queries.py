@@ -15,11 +15,8 @@ from millrace.plans import gold
 from millrace.plans.live import LiveTables
 from millrace.presets import BASELINE_CUTOFF, REPORT_DAY
 from millrace.risk import jobs
-from millrace.risk.features import plant_day_conditions
 from millrace.risk.model import RiskModel
 from millrace.risk.predictions import PREDICTIONS_TABLE
-from millrace.scratch import materialize
-from millrace.session import concurrently
 from millrace.sources.feed_folder import FeedFolder
 from millrace.sources.schemas import INGESTED_AT, MACHINE_EVENTS, PRODUCTION_ORDERS, SHIPMENTS, Feed
 from millrace.sources.warehouse import Warehouse
@@ -126,10 +123,7 @@ def stream_delivery_risk(
         jobs.record_run(training, warehouse, cutoff)
         return training.model
 
-    model, conditions = concurrently(
-        spark, saved_model, lambda: materialize(plant_day_conditions(LiveTables(spark, feed_dir)))
-    )
-    follower = upkeep.risk_follower(model, conditions, warehouse)
+    follower = upkeep.risk_follower(saved_model(), lambda: LiveTables(spark, feed_dir), warehouse)
     start_stream(SHIPMENTS, folder, warehouse, [follower]).awaitTermination()
     return warehouse[PREDICTIONS_TABLE]
 
@@ -151,11 +145,16 @@ def _load_in_two_runs(
     table: str,
     followers: Sequence[upkeep.Follower] = (),
 ) -> tuple[DataFrame, DataFrame]:
-    """A table after the loads before ``cutoff``, and after a second run with all the others."""
-    apply_new_loads(feed, LiveTables(warehouse.spark, feed_dir, cutoff), warehouse, followers)
-    old = warehouse[table]
-    apply_new_loads(feed, FeedFolder(warehouse.spark, feed_dir), warehouse, followers)
-    return old, warehouse[table]
+    """A table after the loads before ``cutoff``, and after a second run with all the others.
+
+    The first state is stored on its own, so that it is the same however often the job is resumed.
+    """
+    folder, baseline = FeedFolder(warehouse.spark, feed_dir), f"baseline_{table}"
+    if baseline not in warehouse:
+        apply_new_loads(feed, folder, warehouse, followers, loaded_before=cutoff)
+        warehouse.replace(baseline, warehouse[table])
+    apply_new_loads(feed, folder, warehouse, followers)
+    return warehouse[baseline], warehouse[table]
 
 
 def _pair_up(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:

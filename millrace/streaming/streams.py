@@ -25,8 +25,8 @@ def start_stream(
     Its checkpoint lies in the warehouse, so starting it again with the same followers resumes it,
     repeating an unfinished batch with the same files and number.
 
-    Every step scans the stored table, so a backlog is cheapest as one batch. ``max_batch_bytes``
-    splits it, for when less work should be lost to a stop.
+    Every step looks through the stored keys, so a backlog is cheapest as one batch.
+    ``max_batch_bytes`` splits it, for when less work should be lost to a stop.
 
     There is no watermark. A correction may come months late and must still count, so the memory
     of earlier versions is the stored clean table and not Spark's state store.

@@ -2,24 +2,25 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegralType
 
 from millrace.functions.names import aliased
-from millrace.monitoring.alerts import Alert, breaches
+from millrace.monitoring.alerts import WINDOW_DAYS, Alert, breaches
 from millrace.operators.combine import aggregate
 from millrace.operators.rules import DROP, all_hold
 from millrace.operators.versions import latest_version
 from millrace.plans import silver
-from millrace.plans.gold import KpiTable
-from millrace.risk.features import shipment_facts, with_conditions
+from millrace.plans.gold import DAILY_KPIS, KpiTable
+from millrace.risk.features import plant_day_conditions, shipment_facts, with_conditions
 from millrace.risk.model import RiskModel
 from millrace.risk.predictions import PREDICTIONS_TABLE, SCORE_COLUMNS
 from millrace.scratch import materialized
 from millrace.sources.schemas import INGESTED_AT, SHIPMENTS, Feed, Tables
 from millrace.sources.warehouse import Warehouse
+from millrace.streaming.days import Days, days_of
 from millrace.streaming.keyed_table import SIGN, KeyedTable
 
 
@@ -38,12 +39,14 @@ class Follower:
 def clean_table(feed: Feed, warehouse: Warehouse) -> KeyedTable:
     """A feed's clean table. Dropped survivors stay in it unseen, to keep older versions out."""
     kept = all_hold(silver.RULES[feed], DROP)
-    return KeyedTable(warehouse, feed.silver, [feed.key], list(feed.columns), kept)
+    return KeyedTable(
+        warehouse, feed.silver, [feed.key], list(feed.columns), kept, day="date", change_day=True
+    )
 
 
 def kpi_table(kpi: KpiTable, warehouse: Warehouse) -> KeyedTable:
     """A KPI table that is kept step by step."""
-    return KeyedTable(warehouse, kpi.name, kpi.keys, kpi.columns)
+    return KeyedTable(warehouse, kpi.name, kpi.keys, kpi.columns, day=kpi.day)
 
 
 def open_alerts_table(alert: Alert) -> str:
@@ -106,23 +109,36 @@ def alert_follower(alert: Alert, warehouse: Warehouse, as_of: date | None = None
     """
     columns = [*alert.grain, alert.column]
     table = KeyedTable(warehouse, open_alerts_table(alert), alert.grain, columns)
+    source = kpi_table(next(kpi for kpi in DAILY_KPIS if kpi.name == alert.view.source), warehouse)
 
     def update(step: int) -> None:
-        table.replace(step, breaches(warehouse, alert, as_of or date.today()))
+        today = as_of or date.today()
+        recent = source.rows(step, days=Days(since=today - timedelta(days=WINDOW_DAYS)))
+        table.replace(step, breaches({source.name: recent}, alert, today))
 
     return Follower(update)
 
 
-def risk_follower(model: RiskModel, conditions: DataFrame, warehouse: Warehouse) -> Follower:
-    """Score the shipments that a step added or corrected, and delete the scores of removed ones."""
+def risk_follower(
+    model: RiskModel, open_tables: Callable[[], Tables], warehouse: Warehouse
+) -> Follower:
+    """Score the shipments that a step added or corrected, and delete the scores of removed ones.
+
+    Every step calls ``open_tables`` for the clean orders, receipts and plans as they are then, and
+    takes from them the conditions of its shipments' days.
+    """
     shipments = clean_table(SHIPMENTS, warehouse)
-    table = KeyedTable(warehouse, PREDICTIONS_TABLE, [SHIPMENTS.key], SCORE_COLUMNS)
+    table = KeyedTable(
+        warehouse, PREDICTIONS_TABLE, [SHIPMENTS.key], SCORE_COLUMNS, day="date", change_day=True
+    )
 
     def update(step: int) -> None:
         changes = shipments.changes(step)
-        features = with_conditions(shipment_facts(changes.where(f"{SIGN} = 1")), conditions)
-        scores = model.score(features).selectExpr(*SCORE_COLUMNS)
-        table.replace(step, scores, among=changes.select(SHIPMENTS.key))
+        facts = shipment_facts(changes.where(f"{SIGN} = 1"))
+        on_their_days = plant_day_conditions(open_tables()).where(days_of(facts).holds("date"))
+        with materialized(on_their_days) as conditions:
+            scores = model.score(with_conditions(facts, conditions)).selectExpr(*SCORE_COLUMNS)
+            table.replace(step, scores, among=changes.select(SHIPMENTS.key, "date"))
 
     return Follower(update)
 

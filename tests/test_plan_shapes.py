@@ -2,19 +2,25 @@
 
 import inspect
 import re
+from datetime import date
 
 import pytest
 
 from millrace import plain_sql
 from millrace.commands import REPORTS
 from millrace.operators.versions import latest_version
+from millrace.plans.gold import PLANT_MARGIN
 from millrace.plans.live import LiveTables
 from millrace.presets import REPORT_DAY
 from millrace.reports import production
 from millrace.risk.features import ORDINARY_DAY, with_conditions
 from millrace.scratch import materialize
+from millrace.sources.schemas import PLANT_PNL
+from millrace.streaming import upkeep
+from millrace.streaming.days import Days
 from millrace.streaming.keyed_table import KeyedTable
 from tests.compare import assert_same, duckdb_over
+from tests.made_up import feed_table, load
 
 NEED_A_MODEL = {"delivery_risk_by_plant", "top_risk_shipments", "monthly_outcomes"}
 
@@ -95,12 +101,38 @@ def test_a_hot_group_is_split_when_it_is_added_up_afresh(spark, warehouse, plan_
     assert len(members.collect()) == 30_000 and "skew=true" in plan_of(members)
 
 
-def test_a_keyed_table_is_read_and_searched_without_shuffling_it(
-    spark, warehouse, plan_of, large_tables
-):
-    table = KeyedTable(warehouse, "things", ["id"], ["id", "size"])
-    for step in (0, 1):
-        table.replace(step, spark.range(50).selectExpr("id", f"{step} AS size"))
-    assert "Exchange" not in plan_of(warehouse["things"])
-    lookup = plan_of(table.rows(1, among=spark.range(5).selectExpr("id * 2 AS id")))
-    assert lookup.count("Exchange") == 1 and "hashpartitioning(_wanted" in lookup
+def rows_read(rows, table: str) -> int:
+    """Run a query, and add up the rows that its scans of a table's files produced."""
+
+    def nodes(plan):
+        yield plan
+        name = plan.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec":
+            yield from nodes(plan.executedPlan())
+        elif name.endswith("QueryStageExec"):
+            yield from nodes(plan.plan())
+        for number in range(plan.children().size()):
+            yield from nodes(plan.children().apply(number))
+
+    rows.collect()
+    scans = [n for n in nodes(rows._jdf.queryExecution().executedPlan()) if table in n.nodeName()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+def test_a_step_reads_only_the_months_that_it_touches(spark, warehouse, plan_of, large_tables):
+    postings = [{"date": date(2025, month, 9), "revenue": 1.0} for month in range(1, 12)] * 5
+    follower = upkeep.kpi_follower(PLANT_MARGIN, warehouse, {})
+    for step, batch in enumerate([postings, [{**postings[0], "revenue": 2.0, **load(1)}]]):
+        raw = spark.createDataFrame(feed_table(PLANT_PNL, *batch))
+        upkeep.apply_step(PLANT_PNL, warehouse, [follower], raw, step)
+    clean = upkeep.clean_table(PLANT_PNL, warehouse)
+    margins = upkeep.kpi_table(PLANT_MARGIN, warehouse)
+    group = materialize(clean.changes(1).select(*PLANT_MARGIN.keys).distinct())
+
+    # January has five postings and one group, and each log has a correction's two entries.
+    assert rows_read(clean.rows(1, raw.select("record_id")), clean.name) == 7
+    assert rows_read(clean.rows(1, group), clean.name) == 7
+    assert rows_read(margins.rows(1, group), margins.name) == 3
+    assert rows_read(margins.rows(1, days=Days(since=date(2025, 10, 5))), margins.name) == 2
+    warehouse[margins.name].where("date >= DATE '2025-10-05'").explain("formatted")
+    assert "GreaterThanOrEqual(_key.date,2025-10-05)" in plan_of(spark.range(0))

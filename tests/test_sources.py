@@ -91,6 +91,26 @@ def test_a_table_survives_a_failed_replacement_and_readers_survive_a_good_one(sp
     assert (opened_earlier.count(), warehouse["ids"].count()) == (2, 3)
 
 
+def test_a_table_with_the_same_columns_is_never_missing_while_replaced(
+    spark, warehouse, monkeypatch
+):
+    rows = literal_rows(spark, [("P1", 1.0)], "plant_id string, revenue double")
+    warehouse.replace("margins", rows)
+    statements, run = [], spark.sql
+    monkeypatch.setattr(spark, "sql", lambda *given: statements.append(given[0]) or run(*given))
+    warehouse.replace("margins", rows.union(rows))
+    assert warehouse["margins"].count() == 2 and not any("DROP" in each for each in statements)
+    warehouse.replace("margins", rows.drop("revenue"))
+    assert_rows(warehouse["margins"], [("P1",)])
+
+
+def test_a_replacement_by_another_process_can_be_seen(spark, tmp_path):
+    writer, reader = (Warehouse(spark, name, str(tmp_path)) for name in ("writing", "reading"))
+    for size in (1, 2, 3):
+        writer.replace("ids", spark.range(size))
+        assert reader.latest("ids").count() == size
+
+
 def test_a_table_of_another_tool_is_not_replaced(spark, warehouse):
     spark.range(3).write.saveAsTable(warehouse.qualified("theirs"))
     with pytest.raises(ValueError, match="another tool"):
@@ -100,9 +120,10 @@ def test_a_table_of_another_tool_is_not_replaced(spark, warehouse):
 
 def test_no_old_day_survives_whatever_the_overwrite_mode(spark, tmp_path, configure):
     configure("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    warehouse = Warehouse(spark, "by_day", str(tmp_path), partition_above_bytes=0)
+    warehouse = Warehouse(spark, "by_day", str(tmp_path))
     for day in (1, 2, 3):
-        warehouse.replace_dated("days", spark.sql(f"SELECT 1 AS n, DATE '2025-01-0{day}' AS date"))
+        rows = spark.sql(f"SELECT 1 AS n, DATE '2025-01-0{day}' AS date")
+        warehouse.replace("days", rows, partition_by="date")
     assert_rows(warehouse["days"], [(1, date(2025, 1, 3))])
 
 
@@ -114,7 +135,7 @@ def test_replacing_partitions_keeps_the_others(spark, warehouse):
 
 def test_tables_are_found_again_after_the_catalog_is_lost(spark, tmp_path):
     rows = literal_rows(spark, [(1, "2025-01-01", made_up.DAY)], "n int, run string, date date")
-    first = Warehouse(spark, "forgetful", str(tmp_path / "with space"), partition_above_bytes=0)
+    first = Warehouse(spark, "forgetful", str(tmp_path / "with space"))
     first.replace("plain", spark.range(5))
     first.replace("plain", rows)
     first.replace_dated("dated", rows)
@@ -130,8 +151,8 @@ def test_tables_are_found_again_after_the_catalog_is_lost(spark, tmp_path):
 def test_empty_tables_are_found_again_with_their_layout(spark, warehouse):
     nothing = literal_rows(spark, [], "n int, key string")
     warehouse.replace("partitioned", nothing, partition_by="key")
-    warehouse.replace_bucketed("bucketed", nothing, "key")
-    for name in ("partitioned", "bucketed"):
+    warehouse.replace("plain", nothing)
+    for name in ("partitioned", "plain"):
         columns = spark.catalog.listColumns(warehouse.qualified(name))
         spark.sql(f"DROP TABLE {warehouse.qualified(name)}")
         assert warehouse[name].isEmpty()
@@ -161,6 +182,16 @@ def test_a_cluster_must_name_a_shared_scratch_folder():
         scratch.new_folder(session({}))
 
 
+def test_a_new_database_on_a_cluster_is_not_put_on_one_machines_disk():
+    cluster = SimpleNamespace(
+        conf={"spark.sql.warehouse.dir": "file:/home/someone/spark-warehouse"},
+        sparkContext=SimpleNamespace(master="yarn"),
+        catalog=SimpleNamespace(databaseExists=lambda name: False),
+    )
+    with pytest.raises(RuntimeError, match="location"):
+        Warehouse(cluster, "ops")
+
+
 def test_a_failing_task_is_raised_after_the_others_have_finished(spark):
     finished = []
 

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import product
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,17 +15,26 @@ from millrace.plans import gold
 from millrace.plans.live import LiveTables
 from millrace.presets import REPORT_DAY
 from millrace.risk import jobs
-from millrace.risk.features import plant_day_conditions
 from millrace.risk.model import ForestSettings
 from millrace.risk.predictions import PREDICTIONS_TABLE, SCORE_COLUMNS
-from millrace.scratch import materialize
 from millrace.session import literal_rows
 from millrace.sources.feed_folder import FeedFolder
-from millrace.sources.schemas import MACHINE_EVENTS, PLANT_PNL, PRODUCT, SHIPMENTS
+from millrace.sources.schemas import (
+    MACHINE_EVENTS,
+    PLANT_PNL,
+    PRODUCT,
+    PRODUCTION_ORDERS,
+    SHIPMENTS,
+)
 from millrace.sources.warehouse import Warehouse
-from millrace.streaming import keyed_table, upkeep
+from millrace.streaming import keyed_table, loads, upkeep
 from millrace.streaming.loads import apply_new_loads, ledger_table
-from millrace.streaming.queries import stream_delivery_risk, stream_on_time_delivery
+from millrace.streaming.queries import (
+    gold_incremental_refresh,
+    silver_incremental_upsert,
+    stream_delivery_risk,
+    stream_on_time_delivery,
+)
 from millrace.streaming.streams import start_stream
 from tests import made_up
 from tests.compare import assert_rows, assert_same, duckdb_over, pairwise_auc
@@ -74,7 +84,7 @@ def assert_equals_full_refresh(warehouse, folder, statements: dict[str, str]) ->
         assert_same(warehouse[table], connection.sql(plain_sql.standalone(statement)))
 
 
-def test_a_keyed_table_follows_a_dict_through_repeats_and_new_bucket_counts(
+def test_a_keyed_table_follows_a_dict_through_repeats_and_other_partitions(
     spark, warehouse, configure
 ):
     def add_up(rows):
@@ -83,8 +93,8 @@ def test_a_keyed_table_follows_a_dict_through_repeats_and_new_bucket_counts(
     dice, expected = random.Random(4), Counter()
     table = keyed_table.KeyedTable(warehouse, "counts", ["a", "b"], ["a", "b", "n"])
     keys = list(product([None, "", "x"], repeat=2))
-    for step, (buckets, attempts) in enumerate([(3, 1), (8, 2), (2, 2), (5, 1), (4, 1)]):
-        configure("spark.sql.shuffle.partitions", str(buckets))
+    for step, (partitions, attempts) in enumerate([(3, 1), (8, 2), (2, 2), (5, 1), (4, 1)]):
+        configure("spark.sql.shuffle.partitions", str(partitions))
         changes = [(*dice.choice(keys), dice.choice([-1, 1])) for _ in range(8)]
         for _ in range(attempts):
             table.merge(step, literal_rows(spark, changes, "a string, b string, n bigint"), add_up)
@@ -132,8 +142,7 @@ def test_streamed_scores_equal_batch_scores_of_the_same_model(spark, tmp_path, w
     folder = scattered(spark, tmp_path, SHIPMENTS, files=2)
     tables = LiveTables(spark, folder.path)
     training = jobs.train(tables, warehouse, settings=ForestSettings(n_trees=3, max_depth=3))
-    conditions = materialize(plant_day_conditions(tables))
-    followers = [upkeep.risk_follower(training.model, conditions, warehouse)]
+    followers = [upkeep.risk_follower(training.model, lambda: tables, warehouse)]
     assert stream_with_a_stop(SHIPMENTS, folder, warehouse, followers, 0) == [0, 0, 1]
     in_batch = training.model.score(training.features).select(*SCORE_COLUMNS)
     assert_same(warehouse[PREDICTIONS_TABLE], in_batch)
@@ -225,3 +234,63 @@ def test_loads_are_applied_once_also_after_a_stop_and_out_of_order(spark, tmp_pa
     revenue = warehouse[gold.PLANT_MARGIN.name].select("plant_id", "revenue")
     assert_rows(revenue, [("P1", 0.3), ("P2", 3.0), (None, 5.0)])
     assert_equals_full_refresh(warehouse, folder, {"silver_plant_pnl": "silver_plant_pnl"})
+
+
+@pytest.mark.parametrize("job", [silver_incremental_upsert, gold_incremental_refresh])
+def test_an_incremental_job_that_stops_at_any_point_ends_like_an_unbroken_one(
+    spark, odd_dir, warehouse, job
+):
+    after_the_claim = loads, "apply_step"
+    after_the_clean_merge = keyed_table.KeyedTable, "_publish"
+    before_the_last_mark = loads._Ledger, "mark_applied"
+    for owner, name in (after_the_claim, after_the_clean_merge, before_the_last_mark):
+
+        def stop_in_step_one(*arguments, go_on=getattr(owner, name)):
+            if arguments[-1] == 1:
+                raise RuntimeError("made-up failure")
+            go_on(*arguments)
+
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="made-up"):
+            patch.setattr(owner, name, stop_in_step_one)
+            job(spark, odd_dir, warehouse)
+
+    for _ in range(2):
+        expected = duckdb_over(odd_dir).sql(plain_sql.standalone(job.__name__))
+        assert_same(job(spark, odd_dir, warehouse), expected)
+
+
+def test_a_load_that_comes_in_two_files_is_applied_whole(spark, tmp_path, warehouse):
+    one_load = feed_table(PLANT_PNL, {"revenue": 1.0}, {"revenue": 2.0})
+    folder = FeedFolder(spark, made_up.write_folder(tmp_path, {PLANT_PNL: one_load[:1]}))
+    apply_new_loads(PLANT_PNL, folder, warehouse)
+    deliver(folder.path, PLANT_PNL, one_load[1:])
+    apply_new_loads(PLANT_PNL, folder, warehouse)
+    assert_rows(warehouse[PLANT_PNL.silver].select("revenue"), [(1.0,), (2.0,)])
+
+
+def test_an_exact_redelivery_appends_nothing(spark, odd_dir, warehouse):
+    followers = [
+        upkeep.kpi_follower(gold.PLANT_OEE, warehouse, {}),
+        upkeep.alert_follower(LOW_OEE, warehouse, REPORT_DAY),
+    ]
+    raw = FeedFolder(spark, odd_dir)[MACHINE_EVENTS.bronze]
+    for step in (0, 1):
+        upkeep.apply_step(MACHINE_EVENTS, warehouse, followers, raw, step)
+    for view in warehouse.views():
+        assert_rows(warehouse[f"{view}_log_0"].select("_step").distinct(), [(0,)])
+
+
+def test_each_step_scores_with_the_orders_that_are_stored_by_then(spark, tmp_path, warehouse):
+    def backlog_as_score(rows):
+        return rows.selectExpr(
+            "*", "order_backlog AS probability", "0 prediction", "1 model_version"
+        )
+
+    feed_dir, model = made_up.write_folder(tmp_path, {}), SimpleNamespace(score=backlog_as_score)
+    follower = upkeep.risk_follower(model, lambda: LiveTables(spark, feed_dir), warehouse)
+    for step, shipment in enumerate(["early", "later"]):
+        raw = spark.createDataFrame(feed_table(SHIPMENTS, {"shipment_id": shipment}))
+        upkeep.apply_step(SHIPMENTS, warehouse, [follower], raw, step)
+        deliver(feed_dir, PRODUCTION_ORDERS, feed_table(PRODUCTION_ORDERS, {}, {}))
+    scores = warehouse[PREDICTIONS_TABLE].select("shipment_id", "probability")
+    assert_rows(scores, [("early", 0), ("later", 2)])
