@@ -7,7 +7,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.plans import daily, dictionary, gold, medallion
+from millrace.plans import daily, dictionary, gold, history, medallion
 from millrace.plans.live import LiveTables
 from millrace.presets import REPORT_DAY, SCORED_AT
 from millrace.session import concurrently, for_each
@@ -34,8 +34,7 @@ def medallion_refresh(
 ) -> DataFrame:
     """Refresh all clean and KPI tables, and account for every input row."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    source = FeedFolder(spark, feed_dir)
-    return medallion.row_accounts(spark, source, medallion.refresh(source, warehouse))
+    return medallion.refresh_with_accounts(FeedFolder(spark, feed_dir), warehouse)
 
 
 def gold_rebuild(
@@ -106,6 +105,14 @@ def silver_plant_pnl(
     return _clean_table(schemas.PLANT_PNL, spark, feed_dir, warehouse)
 
 
+def production_order_history(
+    spark: SparkSession, feed_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Store every state that an order went through, with the loads between which it held."""
+    warehouse = warehouse or Warehouse.temporary(spark)
+    return history.store_history(schemas.PRODUCTION_ORDERS, FeedFolder(spark, feed_dir), warehouse)
+
+
 def gold_plant_oee(
     spark: SparkSession, feed_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -154,7 +161,7 @@ def _kpi_table(
     kpi: gold.KpiTable, spark: SparkSession, feed_dir: str, warehouse: Warehouse | None
 ) -> DataFrame:
     warehouse = warehouse or Warehouse.temporary(spark)
-    medallion.store_kpis([kpi], LiveTables(spark, feed_dir), warehouse)
+    checked = medallion.store_kpis([kpi], LiveTables(spark, feed_dir), warehouse)
     if kpi.rules:
-        medallion.record_rule_counts({kpi.name: medallion.check_kpi(kpi, warehouse)}, warehouse)
-    return warehouse[kpi.name].selectExpr(*kpi.columns)
+        medallion.record_rule_counts(checked, warehouse)
+    return warehouse[kpi.name]

@@ -1,25 +1,37 @@
 """What the batch jobs leave in the warehouse, and how they behave when repeated or broken off."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from millrace import plain_sql, scratch
 from millrace.metrics.publish import publish_views
 from millrace.metrics.views import PUBLISHED
 from millrace.monitoring import alerts, profiles
-from millrace.plans import daily, dictionary, gold, medallion
+from millrace.plans import daily, dictionary, gold, history, medallion
 from millrace.plans.live import LiveTables
-from millrace.plans.queries import data_dictionary, gold_plant_oee, silver_shipments
+from millrace.plans.queries import (
+    data_dictionary,
+    gold_plant_oee,
+    production_order_history,
+    silver_shipments,
+)
 from millrace.presets import REPORT_DAY, SCORED_AT
 from millrace.quality import violations
 from millrace.reports import dashboard
 from millrace.reports.queries import dashboard_refresh
 from millrace.risk.jobs import RUNS_TABLE
 from millrace.risk.predictions import PREDICTIONS_TABLE
-from millrace.sources.feed_folder import FeedFolder
-from millrace.sources.schemas import FEEDS, PLANT_PNL
+from millrace.sources.feed_folder import FeedFolder, SchemaMismatch
+from millrace.sources.schemas import (
+    FEEDS,
+    INGESTED_AT,
+    MACHINE_EVENTS,
+    PLANT_PNL,
+    PRODUCTION_ORDERS,
+)
 from millrace.sources.warehouse import Warehouse
 from tests.compare import as_tuples, assert_rows, assert_same, duckdb_over
-from tests.made_up import feed_table
+from tests.made_up import feed_table, load, write_folder
 
 
 def stated(feed_dir: str, name: str):
@@ -28,8 +40,8 @@ def stated(feed_dir: str, name: str):
 
 @pytest.fixture(scope="module")
 def refreshed(spark, odd_dir):
-    """A date-partitioned warehouse after one daily run that broke off and one that finished."""
-    warehouse = Warehouse(spark, "daily_job", scratch.new_folder(spark), partition_above_bytes=0)
+    """A warehouse after one daily run that broke off and one that finished."""
+    warehouse = Warehouse(spark, "daily_job", scratch.new_folder(spark))
     source = FeedFolder(spark, odd_dir)
 
     def fail(*arguments):
@@ -68,15 +80,48 @@ def test_the_daily_run_stores_the_dashboard_datasets(refreshed, odd_dir, name):
     assert_same(refreshed[dashboard.dataset_table(name)], stated(odd_dir, name))
 
 
-def test_the_dictionary_keeps_a_partition_column_in_its_place(refreshed):
+def test_stored_tables_keep_their_declared_column_order(refreshed):
+    assert all(refreshed[kpi.name].columns == kpi.columns for kpi in gold.DAILY_KPIS)
     entries = dictionary.read_dictionary(refreshed).where("table_name = 'gold_plant_margin'")
     assert [entry.column_name for entry in entries.collect()] == gold.PLANT_MARGIN.columns
 
 
 def test_a_report_on_stored_tables_reads_only_its_days(refreshed, capsys):
     dashboard.filtered_oee(refreshed, REPORT_DAY).explain("formatted")
-    filters = next(line for line in capsys.readouterr().out.split("\n") if "PartitionF" in line)
-    assert ">= 2025-08-22" in filters
+    filters = next(line for line in capsys.readouterr().out.split("\n") if "PushedFilters" in line)
+    assert "GreaterThanOrEqual(date,2025-08-22)" in filters
+    for file in refreshed[gold.PLANT_OEE.name].inputFiles():
+        days = pq.read_table(file)["date"].to_pylist()
+        assert days == sorted(days)
+
+
+def test_the_dashboard_keeps_to_the_state_that_it_began_with(refreshed, warehouse, monkeypatch):
+    for view in PUBLISHED:
+        warehouse.replace_dated(view.source, refreshed[view.source])
+    first_dataset = dashboard.kpi_snapshot
+
+    def empty_the_sources_first(*arguments):
+        for view in PUBLISHED:
+            warehouse.replace_dated(view.source, refreshed[view.source].limit(0))
+        return first_dataset(*arguments)
+
+    monkeypatch.setattr(dashboard, "kpi_snapshot", empty_the_sources_first)
+    dashboard.store_datasets(warehouse, warehouse, REPORT_DAY)
+    assert warehouse[gold.PLANT_OEE.name].isEmpty()
+    assert_same(dashboard.dataset_summary(warehouse), dashboard.dataset_summary(refreshed))
+
+
+def test_the_history_gives_the_order_book_as_of_any_load(spark, odd_dir, warehouse):
+    states = production_order_history(spark, odd_dir, warehouse)
+    for number in (1, 4, 7):
+        then = LiveTables(spark, odd_dir, load(number + 1)[INGESTED_AT])[PRODUCTION_ORDERS.silver]
+        assert_same(history.as_of(states, load(number)[INGESTED_AT]), then.drop(INGESTED_AT))
+
+
+def test_a_kpi_job_refuses_a_feed_without_one_of_its_columns(spark, tmp_path, warehouse):
+    stateless = feed_table(MACHINE_EVENTS, {}).drop_columns(["state"])
+    with pytest.raises(SchemaMismatch, match="state is missing"):
+        gold_plant_oee(spark, write_folder(tmp_path, {MACHINE_EVENTS: stateless}), warehouse)
 
 
 def test_the_dashboard_charts_agree_exactly_with_its_tables(spark, sample_dir, warehouse):
