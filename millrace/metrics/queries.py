@@ -55,15 +55,18 @@ def mv_plant_margin(spark: SparkSession, feed_dir: str) -> DataFrame:
     return measure_at_grains(LiveTables(spark, feed_dir), MARGIN, measures, grains)
 
 
-def mv_delivery_risk(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Train and apply the risk model; its scores in total, by plant, and by customer and day."""
+def mv_delivery_risk(
+    spark: SparkSession, feed_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Stored or fresh risk scores in total, by plant, and by customer and day."""
     measures = {
         "shipments_scored": "Shipments scored",
         "avg_late_prob": "Avg late probability",
         "high_risk_count": "High-risk count",
     }
     grains = {"plant": ["plant_id"], "plant_customer_date": ["plant_id", "customer_id", "date"]}
-    return measure_at_grains(scored_tables(spark, feed_dir), DELIVERY_RISK, measures, grains)
+    tables = scored_tables(spark, feed_dir, warehouse)
+    return measure_at_grains(tables, DELIVERY_RISK, measures, grains)
 
 
 def measure_any_grain(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -18,3 +18,9 @@ BASELINE_CUTOFF = datetime(2025, 9, 1, tzinfo=timezone.utc)
 
 SCORED_AT = datetime(2025, 11, 20, 13, tzinfo=timezone.utc)
 LANDED_AT = datetime(2025, 11, 21, 6, tzinfo=timezone.utc)
+
+# The last three finished months, for testing the risk model forward in time.
+BACKTEST_MONTHS = (date(2025, 8, 1), date(2025, 9, 1), date(2025, 10, 1))
+
+# The refreshes before the report day whose profiles are kept.
+EARLIER_PROFILE_DAYS = (date(2025, 9, 1), date(2025, 10, 1))

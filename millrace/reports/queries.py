@@ -126,15 +126,17 @@ def carrier_delivery_by_month(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def delivery_risk_by_plant(
-    spark: SparkSession, feed_dir: str, as_of: date = REPORT_DAY
+    spark: SparkSession, feed_dir: str, as_of: date = REPORT_DAY, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Train and apply the risk model; each plant's mean risk over the last 30 days."""
-    return delivery.delivery_risk_by_plant(scored_tables(spark, feed_dir), as_of)
+    """Each plant's mean risk over the last 30 days, by stored predictions or a fresh model's."""
+    return delivery.delivery_risk_by_plant(scored_tables(spark, feed_dir, warehouse), as_of)
 
 
-def top_risk_shipments(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Train and apply the risk model; the 100 shipments most likely to be late."""
-    return delivery.top_risk_shipments(scored_tables(spark, feed_dir))
+def top_risk_shipments(
+    spark: SparkSession, feed_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """The 100 shipments most likely to be late, by stored predictions or a fresh model's."""
+    return delivery.top_risk_shipments(scored_tables(spark, feed_dir, warehouse))
 
 
 def margin_detail(
@@ -233,9 +235,11 @@ def constrained_build_plan(spark: SparkSession, feed_dir: str) -> DataFrame:
     return planning.constrained_build_plan(LiveTables(spark, feed_dir))
 
 
-def kpi_snapshot(spark: SparkSession, feed_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
-    """Train and apply the risk model; the dashboard's four counters over the last 90 days."""
-    return dashboard.kpi_snapshot(scored_tables(spark, feed_dir), as_of)
+def kpi_snapshot(
+    spark: SparkSession, feed_dir: str, as_of: date = REPORT_DAY, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """The dashboard's four counters over 90 days, with stored predictions or a fresh model's."""
+    return dashboard.kpi_snapshot(scored_tables(spark, feed_dir, warehouse), as_of)
 
 
 def oee_by_plant(spark: SparkSession, feed_dir: str, as_of: date = REPORT_DAY) -> DataFrame:

@@ -1,5 +1,7 @@
 """How well a set of scores separates two classes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from millrace.functions.names import quoted
@@ -14,6 +16,7 @@ def evaluate_scores(
     score: str = "probability",
     threshold: float = HIGH_RISK_FROM,
     count: str | None = None,
+    groups: Sequence[str] = (),
 ) -> DataFrame:
     """One row of total_rows, late_rows, accuracy and the exact ROC AUC, for any 0/1 label.
 
@@ -21,24 +24,26 @@ def evaluate_scores(
     higher, ties counting half; it is null if a class is missing. No pair is ever formed: the late
     rows of a score beat exactly the other rows below it, and those are a running total. A row
     without a score ranks lowest and is predicted not late. If the rows are already grouped,
-    ``count`` names the column that says how many each stands for.
+    ``count`` names the column that says how many each stands for. With ``groups``, a few labels
+    that are never null, there is one row for each.
     """
     cases = scored.selectExpr(
+        *groups,
         f"{quoted(score)} AS score",
         f"int({quoted(label)}) <=> 1 AS is_late",
         f"{quoted(count) if count else 1} AS size",
     )
     per_score = aggregate(
         cases,
-        ["score"],
+        [*groups, "score"],
         {"late": "sum(if(is_late, size, 0))", "other": "sum(if(is_late, 0, size))"},
     )
     # Pairs are counted in decimals: a few billion rows make more of them than 64 bits hold.
     late = "CAST(late AS DECIMAL(18, 0))"
     twice_won = f"sum({late} * CAST(2 * weight_before + other AS DECIMAL(19, 0)))"
     return aggregate(
-        running_total(per_score, "score", "other"),
-        [],
+        running_total(per_score, "score", "other", groups),
+        groups,
         {
             "total_rows": "coalesce(sum(late + other), 0)",
             "late_rows": "coalesce(sum(late), 0)",

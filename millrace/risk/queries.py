@@ -1,14 +1,18 @@
 """The steps of the delivery risk model, ready to run over a folder of raw feeds."""
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.plans.live import LiveTables
-from millrace.presets import SCORED_AT
+from millrace.presets import BACKTEST_MONTHS, SCORED_AT
 from millrace.risk import jobs
+from millrace.risk.backtest import backtest
 from millrace.risk.codes import CODED_COLUMNS, apply_codes, fit_codes
 from millrace.risk.features import plant_day_conditions, shipment_facts, with_conditions
+from millrace.risk.importance import feature_importance
 from millrace.risk.predictions import LATE, PREDICTION_COLUMNS, PREDICTIONS_TABLE
 from millrace.risk.split import SEED, plan_split
 from millrace.scratch import materialize
@@ -66,10 +70,30 @@ def score_delivery_risk(
     return warehouse[PREDICTIONS_TABLE].selectExpr(*PREDICTION_COLUMNS)
 
 
-def scored_tables(spark: SparkSession, feed_dir: str) -> LiveTables:
-    """The folder's live tables together with a fresh model's predictions, for risk reports."""
-    tables, warehouse = LiveTables(spark, feed_dir), Warehouse.temporary(spark)
-    training = jobs.train(tables, warehouse)
-    jobs.store_predictions(training.model, training.features, warehouse, SCORED_AT)
+def delivery_risk_backtest(
+    spark: SparkSession, feed_dir: str, months: Sequence[date] = BACKTEST_MONTHS
+) -> DataFrame:
+    """Retrain at the start of each month, and measure the model on that month's new shipments."""
+    return backtest(partial(LiveTables, spark, feed_dir), Warehouse.temporary(spark), months)
+
+
+def delivery_risk_drivers(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Train the model, and rank its inputs by how much its held-out ROC AUC depends on each."""
+    training = jobs.train(LiveTables(spark, feed_dir), Warehouse.temporary(spark))
+    return feature_importance(training.model, training.features.where(training.split.is_test))
+
+
+def scored_tables(
+    spark: SparkSession,
+    feed_dir: str,
+    warehouse: Warehouse | None = None,
+    loaded_before: datetime | None = None,
+) -> LiveTables:
+    """The live tables with the warehouse's predictions; if it has none, a model is trained."""
+    tables = LiveTables(spark, feed_dir, loaded_before)
+    warehouse = warehouse or Warehouse.temporary(spark)
+    if PREDICTIONS_TABLE not in warehouse:
+        training = jobs.train(tables, warehouse)
+        jobs.store_predictions(training.model, training.features, warehouse, SCORED_AT)
     tables[PREDICTIONS_TABLE] = warehouse[PREDICTIONS_TABLE]
     return tables

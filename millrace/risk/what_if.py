@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.risk.codes import apply_codes
+from millrace.risk.codes import CODED_COLUMNS, apply_codes
 from millrace.risk.model import RiskModel
 from millrace.risk.predictions import HIGH_RISK
 
@@ -26,10 +26,12 @@ UNITS_PER_ORDER = 10
 def score_scenarios(model: RiskModel, scenarios: DataFrame) -> DataFrame:
     """Add ``probability`` and ``risk_label`` to any table of scenarios, keeping its columns.
 
-    A scenario names its plant, customer and carrier by id or by code. Inputs that are missing or
-    null take the defaults, and ``order_qty_sum`` always follows from the backlog.
+    A scenario names its plant, customer and carrier by id or else by code. Inputs that are missing
+    or null take the defaults, and ``order_qty_sum`` always follows from the backlog. So an earlier
+    result can be edited and scored again.
     """
-    coded = apply_codes(scenarios, model.codes)
+    outdated = [code for column, code in CODED_COLUMNS.items() if column in scenarios.columns]
+    coded = apply_codes(scenarios.drop(*outdated), model.codes)
     inputs = {
         name: F.expr(f"coalesce({name}, {default})") if name in coded.columns else F.lit(default)
         for name, default in SCENARIO_DEFAULTS.items()

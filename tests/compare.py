@@ -1,6 +1,7 @@
 """Running plain SQL in DuckDB and holding Spark results against it."""
 
 import math
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -11,14 +12,16 @@ from pyspark.sql import DataFrame
 from millrace.sources.schemas import FEEDS, MASTERS
 
 
-def duckdb_over(feed_dir: str) -> duckdb.DuckDBPyConnection:
+def duckdb_over(feed_dir: str, loaded_before: datetime | None = None) -> duckdb.DuckDBPyConnection:
     """An in-memory connection with a view for each feed and master of a folder."""
     connection = duckdb.connect()
     connection.sql("SET TimeZone = 'UTC'")
     for name in [feed.bronze for feed in FEEDS] + [master.extract for master in MASTERS]:
         path = Path(feed_dir, f"{name}.parquet")
         files = path / "*.parquet" if path.is_dir() else path
-        connection.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        is_cut = loaded_before and name.startswith("bronze_")
+        loaded = f"_ingested_at < '{loaded_before}'" if is_cut else "true"
+        connection.sql(f"CREATE VIEW {name} AS FROM read_parquet('{files}') WHERE {loaded}")
     return connection
 
 
