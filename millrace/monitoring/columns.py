@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DataType, FractionalType, NumericType, StringType
+from pyspark.sql.types import DataType, FractionalType, NumericType, StringType, StructField
 
 from millrace.functions.names import quoted
 from millrace.operators.combine import stack
@@ -34,7 +34,7 @@ class ColumnSet:
     def __init__(self, tables: Mapping[str, DataFrame], wanted: Callable[[DataType], bool]) -> None:
         self._spark = next(iter(tables.values())).sparkSession
         self._columns = [
-            (table, field.name)
+            (table, field)
             for table, rows in tables.items()
             for field in rows.schema
             if wanted(field.dataType)
@@ -42,20 +42,42 @@ class ColumnSet:
 
     def cells(self, tables: Mapping[str, DataFrame], kind: str) -> DataFrame:
         """One row of ``slot`` and ``value``, cast to ``kind``, per cell of these columns."""
+        return self._exploded(tables, kind, lambda field: f"CAST({quoted(field.name)} AS {kind})")
+
+    def mixed_cells(self, tables: Mapping[str, DataFrame]) -> DataFrame:
+        """Per cell: ``slot``, its ``text`` if the column is discrete, its ``number`` if numeric."""
+
+        def both(field: StructField) -> str:
+            text = quoted(field.name) if is_discrete(field.dataType) else "NULL"
+            number = quoted(field.name) if is_number(field.dataType) else "NULL"
+            return f"struct(string({text}) AS text, double({number}) AS number)"
+
+        cells = self._exploded(tables, "struct<text string, number double>", both)
+        return cells.select("slot", "value.*")
+
+    def labels(self) -> DataFrame:
+        """Per ``slot``: the table and column name, and whether the column ``is_discrete``."""
+        return literal_rows(
+            self._spark,
+            [
+                (slot, table, field.name, is_discrete(field.dataType))
+                for slot, (table, field) in enumerate(self._columns)
+            ],
+            "slot int, table_name string, column_name string, is_discrete boolean",
+        )
+
+    def labelled(self, figures: DataFrame) -> DataFrame:
+        """Swap ``slot`` for the table and column name. A column without figures gets nulls."""
+        return self.labels().join(figures, "slot", "left").drop("slot", "is_discrete")
+
+    def _exploded(
+        self, tables: Mapping[str, DataFrame], kind: str, value: Callable[[StructField], str]
+    ) -> DataFrame:
         parts = [literal_rows(self._spark, [], f"slot int, value {kind}")]
         for table, rows in tables.items():
-            own = {slot: name for slot, (owner, name) in enumerate(self._columns) if owner == table}
+            own = {slot: each for slot, (owner, each) in enumerate(self._columns) if owner == table}
             if own:
-                values = ", ".join(f"CAST({quoted(name)} AS {kind})" for name in own.values())
+                values = ", ".join(map(value, own.values()))
                 exploded = rows.selectExpr(f"posexplode(array({values})) AS (index, value)")
                 parts.append(exploded.selectExpr(f"index + {min(own)} AS slot", "value"))
         return stack(parts)
-
-    def labelled(self, figures: DataFrame) -> DataFrame:
-        """Swap ``slot`` for the table and column name. A column without figures gets nulls."""
-        labels = literal_rows(
-            self._spark,
-            [(slot, *column) for slot, column in enumerate(self._columns)],
-            "slot int, table_name string, column_name string",
-        )
-        return labels.join(figures, "slot", "left").drop("slot")

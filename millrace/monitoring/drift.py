@@ -23,17 +23,17 @@ _BIN = f"""CASE WHEN step <= 0 THEN -1
                 WHEN step >= {BINS} THEN {BINS - 1}
                 ELSE floor(step) END"""
 
-_BIN_COUNTS = {
+BIN_COUNTS = {
     "baseline_count": "count_if(NOT is_current)",
     "current_count": "count_if(is_current)",
 }
-_ROW_COUNTS = {"baseline_rows": "sum(baseline_count)", "current_rows": "sum(current_count)"}
+ROW_COUNTS = {"baseline_rows": "sum(baseline_count)", "current_rows": "sum(current_count)"}
 _NULL_RATE = "try_divide(sum({side}_count - {side}_values), sum({side}_count))"
 
 # Shares are raised to a millionth, so that a bin which is empty on one side gives a finite term.
 _P = "greatest(current_count / current_total, 1e-6)"
 _Q = "greatest(baseline_count / baseline_total, 1e-6)"
-_PSI = f"sum(if(baseline_total > 0 AND current_total > 0, ({_P} - {_Q}) * ln({_P} / {_Q}), NULL))"
+PSI = f"sum(if(baseline_total > 0 AND current_total > 0, ({_P} - {_Q}) * ln({_P} / {_Q}), NULL))"
 
 
 def numeric_drift(baseline: Mapping[str, DataFrame], current: Mapping[str, DataFrame]) -> DataFrame:
@@ -45,12 +45,12 @@ def numeric_drift(baseline: Mapping[str, DataFrame], current: Mapping[str, DataF
     before, after = columns.cells(baseline, "double"), columns.cells(current, "double")
     ranges = aggregate(before, ["slot"], {"low": "min(value)", "high": "max(value)"})
     # There is one range per column, whatever the size of the tables.
-    cells = _both(before, after).join(F.broadcast(ranges), "slot", "left")
+    cells = both_snapshots(before, after).join(F.broadcast(ranges), "slot", "left")
     bins = aggregate(
         cells.selectExpr("*", f"{_STEP} AS step", f"{_BIN} AS bin"),
         ["slot", "bin"],
         {
-            **_BIN_COUNTS,
+            **BIN_COUNTS,
             "baseline_values": "count(value) FILTER (WHERE NOT is_current)",
             "current_values": "count(value) FILTER (WHERE is_current)",
             "baseline_sum": "sum(value) FILTER (WHERE NOT is_current)",
@@ -62,14 +62,14 @@ def numeric_drift(baseline: Mapping[str, DataFrame], current: Mapping[str, DataF
         "sum(current_count) OVER (PARTITION BY slot) AS current_total",
     )
     figures = {
-        **_ROW_COUNTS,
+        **ROW_COUNTS,
         "baseline_null_rate": _NULL_RATE.format(side="baseline"),
         "current_null_rate": _NULL_RATE.format(side="current"),
         "baseline_mean": "try_divide(sum(baseline_sum), sum(baseline_values))",
         "current_mean": "try_divide(sum(current_sum), sum(current_values))",
-        "psi": f"if(sum(baseline_values) > 0, {_PSI}, NULL)",
+        "psi": f"if(sum(baseline_values) > 0, {PSI}, NULL)",
     }
-    return columns.labelled(aggregate(bins, ["slot"], figures)).fillna(0, list(_ROW_COUNTS))
+    return columns.labelled(aggregate(bins, ["slot"], figures)).fillna(0, list(ROW_COUNTS))
 
 
 def category_drift(
@@ -81,19 +81,20 @@ def category_drift(
     over the cluster and only each column's totals travel.
     """
     columns = ColumnSet(baseline, is_text)
-    cells = _both(columns.cells(baseline, "string"), columns.cells(current, "string"))
-    bins = aggregate(cells, ["slot", "value"], _BIN_COUNTS)
-    totals = aggregate(bins, ["slot"], _ROW_COUNTS).toDF("slot", "baseline_total", "current_total")
+    cells = both_snapshots(columns.cells(baseline, "string"), columns.cells(current, "string"))
+    bins = aggregate(cells, ["slot", "value"], BIN_COUNTS)
+    totals = aggregate(bins, ["slot"], ROW_COUNTS).toDF("slot", "baseline_total", "current_total")
     counts = {
-        **_ROW_COUNTS,
+        **ROW_COUNTS,
         "new_categories": "count_if(baseline_count = 0)",
         "lost_categories": "count_if(current_count = 0)",
     }
     # There is one row of totals per column, whatever the size of the tables.
-    drift = aggregate(bins.join(F.broadcast(totals), "slot"), ["slot"], {**counts, "psi": _PSI})
+    drift = aggregate(bins.join(F.broadcast(totals), "slot"), ["slot"], {**counts, "psi": PSI})
     return columns.labelled(drift).fillna(0, list(counts))
 
 
-def _both(baseline: DataFrame, current: DataFrame) -> DataFrame:
+def both_snapshots(baseline: DataFrame, current: DataFrame) -> DataFrame:
+    """The rows of both, told apart by ``is_current``."""
     before = baseline.selectExpr("*", "false AS is_current")
     return before.unionByName(current.selectExpr("*", "true AS is_current"))

@@ -9,26 +9,24 @@ from pyspark.sql.types import StructField
 
 from millrace.functions.dates import period
 from millrace.functions.names import quoted
+from millrace.functions.numbers import comparable
 from millrace.monitoring.columns import LABELS, ColumnSet, is_discrete, is_number
 from millrace.operators.combine import aggregate, side_by_side, stack
 from millrace.operators.ranking import exact_percentiles
 from millrace.plans.gold import DAILY_KPIS
 from millrace.risk.predictions import PREDICTIONS_TABLE
+from millrace.scratch import materialize
 from millrace.sources.schemas import Tables
 from millrace.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 PROFILES_TABLE = "monitor_profiles"
+CHANGES_TABLE = "monitor_profile_changes"
 MONITORED_TABLES = (*(kpi.name for kpi in DAILY_KPIS), PREDICTIONS_TABLE)
 
 _COUNTS = {"row_count": "count(1)", "null_count": "count_if(value IS NULL)"}
-_MOMENTS = {
-    "min_value": "min(value)",
-    "max_value": "max(value)",
-    "mean": "avg(value)",
-    "stddev": "stddev_samp(value)",
-}
+_MOMENTS = ("min_value", "max_value", "mean", "stddev")
 _QUARTILES = ("p25", "p50", "p75")
 _FIGURES = (*_COUNTS, "distinct_count", *_MOMENTS, *_QUARTILES)
 
@@ -41,21 +39,39 @@ _PERCENTILE_ACCURACY = 2_000
 def exact_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table and column with its counts and, for numbers, its distribution.
 
-    No task holds a whole column: distinct values are counted by grouping, and the quartiles come
-    from running totals over ranges of values.
+    Each table is read once, to count how often each value occurs, and all figures follow from
+    those counts. No task holds a whole column: quartiles come from running totals over ranges.
     """
-    discrete, numeric = ColumnSet(tables, is_discrete), ColumnSet(tables, is_number)
-    texts, numbers = discrete.cells(tables, "string"), numeric.cells(tables, "double")
-    frequencies = aggregate(numbers.dropna(), ["slot", "value"], {"frequency": "count(1)"})
-    distinct = aggregate(texts, ["slot"], {**_COUNTS, "distinct_count": "count(DISTINCT value)"})
+    columns = ColumnSet(tables, lambda kind: True)
+    frequencies = materialize(
+        aggregate(columns.mixed_cells(tables), ["slot", "text", "number"], {"n": "count(1)"})
+    )
+    counts = {
+        "row_count": "sum(n)",
+        "null_count": "sum(if(text IS NULL AND number IS NULL, n, 0))",
+        "distinct_count": "count(text)",
+    }
+    numbers = frequencies.where("number IS NOT NULL").select("slot", "number", "n")
+    # Rounding can leave the mean of equal values a last digit off, and their spread above 0.
+    mean = "least(greatest(sum(n * number) / sum(n), min(number)), max(number))"
+    moments = {
+        "min_value": "min(number)",
+        "max_value": "max(number)",
+        "stddev": "sqrt(try_divide(sum(n * pow(number - mean, 2)), sum(n) - 1))",
+    }
+    # There is one mean per column, whatever the size of the tables.
+    centred = numbers.join(F.broadcast(aggregate(numbers, ["slot"], {"mean": mean})), "slot")
     sections = [
-        discrete.labelled(distinct).fillna(0),
-        numeric.labelled(aggregate(numbers, ["slot"], _COUNTS | _MOMENTS)).fillna(0, list(_COUNTS)),
-        numeric.labelled(
-            exact_percentiles(frequencies, "value", "frequency", [25, 50, 75], ["slot"])
-        ),
+        aggregate(frequencies, ["slot"], counts),
+        aggregate(centred, ["slot", "mean"], moments),
+        exact_percentiles(numbers, "number", "n", [25, 50, 75], ["slot"]),
     ]
-    return side_by_side(sections, LABELS).selectExpr(*LABELS, *_FIGURES)
+    profile = columns.labels().join(side_by_side(sections, ["slot"]), "slot", "left")
+    return (
+        profile.fillna(0, list(counts))
+        .withColumn("distinct_count", F.expr("if(is_discrete, distinct_count, NULL)"))
+        .select(*LABELS, *_FIGURES)
+    )
 
 
 def store_profiles(
@@ -80,24 +96,45 @@ def stored_profile(tables: Tables, snapshot_id: str) -> DataFrame:
     return snapshot.selectExpr(*LABELS, "string(snapshot_id) AS snapshot_id", *_FIGURES)
 
 
-def profile_changes(tables: Tables, baseline_id: str, current_id: str) -> DataFrame:
+def profile_changes(tables: Tables, baseline_id: str | None, current_id: str) -> DataFrame:
     """How each column of two stored snapshots has changed. It reads no table but the profiles.
 
-    ``mean_shift`` is in standard deviations of the baseline, so columns can be ranked by it.
+    The shifts are in standard deviations of the baseline, so columns can be ranked by them. A
+    figure is null if one that it needs is null or its divisor is 0.
     """
     before = stored_profile(tables, baseline_id).selectExpr(*LABELS, "struct(*) AS was")
     after = stored_profile(tables, current_id).selectExpr(*LABELS, "struct(*) AS now")
+    null_rate = "try_divide({0}.null_count, {0}.row_count)"
+    ratios = {
+        "null_rate_change": f"{null_rate.format('now')} - {null_rate.format('was')}",
+        "mean_shift": "try_divide(now.mean - was.mean, was.stddev)",
+        "median_shift": "try_divide(now.p50 - was.p50, was.stddev)",
+        "stddev_ratio": "try_divide(now.stddev, was.stddev)",
+    }
     return before.join(after, list(LABELS)).selectExpr(
+        "now.snapshot_id",
         *LABELS,
-        "now.row_count - was.row_count AS added_rows",
-        "now.distinct_count - was.distinct_count AS added_values",
-        "try_divide(now.null_count, now.row_count) - try_divide(was.null_count, was.row_count)"
-        " AS null_rate_change",
-        "try_divide(now.mean - was.mean, was.stddev) AS mean_shift",
-        "now.p50 - was.p50 AS median_change",
+        "was.snapshot_id AS previous_snapshot_id",
+        "now.row_count - was.row_count AS row_change",
+        "now.distinct_count - was.distinct_count AS distinct_change",
+        *(f"{comparable(ratio)} AS {name}" for name, ratio in ratios.items()),
     )
 
 
+def store_changes(warehouse: Warehouse, snapshot_id: str) -> None:
+    """Store how a snapshot differs from the one whose id sorts before it. The first has no rows."""
+    earlier = warehouse[PROFILES_TABLE].where(F.col("snapshot_id") < snapshot_id)
+    previous = earlier.selectExpr("max(snapshot_id)").first()[0]
+    changes = profile_changes(warehouse, previous, snapshot_id)
+    warehouse.replace_partitions(CHANGES_TABLE, changes, "snapshot_id")
+
+
+def profile_and_compare(warehouse: Warehouse, snapshot_id: str) -> None:
+    """The monitoring job: store a snapshot of the monitored tables, and its changes."""
+    if len(store_profiles(warehouse, snapshot_id)) < len(MONITORED_TABLES):
+        store_changes(warehouse, snapshot_id)
+
+
 def approximate_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Exact counts, with sketched distinct counts and quartiles, in one pass per table.
 

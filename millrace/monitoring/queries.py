@@ -1,15 +1,19 @@
 """Alerts, profiles and drift reports, ready to run over a folder of raw feeds."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from millrace.functions.dates import start_of
 from millrace.monitoring import alerts, drift, outcomes, profiles
+from millrace.monitoring.prediction_drift import keep_snapshot, store_drift
 from millrace.plans import medallion
 from millrace.plans.gold import DAILY_KPIS
 from millrace.plans.live import LiveTables
-from millrace.presets import BASELINE_CUTOFF, REPORT_DAY
+from millrace.presets import BASELINE_CUTOFF, EARLIER_PROFILE_DAYS, REPORT_DAY
 from millrace.risk.queries import scored_tables
 from millrace.scratch import materialize
 from millrace.session import for_each
@@ -55,6 +59,24 @@ def monitor_profiles(
     return profiles.stored_profile(warehouse, as_of.isoformat())
 
 
+def profile_changes(
+    spark: SparkSession,
+    feed_dir: str,
+    warehouse: Warehouse | None = None,
+    earlier_days: Sequence[date] = EARLIER_PROFILE_DAYS,
+    as_of: date = REPORT_DAY,
+) -> DataFrame:
+    """Refresh and profile the KPI tables as of several days; how each column changed each time."""
+    warehouse = warehouse or Warehouse.temporary(spark)
+    cutoffs = {day.isoformat(): start_of(day) for day in sorted(earlier_days)}
+    cutoffs[as_of.isoformat()] = None
+    for snapshot_id, cutoff in cutoffs.items():
+        medallion.store_kpis(DAILY_KPIS, LiveTables(spark, feed_dir, cutoff), warehouse)
+        profiles.profile_and_compare(warehouse, snapshot_id)
+    changes = warehouse[profiles.CHANGES_TABLE].where(F.col("snapshot_id").isin(*cutoffs))
+    return changes.selectExpr("snapshot_id", "* EXCEPT (snapshot_id)")
+
+
 def approximate_profiles(spark: SparkSession, feed_dir: str) -> DataFrame:
     """A cheap profile of every KPI column, with estimated distinct counts and quartiles."""
     tables = LiveTables(spark, feed_dir)
@@ -80,9 +102,27 @@ def category_drift(
     return drift.category_drift(*_snapshots(spark, feed_dir, cutoff))
 
 
-def prediction_monitor(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Train and apply the risk model; its scores beside the true late rate, month by month."""
-    return outcomes.monthly_outcomes(scored_tables(spark, feed_dir))
+def prediction_monitor(
+    spark: SparkSession, feed_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Stored or fresh risk scores beside the true late rate, month by month."""
+    return outcomes.monthly_outcomes(scored_tables(spark, feed_dir, warehouse))
+
+
+def prediction_drift(
+    spark: SparkSession,
+    feed_dir: str,
+    warehouse: Warehouse | None = None,
+    cutoff: datetime = BASELINE_CUTOFF,
+    as_of: date = REPORT_DAY,
+) -> DataFrame:
+    """Run the model job as of ``cutoff`` and now, keep both snapshots, and store their drift."""
+    warehouse = warehouse or Warehouse.temporary(spark)
+    runs = for_each(spark, partial(scored_tables, spark, feed_dir, None), [cutoff, None])
+    snapshot_ids = [f"before_{cutoff.date()}", as_of.isoformat()]
+    for tables, snapshot_id in zip(runs, snapshot_ids):
+        keep_snapshot(tables, warehouse, snapshot_id)
+    return store_drift(warehouse, *snapshot_ids)
 
 
 def _snapshots(spark: SparkSession, feed_dir: str, cutoff: datetime) -> list[dict[str, DataFrame]]:

@@ -1,13 +1,17 @@
 import math
 from collections import defaultdict
-from datetime import timedelta
+from datetime import date, timedelta
+from itertools import pairwise
 
 import pytest
 
 from millrace import plain_sql
+from millrace.functions.dates import start_of
 from millrace.monitoring import drift, profiles
-from millrace.monitoring.queries import approximate_profiles, weekly_kpi_profiles
+from millrace.monitoring.prediction_drift import DRIFT_TABLE, keep_snapshot, store_drift
+from millrace.monitoring.queries import approximate_profiles, profile_changes, weekly_kpi_profiles
 from millrace.plans.gold import DAILY_KPIS
+from millrace.risk.predictions import PREDICTIONS_TABLE
 from millrace.session import literal_rows
 from tests.compare import assert_rows, duckdb_over
 
@@ -84,8 +88,61 @@ def test_changes_between_two_stored_snapshots(spark, warehouse):
     for snapshot, sizes in {"monday": [1, 3, 5], "tuesday": [6, 6, 9, None]}.items():
         warehouse.replace("parts", literal_rows(spark, zip(sizes), "size int"))
         profiles.store_profiles(warehouse, snapshot, ["parts"])
-    changes = profiles.profile_changes(warehouse, "monday", "tuesday")
-    assert_rows(changes, [("parts", "size", 1, -1, 0.25, 2.0, 3.0)])
+    for snapshot in ("monday", "tuesday", "tuesday"):
+        profiles.store_changes(warehouse, snapshot)
+    expected = ("parts", "size", "monday", 1, -1, 0.25, 2.0, 1.5, 0.866025404, "tuesday")
+    assert_rows(warehouse[profiles.CHANGES_TABLE], [expected])
+
+
+def test_each_refresh_is_compared_with_the_one_before(spark, odd_dir):
+    def profile_before(day: date | None) -> dict:
+        connection = duckdb_over(odd_dir, day and start_of(day))
+        rows = connection.sql(plain_sql.standalone("monitor_profiles")).to_arrow_table().to_pylist()
+        return {(row["table_name"], row["column_name"]): row for row in rows}
+
+    def ratio(above, below):
+        return None if above is None or not below else above / below
+
+    def change(now, was):
+        return None if None in (now, was) else now - was
+
+    days = [date(2025, 8, 1), date(2025, 9, 1)]
+    ids, expected = [*map(str, days), "2025-11-20"], []
+    for number, (earlier, later) in enumerate(pairwise(map(profile_before, [*days, None]))):
+        for column, now in later.items():
+            was = earlier[column]
+            figures = (
+                *(change(now[name], was[name]) for name in ("row_count", "distinct_count")),
+                change(*(ratio(side["null_count"], side["row_count"]) for side in (now, was))),
+                *(ratio(change(now[name], was[name]), was["stddev"]) for name in ("mean", "p50")),
+                ratio(now["stddev"], was["stddev"]),
+            )
+            expected.append((ids[number + 1], *column, ids[number], *figures))
+    assert_rows(profile_changes(spark, odd_dir, earlier_days=days), expected)
+
+
+def test_drift_of_predictions_worked_out_by_hand(spark, warehouse):
+    snapshots = {"a": [("P1", 0.05), (None, 0.55)], "b": [("P1", 0.05), ("P1", 1.0)], "empty": []}
+    for name, scores in snapshots.items():
+        rows = literal_rows(spark, scores, "plant_id string, probability double").selectExpr(
+            "*",
+            "bigint(probability >= 0.5) AS prediction",
+            *(
+                f"'x' AS {other}" for other in ("shipment_id", "customer_id", "date", "model_version")
+            ),
+        )
+        keep_snapshot({PREDICTIONS_TABLE: rows}, warehouse, name)
+    assert {row.psi for row in store_drift(warehouse, "empty", "b").collect()} == {None}
+    store_drift(warehouse, "a", "b")
+    found = {row[:2]: row[2:] for row in store_drift(warehouse, "a", "b").collect()}
+
+    half_gone = (0.5 - 1e-6) * math.log(0.5 / 1e-6)
+    assert len(found) == 15 and warehouse[DRIFT_TABLE].count() == 15 + 14
+    assert found["probability", "3"] == pytest.approx((2, 2, 0, 0, None, None, 2 * half_gone))
+    assert found["probability", "9"] == pytest.approx((2, 2, 0, 1, None, 1.0, 2 * half_gone))
+    assert found["prediction", "1"] == pytest.approx((2, 2, 1, 1, 0.55, 1.0, 0.0))
+    by_plant = half_gone + 0.5 * math.log(2)
+    assert found["plant_id", None] == pytest.approx((2, 2, 1, 0, 0.55, None, by_plant))
 
 
 def test_drift_of_a_small_table_worked_out_by_hand(spark):

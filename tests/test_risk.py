@@ -1,20 +1,33 @@
 import random
+from datetime import date
+from statistics import mean
 
 import pytest
+from pyspark.sql import functions as F
 
 from millrace import plain_sql
+from millrace.functions.dates import start_of
 from millrace.metrics.queries import mv_delivery_risk
-from millrace.monitoring.queries import prediction_monitor
+from millrace.monitoring.queries import prediction_drift, prediction_monitor
 from millrace.plans.live import LiveTables
-from millrace.presets import SCORED_AT
+from millrace.presets import BASELINE_CUTOFF, SCORED_AT
 from millrace.reports.queries import delivery_risk_by_plant, kpi_snapshot, top_risk_shipments
 from millrace.risk import jobs
 from millrace.risk.evaluation import evaluate_scores
+from millrace.risk.features import FEATURES
+from millrace.risk.importance import feature_importance
+from millrace.risk.model import ForestSettings
 from millrace.risk.predictions import PREDICTIONS_TABLE
-from millrace.risk.queries import score_delivery_risk, stratified_split, train_delivery_risk
+from millrace.risk.queries import (
+    delivery_risk_backtest,
+    delivery_risk_drivers,
+    score_delivery_risk,
+    stratified_split,
+    train_delivery_risk,
+)
 from millrace.risk.split import plan_split
 from millrace.risk.what_if import SCENARIO_DEFAULTS, score_scenarios
-from millrace.session import for_each, literal_rows
+from millrace.session import literal_rows
 from millrace.sources.schemas import SHIPMENTS
 from millrace.sources.warehouse import Warehouse
 from tests.compare import as_tuples, assert_rows, assert_same, duckdb_over, pairwise_auc
@@ -108,10 +121,13 @@ def test_training_again_with_other_partitions_gives_the_same_model(
 
 @pytest.fixture(scope="module")
 def odd_results(spark, odd_dir) -> dict:
-    """The predictions and each report on them. Every one of these trains a model of its own."""
-    queries = [score_delivery_risk, *REPORTS]
-    results = for_each(spark, lambda query: query(spark, odd_dir).toArrow(), queries)
-    return dict(zip(queries, results))
+    """The predictions and each report on them. Only the last report trains a model of its own."""
+    warehouse, (*reusing, retraining) = Warehouse.temporary(spark), REPORTS
+    results = {
+        query: query(spark, odd_dir, warehouse=warehouse).toArrow()
+        for query in (score_delivery_risk, *reusing)
+    }
+    return {**results, retraining: retraining(spark, odd_dir).toArrow()}
 
 
 @pytest.mark.parametrize("report", REPORTS, ids=lambda report: report.__name__)
@@ -146,6 +162,103 @@ def test_scenarios_take_defaults_and_accept_unseen_ids(spark, trained):
         assert row.risk_label == ("High risk" if row.probability >= 0.5 else "Lower risk")
 
 
+def test_a_scored_scenario_can_be_edited_and_scored_again(spark, trained):
+    model = jobs.latest_model(trained)
+    first, wanted = (
+        score_scenarios(model, literal_rows(spark, [scenario], "plant_id string, qty int"))
+        for scenario in [("PLT-07", 10), ("PLT-12", 5000)]
+    )
+    edited = first.withColumns({"plant_id": F.lit("PLT-12"), "qty": F.lit(5000)})
+    again = score_scenarios(model, edited)
+    assert len(again.columns) == len(wanted.columns)
+    assert again.first().asDict() == wanted.first().asDict()
+
+
+def test_the_reports_single_out_late_shipments_and_match_their_share(
+    spark, sample_dir, trained, connection
+):
+    is_late = "on_time IS NOT DISTINCT FROM 0"
+    late = dict(connection.sql(f"SELECT shipment_id, {is_late} FROM shipments").fetchall())
+    top = top_risk_shipments(spark, sample_dir, trained).collect()
+    assert mean(late[row.shipment_id] for row in top) >= 3 * mean(late.values())
+    recent = f"SELECT avg(({is_late})::INT) FROM shipments WHERE date >= '2025-08-22'"
+    predicted = kpi_snapshot(spark, sample_dir, warehouse=trained).first().late_prob
+    assert predicted == pytest.approx(connection.sql(recent).fetchall()[0][0], abs=0.03)
+
+
+def test_a_bounded_fit_takes_the_same_share_of_both_classes_and_scores_all(
+    spark, sample_dir, warehouse, monkeypatch
+):
+    fitted = []
+    monkeypatch.setattr("millrace.risk.model.checkpoint", lambda rows: fitted.append(rows) or rows)
+    settings = ForestSettings(n_trees=3, max_depth=3, max_fit_rows=2000)
+    training = jobs.train(LiveTables(spark, sample_dir), warehouse, settings=settings)
+    rows, late_share = fitted[0].selectExpr("count(1)", "avg(label)").first()
+    split = training.split
+    assert rows == pytest.approx(2000, rel=0.05) and split.train_rows > 4000
+    assert late_share == pytest.approx(split.positive_rows / split.total_rows, abs=0.01)
+    assert training.model.score(training.features).count() == split.total_rows
+
+
+def test_quantity_is_among_the_inputs_that_matter_most(spark, sample_dir, trained):
+    run = trained[jobs.RUNS_TABLE].first()
+    rows = sorted(delivery_risk_drivers(spark, sample_dir).collect(), key=lambda row: row[-1])
+    assert [row.importance_rank for row in rows] == list(range(1, 12))
+    assert sorted(row.feature for row in rows) == sorted(FEATURES)
+    assert rows == sorted(rows, key=lambda row: (-row.importance, row.feature))
+    for row in rows:
+        assert (row.test_rows, row.roc_auc) == (run.test_rows, pytest.approx(run.roc_auc))
+    assert any(row.feature == "qty" and row.importance >= 0.03 for row in rows[:3])
+
+
+def test_constant_inputs_have_no_importance_and_one_class_gives_none(spark, trained):
+    others = (f"1 AS {name}" for name in FEATURES if name != "qty")
+    rows = spark.range(40).selectExpr(
+        "string(id) AS shipment_id", "int(id >= 20) AS late", "id * 100 AS qty", *others
+    )
+    model = jobs.latest_model(trained)
+    assert_rows(
+        feature_importance(model, rows).where("importance != 0").select("feature"), [("qty",)]
+    )
+    ranked = feature_importance(model, rows.where("late = 1")).orderBy("importance_rank")
+    expected = [(name, 20, None, None, None, n) for n, name in enumerate(sorted(FEATURES), 1)]
+    assert_rows(ranked, expected, ordered=True)
+
+
+def test_the_backtest_measures_each_month_on_shipments_its_model_never_saw(spark, sample_dir):
+    before_any_load, october = date(2024, 7, 1), date(2025, 10, 1)
+    first, last = sorted(
+        delivery_risk_backtest(spark, sample_dir, [before_any_load, october]).collect()
+    )
+    clean = plain_sql.standalone("silver_shipments")
+    shipments = duckdb_over(sample_dir).sql(clean).select("shipment_id, date, on_time").fetchall()
+    for row in (first, last):
+        known = {
+            key for key, *_ in duckdb_over(sample_dir, start_of(row.month)).sql(clean).fetchall()
+        }
+        flags = [
+            flag
+            for key, day, flag in shipments
+            if day.replace(day=1) == row.month and flag is not None and key not in known
+        ]
+        assert row[1:4] == (len(known), len(flags), flags.count(0))
+    assert first.history_rows == 0 and first[4:] == (0, 0, None, None, None)
+    wrong = last.flagged_rows + last.late_rows - 2 * last.caught_rows
+    assert last.accuracy == pytest.approx(1 - wrong / last.test_rows) and last.roc_auc >= 0.65
+    assert last.mean_probability == pytest.approx(last.late_rows / last.test_rows, abs=0.05)
+
+
+def test_prediction_drift_accounts_for_every_shipment_of_both_runs(spark, odd_dir, warehouse):
+    clean = plain_sql.standalone("silver_shipments")
+    sizes = tuple(
+        len(duckdb_over(odd_dir, cutoff).sql(clean)) for cutoff in (BASELINE_CUTOFF, None)
+    )
+    drift = prediction_drift(spark, odd_dir, warehouse)
+    totals = drift.groupBy("column_name", "baseline_rows", "current_rows")
+    columns = ("probability", "prediction", "plant_id", "customer_id")
+    assert_rows(totals.sum("baseline_count", "current_count"), [(n, *sizes * 2) for n in columns])
+
+
 @pytest.mark.parametrize("size", [0, 7, 400, 50_000])
 def test_a_split_takes_a_fifth_of_each_class_whatever_the_row_order(spark, size):
     rows = spark.range(size).selectExpr("nullif(string(id), '0') AS key", "int(id % 17 = 0) AS y")
