@@ -2,19 +2,27 @@
 
 from pyspark.sql import DataFrame
 
+from millrace.functions.dates import utc_day
 from millrace.operators.combine import aggregate, stack
 from millrace.sources.calendar import CALENDAR_TABLE, with_calendar_attributes
-from millrace.sources.schemas import FEEDS, Tables
+from millrace.sources.schemas import FEEDS, INGESTED_AT, Tables
 
 
 def coverage_report(tables: Tables) -> DataFrame:
-    """Per day of the calendar or of any feed: the number of clean records in each feed.
+    """Per day of the calendar or of any feed: each feed's records dated and rows loaded that day.
 
     Trend charts do not fill gaps and calendar reports drop unknown days, so neither shows a load
-    that never came or a mistyped year. Here the first is a 0, and the second is not in_calendar.
+    that never came or a mistyped year. Here the first is a 0 under ``loaded_``, which counts raw
+    rows by the UTC day of their load, and the second is a day that is not ``in_calendar``.
     """
-    sources = [CALENDAR_TABLE, *(feed.silver for feed in FEEDS)]
-    days = stack(tables[name].selectExpr("date", f"'{name}' AS source") for name in sources)
+    day_in = {CALENDAR_TABLE: "date"}
+    day_in |= {feed.silver: "date" for feed in FEEDS}
+    day_in |= {feed.bronze: utc_day(INGESTED_AT) for feed in FEEDS}
+    days = stack(
+        tables[name].selectExpr(f"{day} AS date", f"'{name}' AS source")
+        for name, day in day_in.items()
+    )
     figures = {"in_calendar": f"any(source = '{CALENDAR_TABLE}')"}
     figures |= {feed.name: f"count_if(source = '{feed.silver}')" for feed in FEEDS}
+    figures |= {f"loaded_{feed.name}": f"count_if(source = '{feed.bronze}')" for feed in FEEDS}
     return with_calendar_attributes(aggregate(days, ["date"], figures))

@@ -89,13 +89,15 @@ def constrained_build_plan(tables: Tables) -> DataFrame:
 
     Day by day, ``carried = max(0, carried before + planned - capacity)``. That recursion has a
     closed form: with ``excess`` the running sum of planned minus capacity, the carried hours are
-    ``excess`` minus its lowest value so far, or minus 0 if it was never negative. So two windows
+    ``excess`` minus its lowest value so far, or minus 0 if it was never negative. So a few windows
     over one sort do it. Each sees one row per date, however many forecasts a product has.
-    Counting in whole hundredths of an hour keeps the running sum exact.
+
+    Whole hundredths of an hour add up exactly in doubles, to 9e13 hours. No day can use more
+    capacity than was planned so far, so a filler value there does not spoil the days after it.
     """
 
     def hundredths(hours: str) -> str:
-        return f"bigint(100 * CAST(greatest({hours}, 0D) AS DECIMAL(18, 2)))"
+        return f"rint(100 * round(greatest({hours}, 0D), 2))"
 
     so_far = "OVER (PARTITION BY plant_id, product_id ORDER BY date ROWS UNBOUNDED PRECEDING)"
     day_before = "OVER (PARTITION BY plant_id, product_id ORDER BY date)"
@@ -106,7 +108,8 @@ def constrained_build_plan(tables: Tables) -> DataFrame:
             f"{hundredths('capacity_hrs')} AS capacity",
             f"{hundredths('planned_hrs')} AS planned",
         )
-        .selectExpr("*", f"sum(planned - capacity) {so_far} AS excess")
+        .selectExpr("*", f"least(capacity, sum(planned) {so_far}) AS usable")
+        .selectExpr("*", f"sum(planned - usable) {so_far} AS excess")
         .selectExpr("*", f"excess - least(min(excess) {so_far}, 0) AS carried")
         .selectExpr("*", f"planned + lag(carried, 1, 0) {day_before} AS due")
         .selectExpr(

@@ -10,7 +10,6 @@ from millrace.functions.numbers import comparable
 from millrace.metrics.measure import measure
 from millrace.metrics.views import OEE
 from millrace.operators.combine import aggregate
-from millrace.plans.gold import PLANT_OEE
 from millrace.sources.calendar import CALENDAR_TABLE
 from millrace.sources.schemas import MACHINE_EVENTS, PLANT, PRODUCT, WORK_CENTER, Tables
 
@@ -96,14 +95,18 @@ def line_reliability(tables: Tables, as_of: date) -> DataFrame:
     """Each line's stops of the last 90 days, and its mean minutes between and per stop.
 
     Two lines with the same effectiveness need different help if one stops often and the other
-    stays down for long. The means are null for a line that never stopped.
+    stays down for long. A duration that is null or negative is unknown: such a stop is counted,
+    but adds no minutes and does not enter the mean per stop. The means are null for a line that
+    never stopped, or for which no such minutes are known.
     """
-    sums = {name: f"sum({term})" for name, term in PLANT_OEE.sums.items()}
+    known = "if(duration_min >= 0, duration_min, NULL)"
+    figures = {
+        "stops": "count_if(state = 'down')",
+        "running_min": f"sum({known}) FILTER (WHERE NOT state <=> 'down')",
+        "min_per_stop": f"avg({known}) FILTER (WHERE state = 'down')",
+    }
+    line = ["plant_id", "work_center_id"]
     events = tables[MACHINE_EVENTS.silver].where(last_days(as_of, 90))
-    return aggregate(events, ["plant_id", "work_center_id"], sums).selectExpr(
-        "plant_id",
-        "work_center_id",
-        "downtime_events AS stops",
-        "try_divide(total_min - downtime_min, downtime_events) AS min_between_stops",
-        "try_divide(downtime_min, downtime_events) AS min_per_stop",
+    return aggregate(events, line, figures).selectExpr(
+        *line, "stops", "try_divide(running_min, stops) AS min_between_stops", "min_per_stop"
     )

@@ -1,6 +1,7 @@
-SELECT plant_id, work_center_id, sum(downtime_events)::BIGINT AS stops,
-       (sum(total_min) - sum(downtime_min)) / nullif(stops, 0) AS min_between_stops,
-       sum(downtime_min) / nullif(stops, 0) AS min_per_stop
-FROM gold_plant_oee
+SELECT plant_id, work_center_id, count(*) FILTER (state = 'down') AS stops,
+       sum(minutes) FILTER (state IS DISTINCT FROM 'down') / nullif(stops, 0) AS min_between_stops,
+       avg(minutes) FILTER (state = 'down') AS min_per_stop
+FROM (SELECT *, CASE WHEN duration_min >= 0 THEN duration_min END AS minutes
+      FROM silver_machine_events)
 WHERE date >= '2025-08-22'
 GROUP BY plant_id, work_center_id

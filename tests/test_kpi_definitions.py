@@ -8,6 +8,7 @@ from millrace.metrics import views
 from millrace.metrics.measure import UnknownName, measure, measure_at_grains
 from millrace.monitoring import alerts
 from millrace.plans.silver import clean
+from millrace.quality.coverage import coverage_report
 from millrace.reports import dashboard, delivery, planning, production, supply
 from millrace.risk.features import plant_day_conditions, shipment_facts, with_conditions
 from millrace.risk.predictions import PREDICTIONS_TABLE
@@ -22,6 +23,7 @@ from millrace.sources.schemas import (
     PLANT,
     PLANT_PNL,
     PRODUCT,
+    PRODUCTION_ORDERS,
     SHIPMENTS,
 )
 from tests.compare import assert_rows, assert_same
@@ -181,3 +183,48 @@ def test_unbuilt_hours_are_carried_forward_and_spare_capacity_is_lost(live):
     plan = planning.constrained_build_plan(live(feed(PLANNER_FORECASTS, *lines)))
     hours = [tuple(day) for day in plan.orderBy("date").select("built_hrs", "carried_hrs").take(9)]
     assert hours == [(1.0, 0.0), (10.0, 5.1), (0.0, 5.3), (4.0, 1.3), (4.31, 0.0)]
+
+
+def test_a_filler_capacity_neither_fails_the_plan_nor_blurs_later_days(live):
+    days = [(1.0, 2.5), (1e17, 1.0), (1.0, 1.01)]
+    lines = [
+        {"date": DAY + timedelta(n), "capacity_hrs": capacity, "planned_hrs": planned}
+        for n, (capacity, planned) in enumerate(days)
+    ]
+    plan = planning.constrained_build_plan(live(feed(PLANNER_FORECASTS, *lines)))
+    assert_rows(plan.select("built_hrs", "carried_hrs"), [(1.0, 1.5), (2.5, 0.0), (1.0, 0.01)])
+
+
+def test_a_stop_of_unknown_length_is_counted_but_not_averaged(live):
+    stretches = [("down", 60), ("down", None), ("down", -5)]
+    stretches += [("running", 90), (None, 30), ("idle", -7)]
+    events = [{"state": state, "duration_min": minutes} for state, minutes in stretches]
+    steady = {"work_center_id": "steady", "state": "running", "duration_min": 480}
+    report = production.line_reliability(live(feed(MACHINE_EVENTS, *events, steady)), DAY)
+    assert_rows(report, [("P1", None, 3, 40.0, 60.0), ("P1", "steady", 0, None, None)])
+
+
+def test_a_surplus_receipt_does_not_hide_a_short_one(live):
+    cases = [(100, 150, 2), (100, 50, 4), (100, None, 6), (-10, 5, None), (10, -1, None)]
+    receipts = [dict(zip(("asn_qty", "received_qty", "lead_time_days"), case)) for case in cases]
+    report = supply.supplier_fill_rate(live(feed(MATERIAL_AVAILABILITY, *receipts)))
+    assert_rows(report, [(None, DAY.replace(day=1), None, 5, 1, 75.0, 4.0, 2.0)])
+
+
+def test_forecast_errors_cancel_in_the_bias_only(live):
+    plans = [{"product_id": p, "demand_qty": n} for p, n in [("a", 130), ("b", 80), ("b", None)]]
+    orders = [{"product_id": p, "order_qty": n} for p, n in [("a", 100), ("b", 110), ("b", -10)]]
+    returned = {"plant_id": "P2", "order_qty": -5}
+    tables = live(feed(PLANNER_FORECASTS, *plans) | feed(PRODUCTION_ORDERS, *orders, returned))
+    month = DAY.replace(day=1)
+    expected = [("P1", month, 210, 200, 25.0, 5.0), ("P2", month, 0, -5, None, None)]
+    assert_rows(planning.forecast_accuracy(tables, DAY + timedelta(30)), expected)
+    assert planning.forecast_accuracy(tables, DAY).isEmpty()
+
+
+def test_a_missed_load_shows_even_if_late_rows_fill_its_day(live):
+    missed = load(1)["_ingested_at"].date()
+    tables = live(feed(SHIPMENTS, {"date": missed, **load(2)}, {"date": None, **load(2)}))
+    days = coverage_report(tables).where("shipments + loaded_shipments > 0")
+    expected = [(missed, 1, 0), (missed + timedelta(1), 0, 2)]
+    assert_rows(days.select("date", "shipments", "loaded_shipments"), expected)
