@@ -28,7 +28,7 @@ def _threshold(text: str) -> tuple[str, float]:
 
 # How each parameter of a command is given on the command line.
 _POSITIONAL = {
-    "feed": {"choices": _FEEDS, "help": "the feed to keep current"},
+    "feed": {"choices": _FEEDS, "help": "the feed to work on"},
     "name": {"choices": REPORTS, "metavar": "REPORT", "help": "one of: %(choices)s"},
 }
 _OPTIONS = {
@@ -43,6 +43,12 @@ _OPTIONS = {
     "threshold": {"type": _threshold, "action": "append", "default": [], "metavar": "KPI=VALUE"},
     "model_version": {"default": "1", "help": "recorded with the run and every prediction"},
     "model_from": {"metavar": "DATABASE", "help": "also score with that database's latest model"},
+    "model_location": {"metavar": "FOLDER", "help": "where that database is, without a metastore"},
+    "month": {"type": date.fromisoformat, "action": "append", "required": True, "metavar": "DAY"},
+    "limit": {"type": int, "help": "the length of a ranking"},
+    "below": {"type": float, "help": "the threshold of a list of breaches, in percent"},
+    "max_lead_days": {"type": float, "help": "the longest acceptable mean lead time"},
+    "min_availability": {"type": float, "help": "the lowest acceptable availability, from 0 to 1"},
     "scenarios": {"required": True, "metavar": "PATH"},
     "every": {"metavar": "INTERVAL", "help": "such as '5 minutes'; default: catch up and stop"},
 }

@@ -1,27 +1,30 @@
 """What the commands of the command line do. ``cli`` makes options out of their parameters."""
 
 import inspect
-from datetime import date, datetime, time, timezone
+from datetime import date, datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.functions.dates import start_of
 from millrace.metrics import publish
-from millrace.monitoring import alerts, outcomes, profiles
+from millrace.monitoring import alerts, outcomes, prediction_drift, profiles
 from millrace.monitoring.queries import category_drift, numeric_drift
 from millrace.operators.combine import stack
 from millrace.plans import gold, medallion
 from millrace.plans.daily import run_daily, table_inventory
 from millrace.plans.dictionary import document_tables, read_dictionary
+from millrace.plans.history import store_history
 from millrace.plans.live import LiveTables
 from millrace.quality import coverage, lineage, orphans, violations
 from millrace.reports import dashboard, delivery, executive, finance, planning, production, supply
 from millrace.risk import jobs
-from millrace.risk.features import plant_day_conditions
+from millrace.risk.features import CONDITION_FEEDS
+from millrace.risk.queries import delivery_risk_backtest, delivery_risk_drivers
 from millrace.risk.what_if import score_scenarios
-from millrace.scratch import materialize
 from millrace.sources import ingest
 from millrace.sources.feed_folder import FeedFolder
-from millrace.sources.schemas import SHIPMENTS, Feed
+from millrace.sources.schemas import SHIPMENTS, Feed, Tables
 from millrace.sources.warehouse import Warehouse
 from millrace.streaming import upkeep
 from millrace.streaming.loads import apply_new_loads
@@ -74,6 +77,10 @@ REPORTS = {
         profiles.weekly_profiles,
         outcomes.monthly_outcomes,
     )
+} | {
+    "margin_breaches": partial(alerts.breaches, alert=alerts.LOW_MARGIN),
+    "on_time_breaches": partial(alerts.breaches, alert=alerts.LATE_DELIVERY),
+    "oee_breaches": partial(alerts.breaches, alert=alerts.LOW_OEE),
 }
 
 
@@ -99,8 +106,7 @@ def load_masters(feeds: FeedFolder, warehouse: Warehouse) -> DataFrame:
 
 def refresh(warehouse: Warehouse, feeds: FeedFolder | None = None) -> DataFrame:
     """Rebuild the clean and KPI tables from a feed folder, or else from the stored raw tables."""
-    source = feeds or warehouse
-    return medallion.row_accounts(warehouse.spark, source, medallion.refresh(source, warehouse))
+    return medallion.refresh_with_accounts(feeds or warehouse, warehouse)
 
 
 def rebuild_kpis(warehouse: Warehouse) -> DataFrame:
@@ -109,6 +115,11 @@ def rebuild_kpis(warehouse: Warehouse) -> DataFrame:
     return medallion.monthly_kpi_summary(warehouse)
 
 
+def keep_history(feed: Feed, warehouse: Warehouse, feeds: FeedFolder | None = None) -> DataFrame:
+    """Store every state that a feed's records went through, with when it held."""
+    return store_history(feed, feeds or warehouse, warehouse)
+
+
 def quarantine(warehouse: Warehouse, feeds: FeedFolder | None = None) -> DataFrame:
     """Set the dropped records aside and list every broken rule."""
     return violations.quarantine_and_list(feeds or warehouse, warehouse)
@@ -120,6 +131,26 @@ def score_risk(warehouse: Warehouse, model_version: str) -> DataFrame:
     return warehouse[jobs.RUNS_TABLE].orderBy("trained_at").drop("feature_list", "model_folder")
 
 
+def backtest_risk(feeds: FeedFolder, month: list[date]) -> DataFrame:
+    """Retrain the risk model as of the start of some months, and measure it on each."""
+    return delivery_risk_backtest(feeds.spark, feeds.path, month)
+
+
+def explain_risk(feeds: FeedFolder) -> DataFrame:
+    """Rank the risk model's inputs by how much its held-out ROC AUC depends on each."""
+    return delivery_risk_drivers(feeds.spark, feeds.path)
+
+
+def keep_predictions(warehouse: Warehouse, as_of: date) -> None:
+    """Keep the current predictions as the day's snapshot."""
+    prediction_drift.keep_snapshot(warehouse, warehouse, as_of.isoformat())
+
+
+def compare_predictions(warehouse: Warehouse, since: date, as_of: date) -> DataFrame:
+    """Store how the predictions have shifted between the snapshots of two days."""
+    return prediction_drift.store_drift(warehouse, since.isoformat(), as_of.isoformat())
+
+
 def what_if(warehouse: Warehouse, scenarios: str) -> DataFrame:
     """Score a Parquet table of scenarios with the latest model."""
     return score_scenarios(jobs.latest_model(warehouse), warehouse.spark.read.parquet(scenarios))
@@ -137,8 +168,8 @@ def dictionary(warehouse: Warehouse) -> DataFrame:
 
 
 def profile(warehouse: Warehouse, as_of: date) -> DataFrame:
-    """Store the day's profile of the KPI tables and predictions."""
-    profiles.store_profiles(warehouse, as_of.isoformat())
+    """Store the day's profile of the KPI tables and predictions, and what has changed."""
+    profiles.profile_and_compare(warehouse, as_of.isoformat())
     return profiles.stored_profile(warehouse, as_of.isoformat())
 
 
@@ -157,9 +188,8 @@ def estimate_profile(warehouse: Warehouse) -> DataFrame:
 
 def drift(feeds: FeedFolder, since: date) -> DataFrame:
     """Show how far the loads since a day have moved each column of the KPI tables."""
-    cutoff = datetime.combine(since, time.min, timezone.utc)
     reports = (numeric_drift, category_drift)
-    return stack(compare(feeds.spark, feeds.path, cutoff) for compare in reports)
+    return stack(compare(feeds.spark, feeds.path, start_of(since)) for compare in reports)
 
 
 def check_alerts(
@@ -187,15 +217,25 @@ def merge_loads(feed: Feed, feeds: FeedFolder, warehouse: Warehouse) -> None:
 
 
 def stream(
-    feed: Feed, feeds: FeedFolder, warehouse: Warehouse, every: str | None, model_from: str | None
+    feed: Feed,
+    feeds: FeedFolder,
+    warehouse: Warehouse,
+    every: str | None,
+    model_from: str | None,
+    model_location: str | None,
 ) -> None:
     """Keep a feed's clean table, KPI tables and open alerts current from its arriving files."""
     followers = _followers(feed, feeds, warehouse)
     if model_from:
         if feed is not SHIPMENTS:
             raise SystemExit("Only shipments can be scored")
-        trained = Warehouse(warehouse.spark, model_from)
-        conditions = materialize(plant_day_conditions(trained))
+        trained = Warehouse(warehouse.spark, model_from, model_location)
+        if jobs.RUNS_TABLE not in trained:
+            raise SystemExit(f"Database {model_from} has no model; is --model-location missing?")
+
+        def conditions() -> Tables:
+            return {each.silver: trained.latest(each.silver) for each in CONDITION_FEEDS}
+
         followers.append(upkeep.risk_follower(jobs.latest_model(trained), conditions, warehouse))
     start_stream(feed, feeds, warehouse, followers, every).awaitTermination()
 
@@ -208,6 +248,10 @@ def report(
     end: date | None,
     plant: str | None,
     program: str,
+    limit: int | None,
+    below: float | None,
+    max_lead_days: float | None,
+    min_availability: float | None,
     warehouse: Warehouse | None = None,
     feeds: FeedFolder | None = None,
 ) -> DataFrame:
@@ -215,9 +259,18 @@ def report(
     if (warehouse is None) == (feeds is None):
         raise SystemExit("Give either --database or --feeds")
     options = {"as_of": as_of, "start": start, "end": end, "plant": plant, "program": program}
+    overrides = {
+        "limit": limit,
+        "threshold": below,
+        "max_lead_days": max_lead_days,
+        "min_availability": min_availability,
+    }
+    overrides = {key: value for key, value in overrides.items() if value is not None}
     accepted = inspect.signature(REPORTS[name]).parameters
-    tables = warehouse or LiveTables(spark, feeds.path)
-    return REPORTS[name](tables, **{key: options[key] for key in accepted if key in options})
+    if unknown := overrides.keys() - accepted.keys():
+        raise SystemExit(f"The report {name} has no {' or '.join(sorted(unknown))}")
+    arguments = {key: options[key] for key in accepted if key in options} | overrides
+    return REPORTS[name](warehouse or LiveTables(spark, feeds.path), **arguments)
 
 
 COMMANDS = (
@@ -226,8 +279,13 @@ COMMANDS = (
     load_masters,
     refresh,
     rebuild_kpis,
+    keep_history,
     quarantine,
     score_risk,
+    backtest_risk,
+    explain_risk,
+    keep_predictions,
+    compare_predictions,
     what_if,
     publish_views,
     dictionary,

@@ -34,8 +34,11 @@ def test_the_daily_job_can_be_run_command_by_command(run, odd_dir, tmp_path):
         f"load-masters {feeds} {database}": "silver_dim_plant",
         f"refresh {database}": "superseded_rows",
         f"rebuild-kpis {database}": "kpi_mean",
+        f"keep-history production_orders {database}": "valid_from",
         f"quarantine {database}": "valid_date",
         f"score-risk {database} --model-version 7": "_v7",
+        f"keep-predictions {database} {day}": "",
+        f"compare-predictions {database} {day} --since 2025-11-20": "baseline_mean",
         f"what-if {database} --scenarios {tmp_path}/scenarios.parquet": " risk",
         f"publish-views {database}": "High-risk count",
         f"dictionary {database}": "Plant's id",
@@ -46,18 +49,27 @@ def test_the_daily_job_can_be_run_command_by_command(run, odd_dir, tmp_path):
         f"check-alerts {database} {day} --threshold oee=99.5": "99.5",
         f"refresh-dashboard {database} {day}": "oee_trend",
         f"report filtered_oee {database} {day} --plant PL10": "PL10",
+        f"report oee_breaches {database} {day} --below 101": "WO10",
     }.items():
         assert expected in run(line), line
 
     live = f"--database scored_live --location {tmp_path}/live"
-    run(f"stream shipments {feeds} {live} --model-from by_hand")
+    # Under a name that this session has never seen, as in a new one without a metastore.
+    with pytest.raises(SystemExit, match="--model-location"):
+        run(f"stream shipments {feeds} {live} --model-from nowhere")
+    run(f"stream shipments {feeds} {live} --model-from unseen --model-location {tmp_path}/db")
     run(f"load-masters {feeds} {live}")
     assert "PL10" in run(f"report delivery_risk_by_plant {live} {day}")
 
 
 def test_a_report_runs_on_raw_feeds_and_writes_its_result(run, odd_dir, tmp_path):
-    run(f"report top_plants_oee --feeds {odd_dir} --as-of 2025-11-20 --output {tmp_path}/top")
+    report = f"report top_plants_oee --feeds {odd_dir} --as-of 2025-11-20"
+    run(f"{report} --output {tmp_path}/top")
     assert pq.read_table(tmp_path / "top").num_rows == 3
+    run(f"{report} --limit 2 --output {tmp_path}/2")
+    assert pq.read_table(tmp_path / "2").num_rows == 2
+    with pytest.raises(SystemExit, match="no max_lead_days"):
+        run(f"{report} --max-lead-days 3")
     with pytest.raises(SystemExit, match="either"):
         run("report top_plants_oee")
 
