@@ -54,7 +54,9 @@ def repeated_hashes(
     span = 1
     while span * fan_out < buckets:
         span *= fan_out
-    packs = map_rows(texts, partial(_scan, extract, buckets, span), _PACKS)
+    # What a task sends where depends on the order of its rows, and a retry must send the same.
+    in_order = texts.sortWithinPartitions("id", "text")
+    packs = map_rows(in_order, partial(_scan, extract, buckets, span), _PACKS)
     while span > 1:
         span //= fan_out
         packs = _refined(packs, buckets, span)
@@ -80,7 +82,8 @@ def _refined(packs: DataFrame, buckets: int, span: int) -> DataFrame:
     def deal_again(group: pa.Table) -> pa.Table:
         if _known_to_repeat(group):
             return group
-        dealt = _deal(_unpacked(group), buckets, span)
+        in_order = group.sort_by([(name, "ascending") for name in _Entries._fields])
+        dealt = _deal(_unpacked(in_order), buckets, span)
         return pa.Table.from_batches(to_batches(dealt, group.schema), group.schema)
 
     return packs.groupBy("bucket").applyInArrow(deal_again, _PACKS)
