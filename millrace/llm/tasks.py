@@ -55,7 +55,9 @@ def ship_library(spark: SparkSession) -> None:
         # A package that was imported from an archive came through --py-files already.
         if context.applicationId in _shipped_to or not package.is_dir():
             return
-        archive = Path(tempfile.mkdtemp(dir=SparkFiles.getRootDirectory()), f"{package.name}.zip")
+        # Spark serves the file from here, and removes its own folder when the application ends.
+        folder = Path(tempfile.mkdtemp(prefix=package.name, dir=SparkFiles.getRootDirectory()))
+        archive = folder / f"{folder.name}.zip"
         with zipfile.ZipFile(archive, "w") as bundle:
             for module in package.rglob("*.py"):
                 bundle.writestr(str(module.relative_to(package.parent)), module.read_bytes())
