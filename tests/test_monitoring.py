@@ -127,9 +127,7 @@ def test_drift_of_predictions_worked_out_by_hand(spark, warehouse):
         rows = literal_rows(spark, scores, "plant_id string, probability double").selectExpr(
             "*",
             "bigint(probability >= 0.5) AS prediction",
-            *(
-                f"'x' AS {other}" for other in ("shipment_id", "customer_id", "date", "model_version")
-            ),
+            *(f"'x' AS {n}" for n in ("shipment_id", "customer_id", "date", "model_version")),
         )
         keep_snapshot({PREDICTIONS_TABLE: rows}, warehouse, name)
     assert {row.psi for row in store_drift(warehouse, "empty", "b").collect()} == {None}
