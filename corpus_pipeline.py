@@ -72,7 +72,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, each reading the last one's result from Parquet."""
+    """Apply the stages to the folder's documents, with Parquet files between them."""
     docs = queries.table(spark, sf_dir, "documents")
     with scratch.temporary_folder(spark) as between_stages:
         for _, stage in STAGES[:-1]:
