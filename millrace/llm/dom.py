@@ -42,6 +42,8 @@ _FURNITURE_WORDS = frozenset(
 )
 
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Classes that say what an element has or is about, not what it is.
+_QUALIFIER = re.compile(r"(?<!\S)(?:has|with|no|tag|category)-\S*")
 _SERIAL = re.compile(r"[-_]\d+")
 _MAX_DEPTH = 100
 
@@ -154,7 +156,8 @@ def _describe(tag: str, classes: str = "", name: str = "", role: str = "") -> tu
     """An element's label for matching, and whether it is marked as furniture or as the article."""
     label = ".".join([tag, *_SERIAL.sub("", classes or name).split()[:1]])
     # A heading's id is usually made from its own words.
-    words = _WORDS.findall(f"{classes} {role} {'' if tag in HEADINGS else name}")
+    marks = [_QUALIFIER.sub("", classes), role, "" if tag in HEADINGS else name]
+    words = _WORDS.findall(" ".join(marks))
     is_furniture = tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(map(str.lower, words))
     return label, is_furniture and tag != "main", tag in ("article", "main") or role == "main"
 

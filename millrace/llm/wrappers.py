@@ -74,8 +74,8 @@ class WrapperInduction:
         """Per row: id, address, ``text`` and ``n_chars``. Blocks are joined in order by one space.
 
         Null or empty html, or a page of furniture alone, gives an empty text. Pages without a host
-        are treated as one host. Ids are passed on as they are, null or repeated. Pages of any length
-        are read whole, and an empty table gives no rows.
+        are treated as one host. Ids are passed on as they are, null or repeated. Pages of any
+        length are read whole, and an empty table gives no rows.
         """
         given = pages.select(
             F.col(quoted(id_column)).alias("id"),
@@ -186,7 +186,7 @@ class WrapperInduction:
                 "repeats": f"""avg(pages) >= {self.slot_repeats}
                                AND sum(pages) >= {_RAREST_TEMPLATE_SLOT} * max(host_pages)""",
                 "constants": f"collect_list(value) FILTER (WHERE {constant})",
-                "mostly_constant": f"2 * sum(if({constant}, pages * chars, 0)) > sum(pages * chars)",
+                "mostly_constant": f"sum(if({constant}, 1, -1) * pages * chars) > 0",
             },
         )
         hosts = aggregate(
@@ -226,7 +226,7 @@ def _holds(node: Node, tag: str) -> bool:
 
 
 def _encloses_article(node: Node, page_chars: int) -> bool:
-    """Some sites put the whole page into a form, or into a class such as ``with-sidebar``."""
+    """Some sites put the whole page into a form, or into a class such as ``sidebar-left``."""
     return _holds(node, "main") or (
         node.tag != "header"
         and _holds(node, "h1")

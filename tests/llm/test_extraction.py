@@ -18,11 +18,13 @@ MARKED_UP = {
     "just  text &amp; no\ntags &#x1F600;": "just text & no tags \U0001f600",
     "<nav><a href=/>Home</a></nav><footer>Imprint</footer>": "",
     """<title>T</title><header><h1>Site</h1></header><div class="cookie-notice">Accept</div>
-    <div class="with-sidebar"><main><article><header><h1><a href=/>Head</a></h1></header>
+    <div class="sidebar-left"><main><article><header><h1><a href=/>Head</a></h1></header>
     <p>One <b>bo</b>ld<script>x = "</p>"</script>.<span class="ad">Buy</span><p><a href=/>Two</a>
     <form><label>Mail</label><button>Send</button></form><ul><li>Three<li>four</ul>
     <ul><li><a href=/>Older story</a></ul><section id="comments"><article>First!</article></section>
-    </article></main><aside><article>Teaser</article></aside></div>""": "Head One bold. Two Three four",
+    </article></main><aside><article>Teaser</article></aside>
+    </div>""": "Head One bold. Two Three four",
+    '<div class="post tag-social has-comments"><p>Kept</div><div id="ad_3">Not</div>': "Kept",
     "<form><h1>All</h1><table><tr><td>in<td>a<tr><td>form</table></form>": "All in a form",
     "<div>deep " * 3000: " ".join(["deep"] * 3000),
     "<article>" + "<h2>part</h2><p>long text" * 20_000: " ".join(["part long text"] * 20_000),
