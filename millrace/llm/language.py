@@ -8,7 +8,7 @@ its top-level domain, and those towards all others. No text votes on its own pri
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -55,7 +55,7 @@ class LanguageId:
 
     The reliabilities are the chances that a declared language or a country suffix is right, if it
     names a language of the model at all. Each level of the host hierarchy takes in the one above it
-    with the weight of ``smoothing`` texts.
+    with the weight of ``smoothing`` texts. ``accepted`` defaults to all trained languages.
     """
 
     model: TrigramModel
@@ -63,6 +63,7 @@ class LanguageId:
     suffix_reliability: float = 0.7
     smoothing: float = 5.0
     min_confidence: float = 0.5
+    accepted: Collection[str] | None = None
 
     def identify(
         self,
@@ -74,8 +75,8 @@ class LanguageId:
     ) -> DataFrame:
         """Per row: its ids, ``language``, ``confidence``, ``text_language`` and ``kept``.
 
-        ``text_language`` is what the text alone says. A row is ``kept`` if its language is not
-        ``und`` and has a posterior of at least ``min_confidence``. A null or empty text, or one
+        ``text_language`` is what the text alone says. A row is ``kept`` if its language is
+        accepted and has a posterior of at least ``min_confidence``. A null or empty text, or one
         without letters, is ``und`` with confidence 0. Texts of any length are read whole.
 
         Rows without a host share one, and a null declaration is no evidence. Ids are passed on as
@@ -122,11 +123,12 @@ class LanguageId:
             "coalesce(1 / aggregate(score, 0D, (sum, s) -> sum + exp(s - best)), 0) AS confidence",
             f"{likeliest('likelihood')} AS text_language",
         )
-        kept = f"language != '{UNDETERMINED}' AND confidence >= {self.min_confidence} AS kept"
-        return decided.selectExpr("ids.*", "language", "confidence", "text_language", kept)
+        wanted = self.model.languages[:-1] if self.accepted is None else self.accepted
+        kept = F.col("language").isin(list(wanted)) & (F.col("confidence") >= self.min_confidence)
+        return decided.select("ids.*", *decided.columns[1:], kept.alias("kept"))
 
     def _scored(self, docs: DataFrame) -> DataFrame:
-        """Replace each text by its log-``likelihood``s and its ``vote``, which adds up to 1 or 0."""
+        """Replace each text by its log-``likelihood`` and ``vote``, which adds up to 1 or 0."""
         model = docs.sparkSession.sparkContext.broadcast(self.model)
 
         def score(rows: Rows) -> Rows:

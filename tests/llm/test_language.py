@@ -21,8 +21,8 @@ def model(spark) -> TrigramModel:
     return TrigramModel.fit(table(spark, examples, "text string, lang string"))
 
 
-def identify(spark, model, rows) -> dict:
-    found = LanguageId(model).identify(
+def identify(spark, model, rows, **settings) -> dict:
+    found = LanguageId(model, **settings).identify(
         table(spark, rows, SCHEMA), host_column="site", declared_column="claim"
     )
     return {row.doc_id: row for row in found.collect()}
@@ -64,6 +64,12 @@ def test_texts_without_a_known_language_are_rejected_and_long_ones_read_whole(sp
     assert found[0].confidence == 0
 
 
+def test_only_accepted_languages_are_kept_and_only_if_certain(spark, model):
+    rows = [(n, text, f"host{n}", None) for n, text in enumerate([GERMAN, FRENCH, EITHER])]
+    found = identify(spark, model, rows, accepted={"de"}, min_confidence=0.9)
+    assert [found[n].kept for n in range(3)] == [True, False, False]
+
+
 def test_empty_tables(spark, model):
     assert identify(spark, model, []) == {}
     untrained = TrigramModel.fit(table(spark, [], "text string, lang string"))
