@@ -58,7 +58,7 @@ class CaptureIndex:
     def build(self, captures: DataFrame, lines_per_block: int = 3000) -> "CaptureIndex":
         """Index the captures that writing archives returned. The folder must hold no index yet.
 
-        One key's captures may fill any number of blocks and shards. No captures give an empty index.
+        One key may fill any number of blocks and shards. No captures give an empty index.
         """
         with workspace(self.spark) as store:
             lines = store(map_rows(captures.select("timestamp", *_FIELDS), _lines, "line string"))
@@ -66,7 +66,9 @@ class CaptureIndex:
             map_rows(lines.orderBy("line"), write, _SHARDS).write.parquet(f"{self.folder}/shards")
         return self
 
-    def look_up(self, wanted: DataFrame, url_column: str = "url", prefix: bool = False) -> DataFrame:
+    def look_up(
+        self, wanted: DataFrame, url_column: str = "url", prefix: bool = False
+    ) -> DataFrame:
         """The captures with the key of a wanted address, or with ``prefix`` all that begin with it.
 
         A key is looked up once, however many addresses have it. A null address finds the captures

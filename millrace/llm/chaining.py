@@ -5,6 +5,7 @@ aligned: its gaps by edit distance, its ends by extending them for as long as th
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +17,7 @@ _WORDS_TO_RESUME = 3
 
 
 class Match(NamedTuple):
-    """``length`` equal words, from ``start`` in the text and from ``source_start`` in its source."""
+    """``length`` equal words, from ``start`` in the text and ``source_start`` in its source."""
 
     start: int
     source_start: int
@@ -48,7 +49,9 @@ def merge_seeds(starts: np.ndarray, source_starts: np.ndarray, seed_words: int)
     breaks = (np.diff(starts - source_starts) != 0) | (np.diff(starts) > seed_words)
     first = np.flatnonzero(np.concatenate([[True], breaks]))
     lengths = starts[np.append(first[1:], len(starts)) - 1] - starts[first] + seed_words
-    return sorted(map(Match, starts[first].tolist(), source_starts[first].tolist(), lengths.tolist()))
+    return sorted(
+        map(Match, starts[first].tolist(), source_starts[first].tolist(), lengths.tolist())
+    )
 
 
 def chains(matches: Sequence[Match]) -> list[list[Match]]:
@@ -65,7 +68,8 @@ def chains(matches: Sequence[Match]) -> list[list[Match]]:
     for match, limit in zip(matches, limits):
         while (done := matches[unfinished[-1]]).end <= match.start:
             number = unfinished.pop()
-            tree.enter(cells[number], scores[number] + _GAP_COST * (done.end + done.source_end), number)
+            credit = scores[number] + _GAP_COST * (done.end + done.source_end)
+            tree.enter(cells[number], credit, number)
         best, before = tree.best_below(limit)
         gain = best - _GAP_COST * (match.start + match.source_start)
         scores.append(match.length + max(gain, 0))
@@ -95,10 +99,7 @@ def align(
     A part that falls short is cut at its worst gap, so an exact stretch is never lost to noise.
     """
     matches = _extended(words, source, chain, max_gap)
-    gaps = [
-        edit_distance(words[one.end : other.start], source[one.source_end : other.source_start])
-        for one, other in zip(matches, matches[1:])
-    ]
+    gaps = [edit_distance(*_between(words, source, *pair)) for pair in pairwise(matches)]
     parts = [(0, len(matches) - 1)] if matches else []
     while parts:
         low, high = parts.pop()
@@ -155,18 +156,23 @@ def _extended(
     ]
     found = [Match(0, 0, 0)]
     for match, following in zip(true, [*true[1:], Match(len(words), len(source), 0)]):
-        behind = words[found[-1].end : match.start], source[found[-1].source_end : match.source_start]
-        for back in reversed(_walk(behind[0][::-1], behind[1][::-1], max_gap)):
+        behind = (text[::-1] for text in _between(words, source, found[-1], match))
+        for back in reversed(_walk(*behind, max_gap)):
             found.append(
                 Match(match.start - back.end, match.source_start - back.source_end, back.length)
             )
         found.append(match)
-        ahead = words[match.end : following.start], source[match.source_end : following.source_start]
-        for on in _walk(*ahead, max_gap):
+        for on in _walk(*_between(words, source, match, following), max_gap):
             found.append(Match(match.end + on.start, match.source_end + on.source_start, on.length))
     return found[1:]
 
 
+def _between(
+    words: np.ndarray, source: np.ndarray, one: Match, other: Match
+) -> tuple[np.ndarray, np.ndarray]:
+    return words[one.end : other.start], source[one.source_end : other.source_start]
+
+
 def _walk(words: np.ndarray, source: np.ndarray, max_gap: int) -> list[Match]:
     """Follow two texts from their starts, after each edit resuming at the nearest agreement."""
     found, skip = [Match(0, 0, 0)], (0, 0)

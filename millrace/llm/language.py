@@ -142,7 +142,9 @@ class LanguageId:
                     yield *about, likelihood, odds / odds.sum()
 
         about = docs.drop("text").schema.toNullable().toDDL()
-        return stored(map_rows(docs, score, f"{about}, likelihood array<double>, vote array<double>"))
+        return stored(
+            map_rows(docs, score, f"{about}, likelihood array<double>, vote array<double>")
+        )
 
     def _hosts(self, scored: DataFrame) -> DataFrame:
         """Per host: the sum of its votes, and the prior that everything outside it gives it."""

@@ -1,8 +1,8 @@
 """How likely a text is in each language, by naive Bayes over hashed byte trigrams."""
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -61,7 +61,9 @@ class TrigramModel:
             number = F.array_position(F.lit(languages), F.col("language")).cast("int") - 1
             size = F.lit([sizes[language] for language in languages])[number]
             drawn = examples.where(F.pmod(F.xxhash64("text"), size) < examples_per_language)
-            partial = map_rows(drawn.select(number, "text"), _count, "feature int, label int, n long")
+            partial = map_rows(
+                drawn.select(number, "text"), _count, "feature int, label int, n long"
+            )
             totals = aggregate(partial, ["feature", "label"], {"n": "sum(n)"}).toArrow()
             counts[totals["feature"].to_numpy(), totals["label"].to_numpy()] = totals["n"]
         counts[:, ~counts.any(axis=0)] = 1
@@ -83,9 +85,9 @@ class TrigramModel:
 def _trigrams(text: bytes) -> Iterator[np.ndarray]:
     """The hashed trigrams around each byte of a lower-cased letter, in bounded portions."""
     letters = f" {text.decode(errors='replace').lower()} ".encode().translate(_ONLY_LETTERS)
-    for portion in range(math.ceil((len(letters) - 2) / _BYTES_AT_ONCE)):
-        start = portion * _BYTES_AT_ONCE
-        codes = np.frombuffer(letters[start : start + _BYTES_AT_ONCE + 2], np.uint8).astype(np.uint32)
+    everything = np.frombuffer(letters, np.uint8)
+    for start in range(0, len(letters) - 2, _BYTES_AT_ONCE):
+        codes = everything[start : start + _BYTES_AT_ONCE + 2].astype(np.uint32)
         grams = (codes[:-2] << 16 | codes[1:-1] << 8 | codes[2:])[codes[1:-1] != _SPACE]
         yield grams * _FIBONACCI_HASH >> (32 - _FEATURE_BITS)
 
@@ -99,4 +101,4 @@ def _count(examples: Rows) -> Rows:
             np.add.at(counts[label], features, 1)
     for label, by_feature in counts.items():
         seen = np.flatnonzero(by_feature)
-        yield from ((feature, label, n) for feature, n in zip(seen.tolist(), by_feature[seen].tolist()))
+        yield from zip(seen.tolist(), repeat(label), by_feature[seen].tolist())

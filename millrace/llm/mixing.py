@@ -57,10 +57,10 @@ def mix(
     """Repeat each document a Poisson number of times, at its source's rate, in one random order.
 
     Rows keep their columns and gain ``copy`` (from 0), ``copies`` and ``shuffle_key``, by which the
-    result is sorted; input columns of those names are replaced. Draws are hashes of the seed, id and
-    text, so neither partitioning nor a retried task changes the mix. Null ids and texts hash like
-    any value, repeated rows each get the same number of copies, and a source without a rate gets
-    none. An empty table gives no rows.
+    result is sorted; input columns of those names are replaced. Draws are hashes of the seed, id
+    and text, so neither partitioning nor a retried task changes the mix. Null ids and texts hash
+    like any value, repeated rows each get the same number of copies, and a source without a rate
+    gets none. An empty table gives no rows.
     """
     identity = f"xxhash64({seed}L, {quoted(id_column)}, {quoted(text_column)})"
     drawn = docs.selectExpr(

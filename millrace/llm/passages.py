@@ -46,7 +46,7 @@ class PassageFinder:
         """One row per repeated passage, with the document that it comes from as ``source_doc_id``.
 
         ``start_word`` and ``end_word`` count from 0, the end excluded; ``source_start_word`` and
-        ``source_end_word`` likewise. ``n_words``, ``edits`` and ``identity`` describe the alignment.
+        ``source_end_word`` likewise. ``n_words``, ``edits`` and ``identity`` describe the match.
         Passages from different sources may overlap. The first holder of a passage gets no row for
         it, and repeats within one document do not count.
 
@@ -149,7 +149,7 @@ def cut_passages(
 
 
 def _shared_seeds(seeds: DataFrame) -> DataFrame:
-    """Per document and source, the positions of their seeds: at most as many as the document has."""
+    """Per document and source, where their seeds are: no more than the document has."""
     firsts = totals_to_join(seeds, ["hash"], {"first": "min(struct(id, position))"})
     anchors = (
         seeds.join(firsts, "hash")

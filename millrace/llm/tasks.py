@@ -22,7 +22,9 @@ _shipping = threading.Lock()
 _shipped_to: set[str] = set()
 
 
-def map_rows(rows: DataFrame, function: Callable[[Rows], Iterable[tuple]], schema: str) -> DataFrame:
+def map_rows(
+    rows: DataFrame, function: Callable[[Rows], Iterable[tuple]], schema: str
+) -> DataFrame:
     """Stream each partition through a generator of tuples, in Arrow batches both ways.
 
     Arrays of numbers arrive as read-only NumPy views, and may be returned as NumPy arrays.

@@ -48,7 +48,7 @@ def match(first: Shape, second: Shape) -> tuple[int, Alignment]:
 
 
 def merge(shape: Shape, skeleton: Shape, pairs: Alignment) -> Shape:
-    """The skeleton with the shape's unmatched nodes added, each after its nearest matched sibling."""
+    """The skeleton with the shape's unmatched nodes added, each after its last matched sibling."""
     children, taken = [], 0
     for position, child in enumerate(shape[1]):
         if position in pairs:

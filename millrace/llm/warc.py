@@ -180,10 +180,10 @@ def _parse(record: bytes) -> tuple:
         raise ValueError(f"Not a WARC record: {version[:40]!r}")
     pairs = (line.partition(":") for line in lines)
     fields = {name.lower(): value.strip(" \t") for name, _, value in pairs}
-    record_id, kind, length = fields["warc-record-id"], fields["warc-type"], fields["content-length"]
+    record_id, kind = fields["warc-record-id"], fields["warc-type"]
     digest, payload = fields.get("warc-payload-digest", "").removeprefix("sha1:"), None
     if kind == "response":
-        payload = rest[: int(length)].partition(_BLANK_LINE)[2]
+        payload = rest[: int(fields["content-length"])].partition(_BLANK_LINE)[2]
         if digest and digest != _digest(payload):
             raise ValueError(f"The payload of {record_id} does not match its digest")
     page_id = int(fields["page-id"]) if fields.get("page-id") else None

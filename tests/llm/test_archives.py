@@ -72,7 +72,9 @@ def test_archives_are_plain_warc_and_revisits_resolve_to_payloads(spark, tmp_pat
         warc.read_records(captures, folder).collect()
 
 
-def test_look_ups_find_hot_keys_and_sites_and_read_only_their_blocks(spark, tmp_path, like_a_cluster):
+def test_look_ups_find_hot_keys_and_sites_and_read_only_their_blocks(
+    spark, tmp_path, like_a_cluster
+):
     def address(n: int) -> str:
         return "http://hot.example/" if n % 3 == 0 else f"http://site{n % 7}.example/{n}"
 

@@ -21,7 +21,9 @@ def test_exactly_the_repeated_hashes_are_found(spark, like_a_cluster, expected_h
         return values, np.arange(len(values))
 
     dice = random.Random(1)
-    lists = [[7, *(dice.randrange(-900, 900) for _ in range(dice.randrange(30)))] for _ in range(60)]
+    lists = [
+        [7, *(dice.randrange(-900, 900) for _ in range(dice.randrange(30)))] for _ in range(60)
+    ]
     seen = Counter(value for values in lists for value in values)
     rows = [(n, " ".join(map(str, values))) for n, values in enumerate([*lists, []])]
     texts = texts_by_id(documents(spark, rows), "doc_id", "text")
@@ -39,7 +41,9 @@ def test_a_long_path_and_a_star_become_components(spark, like_a_cluster):
     edges = [(max(pair), min(pair)) for pair in zip(path, path[1:])]
     edges += [(999, leaf) for leaf in range(500, 600)]
     roots = component_roots(literal_rows(spark, edges * 2, "id long, root long"), stored)
-    assert_rows(roots, [(n, 0) for n in range(1, 200)] + [(n, 500) for n in [*range(501, 600), 999]])
+    assert_rows(
+        roots, [(n, 0) for n in range(1, 200)] + [(n, 500) for n in [*range(501, 600), 999]]
+    )
 
 
 def test_tiles_meet_every_pair_once_and_stay_small(spark):
@@ -47,6 +51,8 @@ def test_tiles_meet_every_pair_once_and_stay_small(spark):
         assert len(left) <= 25 and len(right) <= 25
         return np.ones((len(left), len(right)), bool)
 
-    members = spark.range(100).selectExpr("'hot' AS group", "id", "id >= 60 AS visitor", "1 AS cost")
+    members = spark.range(100).selectExpr(
+        "'hot' AS group", "id", "id >= 60 AS visitor", "1 AS cost"
+    )
     links = compare_in_tiles(members, members.selectExpr("id", "1L AS copies"), all_linked, 10)
     assert_rows(links.groupBy("id").sum("links"), [(n, 99 if n < 60 else 60) for n in range(100)])

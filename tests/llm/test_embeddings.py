@@ -49,7 +49,8 @@ def test_links_are_true_counted_once_and_nearly_all_found(spark, like_a_cluster)
     found = sorted(embedding_groups(given, chunk_vectors=40).collect())
     assert [row.vec_id for row in found] == list(close)
     for row in found:
-        assert row.n_links <= len(close[row.vec_id]) and roots[row.component_id] == roots[row.vec_id]
+        assert row.n_links <= len(close[row.vec_id])
+        assert roots[row.component_id] == roots[row.vec_id]
         assert row.kept == (row.vec_id == row.component_id)
     assert sum(row.n_links for row in found[1:100]) >= 95
     assert {(row.n_links, row.component_id) for row in found[399:]} == {(170, 0)}
@@ -57,7 +58,8 @@ def test_links_are_true_counted_once_and_nearly_all_found(spark, like_a_cluster)
 
 def test_vectors_without_a_direction_link_with_nothing(spark):
     alone = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
-    vectors = [[3.0, 4.0], [3e200, 4e200], [3e-200, 4e-200], [3.0, 4.0, 0.0], [-3.0, -4.0], *alone * 2]
+    vectors = [[3.0, 4.0], [3e200, 4e200], [3e-200, 4e-200], [3.0, 4.0, 0.0], [-3.0, -4.0]]
+    vectors += alone * 2
     rows = [*enumerate(vectors), (0, [3.0, 4.0]), (None, [3.0, 4.0])]
     expected = [(n, 2, 0, n == 0) if n < 3 else (n, 0, n, True) for n in range(len(vectors))]
     assert_rows(embedding_groups(table(spark, rows, SCHEMA)), expected)

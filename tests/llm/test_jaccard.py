@@ -34,7 +34,7 @@ def all_pairs(texts: dict[int, str | None], length: int = 5, percent: int = 75)
 
 def families(dice: random.Random) -> dict[int, str]:
     """A dense group, a text that drifts away, excerpts of a book, and strangers with one footer."""
-    base, drifting, book, footer = words(dice, 70), words(dice, 60), words(dice, 150), words(dice, 30)
+    base, drifting, book, footer = (words(dice, count) for count in (70, 60, 150, 30))
     texts = [edited(dice, base, dice.randrange(5)) for _ in range(90)]
     texts += [drifting := edited(dice, drifting, 1) for _ in range(60)]
     texts += [book[start : start + dice.randrange(25, 70)] for start in [*range(80), *range(40)]]
@@ -63,9 +63,15 @@ def test_other_shingles_and_thresholds_are_exact_too(spark):
 def test_odd_rows_and_the_threshold_itself(spark):
     dice = random.Random(5)
     seven, long = words(dice, 11), words(dice, 60_000)
-    texts = [None, "", " \t\n", "one", "ONE\n", "a b c d", "a b c d e", "É x", "é x", "a\xa0b", "a b"]
-    texts += [" ".join(seven), " ".join([*seven[1:], "six-of-eight"]), " ".join(seven[2:]), "no " * 99]
-    texts += [" ".join(long), " ".join(long[:50_000]), " ".join(long[:40_000] + words(dice, 20_000))]
+    texts = [
+        None, "", " \t\n", "one", "ONE\n", "a b c d", "a b c d e", "É x", "é x", "a\xa0b", "a b"
+    ]
+    texts += [
+        " ".join(seven), " ".join([*seven[1:], "six-of-eight"]), " ".join(seven[2:]), "no " * 99
+    ]
+    texts += [
+        " ".join(long), " ".join(long[:50_000]), " ".join(long[:40_000] + words(dice, 20_000))
+    ]
     texts = dict(enumerate(texts))
     rows = [*texts.items(), (3, "one"), (11, "a shorter text under the same id"), (None, "one")]
     assert_rows(JaccardJoin().groups(documents(spark, rows)), all_pairs(texts))
@@ -80,4 +86,6 @@ def test_an_empty_table_gives_no_rows(spark):
 def test_the_sample_equals_its_sql(spark, sample_dir):
     connection = duckdb.connect()
     connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
-    assert_same(queries.near_duplicates(spark, sample_dir), connection.sql(statements.NEAR_DUPLICATES))
+    assert_same(
+        queries.near_duplicates(spark, sample_dir), connection.sql(statements.NEAR_DUPLICATES)
+    )

@@ -17,7 +17,9 @@ GERMAN, FRENCH, EITHER = "zug und berg", "eau est joli", "taxi"
 
 @pytest.fixture(scope="module")
 def model(spark) -> TrigramModel:
-    examples = [(f"{GERMAN} {EITHER}", "de"), (f"{FRENCH} {EITHER}", "fr"), ("x", None), (None, "de")]
+    examples = [
+        (f"{GERMAN} {EITHER}", "de"), (f"{FRENCH} {EITHER}", "fr"), ("x", None), (None, "de")
+    ]
     return TrigramModel.fit(table(spark, examples, "text string, lang string"))
 
 
@@ -29,7 +31,8 @@ def identify(spark, model, rows, **settings) -> dict:
 
 
 def test_other_evidence_settles_an_open_text_but_not_a_clear_one(spark, model):
-    rows = [(None, GERMAN, "a.one.example", None)] * 30 + [(None, FRENCH, "a.two.example", None)] * 20
+    rows = [(None, GERMAN, "a.one.example", None)] * 30
+    rows += [(None, FRENCH, "a.two.example", None)] * 20
     cases = [
         ((EITHER, "a.one.example", None), "de"),
         ((EITHER, "a.two.example", None), "fr"),

@@ -20,9 +20,13 @@ def docs(spark):
 
 def test_rates_follow_from_weights_or_a_temperature(docs):
     named = repetition_rates(docs, {"web": 1, None: 3, "absent": 9}, epochs=2)
-    expected = [("web", 160_000, 0.25, 0.625), ("books", 30_000, 0.0, 0.0), (None, 10_000, 0.75, 30.0)]
+    expected = [
+        ("web", 160_000, 0.25, 0.625), ("books", 30_000, 0.0, 0.0), (None, 10_000, 0.75, 30.0)
+    ]
     assert_rows(named, expected)
-    tempered = dict(repetition_rates(docs, temperature=2).select("source", "target_share").collect())
+    tempered = dict(
+        repetition_rates(docs, temperature=2).select("source", "target_share").collect()
+    )
     assert tempered["web"] == pytest.approx(4 * tempered[None])
     with pytest.raises(ValueError):
         repetition_rates(docs, {"web": -1})

@@ -42,7 +42,9 @@ def test_the_best_chain_equals_a_search_of_all_predecessors():
 
     dice = random.Random(7)
     for _ in range(50):
-        spots = ((dice.randrange(150), dice.randrange(150), dice.randrange(1, 20)) for _ in range(40))
+        spots = (
+            (dice.randrange(150), dice.randrange(150), dice.randrange(1, 20)) for _ in range(40)
+        )
         matches = tuple(sorted(Match(*spot) for spot in spots))
         best, *others = chains(matches)
         score = sum(each.length for each in best) - sum(map(gap_cost, best, best[1:]))
@@ -53,7 +55,8 @@ def test_the_best_chain_equals_a_search_of_all_predecessors():
 def test_passages_have_exact_bounds_and_odd_rows_have_none(spark, like_a_cluster):
     dice = random.Random(8)
     fifty, story, long = words(dice, 50), words(dice, 200), words(dice, 80_000)
-    retold = story[:70] + ["changed"] + story[71:120] + story[123:160] + ["two", "more"] + story[160:]
+    retold = story[:70] + ["changed"] + story[71:120]
+    retold += story[123:160] + ["two", "more"] + story[160:]
     texts = {
         1: fifty + story,
         2: words(dice, 7) + fifty + words(dice, 30) + fifty,
@@ -70,7 +73,8 @@ def test_passages_have_exact_bounds_and_odd_rows_have_none(spark, like_a_cluster
     rows += [rows[3], (11, None), (12, ""), (None, rows[0][1])]
     docs = documents(spark, rows)
     passages = PassageFinder().find(docs)
-    expected = [(2, 1, 7, 57, 0, 0), (2, 1, 87, 137, 0, 0), (4, 1, 0, 199, 50, 6), (10, 9, 0, 70, 0, 0)]
+    expected = [(2, 1, 7, 57, 0, 0), (2, 1, 87, 137, 0, 0), (4, 1, 0, 199, 50, 6)]
+    expected += [(10, 9, 0, 70, 0, 0)]
     expected += [(5, 1, 0, 100, 150, 0), (5, 1, 140, 240, 50, 0), (7, 6, 0, 60, 79_940, 0)]
     assert_rows(passages.select(*SPANS), expected)
 

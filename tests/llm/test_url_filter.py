@@ -27,7 +27,9 @@ def test_mined_rules_equal_a_search_of_all_combinations(spark, like_a_cluster, c
             is_new = not any(set(shorter) < set(rule) for shorter in strong)
             if is_new and sum(labels) >= 18 and sum(labels) / len(labels) >= 0.8:
                 strong[rule] = sum(labels), sum(labels) / len(labels)
-    labelled = table(spark, [row[:2] for row in noisy] + [("http://casino.example", None)], LABELLED)
+    labelled = table(
+        spark, [row[:2] for row in noisy] + [("http://casino.example", None)], LABELLED
+    )
     rules = mine_rules(labelled, min_support=0.02, min_confidence=0.8)
     assert_rows(rules.drop("key"), [(list(rule), *figures) for rule, figures in strong.items()])
 
@@ -44,7 +46,9 @@ def test_the_longest_site_rule_decides_before_any_mined_one(spark):
     examples = [(f"http://x.org/spam/{many_tokens}", True)] * 5 + [("http://x.org/", False)] * 9
     rules = mine_rules(table(spark, [*examples, (None, True)], LABELLED))
     cases = {
-        "HTTP://Blog.Example.NET/en/spam?x#y": ("blog.example.net", "/en/spam", "example.net/en/", "allow"),
+        "HTTP://Blog.Example.NET/en/spam?x#y": (
+            "blog.example.net", "/en/spam", "example.net/en/", "allow"
+        ),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
         "http://badexample.net/en/": ("badexample.net", "/en/", "net/", "block"),
         "http://example.net?to=/en/": ("example.net", "", None, "allow"),
