@@ -58,7 +58,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep their partitions and row order, which Parquet would not."""
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(_shared_root(rows.sparkSession))
+        context.setCheckpointDir(new_folder(rows.sparkSession))
     return rows.checkpoint()
 
 
@@ -72,7 +72,7 @@ def clear_run(spark: SparkSession) -> None:
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
-        return root.rstrip("/")
+        return root.partition(f"/{_RUN_NAME}")[0].rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
     return _single_machine_root()
