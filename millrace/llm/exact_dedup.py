@@ -125,7 +125,9 @@ class ExactDedup:
         hashed = self._texts(source).selectExpr(
             "id", "locator", "length(text) AS chars", f"sha2({_normalized('text')}, 256) AS sha256"
         )
-        return hashed.selectExpr("*", f"unhex(left(sha256, {2 * self.digest_bytes})) AS digest")
+        # If a join key could be null, Spark would hash every text once more to filter on it.
+        digest = f"coalesce(unhex(left(sha256, {2 * self.digest_bytes})), X'')"
+        return hashed.selectExpr("*", f"{digest} AS digest")
 
     def _log_arrivals(self, touched: DataFrame, _batch: int) -> None:
         """Log a batch's rows. ``variant`` is empty unless the bytes differ from the first ones."""
