@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from millrace import files
 from millrace.functions.names import quoted
-from millrace.llm.steps import WRITE_SETTINGS, workspace
+from millrace.llm.steps import WRITE_SETTINGS, totals_to_join, workspace
 from millrace.operators.combine import aggregate
 from millrace.session import configured, literal_rows
 
@@ -81,7 +81,7 @@ class ExactDedup:
         return self.decisions()
 
     def decisions(self) -> DataFrame:
-        """Per row taken in: id, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``, ``first_id``.
+        """Per row: id, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``, ``first_id``.
 
         Of equal texts, the one with the most code points as given is kept, then the smallest id,
         null last. Exactly one row of a group is ``kept``, even among repeated rows. A longer copy
@@ -100,7 +100,7 @@ class ExactDedup:
             arrivals = literal_rows(self.spark, [], schema)
         group = ["first_locator", "variant"]
         figures = {"size": "count(*)", "best": "min(struct(-chars, id IS NULL, id, locator))"}
-        return arrivals.join(aggregate(arrivals, group, figures), group).selectExpr(
+        return arrivals.join(totals_to_join(arrivals, group, figures), group).selectExpr(
             f"id AS {quoted(self.id_column)}",
             "best.id AS keep_id",
             "size AS group_size",
