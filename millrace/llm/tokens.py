@@ -1,17 +1,17 @@
 """Encoding texts with a tokenizer file, as little-endian unsigned 32-bit ids."""
 
-import re
+import json
 import struct
 from functools import lru_cache
 
+import tiktoken
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 ID_BYTES = 4
 
-_SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
-_REMEMBERED_WORDS = 600_000
-_LONGEST_REMEMBERED = 40
+# How byte-level tokenizers cut a text before they merge its bytes.
+_PIECES = r"""(?:'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
+_LONG_RUN = 1024
 
 
 def id_bytes(*ids: int) -> bytes:
@@ -19,48 +19,60 @@ def id_bytes(*ids: int) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-class Encoder(dict):
-    """Gives exactly the tokenizer's ids, but remembers those of the words it has seen.
+class Encoder:
+    """Gives the tokenizer's ids. No special token is added, and their spellings are ordinary text.
 
-    A byte-level tokenizer always starts a new token at a space that precedes a word, so a text can
-    be encoded word by word. Other tokenizers get whole texts. No special tokens are added, and
-    their spellings inside a text are ordinary text.
+    A plain byte-level vocabulary is run by tiktoken, which gives the same ids several times faster.
+    It is slow or fails on very long runs with or without white space, so those texts are not.
     """
 
     def __init__(self, definition: str) -> None:
-        super().__init__()
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        splitter = self._tokenizer.pre_tokenizer
-        self._by_word = (
-            self._tokenizer.normalizer is None
-            and isinstance(splitter, ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-        )
+        self._ranked = _as_ranks(json.loads(self._tokenizer.to_str()))
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text."""
-        if not self._by_word:
-            return self._tokenize(text)
-        head, *words = _SPACE_BEFORE_WORD.split(text)
-        return self._tokenize(head) + b"".join(map(self.__getitem__, words))
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self._tokenize(f" {word}")
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= _LONGEST_REMEMBERED:
-            self[word] = ids
-        return ids
-
-    def _tokenize(self, text: str) -> bytes:
-        return id_bytes(*self._tokenizer.encode(text, add_special_tokens=False).ids)
+        if self._ranked is None or _has_long_run(text):
+            return id_bytes(*self._tokenizer.encode(text, add_special_tokens=False).ids)
+        return self._ranked.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
 
 
 @lru_cache(maxsize=1)
 def shared_encoder(definition: str) -> Encoder:
-    """One encoder per process, so that its tasks share what it remembers."""
+    """One encoder per process, since building one takes longer than a small task."""
     return Encoder(definition)
+
+
+def _as_ranks(tokenizer: dict) -> tiktoken.Encoding | None:
+    """The same encoding by ranks, if it is byte-level BPE whose ids follow the order of merging."""
+    model, splitter = tokenizer["model"], tokenizer["pre_tokenizer"] or {}
+    is_plain = (
+        (model["type"], splitter.get("type"), tokenizer["normalizer"]) == ("BPE", "ByteLevel", None)
+        and splitter["use_regex"]
+        and not splitter["add_prefix_space"]
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and all(token["special"] for token in tokenizer["added_tokens"])
+    )
+    if not is_plain:
+        return None
+    byte_of, ids = _byte_alphabet(), model["vocab"]
+    merged = ["".join(pair) for pair in model["merges"]]
+    if not byte_of.keys() <= ids.keys() or merged != sorted(merged, key=ids.get):
+        return None
+    ranks = {bytes(map(byte_of.get, token)): ids[token] for token in (*byte_of, *merged)}
+    return tiktoken.Encoding("ranks", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={})
+
+
+def _byte_alphabet() -> dict[str, int]:
+    """Such vocabularies spell a visible byte as itself, and number the others from 256 on."""
+    visible = {chr(n): n for n in range(ord("!"), 256) if chr(n).isprintable()}
+    hidden = (n for n in range(256) if chr(n) not in visible)
+    return visible | {chr(256 + rank): n for rank, n in enumerate(hidden)}
+
+
+def _has_long_run(text: str) -> bool:
+    starts = range(0, len(text) - _LONG_RUN, _LONG_RUN)
+    return any(len(text[start : start + _LONG_RUN].split(None, 1)) < 2 for start in starts)

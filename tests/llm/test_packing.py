@@ -23,10 +23,11 @@ def plain_ids(texts: list[str | None], name: str = "byte_bpe_50k.json") -> list[
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_remembering_words_changes_no_id(name):
+def test_the_encoder_gives_the_ids_of_the_tokenizer(name):
     dice = random.Random(11)
     parts = [*"    \n\n\t\r\x1c\x85\xa0\u2003\u3000\u180e", *"aé漢7.'", "'s", "the", "<|endoftext|>"]
     texts = ["".join(dice.choices(parts, k=dice.randrange(25))) for _ in range(3000)]
+    texts += ["a" + " " * 100_000 + "b", "ab" * 50_000]
     encoder = Encoder(definition(name))
     assert list(map(encoder.encode, texts)) == [id_bytes(*ids) for ids in plain_ids(texts, name)]
 
@@ -36,11 +37,14 @@ def test_pieces_of_the_sample_cover_every_id_once_and_leave_no_gap(spark, sample
     encoded = plain_ids([doc["text"] for doc in docs])
     ids = {doc["doc_id"]: [*own, 1] for doc, own in zip(docs, encoded)}
     taken, position = dict.fromkeys(ids, 0), 0
-    for piece in queries.packed_pieces(spark, sample_dir).orderBy("sequence_id", "offset").collect():
+    pieces = queries.packed_pieces(spark, sample_dir)
+    for piece in pieces.orderBy("sequence_id", "offset").collect():
         own = ids[piece.doc_id]
         assert (piece.sequence_id, piece.offset) == divmod(position, 2048)
         assert (piece.start, piece.doc_tokens) == (taken[piece.doc_id], len(own))
-        assert piece.ids_crc32 == zlib.crc32(id_bytes(*own[piece.start : piece.start + piece.length]))
+        assert piece.ids_crc32 == zlib.crc32(
+            id_bytes(*own[piece.start : piece.start + piece.length])
+        )
         assert 0 < piece.length <= 2048 - piece.offset
         taken[piece.doc_id] += piece.length
         position += piece.length
@@ -48,7 +52,9 @@ def test_pieces_of_the_sample_cover_every_id_once_and_leave_no_gap(spark, sample
 
 
 def test_sequences_are_the_documents_of_all_partitions_in_order(spark):
-    rows = [(1, None), (2, ""), (None, "no id"), (3, "twice"), (3, "twice"), (4, "long text " * 9000)]
+    rows = [
+        (1, None), (2, ""), (None, "no id"), (3, "twice"), (3, "twice"), (4, "long text " * 9000)
+    ]
     stream = [token for ids in plain_ids([text for _, text in rows]) for token in (*ids, 1)]
     pieces = pack(documents(spark, rows), sequence_length=100)
     found = sorted(sequences(pieces, sequence_length=100, padding_id=7).collect())
