@@ -21,6 +21,8 @@ WRITE_SETTINGS = {
     "parquet.compression.codec.zstd.level": "1",
     # Small row groups keep the writers' buffers small and let readers split the files.
     "parquet.block.size": str(16 * 2**20),
+    # Batches of long texts are held by both the JVM and its Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 * 2**20),
     # Once a step is written nothing reads its shuffles, so they need not wait for the collector.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
