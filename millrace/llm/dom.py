@@ -152,7 +152,9 @@ def _naming(attrs: list[tuple[str, str | None]]) -> tuple[str, ...]:
 
 
 @lru_cache(maxsize=4096)
-def _describe(tag: str, classes: str = "", name: str = "", role: str = "") -> tuple[str, bool, bool]:
+def _describe(
+    tag: str, classes: str = "", name: str = "", role: str = ""
+) -> tuple[str, bool, bool]:
     """An element's label for matching, and whether it is marked as furniture or as the article."""
     label = ".".join([tag, *_SERIAL.sub("", classes or name).split()[:1]])
     # A heading's id is usually made from its own words.

@@ -110,7 +110,8 @@ def _linked(
     left_buckets, right_buckets = np.reshape(left_buckets, shape), np.reshape(right_buckets, shape)
     for table in range(table_of(bucket) + 1):
         one, other = left_buckets[first, table], right_buckets[second, table]
-        met = visits(one, other) & (other[:, 0] < bucket) | visits(other, one) & (one[:, 0] < bucket)
+        met = visits(one, other) & (other[:, 0] < bucket)
+        met |= visits(other, one) & (one[:, 0] < bucket)
         close[first[met], second[met]] = False
         first, second = first[~met], second[~met]
         if not len(first):
