@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from millrace.llm.steps import Store
+from millrace.llm.steps import Store, totals_to_join
 from millrace.llm.tasks import ship_library
 from millrace.operators.combine import aggregate
 
@@ -58,7 +58,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return aggregate(edges, ["id"], {"lowest": "min(root)"})
+    return totals_to_join(edges, ["id"], {"lowest": "min(root)"})
 
 
 def _is_star_forest(edges: DataFrame) -> bool:

@@ -20,10 +20,11 @@ from xxhash import xxh3_128_digest
 from millrace.functions.names import quoted
 from millrace.llm.links import compare_in_tiles, copy_classes, with_components
 from millrace.llm.repeats import repeated_hashes
-from millrace.llm.steps import Store, stored, workspace
+from millrace.llm.steps import Store, stored, totals_to_join, workspace
 from millrace.llm.tasks import Rows, map_rows
-from millrace.llm.words import shingle_set, texts_by_id, without_runs
+from millrace.llm.words import shingle_set, texts_by_id
 from millrace.operators.combine import aggregate, stack
+from millrace.operators.versions import latest_version
 
 # A document counts as its shingles plus this many, which bounds the documents of a chunk too.
 _COST_PER_DOCUMENT = 1000
@@ -123,8 +124,8 @@ class JaccardJoin:
         In one order over all shingles, the rarest that two linked documents share is followed by
         at least ``min_percent`` of either one. So they have a hub in common.
         """
-        postings = sets.selectExpr("id", "size(shingles) AS size", "explode(shingles) AS shingle")
-        holders = aggregate(postings, ["shingle"], {"holders": "count(*)", "hub": "min(id)"})
+        postings = sets.selectExpr("id", "size", "explode(shingles) AS shingle")
+        holders = totals_to_join(postings, ["shingle"], {"holders": "count(*)", "hub": "min(id)"})
         shared = postings.join(holders.where("holders > 1"), "shingle")
         runs = aggregate(shared, ["id", "size", "holders", "hub"], {"shingles": "count(*)"})
         onward = "sum(shingles) OVER (PARTITION BY id ORDER BY holders DESC, hub DESC)"
@@ -134,10 +135,10 @@ class JaccardJoin:
     def _first_regions(self, sets: DataFrame, store: Store) -> DataFrame:
         """Each document nominates its largest hub as a pivot, and resides with its nearest one."""
         contacts = store(self._neighbourhoods(sets))
-        crowds = aggregate(contacts, ["hub"], {"crowd": "count(*)"}).where("crowd > 1")
+        crowds = totals_to_join(contacts, ["hub"], {"crowd": "count(*)"}).where("crowd > 1")
         contacts = store(contacts.join(crowds, "hub"))
-        pivots = aggregate(contacts, ["id"], {"hub": "max_by(hub, struct(crowd, hub))"})
-        options = contacts.join(pivots.select("hub").distinct(), "hub")
+        votes = aggregate(contacts, ["id"], {"hub": "max_by(hub, struct(crowd, hub))"})
+        options = contacts.join(totals_to_join(votes, ["hub"], {"votes": "count(*)"}), "hub")
         measured = _distances(options.selectExpr("id", "hub AS pivot"), sets)
         nearest = aggregate(measured, ["id", "cost"], {"nearest": "min(struct(distance, pivot))"})
         residents = store(nearest.select("id", "cost", "nearest.*"))
@@ -184,7 +185,7 @@ class JaccardJoin:
         self, residents: DataFrame, nearby: DataFrame, region: Sequence[str]
     ) -> DataFrame:
         """Admit those whose distance to the pivot is within a radius of the residents' range."""
-        rings = aggregate(residents, region, {"low": "min(distance)", "high": "max(distance)"})
+        rings = totals_to_join(residents, region, {"low": "min(distance)", "high": "max(distance)"})
         visitors = nearby.join(rings, list(region)).where(
             f"distance BETWEEN low - {self.radius} AND high + {self.radius}"
         )

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from millrace.llm.components import component_roots, local_roots
-from millrace.llm.steps import Store
+from millrace.llm.steps import Store, totals_to_join
 from millrace.llm.tasks import Rows, map_rows
 from millrace.operators.combine import aggregate
 
@@ -33,7 +33,7 @@ def copy_classes(items: DataFrame) -> DataFrame:
     Only originals need comparing. An item with a null digest is like no other.
     """
     comparable = items.where("digest IS NOT NULL")
-    classes = aggregate(comparable, ["digest"], {"original": "min(id)", "copies": "count(*)"})
+    classes = totals_to_join(comparable, ["digest"], {"original": "min(id)", "copies": "count(*)"})
     alone = items.where("digest IS NULL").selectExpr("*", "id AS original", "1L AS copies")
     return comparable.join(classes, "digest").unionByName(alone)
 
@@ -60,7 +60,7 @@ def with_components(classes: DataFrame, links: DataFrame, store: Store) -> DataF
     """Add ``n_links`` and ``component_id`` to copy classes, from the links of their originals."""
     totals = aggregate(links, ["id"], {"links": "sum(links)"})
     roots = component_roots(links.where("root < id").select("id", "root"), store)
-    linked = totals.join(roots, "id", "left").withColumnRenamed("id", "original")
+    linked = store(totals.join(roots, "id", "left").withColumnRenamed("id", "original"))
     return classes.join(linked, "original", "left").selectExpr(
         *classes.columns,
         "copies - 1 + coalesce(links, 0) AS n_links",
@@ -69,7 +69,7 @@ def with_components(classes: DataFrame, links: DataFrame, store: Store) -> DataF
 
 
 def _tiles(members: DataFrame, chunk_cost: int) -> DataFrame:
-    sizes = aggregate(
+    sizes = totals_to_join(
         members,
         ["group"],
         {
