@@ -7,7 +7,7 @@ Every pair that can link meets exactly once.
 
 Unrelated texts are all at distance 1, so a pivot says nothing about documents that it does not
 overlap, and a fixed sample of pivots would send every document everywhere. There is therefore one
-pivot per neighbourhood, and a document finds the pivots worth measuring through its rarest shingles.
+pivot per neighbourhood, and a document finds those worth measuring through its rarest shingles.
 """
 
 from collections.abc import Sequence
@@ -67,12 +67,12 @@ class JaccardJoin:
 
         A text with fewer words than a shingle is one shingle. A null, empty or blank text has none
         and links with nothing. Rows without an id are left out. Rows that share an id are one
-        document, the one with the most shingles. An empty table gives no rows.
+        document, the one with the longest text. An empty table gives no rows.
         """
-        texts = texts_by_id(docs, id_column, text_column)
+        texts = _one_per_id(texts_by_id(docs, id_column, text_column))
         with workspace(docs.sparkSession) as store:
             classes = store(copy_classes(store(self._profiles(texts))))
-            sets = store(self._overlapping_sets(texts, classes.where("id = original"), store))
+            sets = store(self._shared_sets(texts, classes.where("id = original")))
             members = store(self._first_regions(sets, store))
             members = self._divided(members, sets, store).withColumnRenamed("region", "group")
             links = store(compare_in_tiles(members, sets, self._linked, self.region_shingles))
@@ -94,29 +94,26 @@ class JaccardJoin:
                 shingles = shingle_set(text, self.shingle_words)
                 yield doc_id, len(shingles), xxh3_128_digest(shingles) if len(shingles) else None
 
-        profiles = map_rows(texts, profile, "id long, size long, digest binary")
-        largest = aggregate(profiles, ["id"], {"largest": "max(struct(size, digest))"})
-        return largest.select("id", "largest.*")
+        return map_rows(texts, profile, "id long, size long, digest binary")
 
-    def _overlapping_sets(self, texts: DataFrame, originals: DataFrame, store: Store) -> DataFrame:
-        """The sets of the originals that share enough shingles with the corpus to have a link."""
+    def _shared_sets(self, texts: DataFrame, originals: DataFrame) -> DataFrame:
+        """The originals that share enough with the corpus to have a link, and the shared shingles.
+
+        A shingle that no other document has is in no intersection; it counts only in the ``size``.
+        """
 
         def extract(text: bytes) -> tuple[np.ndarray, np.ndarray]:
             shingles = shingle_set(text, self.shingle_words)
             return shingles, np.zeros(len(shingles), np.int32)
 
-        def sets(rows: Rows) -> Rows:
-            for doc_id, text, digest, copies in rows:
-                shingles = shingle_set(text, self.shingle_words)
-                if xxh3_128_digest(shingles) == digest:
-                    yield doc_id, copies, shingles
-
         total = originals.selectExpr("coalesce(sum(size * copies), 0)").first()[0]
-        shared = aggregate(repeated_hashes(texts, extract, total), ["id"], {"shared": "count(*)"})
-        wanted = originals.join(shared, "id").where(f"100 * shared >= {self.min_percent} * size")
-        chosen = texts.join(store(wanted.select("id", "digest", "copies")), "id")
-        found = map_rows(chosen, sets, "id long, copies long, shingles array<long>")
-        return found.dropDuplicates(["id"])
+        repeats = repeated_hashes(texts, extract, total)
+        shared = aggregate(repeats, ["id"], {"shingles": "collect_list(hash)"})
+        return (
+            originals.join(shared, "id")
+            .where(f"100L * size(shingles) >= {self.min_percent} * size")
+            .select("id", "copies", "size", "shingles")
+        )
 
     def _neighbourhoods(self, sets: DataFrame) -> DataFrame:
         """``id`` and ``hub``: the first holder of any of the document's rarest shingles.
@@ -174,9 +171,8 @@ class JaccardJoin:
         placed = measured.join(aggregate(measured, ["region", "id"], nearest), ["region", "id"])
         residents = placed.where("NOT visitor AND pivot = nearest.pivot")
         # A partner across the bisector of two pivots leaves a document at most one radius from it.
-        nearby = placed.where(
-            f"(visitor OR pivot < nearest.pivot) AND distance - nearest.distance <= {2 * self.radius}"
-        )
+        in_window = f"distance - nearest.distance <= {2 * self.radius}"
+        nearby = placed.where(f"(visitor OR pivot < nearest.pivot) AND {in_window}")
         return self._with_visitors(residents, nearby, ["region", "pivot"]).selectExpr(
             "concat(region, '/', pivot) AS region", "id", "visitor", "cost", "distance"
         )
@@ -195,27 +191,35 @@ class JaccardJoin:
         )
 
     def _linked(self, _region: str, left: Sequence[tuple], right: Sequence[tuple]) -> np.ndarray:
-        rows = [shingles for (shingles,) in left]
-        columns = rows if right is left else [shingles for (shingles,) in right]
-        common = _intersections(rows, columns)
-        union = np.add.outer(list(map(len, rows)), list(map(len, columns))) - common
+        (row_sizes, rows), (column_sizes, columns) = zip(*left), zip(*right)
+        common = _intersections(rows, rows if right is left else columns)
+        union = np.add.outer(row_sizes, column_sizes) - common
         return 100 * common >= self.min_percent * union
 
 
+def _one_per_id(texts: DataFrame) -> DataFrame:
+    """A look at the ids alone normally shows that no text has to be shuffled for this."""
+    if texts.groupBy("id").count().where("count > 1").isEmpty():
+        return texts
+    measured = texts.selectExpr("*", "length(text) AS bytes")
+    return latest_version(measured, ["id"], "bytes").drop("bytes")
+
+
 def _distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add the ``distance`` from document ``id`` to document ``pivot``, and the former's ``cost``."""
+    """Add the ``distance`` from document ``id`` to ``pivot``, and the former's ``cost``."""
 
     def measure(rows: Rows) -> Rows:
-        for *pair, own, other in rows:
-            union = len(without_runs(np.sort(np.concatenate([own, other]))))
-            common = len(own) + len(other) - union
-            yield *pair, 1 - common / union, len(own) + _COST_PER_DOCUMENT
-
-    both = pairs.join(sets.selectExpr("id", "shingles AS own"), "id").join(
-        sets.selectExpr("id AS pivot", "shingles AS other"), "pivot"
+        for *pair, is_pivot, size, own, pivot_size, other in rows:
+            common = size if is_pivot else len(np.intersect1d(own, other, assume_unique=True))
+            yield *pair, 1 - common / (size + pivot_size - common), size + _COST_PER_DOCUMENT
+
+    pivots = sets.selectExpr("id AS pivot", "size AS pivot_size", "shingles AS other")
+    both = pairs.join(sets, "id").join(pivots, "pivot")
+    return map_rows(
+        both.selectExpr(*pairs.columns, "id = pivot", "size", "shingles", "pivot_size", "other"),
+        measure,
+        f"{pairs.schema.toNullable().toDDL()}, distance double, cost long",
     )
-    schema = f"{pairs.schema.toNullable().toDDL()}, distance double, cost long"
-    return map_rows(both.select(*pairs.columns, "own", "other"), measure, schema)
 
 
 def _intersections(rows: Sequence[np.ndarray], columns: Sequence[np.ndarray]) -> np.ndarray:
