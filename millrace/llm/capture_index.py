@@ -5,7 +5,7 @@ is a sparse directory with the first and last key of each block. A look-up searc
 and reads only the byte ranges of the blocks that it names.
 
 The index is written in shards, each a range of keys with a directory of its own. So a task loads
-only the directories that its keys fall into, and the driver holds one row per shard.
+only the directories that its keys fall into, and only one row per shard is sent to all tasks.
 """
 
 import json
