@@ -42,16 +42,16 @@ class Passage(NamedTuple):
     edits: int
 
 
-def merge_seeds(starts: np.ndarray, source_starts: np.ndarray, seed_words: int) -> list[Match]:
+def merge_seeds(starts: np.ndarray, source_starts: np.ndarray, lengths: np.ndarray) -> list[Match]:
     """Join the seeds that touch on one diagonal, so that a plain copy is a single match."""
-    order = np.lexsort((starts, starts - source_starts))
-    starts, source_starts = starts[order], source_starts[order]
-    breaks = (np.diff(starts - source_starts) != 0) | (np.diff(starts) > seed_words)
-    first = np.flatnonzero(np.concatenate([[True], breaks]))
-    lengths = starts[np.append(first[1:], len(starts)) - 1] - starts[first] + seed_words
-    return sorted(
-        map(Match, starts[first].tolist(), source_starts[first].tolist(), lengths.tolist())
-    )
+    # Diagonals are laid end to end, so far apart that no seed reaches from one to the next.
+    places = ((starts - source_starts).astype(np.int64) << 32) + starts
+    order = np.argsort(places)
+    places, reach = places[order], np.maximum.accumulate((places + lengths)[order])
+    first = np.flatnonzero(np.concatenate([[True], places[1:] > reach[:-1]]))
+    merged = reach[np.append(first[1:], len(places)) - 1] - places[first]
+    columns = starts[order[first]], source_starts[order[first]], merged
+    return sorted(map(Match, *(column.tolist() for column in columns)))
 
 
 def chains(matches: Sequence[Match]) -> list[list[Match]]:

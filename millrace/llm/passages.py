@@ -17,7 +17,7 @@ from millrace.llm.chaining import Match, align, chains, merge_seeds
 from millrace.llm.repeats import repeated_hashes
 from millrace.llm.steps import stored, totals_to_join, workspace
 from millrace.llm.tasks import Rows, map_rows
-from millrace.llm.words import gram_hashes, texts_by_id, word_hashes
+from millrace.llm.words import combined, gram_hashes, texts_by_id, word_hashes
 from millrace.operators.combine import aggregate
 
 _WORD_AND_SPACE = re.compile(rb"\S+\s*")
@@ -31,6 +31,10 @@ class PassageFinder:
     a row. Seeds are ``seed_words`` long, and of every ``window`` in a row the one with the smallest
     hash is taken, so any ``seed_words + window - 1`` unchanged words share one. Two documents are
     aligned if their seeds span ``min_seed_span`` words, which a stock phrase does not.
+
+    The first holder of a short seed may have only a part of the passage. So long seeds of
+    ``min_words`` are taken too, one per ``long_window``. With them, an exact repeat of
+    ``min_words + long_window - 1`` words is found whoever else has parts of it.
     """
 
     min_words: int = 50
@@ -38,6 +42,7 @@ class PassageFinder:
     max_gap: int = 10
     seed_words: int = 8
     window: int = 6
+    long_window: int = 10
     min_seed_span: int = 16
 
     def find(
@@ -55,11 +60,11 @@ class PassageFinder:
         """
         texts = texts_by_id(docs, id_column, text_column)
         # About six bytes make a word, and two of every window + 1 words start a seed.
-        expected = (texts.selectExpr("sum(length(text))").first()[0] or 0) // (3 * self.window + 3)
+        density = (2 / (self.window + 1) + 2 / (self.long_window + 1)) / 6
+        expected = int(density * (texts.selectExpr("sum(length(text))").first()[0] or 0))
         with workspace(docs.sparkSession) as store:
             seeds = store(repeated_hashes(texts, self._seeds, expected))
-            span = f"array_max(starts) - array_min(starts) + {self.seed_words}"
-            pairs = _shared_seeds(seeds).where(f"{span} >= {self.min_seed_span}")
+            pairs = self._shared_seeds(seeds)
             chained = store(map_rows(pairs, self._chain, "id long, source long, chains array<int>"))
             # The source comes last: it may be the same for very many rows, and is not shuffled on.
             both = chained.join(texts, "id").join(
@@ -78,27 +83,35 @@ class PassageFinder:
             return stored(described.withColumnRenamed("id", id_column))
 
     def _seeds(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        grams = gram_hashes(word_hashes(text), self.seed_words)
-        windows = len(grams) - self.window + 1
-        if windows < 1:
-            return grams[:0], grams[:0]
-        smallest = grams[:windows].copy()
-        for shift in range(1, self.window):
-            np.minimum(smallest, grams[shift : shift + windows], out=smallest)
-        chosen = np.zeros(len(grams), bool)
-        for shift in range(self.window):
-            chosen[shift : shift + windows] |= grams[shift : shift + windows] == smallest
-        positions = np.flatnonzero(chosen)
-        hashes, stretches = grams[positions], positions // self.seed_words
-        # A stutter such as "no no no ..." would make every word a seed; a few of them cover it.
-        new = np.ones(len(hashes), bool)
-        new[1:] = (hashes[1:] != hashes[:-1]) | (stretches[1:] != stretches[:-1])
-        return hashes[new], positions[new]
+        """Hashes and doubled positions, to which a long seed adds 1."""
+        short = gram_hashes(word_hashes(text), self.seed_words)
+        last = self.min_words - self.seed_words
+        # Swapping bytes keeps the two rounds of combining from giving words equal weights.
+        long = combined(short.byteswap(), [*range(0, last, self.seed_words), last])
+        few = _winnow(short, self.window, self.seed_words)
+        fewer = _winnow(long, self.long_window, self.min_words)
+        return np.concatenate([short[few], long[fewer]]), np.concatenate([2 * few, 2 * fewer + 1])
+
+    def _shared_seeds(self, seeds: DataFrame) -> DataFrame:
+        """Per document and source, where their seeds are: no more than the document has."""
+        firsts = totals_to_join(seeds, ["hash"], {"first": "min(struct(id, position))"})
+        anchor = f"""struct(
+            shiftright(position, 1) AS here, shiftright(first.position, 1) AS there,
+            if(position % 2 = 0, {self.seed_words}, {self.min_words}) AS words)"""
+        later = seeds.join(firsts, "hash").where("id > first.id")
+        pairs = aggregate(
+            later.selectExpr("id", "first.id AS source", f"{anchor} AS at"),
+            ["id", "source"],
+            {"span": "max(at.here + at.words) - min(at.here)", "anchors": "collect_list(at)"},
+        )
+        return pairs.where(f"span >= {self.min_seed_span}").select(
+            "id", "source", "anchors.here", "anchors.there", "anchors.words"
+        )
 
     def _chain(self, pairs: Rows) -> Rows:
         """Per pair: its matches in one flat array, each after the number of its chain."""
-        for doc_id, source, starts, source_starts in pairs:
-            found = chains(merge_seeds(starts, source_starts, self.seed_words))
+        for doc_id, source, *seeds in pairs:
+            found = chains(merge_seeds(*seeds))
             numbered = [(number, *match) for number, chain in enumerate(found) for match in chain]
             yield doc_id, source, np.array(numbered, np.int32).ravel()
 
@@ -148,13 +161,20 @@ def cut_passages(
     )
 
 
-def _shared_seeds(seeds: DataFrame) -> DataFrame:
-    """Per document and source, where their seeds are: no more than the document has."""
-    firsts = totals_to_join(seeds, ["hash"], {"first": "min(struct(id, position))"})
-    anchors = (
-        seeds.join(firsts, "hash")
-        .where("id > first.id")
-        .selectExpr("id", "first.id AS source", "struct(position, first.position AS there) AS at")
-    )
-    pairs = aggregate(anchors, ["id", "source"], {"at": "collect_list(at)"})
-    return pairs.selectExpr("id", "source", "at.position AS starts", "at.there AS source_starts")
+def _winnow(grams: np.ndarray, window: int, gram_words: int) -> np.ndarray:
+    """The positions whose hash is the smallest of some ``window`` in a row."""
+    window = min(window, len(grams))
+    windows = len(grams) - window + 1
+    smallest = grams[:windows].copy()
+    for shift in range(1, window):
+        np.minimum(smallest, grams[shift : shift + windows], out=smallest)
+    chosen = np.zeros(len(grams), bool)
+    for shift in range(window):
+        chosen[shift : shift + windows] |= grams[shift : shift + windows] == smallest
+    positions = np.flatnonzero(chosen)
+    # A stutter such as "no no no ..." would make every word a seed; a few of them cover it.
+    hashes, stretches = grams[positions], positions // gram_words
+    repeats = hashes[1:] == hashes[:-1]
+    needed = np.ones(len(positions), bool)
+    needed[1:-1] = ~(repeats[:-1] & repeats[1:] & (stretches[1:-1] == stretches[:-2]))
+    return positions[needed]

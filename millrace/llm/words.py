@@ -4,6 +4,8 @@ A word is a run of anything but ASCII white space, and only A-Z is lower-cased.
 ``bytes.split`` and ``bytes.lower`` do, so texts are never decoded.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
@@ -29,12 +31,17 @@ def word_hashes(text: bytes) -> np.ndarray:
 
 def gram_hashes(words: np.ndarray, length: int) -> np.ndarray:
     """One hash per run of ``length`` consecutive words, in order."""
-    count = max(len(words) - length + 1, 0)
-    grams = words[:count].copy()
-    for shift in range(1, length):
-        grams *= _ODD_MULTIPLIER
-        grams += words[shift : shift + count]
-    return grams
+    return combined(words, range(length))
+
+
+def combined(hashes: np.ndarray, offsets: Sequence[int]) -> np.ndarray:
+    """Per position, one hash of those at the rising ``offsets`` from it, the first of them 0."""
+    count = max(len(hashes) - offsets[-1], 0)
+    result = hashes[:count].copy()
+    for offset in offsets[1:]:
+        result *= _ODD_MULTIPLIER
+        result += hashes[offset : offset + count]
+    return result
 
 
 def shingle_set(text: bytes, length: int) -> np.ndarray:

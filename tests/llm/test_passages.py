@@ -96,6 +96,14 @@ def test_a_passage_in_many_edited_copies_is_traced_to_its_first_holder(spark):
         assert row.n_words >= 105 and plain_edit_distance(own, theirs) <= row.edits <= 12
 
 
+def test_a_passage_is_found_although_earlier_documents_hold_all_its_parts(spark):
+    passage = words(random.Random(12), 70)
+    texts = [passage[:45], passage[25:], ["no"] * 30, passage, passage, ["no"] * 55, ["no"] * 130]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    cut = cut_passages(docs, PassageFinder().find(docs)).where("words_removed > 0")
+    assert_rows(cut, [(4, "", 70), (6, "", 130)])
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert PassageFinder().find(documents(spark, [])).isEmpty()
 
