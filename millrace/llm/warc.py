@@ -89,9 +89,11 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
     Columns: ``record_id``, ``record_type``, ``page_id``, ``url``, ``payload_digest``, ``refers_to``
     (a record id) and ``payload``, which is null for a revisit. A damaged record is an error.
     """
-    # Neighbours in a file go to the same task, which then reads forward.
-    stretch = F.expr(f"offset DIV {2**20}")
-    ranges = captures.select("filename", "offset", "length").repartition("filename", stretch)
+    # Neighbours in a file go to the same task, which then reads forward. The number of tasks is
+    # stated, since Spark would merge them by the size of the captures and not of their records.
+    tasks = int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stretch = F.expr(f"offset DIV {2**18}")
+    ranges = captures.select("filename", "offset", "length").repartition(tasks, "filename", stretch)
     return map_rows(
         ranges.sortWithinPartitions("filename", "offset"),
         partial(_read_ranges, folder),
