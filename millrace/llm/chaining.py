@@ -42,7 +42,9 @@ class Passage(NamedTuple):
     edits: int
 
 
-def merge_seeds(starts: np.ndarray, source_starts: np.ndarray, lengths: np.ndarray) -> list[Match]:
+def merge_seeds(
+    starts: np.ndarray, source_starts: np.ndarray, lengths: np.ndarray | int
+) -> list[Match]:
     """Join the seeds that touch on one diagonal, so that a plain copy is a single match."""
     # Diagonals are laid end to end, so far apart that no seed reaches from one to the next.
     places = ((starts - source_starts).astype(np.int64) << 32) + starts

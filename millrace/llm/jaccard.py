@@ -22,9 +22,8 @@ from millrace.llm.links import compare_in_tiles, copy_classes, with_components
 from millrace.llm.repeats import repeated_hashes
 from millrace.llm.steps import Store, stored, totals_to_join, workspace
 from millrace.llm.tasks import Rows, map_rows
-from millrace.llm.words import shingle_set, texts_by_id
+from millrace.llm.words import one_per_id, shingle_set, texts_by_id
 from millrace.operators.combine import aggregate, stack
-from millrace.operators.versions import latest_version
 
 # A document counts as its shingles plus this many, which bounds the documents of a chunk too.
 _COST_PER_DOCUMENT = 1000
@@ -69,7 +68,7 @@ class JaccardJoin:
         and links with nothing. Rows without an id are left out. Rows that share an id are one
         document, the one with the longest text. An empty table gives no rows.
         """
-        texts = _one_per_id(texts_by_id(docs, id_column, text_column))
+        texts = one_per_id(texts_by_id(docs, id_column, text_column))
         with workspace(docs.sparkSession) as store:
             classes = store(copy_classes(store(self._profiles(texts))))
             sets = store(self._shared_sets(texts, classes.where("id = original")))
@@ -197,14 +196,6 @@ class JaccardJoin:
         return 100 * common >= self.min_percent * union
 
 
-def _one_per_id(texts: DataFrame) -> DataFrame:
-    """A look at the ids alone normally shows that no text has to be shuffled for this."""
-    if texts.groupBy("id").count().where("count > 1").isEmpty():
-        return texts
-    measured = texts.selectExpr("*", "length(text) AS bytes")
-    return latest_version(measured, ["id"], "bytes").drop("bytes")
-
-
 def _distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Add the ``distance`` from document ``id`` to ``pivot``, and the former's ``cost``."""
 

@@ -3,6 +3,9 @@
 Documents are sampled into seeds, runs of a few words. Each seed is joined with its first occurrence
 in the corpus only, so a passage in a million documents gives a million pairs and not their square.
 The seeds of each pair of documents are then chained and aligned.
+
+The first holder of a seed may have only a part of the passage. So wherever the seeds leave it open
+whether a run of a passage's length is a repeat, that whole run becomes a long seed as well.
 """
 
 import re
@@ -17,7 +20,7 @@ from millrace.llm.chaining import Match, align, chains, merge_seeds
 from millrace.llm.repeats import repeated_hashes
 from millrace.llm.steps import stored, totals_to_join, workspace
 from millrace.llm.tasks import Rows, map_rows
-from millrace.llm.words import combined, gram_hashes, texts_by_id, word_hashes
+from millrace.llm.words import combined, gram_hashes, one_per_id, texts_by_id, word_hashes
 from millrace.operators.combine import aggregate
 
 _WORD_AND_SPACE = re.compile(rb"\S+\s*")
@@ -32,9 +35,7 @@ class PassageFinder:
     hash is taken, so any ``seed_words + window - 1`` unchanged words share one. Two documents are
     aligned if their seeds span ``min_seed_span`` words, which a stock phrase does not.
 
-    The first holder of a short seed may have only a part of the passage. So long seeds of
-    ``min_words`` are taken too, one per ``long_window``. With them, an exact repeat of
-    ``min_words + long_window - 1`` words is found whoever else has parts of it.
+    Every exact repeat of ``min_words`` is found, whoever else has parts of it.
     """
 
     min_words: int = 50
@@ -42,9 +43,14 @@ class PassageFinder:
     max_gap: int = 10
     seed_words: int = 8
     window: int = 6
-    long_window: int = 10
     min_seed_span: int = 16
 
+    def __post_init__(self) -> None:
+        if min(self.seed_words, self.window) < 1:
+            raise ValueError("seed_words and window must be positive")
+        if self.min_words < max(self.seed_words + self.window - 1, self.min_seed_span):
+            raise ValueError("min_words must reach seed_words + window - 1 and min_seed_span")
+
     def find(
         self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
     ) -> DataFrame:
@@ -56,15 +62,17 @@ class PassageFinder:
         it, and repeats within one document do not count.
 
         Texts of any length are read whole. Null, empty and short texts and rows without an id have
-        no passages, and repeated rows count once. An empty table gives no rows.
+        no passages. Rows that share an id are one document, the one with the longest text. An
+        empty table gives no rows.
         """
-        texts = texts_by_id(docs, id_column, text_column)
+        texts = one_per_id(texts_by_id(docs, id_column, text_column))
         # About six bytes make a word, and two of every window + 1 words start a seed.
-        density = (2 / (self.window + 1) + 2 / (self.long_window + 1)) / 6
+        density = 2 / (self.window + 1) / 6
         expected = int(density * (texts.selectExpr("sum(length(text))").first()[0] or 0))
         with workspace(docs.sparkSession) as store:
-            seeds = store(repeated_hashes(texts, self._seeds, expected))
-            pairs = self._shared_seeds(seeds)
+            short = store(_traced(store(repeated_hashes(texts, self._short_seeds, expected))))
+            long = _traced(store(self._repeated_runs(texts, short)))
+            pairs = self._shared_seeds(short, long)
             chained = store(map_rows(pairs, self._chain, "id long, source long, chains array<int>"))
             # The source comes last: it may be the same for very many rows, and is not shuffled on.
             both = chained.join(texts, "id").join(
@@ -82,28 +90,59 @@ class PassageFinder:
             )
             return stored(described.withColumnRenamed("id", id_column))
 
-    def _seeds(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes and doubled positions, to which a long seed adds 1."""
-        short = gram_hashes(word_hashes(text), self.seed_words)
-        last = self.min_words - self.seed_words
+    def _short_seeds(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+        grams = gram_hashes(word_hashes(text), self.seed_words)
+        positions = _winnow(grams, self.window, self.seed_words)
+        return grams[positions], positions
+
+    def _repeated_runs(self, texts: DataFrame, short: DataFrame) -> DataFrame:
+        """The long seeds that repeat, from the documents with enough repeated short ones."""
+        fewest = len(self._inner_offsets) // (self.seed_words + self.window - 1)
+        seeded = aggregate(short, ["id"], {"seeds": "collect_list(struct(here, source, there))"})
+        suspects = texts.join(seeded.where(f"size(seeds) >= {fewest}"), "id").selectExpr(
+            "id", "text", "seeds.here", "seeds.source", "seeds.there", "id AS doc_id"
+        )
+        return repeated_hashes(suspects, self._long_seeds, short.count() * self.window)
+
+    @property
+    def _inner_offsets(self) -> range:
+        """Where in a run of ``min_words`` the seeds do not depend on the words around the run."""
+        return range(self.window - 1, self.min_words - self.seed_words - self.window + 2)
+
+    def _long_seeds(
+        self, text: bytes, here: np.ndarray, sources: np.ndarray, there: np.ndarray, doc_id: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The runs of ``min_words`` that the repeated short seeds neither rule out nor trace.
+
+        A run is ruled out by an inner seed that occurs nowhere else, and traced if it lies in one
+        match with an earlier document. Neither can happen to the first holder of a repeated run.
+        """
+        grams = gram_hashes(word_hashes(text), self.seed_words)
+        last, inner = self.min_words - self.seed_words, self._inner_offsets
+        unique = np.setdiff1d(_winnow(grams, self.window, self.seed_words), here, True)
+        starts = np.arange(len(grams) - last)
+        is_open = np.searchsorted(unique, starts + inner.start) >= np.searchsorted(
+            unique, starts + inner.stop
+        )
+        holders, counts = np.unique(sources[sources < doc_id], return_counts=True)
+        for source in holders[counts * self.seed_words >= self.min_words]:
+            shared = sources == source
+            for match in merge_seeds(here[shared], there[shared], self.seed_words):
+                is_open[match.start : max(match.end - self.min_words + 1, 0)] = False
         # Swapping bytes keeps the two rounds of combining from giving words equal weights.
-        long = combined(short.byteswap(), [*range(0, last, self.seed_words), last])
-        few = _winnow(short, self.window, self.seed_words)
-        fewer = _winnow(long, self.long_window, self.min_words)
-        return np.concatenate([short[few], long[fewer]]), np.concatenate([2 * few, 2 * fewer + 1])
+        runs = combined(grams.byteswap(), [*range(0, last, self.seed_words), last])
+        return runs[is_open], starts[is_open]
 
-    def _shared_seeds(self, seeds: DataFrame) -> DataFrame:
+    def _shared_seeds(self, short: DataFrame, long: DataFrame) -> DataFrame:
         """Per document and source, where their seeds are: no more than the document has."""
-        firsts = totals_to_join(seeds, ["hash"], {"first": "min(struct(id, position))"})
-        anchor = f"""struct(
-            shiftright(position, 1) AS here, shiftright(first.position, 1) AS there,
-            if(position % 2 = 0, {self.seed_words}, {self.min_words}) AS words)"""
-        later = seeds.join(firsts, "hash").where("id > first.id")
-        pairs = aggregate(
-            later.selectExpr("id", "first.id AS source", f"{anchor} AS at"),
-            ["id", "source"],
-            {"span": "max(at.here + at.words) - min(at.here)", "anchors": "collect_list(at)"},
+        seeds = short.selectExpr("*", f"{self.seed_words} AS words").union(
+            long.selectExpr("*", f"{self.min_words} AS words")
         )
+        figures = {
+            "span": "max(here + words) - min(here)",
+            "anchors": "collect_list(struct(here, there, words))",
+        }
+        pairs = aggregate(seeds.where("id > source"), ["id", "source"], figures)
         return pairs.where(f"span >= {self.min_seed_span}").select(
             "id", "source", "anchors.here", "anchors.there", "anchors.words"
         )
@@ -161,6 +200,14 @@ def cut_passages(
     )
 
 
+def _traced(seeds: DataFrame) -> DataFrame:
+    """Each seed, ``here`` in document ``id``, and its first occurrence, ``there`` in ``source``."""
+    firsts = totals_to_join(seeds, ["hash"], {"first": "min(struct(id, position))"})
+    return seeds.join(firsts, "hash").selectExpr(
+        "id", "position AS here", "first.id AS source", "first.position AS there"
+    )
+
+
 def _winnow(grams: np.ndarray, window: int, gram_words: int) -> np.ndarray:
     """The positions whose hash is the smallest of some ``window`` in a row."""
     window = min(window, len(grams))

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from millrace.llm.tasks import Rows, map_rows, to_batches
 from millrace.llm.words import without_runs
 
-# From a text to its hashes and their positions, which are never negative.
-Extractor = Callable[[bytes], tuple[np.ndarray, np.ndarray]]
+# From a text, and any columns after it, to its hashes and their positions, none of them negative.
+Extractor = Callable[..., tuple[np.ndarray, np.ndarray]]
 
 _PACKS = "bucket long, hashes binary, ids binary, positions binary"
 _MARKER = -1
@@ -65,8 +65,8 @@ def repeated_hashes(
 
 def _scan(extract: Extractor, buckets: int, span: int, texts: Rows) -> Rows:
     pending, count = [], 0
-    for doc_id, text in texts:
-        hashes, positions = extract(text)
+    for doc_id, *content in texts:
+        hashes, positions = extract(*content)
         if len(hashes):
             ids = np.full(len(hashes), doc_id, np.int64)
             pending.append(_Entries(hashes, ids, positions.astype(np.int32)))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
 from millrace.functions.names import quoted
+from millrace.operators.versions import latest_version
 
 _ODD_MULTIPLIER = 0x2545F4914F6CDD1D
 
@@ -23,6 +24,14 @@ def texts_by_id(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     ).where("id IS NOT NULL")
 
 
+def one_per_id(texts: DataFrame) -> DataFrame:
+    """The longest text of each id. The ids alone normally show that none has to be shuffled."""
+    if texts.groupBy("id").count().where("count > 1").isEmpty():
+        return texts
+    measured = texts.selectExpr("*", "length(text) AS bytes")
+    return latest_version(measured, ["id"], "bytes").drop("bytes")
+
+
 def word_hashes(text: bytes) -> np.ndarray:
     """One hash per word, in order."""
     words = text.lower().split()

@@ -2,6 +2,7 @@ import random
 from functools import cache
 
 import numpy as np
+import pytest
 
 from millrace.llm import queries
 from millrace.llm.chaining import Match, chains, edit_distance
@@ -22,6 +23,21 @@ def plain_edit_distance(first, second) -> int:
     return row[-1]
 
 
+def exactly_repeated(texts: dict[int, np.ndarray], length: int = 50) -> set[tuple[int, int]]:
+    """Every word of a run that an earlier document has too, by a search of all runs."""
+    first_holder, repeated = {}, set()
+    for doc_id, text in sorted(texts.items()):
+        for start in range(len(text) - length + 1):
+            run = hash(text[start : start + length].tobytes())
+            if first_holder.setdefault(run, doc_id) != doc_id:
+                repeated.update((doc_id, word) for word in range(start, start + length))
+    return repeated
+
+
+def covered_by(passages) -> set[tuple[int, int]]:
+    return {(row.doc_id, word) for row in passages for word in range(row.start_word, row.end_word)}
+
+
 def test_edit_distance_equals_the_full_table():
     dice = np.random.default_rng(0)
     for _ in range(200):
@@ -104,20 +120,54 @@ def test_a_passage_is_found_although_earlier_documents_hold_all_its_parts(spark)
     assert_rows(cut, [(4, "", 70), (6, "", 130)])
 
 
+def test_the_shortest_passage_is_found_although_earlier_documents_lack_only_one_word(spark):
+    dice, texts = random.Random(13), []
+    for _ in range(40):
+        passage = words(dice, 50)
+        parts = passage[:-1], passage[1:], passage, passage
+        texts += [words(dice, 20) + part + words(dice, 20) for part in parts]
+    found = PassageFinder().find(documents(spark, enumerate(map(" ".join, texts))))
+    assert_rows(found.select(*SPANS), [(n, n - 1, 20, 70, 20, 0) for n in range(3, 160, 4)])
+
+
+@pytest.mark.parametrize("finder", [PassageFinder(), PassageFinder(min_words=16, window=9)])
+def test_every_exact_repeat_is_covered_in_texts_pieced_together_from_one_another(spark, finder):
+    dice = random.Random(14)
+    texts = [words(dice, 300), ["no"] * 90, ["to", "and", "fro"] * 40]
+    for _ in range(300):
+        texts.append([])
+        for other in dice.choices(texts[:-1], k=3):
+            start = dice.randrange(len(other))
+            texts[-1] += other[start : start + dice.randrange(30, 90)]
+            texts[-1] += words(dice, dice.randrange(3))
+    dice.shuffle(texts)
+    rows = list(enumerate(map(" ".join, texts)))
+    hashed = {doc_id: word_hashes(text.encode()) for doc_id, text in rows}
+    repeated = exactly_repeated(hashed, finder.min_words)
+    assert repeated and repeated <= covered_by(finder.find(documents(spark, rows)).collect())
+
+
+def test_rows_that_share_an_id_are_the_one_with_the_longest_text(spark):
+    dice = random.Random(15)
+    first, second = " ".join(words(dice, 60)), " ".join(words(dice, 90))
+    docs = documents(spark, [(1, first), (1, second), (2, first), (3, second)])
+    assert_rows(PassageFinder().find(docs).select(*SPANS), [(3, 1, 0, 90, 0, 0)])
+
+
+def test_passages_too_short_to_be_sure_of_a_seed_are_refused():
+    with pytest.raises(ValueError, match="min_words"):
+        PassageFinder(min_words=12)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert PassageFinder().find(documents(spark, [])).isEmpty()
 
 
 def test_every_exact_repeat_in_the_sample_is_covered_and_every_passage_is_true(spark, sample_dir):
     texts = {d["doc_id"]: word_hashes(d["text"].encode()) for d in sample(sample_dir, "documents")}
-    first_holder, repeated = {}, set()
-    for doc_id, text in sorted(texts.items()):
-        for start in range(len(text) - 49):
-            if first_holder.setdefault(hash(text[start : start + 50].tobytes()), doc_id) != doc_id:
-                repeated.update((doc_id, word) for word in range(start, start + 50))
+    repeated = exactly_repeated(texts)
     found = queries.repeated_passages(spark, sample_dir).collect()
-    covered = {(row.doc_id, word) for row in found for word in range(row.start_word, row.end_word)}
-    assert repeated and repeated <= covered
+    assert repeated and repeated <= covered_by(found)
     for row in found:
         own = texts[row.doc_id][row.start_word : row.end_word]
         theirs = texts[row.source_doc_id][row.source_start_word : row.source_end_word]
