@@ -53,7 +53,7 @@ def mine_rules(
     min_examples: int = 5,
     min_confidence: float = 0.6,
     max_rule_tokens: int = 3,
-    tokens_per_example: int = 10,
+    basket_tokens: int = 10,
 ) -> DataFrame:
     """The combinations of ``tokens`` that predict a bad address, with no shorter one inside them.
 
@@ -61,11 +61,13 @@ def mine_rules(
     ``min_support`` of all examples. ``confidence`` is their share among the examples that have the
     tokens. ``key`` is the rarest token, under which the rule is indexed.
 
-    FP-growth lists every subset of what many examples share, so each example nominates only its
-    ``tokens_per_example`` most suspicious tokens. Support and confidence are then counted on all
-    tokens of all examples. Rows without a label are ignored and repeated rows count each time.
-    Too few bad examples give no rules.
+    FP-growth lists every subset of what many baskets share, so a basket has ``basket_tokens`` at
+    most. That shapes the work and never the result: FP-growth can only overrate a rule, and what it
+    proposes is counted again on all tokens of all examples. Rows without a label are ignored and
+    repeated rows count each time. Too few bad examples give no rules.
     """
+    if not 1 <= max_rule_tokens <= basket_tokens:
+        raise ValueError("max_rule_tokens must be from 1 to basket_tokens")
     spark = labelled.sparkSession
     examples = labelled.select(
         url_tokens(F.col(quoted(url_column))).alias("found"),
@@ -83,15 +85,19 @@ def mine_rules(
         postings = examples.selectExpr("explode(found) AS token", "bad")
         counted = aggregate(postings, ["token"], {**figures, "seen": "count(*)"})
         frequent = store(counted.where(f"support >= {needed}"))
-        baskets = store(_baskets(examples, frequent, tokens_per_example))
-        model = FPGrowth(itemsCol="items", minSupport=(needed - 0.5) / total).fit(baskets)
+        # A token that is a rule by itself makes every longer rule with it needless.
+        weak = _known_tokens(examples, frequent.where(f"NOT ({strong})"))
+        baskets = store(_baskets(store(weak), basket_tokens, max_rule_tokens))
+        model = FPGrowth(itemsCol="items", minSupport=(needed - 0.5) / baskets.count()).fit(baskets)
         itemsets = model.freqItemsets.selectExpr(
             f"array_sort(array_remove(items, '{_BAD}')) AS tokens",
             f"if(array_contains(items, '{_BAD}'), freq, 0) AS bad",
             "freq",
-        ).where(f"size(tokens) BETWEEN 1 AND {max_rule_tokens}")
+        ).where(f"size(tokens) BETWEEN 2 AND {max_rule_tokens}")
         mined = {"support": "max(bad)", "confidence": "max(bad) / max(freq)"}
-        proposed = aggregate(itemsets, ["tokens"], mined).where(strong)
+        singles = frequent.where(strong).selectExpr("array(token) AS tokens")
+        combinations = aggregate(itemsets, ["tokens"], mined).where(strong).select("tokens")
+        proposed = singles.union(combinations)
 
         parts = proposed.selectExpr("tokens", "explode(tokens) AS token").join(frequent, "token")
         index = store(aggregate(parts, ["tokens"], {"key": "min_by(token, struct(seen, token))"}))
@@ -137,19 +143,37 @@ def judge(
     )
 
 
-def _baskets(examples: DataFrame, frequent: DataFrame, tokens_per_example: int) -> DataFrame:
-    """Each example's most suspicious frequent tokens, and its label as one more item."""
+def _known_tokens(examples: DataFrame, known: DataFrame) -> DataFrame:
+    """Per example: ``bad`` and those of its ``tokens`` that are known, most suspicious first."""
     # The position in its stored file identifies an example, however often a task runs.
     postings = examples.selectExpr(
         "struct(_metadata.file_name, _metadata.row_index) AS example",
         "bad",
         "explode_outer(found) AS token",
-    ).join(frequent, "token", "left")
-    ranked = "sort_array(collect_list(struct(-confidence, token)) FILTER (WHERE seen > 0))"
-    return aggregate(postings, ["example", "bad"], {"ranked": ranked}).selectExpr(
-        f"""concat(slice(ranked.token, 1, {tokens_per_example}),
-                   if(bad, array('{_BAD}'), array())) AS items"""
+    ).join(known, "token", "left")
+    ranked = "sort_array(collect_list(struct(-confidence, token)) FILTER (WHERE seen > 0)).token"
+    return aggregate(postings, ["example", "bad"], {"tokens": ranked}).drop("example")
+
+
+def _baskets(examples: DataFrame, basket_tokens: int, rule_tokens: int) -> DataFrame:
+    """Short baskets of ``items`` in which no rule has fewer bad examples or more good ones.
+
+    A long good example gives its first tokens. A long bad one is cut into blocks, and each choice
+    of ``rule_tokens`` blocks is a basket, so any combination of that many tokens is in one of them.
+    """
+    is_split = f"bad AND size(tokens) > {basket_tokens}"
+    single = examples.where(f"NOT ({is_split})").selectExpr(
+        f"concat(slice(tokens, 1, {basket_tokens}), if(bad, array('{_BAD}'), array())) AS items"
     )
+    block = basket_tokens // rule_tokens
+    split = examples.where(is_split).selectExpr("tokens", f"array('{_BAD}') AS items")
+    for to_follow in reversed(range(rule_tokens)):
+        starts = f"explode(sequence(1, size(tokens) - {to_follow * block}, {block})) AS start"
+        split = split.selectExpr("*", starts).selectExpr(
+            f"concat(items, slice(tokens, start, {block})) AS items",
+            f"slice(tokens, start + {block}, size(tokens)) AS tokens",
+        )
+    return single.union(split.select("items"))
 
 
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:

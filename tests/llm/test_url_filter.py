@@ -1,6 +1,8 @@
 import random
 from itertools import combinations
 
+import pytest
+
 from millrace.llm import queries
 from millrace.llm.url_filter import judge, mine_rules
 from tests.compare import assert_rows
@@ -9,6 +11,18 @@ from tests.llm.corpora import sample, table
 LABELLED = "url string, bad boolean"
 
 
+def all_rules(examples: list[tuple[str, bool, set[str]]], support: int, confidence: float) -> list:
+    """The shortest strong rules of up to three tokens, by a search of all combinations."""
+    strong = {}
+    for size in (1, 2, 3):
+        for rule in {rule for *_, found in examples for rule in combinations(sorted(found), size)}:
+            labels = [bad for _, bad, found in examples if found.issuperset(rule)]
+            is_new = not any(set(shorter) < set(rule) for shorter in strong)
+            if is_new and sum(labels) >= support and sum(labels) / len(labels) >= confidence:
+                strong[rule] = sum(labels), sum(labels) / len(labels)
+    return [(list(rule), *figures) for rule, figures in strong.items()]
+
+
 def test_mined_rules_equal_a_search_of_all_combinations(spark, like_a_cluster, capsys):
     dice, vocabulary = random.Random(10), "free pills news casino bonus cheap garden live".split()
 
@@ -20,18 +34,11 @@ def test_mined_rules_equal_a_search_of_all_combinations(spark, like_a_cluster, c
 
     true = [example() for _ in range(900)]
     noisy = [(url, bad != (dice.random() < 0.03), tokens) for url, bad, tokens in true]
-    strong = {}
-    for size in (1, 2, 3):
-        for rule in {rule for *_, tokens in noisy for rule in combinations(sorted(tokens), size)}:
-            labels = [bad for _, bad, tokens in noisy if tokens.issuperset(rule)]
-            is_new = not any(set(shorter) < set(rule) for shorter in strong)
-            if is_new and sum(labels) >= 18 and sum(labels) / len(labels) >= 0.8:
-                strong[rule] = sum(labels), sum(labels) / len(labels)
     labelled = table(
         spark, [row[:2] for row in noisy] + [("http://casino.example", None)], LABELLED
     )
     rules = mine_rules(labelled, min_support=0.02, min_confidence=0.8)
-    assert_rows(rules.drop("key"), [(list(rule), *figures) for rule, figures in strong.items()])
+    assert_rows(rules.drop("key"), all_rules(noisy, 18, 0.8))
 
     unseen = [example() for _ in range(200)]
     given = table(spark, [(n, row[0]) for n, row in enumerate(unseen)], "page_id long, url string")
@@ -41,6 +48,21 @@ def test_mined_rules_equal_a_search_of_all_combinations(spark, like_a_cluster, c
     assert "Python" not in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("basket_tokens", [3, 10])
+def test_no_rule_is_lost_in_addresses_longer_than_a_basket(spark, basket_tokens):
+    dice, examples = random.Random(11), []
+    for _ in range(300):
+        path = dice.sample("abcdefghijklmnopqrstuv", dice.randrange(2, 18))
+        is_bad = set("abc") <= set(path) or set("de") <= set(path)
+        found = {"host:example", *(f"path:{word}" for word in path)}
+        examples.append((f"https://example/{'/'.join(path)}", is_bad, found))
+    labelled = table(spark, [row[:2] for row in examples], LABELLED)
+    rules = mine_rules(labelled, min_examples=20, min_confidence=0.75, basket_tokens=basket_tokens)
+    expected = all_rules(examples, 20, 0.75)
+    assert ["path:a", "path:b", "path:c"] in [rule for rule, *_ in expected]
+    assert_rows(rules.drop("key"), expected)
+
+
 def test_the_longest_site_rule_decides_before_any_mined_one(spark):
     many_tokens = "/".join(f"t{n}" for n in range(60))
     examples = [(f"http://x.org/spam/{many_tokens}", True)] * 5 + [("http://x.org/", False)] * 9
