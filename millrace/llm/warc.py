@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.names import quoted
 from millrace.llm.members import opened, read_member, write_members
-from millrace.llm.steps import stored, workspace
+from millrace.llm.steps import stored, totals_to_join, workspace
 from millrace.llm.tasks import Rows, map_rows
 from millrace.operators.combine import aggregate
 
@@ -108,9 +108,10 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",))
     These are null if the response is not among ``records``.
     """
     responses = records.where("record_type = 'response'")
-    originals = responses.selectExpr(
-        "record_id AS refers_to", "page_id AS original_page_id", *map(quoted, columns)
-    ).dropDuplicates(["refers_to"])
+    # Responses with the same id are equal, so any one of them will do.
+    taken = {"original_page_id": "page_id", **{name: name for name in columns}}
+    figures = {name: f"first({quoted(column)})" for name, column in taken.items()}
+    originals = totals_to_join(responses, ["record_id"], figures).toDF("refers_to", *taken)
     revisits = records.where("record_type = 'revisit'").drop(*columns)
     resolved = revisits.join(originals, "refers_to", "left")
     return responses.unionByName(resolved, allowMissingColumns=True)
