@@ -150,20 +150,27 @@ class JaccardJoin:
         """Split crowded regions, unless they are so tight that every window would cover them."""
         settled = []
         for _ in range(self.max_depth):
+            residents = members.where("NOT visitor")
             extent = {"cost": "sum(cost)", "reach": "max(distance)"}
-            crowded = aggregate(members.where("NOT visitor"), ["region"], extent).where(
+            crowded = aggregate(residents, ["region"], extent).where(
                 f"cost > {self.region_shingles} AND reach > {2 * self.radius}"
             )
             if crowded.isEmpty():
                 break
-            settled.append(members.join(crowded, "region", "left_anti"))
-            members = store(self._split(members.join(crowded, "region", "left_semi"), sets, store))
+            pivots = store(self._pivots(residents).join(crowded.select("region"), "region"))
+            settled.append(members.join(pivots, "region", "left_anti"))
+            members = store(self._split(members, pivots, sets, store))
         return stack([*settled, members])
 
-    def _split(self, members: DataFrame, sets: DataFrame, store: Store) -> DataFrame:
+    def _pivots(self, residents: DataFrame) -> DataFrame:
+        """A few residents of each region. Spark applies the limit before the shuffle too."""
         draw = "row_number() OVER (PARTITION BY region ORDER BY xxhash64(region, id), id) AS draw"
-        drawn = members.where("NOT visitor").selectExpr("region", "id AS pivot", draw)
-        pivots = drawn.where(f"draw <= {self.pivots_per_split}").drop("draw")
+        drawn = residents.selectExpr("region", "id AS pivot", draw)
+        return drawn.where(f"draw <= {self.pivots_per_split}").drop("draw")
+
+    def _split(
+        self, members: DataFrame, pivots: DataFrame, sets: DataFrame, store: Store
+    ) -> DataFrame:
         pairs = members.select("region", "id", "visitor").join(pivots, "region")
         measured = store(_distances(pairs, sets))
         nearest = {"nearest": "min(struct(distance, xxhash64(id, pivot), pivot))"}
