@@ -25,6 +25,8 @@ WRITE_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": str(8 * 2**20),
     # Once a step is written nothing reads its shuffles, so they need not wait for the collector.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Otherwise a hot key stays in one task if an aggregate could reuse its join's partitions.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 
