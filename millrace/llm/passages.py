@@ -6,11 +6,15 @@ The seeds of each pair of documents are then chained and aligned.
 
 The first holder of a seed may have only a part of the passage. So wherever the seeds leave it open
 whether a run of a passage's length is a repeat, that whole run becomes a long seed as well.
+
+That settles plain copies cheaply, but close edits can break every sampled seed. The words that are
+left are searched with dense seeds: one at every word, and too short for the edits to break them all.
 """
 
+import math
 import re
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -18,12 +22,14 @@ from pyspark.sql import DataFrame
 from millrace.functions.names import quoted
 from millrace.llm.chaining import Match, align, chains, merge_seeds
 from millrace.llm.repeats import repeated_hashes
-from millrace.llm.steps import stored, totals_to_join, workspace
+from millrace.llm.steps import Store, stored, totals_to_join, workspace
 from millrace.llm.tasks import Rows, map_rows
 from millrace.llm.words import combined, gram_hashes, one_per_id, texts_by_id, word_hashes
 from millrace.operators.combine import aggregate
 
 _WORD_AND_SPACE = re.compile(rb"\S+\s*")
+_PASSAGES = """id long, source_doc_id long, start_word long, end_word long,
+    source_start_word long, source_end_word long, edits long"""
 
 
 @dataclass(frozen=True)
@@ -31,9 +37,9 @@ class PassageFinder:
     """Finds passages of ``min_words`` or more that a document with a smaller id has too.
 
     A passage has at least ``min_identity`` of its words unchanged, and at most ``max_gap`` edits in
-    a row. Seeds are ``seed_words`` long, and of every ``window`` in a row the one with the smallest
-    hash is taken, so any ``seed_words + window - 1`` unchanged words share one. Two documents are
-    aligned if their seeds span ``min_seed_span`` words, which a stock phrase does not.
+    a row. ``seed_words``, ``window`` and ``min_seed_span`` shape the first, sampled search: of every
+    ``window`` seeds in a row the one with the smallest hash is taken, and two documents are aligned
+    if theirs span ``min_seed_span`` words. The dense seeds follow from ``min_identity`` instead.
 
     Every exact repeat of ``min_words`` is found, whoever else has parts of it.
     """
@@ -46,6 +52,8 @@ class PassageFinder:
     min_seed_span: int = 16
 
     def __post_init__(self) -> None:
+        if not 0 < self.min_identity <= 1:
+            raise ValueError("min_identity must be above 0 and at most 1")
         if min(self.seed_words, self.window) < 1:
             raise ValueError("seed_words and window must be positive")
         if self.min_words < max(self.seed_words + self.window - 1, self.min_seed_span):
@@ -66,30 +74,66 @@ class PassageFinder:
         empty table gives no rows.
         """
         texts = one_per_id(texts_by_id(docs, id_column, text_column))
-        # About six bytes make a word, and two of every window + 1 words start a seed.
-        density = 2 / (self.window + 1) / 6
-        expected = int(density * (texts.selectExpr("sum(length(text))").first()[0] or 0))
+        # About six bytes make a word, and two of every window + 1 words start a sampled seed.
+        words = (texts.selectExpr("sum(length(text))").first()[0] or 0) // 6
+        expected = 2 * words // (self.window + 1)
         with workspace(docs.sparkSession) as store:
             short = store(_traced(store(repeated_hashes(texts, self._short_seeds, expected))))
             long = _traced(store(self._repeated_runs(texts, short)))
-            pairs = self._shared_seeds(short, long)
-            chained = store(map_rows(pairs, self._chain, "id long, source long, chains array<int>"))
-            # The source comes last: it may be the same for very many rows, and is not shuffled on.
-            both = chained.join(texts, "id").join(
-                texts.selectExpr("id AS source", "text AS source_text"), "source"
-            )
-            aligned = map_rows(
-                both.select("id", "source", "chains", "text", "source_text"),
-                self._align,
-                """id long, source_doc_id long, start_word long, end_word long,
-                   source_start_word long, source_end_word long, edits long""",
-            )
+            sampled = _sized(short, self.seed_words).union(_sized(long, self.min_words))
+            found = store(self._passages(texts, sampled, self.min_seed_span, store))
+
+            dense = store(repeated_hashes(texts, self._dense_seeds, words))
+            left = store(self._uncovered(_traced(dense).where("id > source"), found))
+            seeds = _sized(left, self._dense_words)
+            found = store(_added(found, self._passages(texts, seeds, self._dense_span, store)))
             longer = "greatest(end_word - start_word, source_end_word - source_start_word)"
-            described = aligned.distinct().selectExpr(
+            described = found.selectExpr(
                 "*", "end_word - start_word AS n_words", f"1 - edits / {longer} AS identity"
             )
             return stored(described.withColumnRenamed("id", id_column))
 
+    def _passages(self, texts: DataFrame, seeds: DataFrame, span: int, store: Store) -> DataFrame:
+        """The passages of the pairs of documents whose seeds lie over ``span`` words or more."""
+        pairs = _shared_seeds(seeds, span)
+        chained = store(map_rows(pairs, self._chain, "id long, source long, chains array<int>"))
+        # The source comes last: it may be the same for very many rows, and is not shuffled on.
+        both = chained.join(texts, "id").join(
+            texts.selectExpr("id AS source", "text AS source_text"), "source"
+        )
+        both = both.select("id", "source", "chains", "text", "source_text")
+        return map_rows(both, self._align, _PASSAGES).distinct()
+
+    @property
+    def _worst_passages(self) -> list[tuple[int, int]]:
+        """The fewest unchanged words and most edits, by length. Longer ones are easier to seed."""
+        lengths = range(self.min_words, 2 * self.min_words)
+        return [(kept := math.ceil(self.min_identity * n), n - kept) for n in lengths]
+
+    @cached_property
+    def _dense_words(self) -> int:
+        """The unchanged words in a row that every passage has, however its edits are spread."""
+        return min(math.ceil(kept / (edits + 1)) for kept, edits in self._worst_passages)
+
+    @property
+    def _dense_span(self) -> int:
+        """The words that the unbroken dense seeds of every passage span."""
+        overhang = self._dense_words - 1
+        return min(kept - edits * overhang for kept, edits in self._worst_passages)
+
+    def _dense_seeds(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+        words = word_hashes(text)
+        is_too_short = len(words) < self.min_identity * self.min_words
+        grams = gram_hashes(words[:0] if is_too_short else words, self._dense_words)
+        return grams, np.arange(len(grams))
+
+    def _uncovered(self, seeds: DataFrame, found: DataFrame) -> DataFrame:
+        """The dense seeds that lie in none of the passages found."""
+        spans = aggregate(found, ["id"], {"spans": "collect_set(struct(start_word, end_word))"})
+        inside = f"span.start_word <= here AND here + {self._dense_words} <= span.end_word"
+        outside = f"spans IS NULL OR NOT exists(spans, span -> {inside})"
+        return seeds.join(spans, "id", "left").where(outside).drop("spans")
+
     def _short_seeds(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         grams = gram_hashes(word_hashes(text), self.seed_words)
         positions = _winnow(grams, self.window, self.seed_words)
@@ -133,20 +177,6 @@ class PassageFinder:
         runs = combined(grams.byteswap(), [*range(0, last, self.seed_words), last])
         return runs[is_open], starts[is_open]
 
-    def _shared_seeds(self, short: DataFrame, long: DataFrame) -> DataFrame:
-        """Per document and source, where their seeds are: no more than the document has."""
-        seeds = short.selectExpr("*", f"{self.seed_words} AS words").union(
-            long.selectExpr("*", f"{self.min_words} AS words")
-        )
-        figures = {
-            "span": "max(here + words) - min(here)",
-            "anchors": "collect_list(struct(here, there, words))",
-        }
-        pairs = aggregate(seeds.where("id > source"), ["id", "source"], figures)
-        return pairs.where(f"span >= {self.min_seed_span}").select(
-            "id", "source", "anchors.here", "anchors.there", "anchors.words"
-        )
-
     def _chain(self, pairs: Rows) -> Rows:
         """Per pair: its matches in one flat array, each after the number of its chain."""
         for doc_id, source, *seeds in pairs:
@@ -200,6 +230,39 @@ def cut_passages(
     )
 
 
+def _sized(seeds: DataFrame, words: int) -> DataFrame:
+    return seeds.selectExpr("id", "here", "source", "there", f"{words} AS words")
+
+
+def _shared_seeds(seeds: DataFrame, span: int) -> DataFrame:
+    """Per document and source, where their seeds are."""
+    figures = {
+        "span": "max(here + words) - min(here)",
+        "anchors": "collect_list(struct(here, there, words))",
+    }
+    pairs = aggregate(seeds.where("id > source"), ["id", "source"], figures)
+    return pairs.where(f"span >= {span}").select(
+        "id", "source", "anchors.here", "anchors.there", "anchors.words"
+    )
+
+
+def _added(found: DataFrame, more: DataFrame) -> DataFrame:
+    """``found``, and those of ``more`` that cover a further word, the earliest source first."""
+
+    def choose(docs: Rows) -> Rows:
+        for doc_id, flat in docs:
+            passages = flat.reshape(-1, 7).tolist()
+            covered = np.zeros(max(end for _, _, _, end, *_ in passages), bool)
+            for is_new, source, start, end, *rest in passages:
+                if not (is_new and covered[start:end].all()):
+                    covered[start:end] = True
+                    yield doc_id, source, start, end, *rest
+
+    both = found.selectExpr("*", "0L AS is_new").union(more.selectExpr("*", "1L AS is_new"))
+    flat = f"flatten(sort_array(collect_list(array(is_new, {', '.join(found.columns[1:])}))))"
+    return map_rows(aggregate(both, ["id"], {"flat": flat}), choose, _PASSAGES)
+
+
 def _traced(seeds: DataFrame) -> DataFrame:
     """Each seed, ``here`` in document ``id``, and its first occurrence, ``there`` in ``source``."""
     firsts = totals_to_join(seeds, ["hash"], {"first": "min(struct(id, position))"})

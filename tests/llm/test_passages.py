@@ -38,6 +38,10 @@ def covered_by(passages) -> set[tuple[int, int]]:
     return {(row.doc_id, word) for row in passages for word in range(row.start_word, row.end_word)}
 
 
+def replaced(dice: random.Random, original: list[str], positions) -> list[str]:
+    return [words(dice, 1)[0] if n in positions else word for n, word in enumerate(original)]
+
+
 def test_edit_distance_equals_the_full_table():
     dice = np.random.default_rng(0)
     for _ in range(200):
@@ -112,6 +116,19 @@ def test_a_passage_in_many_edited_copies_is_traced_to_its_first_holder(spark):
         assert row.n_words >= 105 and plain_edit_distance(own, theirs) <= row.edits <= 12
 
 
+def test_evenly_edited_copies_are_found_down_to_the_least_identity(spark):
+    dice, texts, expected = random.Random(16), [], []
+    cases = [(60, range(4, 57, step)) for step in range(5, 13)]
+    cases += [(50, [3, 7, 11, 15, 20, 25, 30, 35, 40, 45]), (50, range(10, 47, 4))]
+    for length, changed in cases:
+        passage = words(dice, length)
+        texts += [passage, words(dice, 9) + replaced(dice, passage, changed) + words(dice, 9)]
+        expected.append((len(texts) - 1, len(texts) - 2, 9, 9 + length, 0, len(changed)))
+    texts.append(replaced(dice, texts[0], range(4, 57, 4)))
+    found = PassageFinder().find(documents(spark, enumerate(map(" ".join, texts))))
+    assert_rows(found.select(*SPANS), expected)
+
+
 def test_a_passage_is_found_although_earlier_documents_hold_all_its_parts(spark):
     passage = words(random.Random(12), 70)
     texts = [passage[:45], passage[25:], ["no"] * 30, passage, passage, ["no"] * 55, ["no"] * 130]
