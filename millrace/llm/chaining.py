@@ -13,7 +13,7 @@ import numpy as np
 # What a chain pays for each word that it skips in either text; a matched word earns 1.
 _GAP_COST = 0.25
 # After an edit, this many words in a row must agree for an extension to go on.
-_WORDS_TO_RESUME = 3
+WORDS_TO_RESUME = 3
 
 
 class Match(NamedTuple):
@@ -201,10 +201,10 @@ def _nearest_agreement(
     words: np.ndarray, source: np.ndarray, max_gap: int
 ) -> tuple[int, int] | None:
     def runs(text: np.ndarray) -> list[tuple[int, tuple]]:
-        near = text[: max_gap + _WORDS_TO_RESUME].tolist()
-        return list(enumerate(zip(*(near[shift:] for shift in range(_WORDS_TO_RESUME)))))
+        near = text[: max_gap + WORDS_TO_RESUME].tolist()
+        return list(enumerate(zip(*(near[shift:] for shift in range(WORDS_TO_RESUME)))))
 
-    if min(len(words), len(source)) < _WORDS_TO_RESUME:
+    if min(len(words), len(source)) < WORDS_TO_RESUME:
         return None
     theirs = {run: skip for skip, run in reversed(runs(source))}
     options = ((skip, theirs[run]) for skip, run in runs(words) if run in theirs)

@@ -8,7 +8,8 @@ The first holder of a seed may have only a part of the passage. So wherever the
 whether a run of a passage's length is a repeat, that whole run becomes a long seed as well.
 
 That settles plain copies cheaply, but close edits can break every sampled seed. The words that are
-left are searched with dense seeds: one at every word, and too short for the edits to break them all.
+left are searched with dense seeds: one at every word, too short for the edits to break them all.
+Dense seeds that lead to no passage with their first holder are then tried with all earlier ones.
 """
 
 import math
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame
 
 from millrace.functions.names import quoted
 from millrace.llm.chaining import Match, align, chains, merge_seeds
+from millrace.llm.holders import HolderSearch
 from millrace.llm.repeats import repeated_hashes
 from millrace.llm.steps import Store, stored, totals_to_join, workspace
 from millrace.llm.tasks import Rows, map_rows
@@ -37,11 +39,11 @@ class PassageFinder:
     """Finds passages of ``min_words`` or more that a document with a smaller id has too.
 
     A passage has at least ``min_identity`` of its words unchanged, and at most ``max_gap`` edits in
-    a row. ``seed_words``, ``window`` and ``min_seed_span`` shape the first, sampled search: of every
+    a row. ``seed_words``, ``window`` and ``min_seed_span`` shape the sampled search: of every
     ``window`` seeds in a row the one with the smallest hash is taken, and two documents are aligned
     if theirs span ``min_seed_span`` words. The dense seeds follow from ``min_identity`` instead.
 
-    Every exact repeat of ``min_words`` is found, whoever else has parts of it.
+    A passage is found whoever else has parts of it. It starts and ends with three unchanged words.
     """
 
     min_words: int = 50
@@ -78,7 +80,8 @@ class PassageFinder:
         words = (texts.selectExpr("sum(length(text))").first()[0] or 0) // 6
         expected = 2 * words // (self.window + 1)
         with workspace(docs.sparkSession) as store:
-            short = store(_traced(store(repeated_hashes(texts, self._short_seeds, expected))))
+            repeated = store(repeated_hashes(texts, self._short_seeds, expected))
+            short = store(_traced(repeated).drop("hash"))
             long = _traced(store(self._repeated_runs(texts, short)))
             sampled = _sized(short, self.seed_words).union(_sized(long, self.min_words))
             found = store(self._passages(texts, sampled, self.min_seed_span, store))
@@ -87,6 +90,11 @@ class PassageFinder:
             left = store(self._uncovered(_traced(dense).where("id > source"), found))
             seeds = _sized(left, self._dense_words)
             found = store(_added(found, self._passages(texts, seeds, self._dense_span, store)))
+
+            length = self._dense_words
+            search = HolderSearch(length, self.min_words, self.min_identity, self.max_gap)
+            seeds = _sized(search.pairs(texts, dense, self._uncovered(left, found), store), length)
+            found = _added(found, self._passages(texts, seeds, length, store))
             longer = "greatest(end_word - start_word, source_end_word - source_start_word)"
             described = found.selectExpr(
                 "*", "end_word - start_word AS n_words", f"1 - edits / {longer} AS identity"
@@ -267,7 +275,7 @@ def _traced(seeds: DataFrame) -> DataFrame:
     """Each seed, ``here`` in document ``id``, and its first occurrence, ``there`` in ``source``."""
     firsts = totals_to_join(seeds, ["hash"], {"first": "min(struct(id, position))"})
     return seeds.join(firsts, "hash").selectExpr(
-        "id", "position AS here", "first.id AS source", "first.position AS there"
+        "hash", "id", "position AS here", "first.id AS source", "first.position AS there"
     )
 
 

@@ -1,11 +1,12 @@
 import random
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pytest
 
 from millrace.llm import queries
 from millrace.llm.chaining import Match, chains, edit_distance
+from millrace.llm.holders import HolderSearch
 from millrace.llm.passages import PassageFinder, cut_passages
 from millrace.llm.words import word_hashes
 from tests.compare import assert_rows
@@ -137,6 +138,30 @@ def test_a_passage_is_found_although_earlier_documents_hold_all_its_parts(spark)
     assert_rows(cut, [(4, "", 70), (6, "", 130)])
 
 
+def test_an_edited_copy_is_found_although_earlier_documents_hold_all_its_parts(
+    spark, like_a_cluster
+):
+    dice, texts, expected = random.Random(17), [], []
+    for changed in ([35], range(4, 66, 8), range(4, 66, 5)):
+        passage = words(dice, 70)
+        texts += [passage[:45], passage[25:], passage, replaced(dice, passage, changed)]
+        expected.append((len(texts) - 1, len(texts) - 2, 0, 70, 0, len(changed)))
+    found = PassageFinder().find(documents(spark, enumerate(map(" ".join, texts))))
+    assert_rows(found.select(*SPANS), expected)
+
+
+@pytest.mark.parametrize("tile_rows", [16, 1024])
+def test_the_true_source_is_picked_from_the_many_holders_of_a_line(spark, monkeypatch, tile_rows):
+    search = partial(HolderSearch, tile_rows=tile_rows)
+    monkeypatch.setattr("millrace.llm.passages.HolderSearch", search)
+    dice = random.Random(18)
+    line = words(dice, 10)
+    texts = [line + words(dice, 40) for _ in range(100)]
+    texts.append(replaced(dice, texts[90], range(10, 47, 4)))
+    found = PassageFinder().find(documents(spark, enumerate(map(" ".join, texts))))
+    assert_rows(found.select(*SPANS), [(100, 90, 0, 50, 0, 10)])
+
+
 def test_the_shortest_passage_is_found_although_earlier_documents_lack_only_one_word(spark):
     dice, texts = random.Random(13), []
     for _ in range(40):
