@@ -1,6 +1,10 @@
 """Simple tree matching (Yang, 1991): the largest top-down, order-keeping alignment of two trees."""
 
 from functools import lru_cache
+from itertools import accumulate, islice
+from math import isqrt
+
+import numpy as np
 
 from millrace.llm.dom import Node
 
@@ -26,25 +30,55 @@ def match(first: Shape, second: Shape) -> tuple[int, Alignment]:
     """The greatest number of nodes that can be paired, and the pairs."""
     if first[0] != second[0]:
         return 0, {}
-    below = [[match(mine, theirs) for theirs in second[1]] for mine in first[1]]
-    best = [[0] * (len(second[1]) + 1)]
-    for scores in below:
-        row = [0]
-        for column, (score, _) in enumerate(scores):
-            row.append(max(row[-1], best[-1][column + 1], best[-1][column] + score))
-        best.append(row)
-
-    pairs: Alignment = {}
-    mine, theirs = len(first[1]), len(second[1])
-    while mine and theirs:
-        if best[mine][theirs] == best[mine][theirs - 1]:
-            theirs -= 1
-        elif best[mine][theirs] == best[mine - 1][theirs]:
-            mine -= 1
-        else:
-            mine, theirs = mine - 1, theirs - 1
-            pairs[mine] = theirs, below[mine][theirs][1]
-    return best[-1][-1] + 1, pairs
+    size, pairs = 1, {}
+    # Pairing equal leading children is never worse, and spares equal trees the table.
+    for position, (mine, theirs) in enumerate(zip(first[1], second[1])):
+        if mine != theirs:
+            break
+        nodes, below = match(mine, theirs)
+        size, pairs[position] = size + nodes, (position, below)
+    equal = len(pairs)
+    if equal < min(len(first[1]), len(second[1])):
+        for mine, theirs, nodes, below in _match_children(first[1][equal:], second[1][equal:]):
+            size, pairs[equal + mine] = size + nodes, (equal + theirs, below)
+    return size, pairs
+
+
+def _match_children(
+    first: tuple[Shape, ...], second: tuple[Shape, ...]
+) -> list[tuple[int, int, int, Alignment]]:
+    """The positions of the best pairs, each with its match.
+
+    Only some rows of the table are kept and the others computed again, so wide trees fit in memory.
+    """
+    kinds: dict[Shape, int] = {}
+    columns = np.array([kinds.setdefault(child, len(kinds)) for child in second])
+    step = max(isqrt(len(first)), 64)
+
+    @lru_cache(maxsize=step)
+    def matches(child: Shape) -> list[tuple[int, Alignment]]:
+        return [match(child, kind) for kind in kinds]
+
+    def next_row(above: np.ndarray, child: Shape) -> np.ndarray:
+        scores, row = np.array([score for score, _ in matches(child)], np.int32), above.copy()
+        np.maximum(above[1:], above[:-1] + scores[columns], out=row[1:])
+        return np.maximum.accumulate(row)
+
+    starts = range(0, len(first), step)
+    rows = accumulate(first, next_row, initial=np.zeros(len(second) + 1, np.int32))
+    found, theirs = [], len(second)
+    for start, top in reversed(list(zip(starts, islice(rows, 0, None, step)))):
+        best = list(accumulate(first[start : start + step], next_row, initial=top))
+        mine = len(best) - 1
+        while mine and theirs:
+            if best[mine][theirs] == best[mine][theirs - 1]:
+                theirs -= 1
+            elif best[mine][theirs] == best[mine - 1][theirs]:
+                mine -= 1
+            else:
+                mine, theirs = mine - 1, theirs - 1
+                found.append((start + mine, theirs, *matches(first[start + mine])[columns[theirs]]))
+    return found
 
 
 def merge(shape: Shape, skeleton: Shape, pairs: Alignment) -> Shape:

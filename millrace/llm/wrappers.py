@@ -1,6 +1,6 @@
 """Extracting the main text of web pages with a wrapper that is induced for each host.
 
-1. The trees of a few pages of a host are aligned and merged into its skeleton.
+1. The distinct trees of all pages of a host are aligned and merged into its skeleton.
 2. Every page is aligned with that skeleton, which puts each of its texts into a slot.
 3. Counts over all pages of the host tell constant nodes, its template, from varying slots.
 4. A page's text is what its varying slots hold, in and around the host's main one.
@@ -21,21 +21,14 @@ from pyspark.sql import functions as F
 from millrace.functions.names import quoted
 from millrace.llm import urls
 from millrace.llm.dom import HEADINGS, Node, parse
-from millrace.llm.steps import stored, workspace
+from millrace.llm.steps import Store, stored, workspace
 from millrace.llm.tasks import Rows, map_rows
-from millrace.llm.tree_matching import (
-    Alignment,
-    Shape,
-    align,
-    from_lists,
-    merge,
-    shape_of,
-    upper_part,
-)
+from millrace.llm.tree_matching import Alignment, Shape, align, from_lists, merge, shape_of
 from millrace.operators.combine import aggregate
 
 _MENU_LINK_SHARE = 2 / 3
 _RAREST_TEMPLATE_SLOT = 0.01
+_SHAPES_PER_MERGE = 64
 
 
 class _Block(NamedTuple):
@@ -52,16 +45,13 @@ class WrapperInduction:
 
     A text is constant if ``constant_share`` of a host's pages, and at least ``min_pages``, have it
     in the same slot. A slot outside the article is template if its texts appear ``slot_repeats``
-    times each on average, as rotating banners do. A skeleton is merged from ``skeleton_pages`` and
-    has up to ``skeleton_nodes``; nodes beyond it get their slots by their labels, so none is lost.
+    times each on average, as rotating banners do. A skeleton has every node of every page.
     Without ``use_markup``, nothing that pages say about their own parts is used.
     """
 
     constant_share: float = 0.9
     min_pages: int = 5
     slot_repeats: float = 2.0
-    skeleton_pages: int = 4
-    skeleton_nodes: int = 300
     use_markup: bool = True
 
     def extract(
@@ -84,7 +74,7 @@ class WrapperInduction:
             F.coalesce(quoted(html_column), F.lit("")).cast("binary").alias("html"),
         )
         with workspace(pages.sparkSession) as store:
-            slotted = stored(self._slotted(given, store(self._skeletons(given))))
+            slotted = stored(self._slotted(given, _skeletons(given, store)))
         wrapped = slotted.join(stored(self._wrappers(slotted)), "host", "left")
         varying = """filter(blocks, block ->
             (block.in_article OR NOT array_contains(template_slots, xxhash64(block.slot)))
@@ -107,27 +97,11 @@ class WrapperInduction:
             "bigint(length(text)) AS n_chars",
         )
 
-    def _skeletons(self, pages: DataFrame) -> DataFrame:
-        def induce(hosts: Rows) -> Rows:
-            for host, samples in hosts:
-                skeleton: Shape = ("body", ())
-                for html in samples:
-                    shape = self._shape(_tree(html))
-                    merged = merge(shape, skeleton, align(shape, skeleton))
-                    skeleton = upper_part(merged, self.skeleton_nodes)
-                yield host, json.dumps(skeleton)
-
-        # Spark applies this limit before the shuffle too, so a large host sends only a few pages.
-        draw = "row_number() OVER (PARTITION BY host ORDER BY xxhash64(html)) AS draw"
-        drawn = pages.selectExpr("host", "html", draw).where(f"draw <= {self.skeleton_pages}")
-        samples = aggregate(drawn, ["host"], {"samples": "sort_array(collect_list(html))"})
-        return map_rows(samples, induce, "host string, skeleton string")
-
     def _slotted(self, pages: DataFrame, skeletons: DataFrame) -> DataFrame:
         def fill(rows: Rows) -> Rows:
             for host, page_id, url, html, skeleton in rows:
                 tree = _tree(html)
-                pairs = align(self._shape(tree), _skeleton(skeleton))
+                pairs = align(shape_of(tree), _skeleton(skeleton))
                 blocks = self._blocks(tree, pairs, "", "", False, _chars(tree))
                 firsts: dict[_Block, int] = {}
                 marked = [(*each, firsts.setdefault(each, n) == n) for n, each in enumerate(blocks)]
@@ -138,9 +112,6 @@ class WrapperInduction:
                                 text string, is_first boolean>>"""
         return map_rows(pages.join(skeletons, "host"), fill, schema)
 
-    def _shape(self, tree: Node) -> Shape:
-        return upper_part(shape_of(tree), self.skeleton_nodes)
-
     def _blocks(
         self, node: Node, pairs: Alignment, slot: str, container: str, in_article: bool, total: int
     ) -> Iterator[_Block]:
@@ -156,7 +127,7 @@ class WrapperInduction:
             yield _Block(slot, container, node.tag, in_article, text)
         inside = f"{container}{node.label} "
         for position, child in enumerate(node.children):
-            step, below = pairs.get(position, (f"+{child.label}", {}))
+            step, below = pairs[position]
             yield from self._blocks(child, below, f"{slot}/{step}", inside, in_article, total)
 
     def _wrappers(self, slotted: DataFrame) -> DataFrame:
@@ -208,6 +179,32 @@ class WrapperInduction:
         )
 
 
+def _skeletons(pages: DataFrame, store: Store) -> DataFrame:
+    """Per host, a ``skeleton`` that holds the shape of each page, merged a few shapes at a time."""
+
+    def outline(rows: Rows) -> Rows:
+        for host, html in rows:
+            yield host, json.dumps(shape_of(_tree(html)))
+
+    def induce(groups: Rows) -> Rows:
+        for host, part, shapes in groups:
+            skeleton: Shape = ("body", ())
+            for shape in map(_skeleton, sorted(shapes, key=lambda each: (-len(each), each))):
+                skeleton = merge(shape, skeleton, align(shape, skeleton))
+            yield host, part, json.dumps(skeleton)
+
+    shapes = map_rows(pages.select("host", "html"), outline, "host string, skeleton string")
+    shapes = store(shapes.distinct())
+    parts = shapes.groupBy("host").count().agg(F.max("count")).first()[0] or 1
+    merged = shapes.selectExpr("host", f"pmod(xxhash64(skeleton), {parts}) AS part", "skeleton")
+    while parts > 1:
+        parts = -(-parts // _SHAPES_PER_MERGE)
+        dealt = merged.withColumn("part", F.col("part") % parts)
+        groups = aggregate(dealt, ["host", "part"], {"shapes": "collect_list(skeleton)"})
+        merged = store(map_rows(groups, induce, "host string, part long, skeleton string"))
+    return merged.drop("part")
+
+
 def _tree(html: bytes) -> Node:
     return parse(html.decode(errors="replace"))
 

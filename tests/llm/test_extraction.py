@@ -80,6 +80,27 @@ def test_a_template_is_induced_from_nothing_but_repetition(spark, like_a_cluster
     assert_rows(found.select("page_id", "text"), expected)
 
 
+def test_every_rare_layout_of_a_host_keeps_its_articles(spark, like_a_cluster):
+    dice, rows, expected = random.Random(7), [], []
+    for page_id in range(480):
+        story = " ".join(words(dice, 12))
+        parts = f"<div>Slogan</div><div>{story}</div><div>Imprint</div>"
+        rows.append((page_id, "http://site.example/", f"<div class=l{page_id % 80}>{parts}</div>"))
+        expected.append((page_id, story))
+    assert_rows(WrapperInduction().extract(pages(spark, rows)).select("page_id", "text"), expected)
+
+
+def test_an_article_after_hundreds_of_template_nodes_has_a_slot_of_its_own(spark):
+    dice, rows, expected = random.Random(8), [], []
+    template = "".join(f"<div>Offer {n}</div>" for n in range(400))
+    for page_id in range(12):
+        story, first = " ".join(words(dice, 12)), "<h3>Sale</h3>" * (page_id % 2)
+        markup = f"{first}{template}<div>Slogan {page_id % 3}</div><div>{story}</div>"
+        rows.append((page_id, "http://site.example/", markup))
+        expected.append((page_id, story))
+    assert_rows(WrapperInduction().extract(pages(spark, rows)).select("page_id", "text"), expected)
+
+
 def test_single_pages_copies_and_odd_rows(spark):
     rows = [(n, f"http://host{n}.example/", markup) for n, markup in enumerate(MARKED_UP)]
     expected = [(*row[:2], text) for row, text in zip(rows, MARKED_UP.values())]
