@@ -52,7 +52,7 @@ def mine_rules(
     min_support: float = 0.001,
     min_examples: int = 5,
     min_confidence: float = 0.6,
-    max_rule_tokens: int = 3,
+    growth_tokens: int = 3,
     basket_tokens: int = 10,
 ) -> DataFrame:
     """The combinations of ``tokens`` that predict a bad address, with no shorter one inside them.
@@ -62,12 +62,14 @@ def mine_rules(
     tokens. ``key`` is the rarest token, under which the rule is indexed.
 
     FP-growth lists every subset of what many baskets share, so a basket has ``basket_tokens`` at
-    most. That shapes the work and never the result: FP-growth can only overrate a rule, and what it
-    proposes is counted again on all tokens of all examples. Rows without a label are ignored and
-    repeated rows count each time. Too few bad examples give no rules.
+    most and gives sets of up to ``growth_tokens``. That shapes the work and never the result:
+    FP-growth can only overrate a rule, what it proposes is counted again on all tokens of all
+    examples, and frequent sets that hold no rule grow a token at a time until none is left. Rows
+    without a label are ignored and repeated rows count each time. Too few bad examples give no
+    rules.
     """
-    if not 1 <= max_rule_tokens <= basket_tokens:
-        raise ValueError("max_rule_tokens must be from 1 to basket_tokens")
+    if not 1 <= growth_tokens <= basket_tokens:
+        raise ValueError("growth_tokens must be from 1 to basket_tokens")
     spark = labelled.sparkSession
     examples = labelled.select(
         url_tokens(F.col(quoted(url_column))).alias("found"),
@@ -80,29 +82,47 @@ def mine_rules(
         if bad < needed:
             return literal_rows(spark, [], _RULES)
         figures = {"support": "count_if(bad)", "confidence": "avg(int(bad))"}
+        figures["good"] = "count_if(NOT bad)"
         strong = f"support >= {needed} AND confidence >= {min_confidence}D"
 
         postings = examples.selectExpr("explode(found) AS token", "bad")
         counted = aggregate(postings, ["token"], {**figures, "seen": "count(*)"})
         frequent = store(counted.where(f"support >= {needed}"))
         # A token that is a rule by itself makes every longer rule with it needless.
-        weak = _known_tokens(examples, frequent.where(f"NOT ({strong})"))
-        baskets = store(_baskets(store(weak), basket_tokens, max_rule_tokens))
+        weak = store(_known_tokens(examples, frequent.where(f"NOT ({strong})")))
+        baskets = store(_baskets(weak, basket_tokens, growth_tokens))
         model = FPGrowth(itemsCol="items", minSupport=(needed - 0.5) / baskets.count()).fit(baskets)
         itemsets = model.freqItemsets.selectExpr(
             f"array_sort(array_remove(items, '{_BAD}')) AS tokens",
             f"if(array_contains(items, '{_BAD}'), freq, 0) AS bad",
             "freq",
-        ).where(f"size(tokens) BETWEEN 2 AND {max_rule_tokens}")
+        ).where(f"size(tokens) BETWEEN 1 AND {growth_tokens}")
         mined = {"support": "max(bad)", "confidence": "max(bad) / max(freq)"}
         singles = frequent.where(strong).selectExpr("array(token) AS tokens")
-        combinations = aggregate(itemsets, ["tokens"], mined).where(strong).select("tokens")
-        proposed = singles.union(combinations)
-
-        parts = proposed.selectExpr("tokens", "explode(tokens) AS token").join(frequent, "token")
-        index = store(aggregate(parts, ["tokens"], {"key": "min_by(token, struct(seen, token))"}))
-        rules = aggregate(_matches(examples, index), ["tokens", "key"], figures).where(strong)
-        rules = store(rules.select("tokens", "support", "confidence", "key"))
+        may_grow = f"support >= {needed} AND size(tokens) = {growth_tokens}"
+        combinations = aggregate(itemsets, ["tokens"], mined).where(f"{strong} OR {may_grow}")
+
+        def recounted(proposed: DataFrame) -> DataFrame:
+            parts = proposed.selectExpr("tokens", "explode(tokens) AS token")
+            rarest = {"key": "min_by(token, struct(seen, token))"}
+            index = store(aggregate(parts.join(frequent, "token"), ["tokens"], rarest))
+            return store(aggregate(_matches(examples, index), ["tokens", "key"], figures))
+
+        sets = recounted(singles.union(combinations.select("tokens")))
+        rules, sets = sets.where(strong), sets.where(may_grow)
+        while not (stems := store(_without_rules(sets, rules))).isEmpty():
+            grown = _matches(weak.selectExpr("tokens AS found", "bad"), stems).selectExpr(
+                "tokens",
+                "good AS good_before",
+                "bad",
+                "explode(filter(found, token -> token > element_at(tokens, -1))) AS token",
+            )
+            longer = aggregate(grown, ["tokens", "good_before", "token"], figures)
+            # A token that rules out no good example is needless in every longer set as well.
+            useful = longer.where(f"support >= {needed} AND good < good_before")
+            sets = recounted(useful.selectExpr("array_append(tokens, token) AS tokens"))
+            rules = store(rules.union(sets.where(strong)))
+        rules = rules.select("tokens", "support", "confidence", "key")
         nested = _matches(rules.selectExpr("tokens AS found"), rules).where("tokens != found")
         return stored(rules.join(nested.selectExpr("found AS tokens"), "tokens", "left_anti"))
 
@@ -182,6 +202,12 @@ def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     return probes.join(rules, "key").where("size(array_except(tokens, found)) = 0")
 
 
+def _without_rules(sets: DataFrame, rules: DataFrame) -> DataFrame:
+    """The sets of ``tokens`` that neither are a rule nor hold one."""
+    holding = _matches(sets.selectExpr("tokens AS found"), rules)
+    return sets.join(holding.selectExpr("found AS tokens"), "tokens", "left_anti")
+
+
 def _fitting_rule(site_rules: Sequence[SiteRule]) -> Column:
     def precedence(rule: SiteRule) -> tuple:
         return len(rule.host + rule.path), len(rule.host), rule.verdict

@@ -12,13 +12,17 @@ LABELLED = "url string, bad boolean"
 
 
 def all_rules(examples: list[tuple[str, bool, set[str]]], support: int, confidence: float) -> list:
-    """The shortest strong rules of up to three tokens, by a search of all combinations."""
-    strong = {}
-    for size in (1, 2, 3):
-        for rule in {rule for *_, found in examples for rule in combinations(sorted(found), size)}:
+    """The shortest strong rules of any length, by a search of all frequent combinations."""
+    strong, frequent = {}, [()]
+    tokens = {token for *_, found in examples for token in found}
+    for stem in frequent:
+        for rule in [(*stem, token) for token in tokens if (token,) > stem[-1:]]:
             labels = [bad for _, bad, found in examples if found.issuperset(rule)]
+            if sum(labels) < support:
+                continue
+            frequent.append(rule)
             is_new = not any(set(shorter) < set(rule) for shorter in strong)
-            if is_new and sum(labels) >= support and sum(labels) / len(labels) >= confidence:
+            if is_new and sum(labels) / len(labels) >= confidence:
                 strong[rule] = sum(labels), sum(labels) / len(labels)
     return [(list(rule), *figures) for rule, figures in strong.items()]
 
@@ -63,6 +67,15 @@ def test_no_rule_is_lost_in_addresses_longer_than_a_basket(spark, basket_tokens)
     assert_rows(rules.drop("key"), expected)
 
 
+@pytest.mark.parametrize("length", [4, 6])
+def test_a_rule_is_found_that_is_confident_only_with_all_its_tokens(spark, length):
+    path = "abcdef"[:length]
+    paths = [(path, True), *((part, False) for part in combinations(path, length - 1))]
+    rows = [(f"https://example/{'/'.join(part)}", bad) for part, bad in paths] * 5
+    rules = mine_rules(table(spark, rows, LABELLED))
+    assert_rows(rules.drop("key"), [([f"path:{word}" for word in path], 5, 1.0)])
+
+
 def test_the_longest_site_rule_decides_before_any_mined_one(spark):
     many_tokens = "/".join(f"t{n}" for n in range(60))
     examples = [(f"http://x.org/spam/{many_tokens}", True)] * 5 + [("http://x.org/", False)] * 9
