@@ -1,14 +1,17 @@
 import random
 from functools import cache, partial
+from itertools import combinations
 
 import numpy as np
 import pytest
 
-from millrace.llm import queries
+from millrace.llm import holders, queries
 from millrace.llm.chaining import Match, chains, edit_distance
 from millrace.llm.holders import HolderSearch
 from millrace.llm.passages import PassageFinder, cut_passages
+from millrace.llm.tasks import map_rows
 from millrace.llm.words import word_hashes
+from millrace.session import literal_rows
 from tests.compare import assert_rows
 from tests.llm.corpora import documents, edited, sample, words
 
@@ -162,6 +165,45 @@ def test_the_true_source_is_picked_from_the_many_holders_of_a_line(spark, monkey
     assert_rows(found.select(*SPANS), [(100, 90, 0, 50, 0, 10)])
 
 
+def test_holders_of_a_line_meet_once_and_those_of_a_stock_phrase_never(spark, monkeypatch):
+    def counting(rows, function, schema):
+        if "theirs_id" in rows.columns:
+            compared.append(rows.selectExpr("sum(size(own_id) * size(theirs_id))").first()[0])
+        return map_rows(rows, function, schema)
+
+    monkeypatch.setattr(holders, "map_rows", counting)
+    dice, compared = random.Random(19), []
+    line, phrase = words(dice, 14), words(dice, 9)
+    texts = [line + words(dice, 36) for _ in range(100)]
+    texts += [replaced(dice, line, [n]) + words(dice, 36) for n in range(10)]
+    texts += [phrase + words(dice, 50) for _ in range(200)]
+    texts.append(replaced(dice, texts[90], range(14, 47, 4)))
+    found = PassageFinder().find(documents(spark, enumerate(map(" ".join, texts))))
+    assert_rows(found.select(*SPANS), [(310, 90, 0, 50, 0, 9)])
+    assert 0 < sum(compared) < 1.5 * 111**2
+
+
+@pytest.mark.parametrize(("seed_words", "percent"), [(4, 80), (8, 90), (3, 70)])
+def test_promising_seeds_equal_a_count_in_all_stretches(spark, seed_words, percent):
+    dice, seeds, expected = random.Random(20), [], []
+    for doc_id in range(60):
+        places = dice.sample(range(60, 200), 1 + doc_id // 2)
+        repeats = np.isin(range(260), [*places, *range((51 - seed_words) * (doc_id % 5 == 0))])
+        totals, kept = np.append(0, repeats.cumsum()).tolist(), set()
+        for start, end in combinations(range(260), 2):
+            stop, length = end - seed_words + 1, end - start
+            broken = stop - start - (totals[stop] - totals[start])
+            if length >= 50 and 100 * broken <= seed_words * (100 - percent) * length:
+                kept.update(place for place in places if start <= place < stop)
+        seeds += [(doc_id, -place, place) for place in places]
+        expected += [(doc_id, -place, place) for place in kept]
+    found = spark.range(0, 60, 5).selectExpr("id", "0L AS start_word", "50L AS end_word")
+    search = HolderSearch(seed_words, 50, percent / 100, 10)
+    assert 0 < len(expected) < len(seeds)
+    seeds = literal_rows(spark, seeds, "id long, hash long, here int")
+    assert_rows(search.promising(seeds, found), expected)
+
+
 def test_the_shortest_passage_is_found_although_earlier_documents_lack_only_one_word(spark):
     dice, texts = random.Random(13), []
     for _ in range(40):
