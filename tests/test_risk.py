@@ -3,6 +3,7 @@ from datetime import date
 from statistics import mean
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from millrace import plain_sql
@@ -16,7 +17,7 @@ from millrace.risk import jobs
 from millrace.risk.evaluation import evaluate_scores
 from millrace.risk.features import FEATURES
 from millrace.risk.importance import feature_importance
-from millrace.risk.model import ForestSettings
+from millrace.risk.model import ForestSettings, fit_and_save
 from millrace.risk.predictions import PREDICTIONS_TABLE
 from millrace.risk.queries import (
     delivery_risk_backtest,
@@ -200,6 +201,20 @@ def test_a_bounded_fit_takes_the_same_share_of_both_classes_and_scores_all(
     assert training.model.score(training.features).count() == split.total_rows
 
 
+def test_the_fit_caches_no_nodes_and_grows_the_same_trees(spark, tmp_path, monkeypatch):
+    def both_ways(classifier, rows):
+        forests.extend([fit(classifier, rows), fit(classifier.setCacheNodeIds(True), rows)])
+        return forests[0]
+
+    fit, forests = RandomForestClassifier.fit, []
+    monkeypatch.setattr(RandomForestClassifier, "fit", both_ways)
+    inputs = (f"pmod(hash(id, '{name}'), 20) AS {name}" for name in FEATURES)
+    examples = spark.range(500).selectExpr("id AS shipment_id", "int(id % 3 = 0) AS late", *inputs)
+    fit_and_save(examples, 500, ForestSettings(n_trees=5), str(tmp_path))
+    plain, cached = (forest.toDebugString.splitlines()[1:] for forest in forests)
+    assert not forests[0].getCacheNodeIds() and plain == cached and len(plain) > 100
+
+
 def test_quantity_is_among_the_inputs_that_matter_most(spark, sample_dir, trained):
     run = trained[jobs.RUNS_TABLE].first()
     rows = sorted(delivery_risk_drivers(spark, sample_dir).collect(), key=lambda row: row[-1])
