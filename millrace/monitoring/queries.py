@@ -12,7 +12,7 @@ from millrace.monitoring import alerts, drift, outcomes, profiles
 from millrace.monitoring.prediction_drift import keep_snapshot, store_drift
 from millrace.plans import medallion
 from millrace.plans.gold import DAILY_KPIS
-from millrace.plans.live import LiveTables
+from millrace.plans.live import LiveTables, live_tables_before
 from millrace.presets import BASELINE_CUTOFF, EARLIER_PROFILE_DAYS, REPORT_DAY
 from millrace.risk.queries import scored_tables
 from millrace.scratch import materialize
@@ -70,9 +70,11 @@ def profile_changes(
     warehouse = warehouse or Warehouse.temporary(spark)
     cutoffs = {day.isoformat(): start_of(day) for day in sorted(earlier_days)}
     cutoffs[as_of.isoformat()] = None
-    for snapshot_id, cutoff in cutoffs.items():
-        medallion.store_kpis(DAILY_KPIS, LiveTables(spark, feed_dir, cutoff), warehouse)
-        profiles.profile_and_compare(warehouse, snapshot_id)
+    feeds = {kpi.feed for kpi in DAILY_KPIS}
+    with live_tables_before(spark, feed_dir, feeds, list(cutoffs.values())) as states:
+        for snapshot_id, tables in zip(cutoffs, states):
+            medallion.store_kpis(DAILY_KPIS, tables, warehouse)
+            profiles.profile_and_compare(warehouse, snapshot_id)
     changes = warehouse[profiles.CHANGES_TABLE].where(F.col("snapshot_id").isin(*cutoffs))
     return changes.selectExpr("snapshot_id", "* EXCEPT (snapshot_id)")
 

@@ -10,6 +10,7 @@ from millrace.functions.dates import start_of
 from millrace.monitoring import drift, profiles
 from millrace.monitoring.prediction_drift import DRIFT_TABLE, keep_snapshot, store_drift
 from millrace.monitoring.queries import approximate_profiles, profile_changes, weekly_kpi_profiles
+from millrace.plans import medallion
 from millrace.plans.gold import DAILY_KPIS
 from millrace.risk.predictions import PREDICTIONS_TABLE
 from millrace.session import literal_rows
@@ -94,6 +95,17 @@ def test_changes_between_two_stored_snapshots(spark, warehouse):
     assert_rows(warehouse[profiles.CHANGES_TABLE], [expected])
 
 
+def test_no_refresh_of_a_series_reads_the_raw_feeds_again(spark, odd_dir, monkeypatch):
+    def watched(kpis, source, warehouse):
+        read.append([path for kpi in kpis for path in source[kpi.feed.silver].inputFiles()])
+        return store_kpis(kpis, source, warehouse)
+
+    store_kpis, read = medallion.store_kpis, []
+    monkeypatch.setattr(medallion, "store_kpis", watched)
+    assert profile_changes(spark, odd_dir, earlier_days=[date(2025, 9, 1)]).count() == 40
+    assert len(read) == 2 and all(read) and "bronze_" not in str(read)
+
+
 def test_each_refresh_is_compared_with_the_one_before(spark, odd_dir):
     def profile_before(day: date | None) -> dict:
         connection = duckdb_over(odd_dir, day and start_of(day))

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -9,7 +10,8 @@ from millrace.operators.coercion import coerce_numerics
 from millrace.operators.combine import side_by_side
 from millrace.operators.ranking import exact_percentiles, positions, running_total
 from millrace.operators.rules import DROP, Rule, drop_failing, failed_rules, rule_counts
-from millrace.operators.versions import cast_columns, latest_version
+from millrace.operators.versions import cast_columns, latest_version, latest_versions_before
+from millrace.scratch import materialize
 from millrace.session import literal_rows
 from tests.compare import as_tuples, assert_rows
 from tests.made_up import utc
@@ -17,6 +19,25 @@ from tests.made_up import utc
 RULES = (Rule("has_id", "id IS NOT NULL", DROP), Rule("qty_non_neg", "qty >= 0"))
 
 
+@pytest.mark.parametrize("days", [[2, 4, None], [None], [3], [4, None, 1, 4]])
+def test_versions_for_several_cutoffs_equal_those_for_each_alone(spark, days):
+    dice = random.Random(3)
+    choices = (
+        [None, *range(60)],
+        [None, "", "a", "b"],
+        [None, *(utc(2025, 1, day) for day in range(1, 6))],
+        [None, -1.5, 2.0, float("inf")],
+    )
+    records = [tuple(map(dice.choice, choices)) for _ in range(300)] + [(99, None, None, None)]
+    rows = literal_rows(spark, records * 2, "id int, `odd name` string, at timestamp, qty double")
+    cutoffs = [day and utc(2025, 1, day) for day in days]
+    states = latest_versions_before(rows, ["id"], "at", cutoffs, materialize)
+    for cutoff, state in zip(cutoffs, states, strict=True):
+        alone = latest_version(rows.where(rows.at < cutoff) if cutoff else rows, ["id"], "at")
+        assert state.dtypes == alone.dtypes
+        assert Counter(state.collect()) == Counter(alone.collect())
+
+
 def test_cast_gives_null_for_what_does_not_fit_unless_strict(spark):
     rows = literal_rows(spark, [("a", 2**31 - 1), ("b", 2**31)], "id string, `odd name` bigint")
     assert_rows(cast_columns(rows, {"odd name": "int"}), [("a", 2**31 - 1), ("b", None)])
