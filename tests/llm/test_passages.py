@@ -183,6 +183,37 @@ def test_holders_of_a_line_meet_once_and_those_of_a_stock_phrase_never(spark, mo
     assert 0 < sum(compared) < 1.5 * 111**2
 
 
+def test_seeds_tiles_and_pairs_are_shuffled_a_slice_at_a_time(spark, monkeypatch, like_a_cluster):
+    def weighing(rows, function, schema):
+        result = map_rows(rows, function, schema)
+        for table, column, size in [
+            (result, "hashes", "length(hashes)"),
+            (rows, "theirs_id", "440 * (size(own_id) + size(theirs_id))"),
+            (rows, "source_text", "length(text)"),
+        ]:
+            if column in table.columns:
+                total = table.selectExpr(f"sum({size})").first()[0]
+                shuffled.setdefault(column, []).append(total or 0)
+        return result
+
+    for module in ("holders", "passages", "repeats"):
+        monkeypatch.setattr(f"millrace.llm.{module}.map_rows", weighing)
+    monkeypatch.setattr("millrace.llm.passages.HolderSearch", partial(HolderSearch, tile_rows=16))
+    dice, shuffled, room = random.Random(21), {}, 60_000
+    line = words(dice, 10)
+    texts = [line + words(dice, 40) for _ in range(45)]
+    # The edited copy lies across the end of its text's first excerpt.
+    texts.append(words(dice, 1020) + replaced(dice, texts[40], range(10, 47, 4)))
+    quotes = [words(dice, 400) for _ in range(8)]
+    texts += [*quotes, [word for quote in quotes for word in quote[:250]], words(dice, 2000)]
+    found = PassageFinder(slice_bytes=room).find(documents(spark, enumerate(map(" ".join, texts))))
+    expected = [(54, 46 + n, 250 * n, 250 * (n + 1), 0, 0) for n in range(8)]
+    assert_rows(found.select(*SPANS), [(45, 40, 1020, 1070, 0, 10), *expected])
+    assert len(shuffled) == 3
+    for sizes in shuffled.values():
+        assert max(sizes) <= 1.2 * room < sum(sizes)
+
+
 @pytest.mark.parametrize(("seed_words", "percent"), [(4, 80), (8, 90), (3, 70)])
 def test_promising_seeds_equal_a_count_in_all_stretches(spark, seed_words, percent):
     dice, seeds, expected = random.Random(20), [], []
