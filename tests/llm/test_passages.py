@@ -6,11 +6,11 @@ import numpy as np
 import pytest
 
 from millrace.llm import holders, queries
-from millrace.llm.chaining import Match, chains, edit_distance
+from millrace.llm.chaining import Match, align, chains, edit_distance
 from millrace.llm.holders import HolderSearch
 from millrace.llm.passages import PassageFinder, cut_passages
 from millrace.llm.tasks import map_rows
-from millrace.llm.words import word_hashes
+from millrace.llm.words import gram_hashes, word_hashes
 from millrace.session import literal_rows
 from tests.compare import assert_rows
 from tests.llm.corpora import documents, edited, sample, words
@@ -183,6 +183,60 @@ def test_holders_of_a_line_meet_once_and_those_of_a_stock_phrase_never(spark, mo
     assert 0 < sum(compared) < 1.5 * 111**2
 
 
+def test_small_tiles_are_compared_together_without_mixing_their_seeds(monkeypatch):
+    def counting(own, theirs):
+        built.append(len(own))
+        return build(own, theirs)
+
+    build, built = holders._Holders, []
+    monkeypatch.setattr(holders, "_Holders", counting)
+    dice, search = np.random.default_rng(22), HolderSearch(4, 50, 0.8, 10)
+    text, other = dice.integers(1, 2**16, (2, search._around_bytes // 2), np.uint16)
+    tiles = []
+    for n in range(300):
+        own = np.array([True]), *np.array([[1000 + n], [7], [0]]), [text.tobytes()]
+        theirs = np.array([[n, 500 + n, 2000 + n], [8, 9, 10], [0, 0, 0]])
+        tiles.append((*own, *theirs, [text.tobytes(), other.tobytes(), text.tobytes()]))
+    assert sorted(search._compare(iter(tiles))) == [(1000 + n, 7, n, 8) for n in range(300)]
+    assert len(built) < 40
+
+
+def seeded_pair(finder: PassageFinder, text: list[str], source: list[str], length: int) -> tuple:
+    """Two texts with the chains of all the runs of ``length`` words that they share."""
+    texts = [" ".join(each).encode() for each in (text, source)]
+    own, theirs = (gram_hashes(word_hashes(each), length) for each in texts)
+    return *next(finder._chain([(1, 0, *np.nonzero(own[:, None] == theirs), length)])), *texts
+
+
+def test_chains_without_room_for_a_passage_are_not_aligned(monkeypatch):
+    def counting(*arguments):
+        aligned.append(arguments[2])
+        return align(*arguments)
+
+    monkeypatch.setattr("millrace.llm.passages.align", counting)
+    dice, finder, aligned = random.Random(23), PassageFinder(), []
+    passage = words(dice, 50)
+    text = passage + words(dice, 300) + ["no"] * 500
+    pair = seeded_pair(finder, text, ["no"] * 20 + words(dice, 40) + passage, 4)
+    assert list(finder._align([pair])) == [(1, 0, 0, 50, 60, 110, 0)]
+    assert aligned == [[Match(0, 60, 50)]]
+
+
+@pytest.mark.parametrize(("length", "identity", "gap"), [(4, 0.8, 10), (3, 0.7, 2), (2, 0.6, 1)])
+def test_ruling_out_chains_loses_no_passage(monkeypatch, length, identity, gap):
+    dice, finder, pairs = random.Random(24), PassageFinder(16, identity, gap), []
+    for _ in range(200):
+        source = words(dice, 40) + ["no"] * dice.randrange(4, 20)
+        text = source[:4] + words(dice, 12)
+        for word in source:
+            text += dice.choices([[word], [], words(dice, dice.randrange(1, 4))], [8, 1, 1])[0]
+        pairs.append(seeded_pair(finder, text, source, length))
+    monkeypatch.setattr("millrace.llm.passages._FEW_CHAINS", float("inf"))
+    expected = list(finder._align(pairs))
+    monkeypatch.setattr("millrace.llm.passages._FEW_CHAINS", 0)
+    assert len(expected) > 50 and list(finder._align(pairs)) == expected
+
+
 def test_seeds_tiles_and_pairs_are_shuffled_a_slice_at_a_time(spark, monkeypatch, like_a_cluster):
     def weighing(rows, function, schema):
         result = map_rows(rows, function, schema)
