@@ -6,9 +6,9 @@ import pytest
 
 from millrace.llm.components import component_roots
 from millrace.llm.links import compare_in_tiles
-from millrace.llm.repeats import repeated_hashes
+from millrace.llm.repeats import repeated_hashes, traced_hashes
 from millrace.llm.steps import stored
-from millrace.llm.words import texts_by_id
+from millrace.llm.words import texts_by_id, word_keys
 from millrace.session import literal_rows
 from tests.compare import assert_rows
 from tests.llm.corpora import documents
@@ -36,6 +36,41 @@ def test_exactly_the_repeated_hashes_are_found(spark, like_a_cluster, expected_h
     assert_rows(repeated_hashes(texts, numbers, expected_hashes, fan_out=3), expected)
 
 
+@pytest.mark.parametrize("expected_hashes", [0, 20 * 2**20], ids=["one shuffle", "three shuffles"])
+def test_hashes_with_an_open_occurrence_are_traced(spark, like_a_cluster, expected_hashes):
+    def numbers(text: bytes):
+        return np.array([int(word) for word in text.split()], np.int64).reshape(-1, 2).T
+
+    dice, rows, seen, firsts = random.Random(3), [], [], {}
+    for doc_id in range(-40, 160):
+        # Three frequent hashes: always open, never open, and open in one document only.
+        seeds = [(7, False), (8, True), (9, doc_id != 50)] * 3 + [(1000 + doc_id, False)] * 20
+        seeds += [(dice.randrange(-900, 0), dice.random() < 0.7) for _ in range(10)]
+        dice.shuffle(seeds)
+        marked = (f"{value} {~n if settled else n}" for n, (value, settled) in enumerate(seeds))
+        rows.append((doc_id, " ".join(marked)))
+        for here, (value, settled) in enumerate(seeds):
+            source, there = firsts.setdefault(value, (doc_id, here))
+            seen.append((value, doc_id, here, source, there, doc_id > source and not settled))
+    dice.shuffle(rows)
+    wanted = {row[0] for row in seen if row[-1]}
+    assert wanted & {7, 8, 9} == {7, 9}
+    texts = texts_by_id(documents(spark, rows), "doc_id", "text")
+    traced = traced_hashes(texts, numbers, expected_hashes, stored, fan_out=3)
+    assert_rows(traced, [row for row in seen if row[0] in wanted])
+
+
+def test_word_keys_are_equal_for_exactly_the_equal_words():
+    dice = random.Random(4)
+    # Bytes made up for the test: control codes, broken UTF-8 and words that differ only late.
+    pieces = [*(bytes([code]) for code in b"aAb\0\x1c\x85\xff \t\n\v\f\r"), b"a" * 7, b"a" * 15]
+    texts = [b"", b" ", *(b"".join(dice.choices(pieces, k=n)) for n in range(300))]
+    pairs = {
+        pair for text in texts for pair in zip(text.lower().split(), word_keys(text), strict=True)
+    }
+    assert len(pairs) == len({word for word, _ in pairs}) == len({key for _, key in pairs}) > 1000
+
+
 def test_a_long_path_and_a_star_become_components(spark, like_a_cluster):
     path = random.Random(2).sample(range(200), 200)
     edges = [(max(pair), min(pair)) for pair in zip(path, path[1:])]

@@ -5,6 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from millrace import scratch
 from millrace.llm import holders, queries
 from millrace.llm.chaining import Match, align, chains, edit_distance
 from millrace.llm.holders import HolderSearch
@@ -53,6 +54,13 @@ def test_edit_distance_equals_the_full_table():
         assert edit_distance(first, second) == plain_edit_distance(first, second)
 
 
+def test_edit_distance_of_long_gaps_equals_the_full_table():
+    dice = np.random.default_rng(25)
+    for _ in range(30):
+        first, second = (dice.integers(6, size=dice.integers(150)) for _ in range(2))
+        assert edit_distance(first, second) == plain_edit_distance(first.tolist(), second.tolist())
+
+
 def test_the_best_chain_equals_a_search_of_all_predecessors():
     def gap_cost(one: Match, other: Match) -> float:
         gaps = other.start - one.end, other.source_start - one.source_end
@@ -201,6 +209,48 @@ def test_small_tiles_are_compared_together_without_mixing_their_seeds(monkeypatc
     assert len(built) < 40
 
 
+def test_tiles_keep_the_same_pairs_as_a_search_of_all_stretches():
+    def is_alike(own: list[int], theirs: list[int]) -> bool:
+        runs = set(zip(theirs, theirs[1:], theirs[2:]))
+        shared = [n for n, run in enumerate(zip(own, own[1:], own[2:])) if run in runs and all(run)]
+        hits = np.cumsum([0, *(word != 0 and word in theirs for word in own)]).tolist()
+        return len(shared) >= 18 and any(
+            5 * (hits[last + 3] - hits[first]) >= 4 * (last + 3 - first)
+            for first, last in combinations(shared, 2)
+            if first <= search._reach <= last and last + 3 - first >= 50
+        )
+
+    dice, search, tiles, expected = np.random.default_rng(26), HolderSearch(4, 50, 0.8, 10), [], []
+    original, seed = dice.integers(1, 2**16, 220), slice(search._reach, search._reach + 4)
+    for number, size in enumerate([4, 9, 30, 70, 140]):
+        is_edited = dice.random((size, 220)) < dice.uniform(0.05, 0.3, (size, 1))
+        texts = np.where(is_edited, dice.integers(1, 2**16, (size, 220)), original)
+        texts[:, seed], texts[::3, :90], texts[::4, 125:] = original[seed], 0, 0
+        ids, arounds = dice.permutation(size), [text.astype(np.uint16).tobytes() for text in texts]
+        side = ids, np.full(size, number), np.zeros(size, np.int64), arounds
+        tiles.append((np.ones(4, bool), *(column[:4] for column in side), *side))
+        expected += [
+            (ids[row], number, ids[other], number)
+            for row, other in np.argwhere(ids[:4, None] > ids)
+            if is_alike(texts[row].tolist(), texts[other].tolist())
+        ]
+    assert len(expected) > 50 and sorted(search._compare(iter(tiles))) == sorted(expected)
+
+
+def test_plain_copies_leave_no_row_per_word_between_the_steps(spark, monkeypatch):
+    def counting(rows, within=None):
+        result = materialize(rows, within)
+        sizes.append(result.count())
+        return result
+
+    materialize, sizes, dice = scratch.materialize, [], random.Random(27)
+    monkeypatch.setattr(scratch, "materialize", counting)
+    texts = [" ".join(words(dice, 1000)) for _ in range(5)] * 2
+    found = PassageFinder().find(documents(spark, enumerate(texts)))
+    assert_rows(found.select(*SPANS), [(n + 5, n, 0, 1000, 0, 0) for n in range(5)])
+    assert max(sizes) < 4000
+
+
 def seeded_pair(finder: PassageFinder, text: list[str], source: list[str], length: int) -> tuple:
     """Two texts with the chains of all the runs of ``length`` words that they share."""
     texts = [" ".join(each).encode() for each in (text, source)]
@@ -222,6 +272,23 @@ def test_chains_without_room_for_a_passage_are_not_aligned(monkeypatch):
     assert aligned == [[Match(0, 60, 50)]]
 
 
+def test_two_stutters_just_short_of_a_passage_are_not_aligned(monkeypatch):
+    def counting(*arguments):
+        aligned.append(arguments[2])
+        return align(*arguments)
+
+    monkeypatch.setattr("millrace.llm.passages.align", counting)
+    dice, finder, aligned = random.Random(28), PassageFinder(), []
+    passage = words(dice, 50)
+    text = passage + words(dice, 300) + ["no"] * 55
+    source = ["no"] * 45 + words(dice, 40) + passage
+    seeds = np.array([(0, 85, 50), *((350 + n, 0, 4) for n in range(52))])
+    numbered = np.column_stack([range(len(seeds)), seeds]).ravel()
+    pair = 1, 0, numbered, " ".join(text).encode(), " ".join(source).encode()
+    assert list(finder._align([pair])) == [(1, 0, 0, 50, 85, 135, 0)]
+    assert aligned == [[Match(0, 85, 50)]]
+
+
 @pytest.mark.parametrize(("length", "identity", "gap"), [(4, 0.8, 10), (3, 0.7, 2), (2, 0.6, 1)])
 def test_ruling_out_chains_loses_no_passage(monkeypatch, length, identity, gap):
     dice, finder, pairs = random.Random(24), PassageFinder(16, identity, gap), []
